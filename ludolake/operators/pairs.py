@@ -50,6 +50,17 @@ def once_per_name(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
     return rows
 
 
+def once_per_name_and_overall(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """Like :func:`once_per_name`, and once more under a null name that stands for all names."""
+    with_all = {each.plural: and_overall(F.col(each.plural)) for each in dimensions}
+    return once_per_name(rows.withColumns(with_all), *dimensions)
+
+
+def and_overall(names: Column) -> Column:
+    """The names, if any, followed by the null that stands for all names."""
+    return F.array_append(F.coalesce(names, F.array()), F.lit(None))
+
+
 def under_each_name(versions: DataFrame, gold: Gold, dimension: Dimension) -> DataFrame:
     """Repeat rows, of which a game has few, under every name that their game has."""
     return once_per_name(versions.join(name_lists(gold, [dimension]), "game_id"), dimension)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions import cleaning
 from ludolake.operators.frames import evaluated_once, labelled_rows
+from ludolake.operators.ordering import with_slices
 from ludolake.operators.picks import last_per_key
 from ludolake.schemas import DIMENSIONS, DOUBLE, LISTS, STRING, Dimension
 
@@ -68,6 +69,17 @@ def latest_edits(usable_updates: DataFrame, columns: Sequence[str]) -> DataFrame
     return last_per_key(usable_updates.select(*kept), ["game_id"], EDIT_ORDER)
 
 
+def timed_edits(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The given fields, cleaned, of the updates that have an edit time, usable or not."""
+    timed = updates.where(F.col("updated").isNotNull())
+    return clean_values(timed.select("id", *EDIT_ORDER, *fields))
+
+
+def edit_sequences(edits: DataFrame) -> DataFrame:
+    """Each edit once, sliced by game and time so that a much-edited game spans many tasks."""
+    return with_slices(edits, ["game_id", *EDIT_ORDER]).distinct()
+
+
 def members_of(records: DataFrame, dimension: Dimension) -> DataFrame:
     """``game_id`` with each distinct name in one parsed list of each record."""
     name = F.explode(cleaning.name_set(dimension.plural)).alias(dimension.name_column)
@@ -85,5 +97,15 @@ def all_members_of(
 
 def distinct_members(bronze: DataFrame, dimension: Dimension) -> DataFrame:
     """Distinct ``game_id`` and name pairs of one list over all raw records, usable or not."""
+    return _mentions(bronze, dimension).distinct()
+
+
+def member_sets(bronze: DataFrame, dimension: Dimension) -> DataFrame:
+    """:func:`distinct_members` as one array per game, for a dimension with few names."""
+    names = F.collect_set(dimension.name_column).alias(dimension.plural)
+    return _mentions(bronze, dimension).groupBy("game_id").agg(names)
+
+
+def _mentions(bronze: DataFrame, dimension: Dimension) -> DataFrame:
     lists = bronze.select(F.col("id").alias("game_id"), dimension.plural)
-    return members_of(parse_lists(lists, [dimension]), dimension).distinct()
+    return members_of(parse_lists(lists, [dimension]), dimension)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive
-from ludolake.operators.pairs import complete_name_lists, game_versions
+from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name_and_overall
 from ludolake.plans.dashboard.matrices import counts_and_medians
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
@@ -34,11 +34,8 @@ def filter_cube(gold: Gold) -> DataFrame:
     marked = versions.join(complete_name_lists(gold, [GENRE, PLATFORM]), "game_id").withColumns(
         {counter: _is_first(fixed) for counter, fixed in ROLL_UPS.items()}
     )
-    for dimension in (GENRE, PLATFORM):
-        each_or_all = F.explode(F.array_append(dimension.plural, F.lit(None)))
-        marked = marked.withColumn(dimension.name_column, each_or_all)
-
-    detailed = marked.groupBy(*CELL, "value").agg(
+    in_cells = once_per_name_and_overall(marked, GENRE, PLATFORM)
+    detailed = in_cells.groupBy(*CELL, "value").agg(
         F.sum("copies").alias("weight"), *[F.count_if(name).alias(name) for name in ROLL_UPS]
     )
     roll_ups = F.array(*[_rolled_up(counter, fixed) for counter, fixed in ROLL_UPS.items()])

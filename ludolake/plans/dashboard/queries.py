@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from ludolake.operators.frames import labelled_rows
 from ludolake.plans.dashboard import charts, cube, headline, matrices, page, saved_states
-from ludolake.plans.dashboard.selection import Filters, Selection
+from ludolake.plans.dashboard.selection import ALL, Filters, Selection
 from ludolake.schemas import GENRE, PLATFORM, STORE
 from ludolake.sources.gold import Gold, serving_table
 from ludolake.sources.inputs import read_input
 from ludolake.sources.scratch import new_folder
 
-ALL = Filters()
-
 
 def dashboard_build(
     spark: SparkSession, folder: str, output: str | None = None, filters: Filters = ALL

@@ -45,12 +45,15 @@ class Filters:
         return matches(F.col("esrb_name"), self.esrb) & matches(year, self.year)
 
 
+ALL = Filters()
+
+
 @dataclass(frozen=True)
 class Selection:
     """The part of gold that one setting selects, in the forms that the charts need."""
 
     gold: Gold
-    filters: Filters = Filters()
+    filters: Filters = ALL
     computed_lists: DataFrame | None = None
 
     def ignoring(self, filter_name: str) -> "Selection":
