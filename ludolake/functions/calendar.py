@@ -8,6 +8,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Release dates from this year on are placeholders for unscheduled games.
 FIRST_PLACEHOLDER_YEAR = 2029
+ERA_YEARS = 3
 
 
 def whole_units(micros: Column, unit: int) -> Column:
@@ -38,3 +39,9 @@ def year_label(day: Column, undated: str) -> Column:
 def charted_year(released: Column) -> Column:
     """The release year for timelines: null for undated games and for placeholder dates."""
     return F.when(F.year(released) < FIRST_PLACEHOLDER_YEAR, F.year(released))
+
+
+def era(released: Column) -> Column:
+    """The first year of the span of ``ERA_YEARS`` that a release falls in, or 'undated'."""
+    first_year = F.year(released) - F.pmod(F.year(released), F.lit(ERA_YEARS))
+    return F.coalesce(first_year.cast("string"), F.lit("undated"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ludolake.functions.pages import page_size
 from ludolake.operators.frames import union_all
 from ludolake.operators.picks import first_per_key
+from ludolake.sources.crawler import MAX_ATTEMPTS
 
-MAX_ATTEMPTS = 5
 PAGE_KEY = ("crawl_id", "page")
 REQUEST_KEY = (*PAGE_KEY, "attempt")
 
