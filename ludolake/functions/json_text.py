@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludolake.schemas import STRING, struct_of
+from ludolake.schemas import BOOLEAN, STRING, struct_of
+
+# The shape of an object whose content is checked and skipped, which is the fastest way to read it.
+ANY_OBJECT = struct_of()
 
 _STRICT = {"allowSingleQuotes": "false"}
 
@@ -14,24 +17,33 @@ _STRICT = {"allowSingleQuotes": "false"}
 def parse_json(text: Column, shape: T.DataType) -> Column:
     """The value that ``text`` holds, or null if it is no valid JSON of that shape.
 
-    ``from_json`` stops reading after the first value. Nesting the text in an object makes it
-    read on, so that text trailing the value counts as damage.
+    ``from_json`` stops reading after the first value. Here it has to reach a marker behind the
+    text, so that anything trailing the value counts as damage.
     """
-    nested = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(nested, struct_of(value=shape), _STRICT)["value"]
+    nested = F.concat(F.lit('[{"value":'), text, F.lit(',"complete":true}]'))
+    read = F.from_json(nested, T.ArrayType(struct_of(value=shape, complete=BOOLEAN)), _STRICT)
+    return F.get(F.filter(read, lambda entry: entry["complete"]), 0)["value"]
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete JSON object."""
-    return parse_json(text, struct_of()).isNotNull()
+    return parse_json(text, ANY_OBJECT).isNotNull()
 
 
-def element_values(text: Column, path: Sequence[str]) -> Column:
-    """The text found at ``path`` in each element of a JSON list, as an array.
+def element_count(text: Column) -> Column:
+    """The number of elements in a JSON list. A lone object counts as a list of one.
 
-    An element without that value gives a null entry, and a lone object counts as a list of one.
     The result is null for anything else, such as blank or cut-off text.
     """
+    of_objects = F.array_size(parse_json(text, T.ArrayType(ANY_OBJECT)))
+    return F.coalesce(of_objects, F.array_size(parse_json(text, T.ArrayType(STRING))))
+
+
+def element_values(text: Column, path: Sequence[str]) -> Column:
+    """The text found at ``path`` in each of the elements that :func:`element_count` counts.
+
+    An element without that value gives a null entry.
+    """
     element = STRING
     for step in reversed(path):
         element = struct_of(**{step: element})

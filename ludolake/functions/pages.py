@@ -1,11 +1,11 @@
-"""Reading the body of a page response: ``{"results": [record, ...], ...}``."""
+"""Reading the body of a page response: ``{"count": n, "results": [record, ...], ...}``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludolake.functions.json_text import is_json_object, json_type, parse_json
-from ludolake.schemas import RECORD, STRING, struct_of
+from ludolake.functions.json_text import ANY_OBJECT, is_json_object, json_type, parse_json
+from ludolake.schemas import LONG, RECORD, STRING, struct_of
 
 
 def page_results(body: Column, element: T.DataType) -> Column:
@@ -15,27 +15,34 @@ def page_results(body: Column, element: T.DataType) -> Column:
 
 def page_size(body: Column) -> Column:
     """The number of results: 0 without a results array, null if the body is no JSON object."""
-    return F.coalesce(F.array_size(page_results(body, STRING)), F.when(is_json_object(body), 0))
+    sizes = [F.array_size(page_results(body, element)) for element in (ANY_OBJECT, STRING)]
+    return F.coalesce(*sizes, F.when(is_json_object(body), 0))
 
 
-def page_records(body: Column) -> Column:
-    """The results as bronze records, one per element.
+def page_records(body: Column, record: T.StructType = RECORD) -> Column:
+    """The results as records, by default with all fields of bronze.
 
     Lists and objects are declared as text, so the parser copies them out as JSON whatever keys
     they hold. An element that is no object gives a null record.
     """
-    one_by_one = F.transform(page_results(body, STRING), lambda text: parse_json(text, RECORD))
-    return F.coalesce(page_results(body, RECORD), one_by_one)
+    one_by_one = F.transform(page_results(body, STRING), lambda text: parse_json(text, record))
+    return F.coalesce(page_results(body, record), one_by_one)
 
 
 def page_field_types(body: Column) -> Column:
-    """Per result, each ``field_name`` with its ``json_type``; null for a result that is no object."""
+    """Per result, each ``field_name`` with its ``json_type``; null if the result is no object."""
 
     def describe(field: Column) -> Column:
-        return F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type"))
+        kind = json_type(field["value"])
+        return F.struct(field["key"].alias("field_name"), kind.alias("json_type"))
 
     def layout(record: Column) -> Column:
         fields = F.try_variant_get(record, "$", "map<string, variant>")
         return F.transform(F.map_entries(fields), describe)
 
     return F.transform(page_results(body, T.VariantType()), layout)
+
+
+def announced_count(body: Column) -> Column:
+    """The number of records that the service says the whole crawl will bring."""
+    return parse_json(body, struct_of(count=LONG))["count"]

@@ -1,6 +1,7 @@
 """Matching text."""
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +22,8 @@ def matches(text: Column, pattern: str) -> Column:
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of text, which keeps its type when it is empty."""
+    return F.lit(list(texts)).cast("array<string>")

@@ -21,7 +21,7 @@ def with_degrees(edges: DataFrame, *nodes: str) -> DataFrame:
     """Add the degree of the node in each of the given columns. Edges must be distinct."""
     result = edges
     for node in nodes:
-        degrees = edges.groupBy(node).agg(F.count(F.lit(1)).alias(degree_of(node)))
+        degrees = edges.groupBy(node).agg(F.count("*").alias(degree_of(node)))
         result = join_lookup(result, degrees, node)
     return result
 

@@ -29,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
 
-    sizes = edges.groupBy("low").agg((F.count(F.lit(1)) + 1).alias("size"))
+    sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     leaves = join_lookup(edges, sizes, "low").select("high", "low", "size")
     return leaves.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
 
@@ -47,7 +47,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame, name: str) ->
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    tangled = (F.max("is_high") == 1) & (F.count(F.lit(1)) > 1)
+    tangled = (F.max("is_high") == 1) & (F.count("*") > 1)
     return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 

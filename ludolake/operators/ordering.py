@@ -12,9 +12,11 @@ from pyspark.sql.types import ArrayType
 
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_null_safe
+from ludolake.sources.scratch import materialize_and_measure
 
 SLICE = "_slice"
 
+# Up to this many rows are ordered by one task, without slicing.
 ROWS_PER_TASK = 100_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
@@ -48,34 +50,35 @@ def _cuts_passed(key: Column, cuts: Column, count: int) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def slice_totals(sliced: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
-    """Per key and slice, the sum of ``amount`` ``_inside`` the slice and ``_before`` it."""
-    so_far = Window.partitionBy(*keys).orderBy(SLICE)
-    totals = sliced.groupBy(*keys, SLICE).agg(F.sum(amount).alias("_inside"))
-    return totals.withColumn("_before", F.sum("_inside").over(so_far) - F.col("_inside"))
-
-
-def sum_within_slice(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """The sum of ``amount`` from the start of a row's slice through the row and its ties."""
-    return F.sum(amount).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-
-
-def with_running_total(
-    sliced: DataFrame, name: str, amount: Column, order: Sequence[str], keys: Sequence[str] = ()
+def with_totals(
+    sliced: DataFrame, amount: Column, order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``amount`` over each key's rows, through the row and its ties."""
-    offsets = slice_totals(sliced, keys, amount).drop("_inside")
-    total = F.col("_before") + sum_within_slice(amount, keys, order)
-    return join_null_safe(sliced, offsets, [*keys, SLICE]).withColumn(name, total).drop("_before")
+    """Add two sums of ``amount`` over the rows of each key.
+
+    ``running_total`` runs through the row and its ties, and ``key_total`` through all rows.
+    """
+    key = Window.partitionBy(*keys)
+    before = F.sum("_inside").over(key.orderBy(SLICE)) - F.col("_inside")
+    offsets = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(F.sum(amount).alias("_inside"))
+        .withColumns({"_before": before, "key_total": F.sum("_inside").over(key)})
+    )
+    within_slice = F.sum(amount).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    return (
+        join_null_safe(sliced, offsets, [*keys, SLICE])
+        .withColumn("running_total", F.col("_before") + within_slice)
+        .drop("_before", "_inside")
+    )
 
 
-def with_row_numbers(
-    rows: DataFrame, name: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number rows from 1 without gaps; ``order`` must tell all rows apart."""
-    if rows.count() <= rows_per_task:
+    rows, count = materialize_and_measure(rows, F.count("*"))
+    if count <= ROWS_PER_TASK:
         return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return with_running_total(with_slices(rows, order), name, F.lit(1), order).drop(SLICE)
+    counted = with_totals(with_slices(rows, order), F.lit(1), order)
+    return counted.select(*rows.columns, F.col("running_total").alias(name))
 
 
 def with_previous(

@@ -1,11 +1,11 @@
 """Bringing gold games and their pairs together.
 
-Pairs are folded into one set of names per game and dimension. A set is no larger than the
-dimension, and a pair that is listed twice counts once. Joins are by game, never by name, so a very
-popular name is no hot key.
+Joins are by game, never by name, so a very popular name is no hot key. Where names have to be
+combined with each other, a game's pairs are gathered in a set, which is no larger than their
+dimension.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,28 +13,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.frames import union_all
-from ludolake.schemas import Dimension
+from ludolake.schemas import DIMENSIONS, Dimension
 from ludolake.sources.gold import Gold
 
+MEMBER = ("dimension", "member_name")
+
 
 def game_versions(games: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct values of ``columns`` per ``game_id``, with their number of ``copies``.
 
     Reduced like this before it is joined to its names, a game with very many rows is no hot key.
     """
-    return games.groupBy("game_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
+    return games.groupBy("game_id", *columns).agg(F.count("*").alias("copies"))
 
 
 def as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """A dimension's table in the form shared by all: ``dimension``, ``member_name``, ``member_id``."""
+    """A dimension's table under common names: ``dimension``, ``member_name``, ``member_id``."""
     common = {dimension.name_column: "member_name", dimension.id_column: "member_id"}
     return rows.withColumnsRenamed(common).select(F.lit(dimension.name).alias("dimension"), "*")
 
 
-def name_lists(gold: Gold, dimensions: Sequence[Dimension], *aggregates: Column) -> DataFrame:
+def member_pairs(gold: Gold, dimensions: Iterable[Dimension] = DIMENSIONS) -> DataFrame:
+    """Several pair tables as one, with ``dimension``, ``game_id`` and ``member_name``."""
+    return union_all(as_members(gold.pairs(dimension), dimension) for dimension in dimensions)
+
+
+def name_lists(gold: Gold, dimensions: Sequence[Dimension]) -> DataFrame:
     """One row per game that has any of these pairs, with an array of names per dimension."""
     lists = [F.collect_set(each.name_column).alias(each.plural) for each in dimensions]
-    return union_all(map(gold.pairs, dimensions)).groupBy("game_id").agg(*lists, *aggregates)
+    # Pairs are distinct, so gathering them before the shuffle would cost a sort and save no bytes.
+    by_game = union_all(map(gold.pairs, dimensions)).repartition("game_id")
+    return by_game.groupBy("game_id").agg(*lists)
 
 
 def complete_name_lists(gold: Gold, dimensions: Sequence[Dimension]) -> DataFrame:
@@ -43,6 +52,12 @@ def complete_name_lists(gold: Gold, dimensions: Sequence[Dimension]) -> DataFram
     return name_lists(gold, dimensions).where(reduce(and_, filled))
 
 
+def name_sets(gold: Gold, dimension: Dimension) -> DataFrame:
+    """The distinct sorted sets of ``names`` that games have, with the number of ``games`` each."""
+    names = F.sort_array(dimension.plural).alias("names")
+    return name_lists(gold, [dimension]).groupBy(names).agg(F.count("*").alias("games"))
+
+
 def once_per_name(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Repeat rows that carry name lists for each name, or each combination of names."""
     for dimension in dimensions:
@@ -59,14 +74,3 @@ def once_per_name_and_overall(rows: DataFrame, *dimensions: Dimension) -> DataFr
 def and_overall(names: Column) -> Column:
     """The names, if any, followed by the null that stands for all names."""
     return F.array_append(F.coalesce(names, F.array()), F.lit(None))
-
-
-def under_each_name(versions: DataFrame, gold: Gold, dimension: Dimension) -> DataFrame:
-    """Repeat rows, of which a game has few, under every name that their game has."""
-    return once_per_name(versions.join(name_lists(gold, [dimension]), "game_id"), dimension)
-
-
-def name_sets(gold: Gold, dimension: Dimension) -> DataFrame:
-    """The distinct sorted sets of ``names`` that games have, with the number of ``games`` each."""
-    names = F.sort_array(dimension.plural).alias("names")
-    return name_lists(gold, [dimension]).groupBy(names).agg(F.count(F.lit(1)).alias("games"))

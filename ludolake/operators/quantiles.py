@@ -1,81 +1,76 @@
-"""Exact weighted quantiles that never gather a group's values in one task."""
+"""Exact weighted ranks and quantiles that never gather a group's rows in one task."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.operators.joins import join_null_safe
-from ludolake.operators.ordering import SLICE, slice_totals, sum_within_slice
+from ludolake.operators import ordering
+from ludolake.sources.scratch import materialize_and_measure
 
-SLICES_PER_DOUBLING = 256
 
+@dataclass(frozen=True)
+class Histogram:
+    """The ``weight`` of each distinct ``value`` per key. Weight w stands for w equal values.
 
-def histogram(
-    rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None
-) -> DataFrame:
-    """The ``weight`` of each distinct non-null ``value`` per key; a row weighs 1 by default."""
-    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    present = rows.where(value.isNotNull())
-    return present.groupBy(*keys, value.alias("value")).agg(total.alias("weight"))
-
-
-def with_value_slices(counts: DataFrame, slices_per_doubling: int = SLICES_PER_DOUBLING) -> DataFrame:
-    """Slice a histogram on a logarithmic scale, which needs no look at the data."""
-    value = F.col("value").cast("double")
-    magnitude = F.rint(F.log2(F.abs(value) + 1) * slices_per_doubling)
-    return counts.withColumn(SLICE, F.floor(F.signum(value) * magnitude))
-
-
-def quantiles(
-    counts: DataFrame,
-    keys: Sequence[str],
-    fractions: Mapping[str, float],
-    slices_per_doubling: int = SLICES_PER_DOUBLING,
-) -> DataFrame:
-    """Exact quantiles of a :func:`histogram`: one row per key, one column per fraction.
-
-    A value of weight w stands for w equal values. Quantile p is interpolated linearly at position
-    (n - 1) * p of the n sorted values. Slice totals show which slices hold these positions, and
-    only those slices are sorted.
+    Ranks and quantiles leave out the null value, which is kept for the sake of other sums.
     """
-    weight = F.col("weight")
-    positions = {name: (F.col("_total") - 1) * p for name, p in fractions.items()}
-    wanted = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
-
-    sliced = with_value_slices(counts, slices_per_doubling)
-    slice_end = F.col("_before") + F.col("_inside")
-    slices = (
-        slice_totals(sliced, keys, weight)
-        .withColumn("_total", F.sum("_inside").over(Window.partitionBy(*keys)))
-        .where(reduce(or_, [_covers(F.col("_before"), slice_end, index) for index in wanted]))
-    )
-    values = join_null_safe(sliced, slices, [*keys, SLICE]).withColumn(
-        "_end", F.col("_before") + sum_within_slice(weight, keys, ["value"])
-    )
 
-    def value_at(index: Column) -> Column:
-        here = _covers(F.col("_end") - weight, F.col("_end"), index)
-        return F.max(F.when(here, F.col("value").cast("double")))
-
-    def interpolated(position: Column) -> Column:
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        part = F.max(position - F.floor(position))
-        return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
-
-    return values.groupBy(*keys).agg(
-        *[interpolated(position).alias(name) for name, position in positions.items()]
-    )
-
-
-def medians(
-    counts: DataFrame, keys: Sequence[str], slices_per_doubling: int = SLICES_PER_DOUBLING
-) -> DataFrame:
-    """The exact ``median`` of a histogram per key; for an even count, the mean of the middle two."""
-    return quantiles(counts, keys, {"median": 0.5}, slices_per_doubling)
+    counts: DataFrame
+    keys: Sequence[str]
+    distinct_values: int
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str = "value",
+        weight: Column | str = "weight",
+        sums: Sequence[str] = (),
+    ) -> "Histogram":
+        """Count the rows now. ``sums`` names further columns to add up per key and value."""
+        counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(
+            F.sum(weight).alias("weight"), *[F.sum(name).alias(name) for name in sums]
+        )
+        counts, distinct_values = materialize_and_measure(counts, F.approx_count_distinct("value"))
+        return cls(counts, keys, distinct_values)
+
+    def ranked(self) -> DataFrame:
+        """The counts with the weight up to a value, ``running_total``, and in all, ``key_total``.
+
+        Ratings and hours take few distinct values however many games there are, and one task then
+        ranks a key's values. Should the values be many, they are ranked in slices.
+        """
+        known = F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)
+        if self.distinct_values > ordering.ROWS_PER_TASK:
+            sliced = ordering.with_slices(self.counts, ["value"])
+            return ordering.with_totals(sliced, known, ["value"], self.keys).drop(ordering.SLICE)
+        so_far = Window.partitionBy(*self.keys).orderBy("value")
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return self.counts.withColumns(
+            {"running_total": F.sum(known).over(so_far), "key_total": F.sum(known).over(whole)}
+        )
+
+    def quantiles(self, fractions: Mapping[str, float], *aggregates: Column) -> DataFrame:
+        """One row per key, with a column per fraction and any other aggregates of the counts."""
+        cut_points = [_quantile(fraction).alias(name) for name, fraction in fractions.items()]
+        return self.ranked().groupBy(*self.keys).agg(*aggregates, *cut_points)
+
+    def medians(self, *aggregates: Column) -> DataFrame:
+        """Each key's ``median``, which for an even count is the mean of the middle two."""
+        return self.quantiles({"median": 0.5}, *aggregates)
+
+
+def _quantile(fraction: float) -> Column:
+    """Aggregate: the value at position (n - 1) * fraction of n sorted ones, interpolated."""
+    end = F.col("running_total")
+    position = (F.col("key_total") - 1) * fraction
 
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(index < end, F.col("value").cast("double")))
 
-def _covers(start: Column, end: Column, index: Column) -> Column:
-    return (start <= index) & (index < end)
+    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+    part = F.max(position - F.floor(position))
+    return F.when(low == high, low).otherwise(low * (1 - part) + high * part)

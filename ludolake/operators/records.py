@@ -1,13 +1,12 @@
 """From delivered records, whether first landed or fetched again, to cleaned ones."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions import cleaning
+from ludolake.functions.json_text import element_count
 from ludolake.operators.frames import evaluated_once, labelled_rows
 from ludolake.operators.ordering import with_slices
 from ludolake.operators.picks import last_per_key
@@ -17,6 +16,11 @@ from ludolake.schemas import DIMENSIONS, DOUBLE, LISTS, STRING, Dimension
 EDIT_ORDER = ("updated", "update_no")
 
 
+def landing_order(bronze: DataFrame) -> list[str]:
+    """The columns that say which of two bronze records was delivered first."""
+    return ["record_no"] if "record_no" in bronze.columns else ["crawl_id", "page", "slot"]
+
+
 def parse_lists(records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Replace JSON lists by arrays of cleaned names; a list that cannot be read becomes null."""
     parsed = {dimension.plural: cleaning.cleaned_names(dimension) for dimension in dimensions}
@@ -24,9 +28,24 @@ def parse_lists(records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
     return records.select(*others, evaluated_once(**parsed))
 
 
-def is_usable() -> Column:
-    """Whether a record has an element in each of its three parsed lists."""
-    return reduce(and_, [F.coalesce(F.array_size(name), F.lit(0)) > 0 for name in LISTS])
+def with_usability(records: DataFrame, parsed: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Add ``usable``: whether each of a record's three lists has an element.
+
+    The lists of the ``parsed`` dimensions become names. The others are only counted, and dropped.
+    """
+    lists, sizes = {}, []
+    for dimension in DIMENSIONS:
+        column = F.col(dimension.plural)
+        is_parsed = dimension in parsed
+        lists[dimension.plural] = (
+            cleaning.cleaned_names(dimension) if is_parsed else element_count(column)
+        )
+        sizes.append(F.array_size(column) if is_parsed else column)
+    others = [name for name in records.columns if name not in LISTS]
+    usable = F.least(*[F.coalesce(size, F.lit(0)) for size in sizes]) > 0
+    return records.select(*others, evaluated_once(**lists)).select(
+        *others, *[dimension.plural for dimension in parsed], usable.alias("usable")
+    )
 
 
 def clean_values(records: DataFrame) -> DataFrame:
@@ -57,10 +76,10 @@ def clean_values(records: DataFrame) -> DataFrame:
     return records.select(*[cleaned(name) for name in records.columns])
 
 
-def usable_records(records: DataFrame) -> DataFrame:
-    """The records that can enter the catalogue, cleaned and with their lists parsed."""
-    identified = records.where(F.col("id").isNotNull())
-    return clean_values(parse_lists(identified).where(is_usable()))
+def usable_records(records: DataFrame, parsed: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The records that can enter the catalogue, cleaned, with the lists of some dimensions."""
+    judged = with_usability(records.where(F.col("id").isNotNull()), parsed)
+    return clean_values(judged.where("usable").drop("usable"))
 
 
 def latest_edits(usable_updates: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -79,7 +79,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _in_cells(signatures: DataFrame, cell_size: int) -> DataFrame:
     """The shared signatures, each split into ``cells``, a power of two, with every set's ``cell``."""
-    count = F.count(F.lit(1))
+    count = F.count("*")
     cells = F.pow(2, F.greatest(F.ceil(F.log2(count / cell_size)), F.lit(0))).cast("long")
     shared = signatures.groupBy("signature").agg(F.when(count > 1, cells).alias("cells")).dropna()
     placed = join_lookup(signatures, shared, "signature")

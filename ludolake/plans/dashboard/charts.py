@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ludolake.functions.calendar import charted_year
 from ludolake.functions.numbers import positive, rating_bucket, to_decimals
 from ludolake.functions.text import ascii_lower
-from ludolake.operators.frames import union_all
+from ludolake.operators.frames import labelled_rows, union_all
+from ludolake.operators.pairs import MEMBER, member_pairs
 from ludolake.operators.picks import top_overall
 from ludolake.plans.dashboard.selection import Selection
 from ludolake.schemas import GENRE, PLATFORM, Dimension
@@ -20,6 +21,7 @@ TOP_MEMBERS = 10
 TOP_GAMES = 100
 ROWS_PER_PAGE = 20
 
+POINT_COLUMNS = ("rating", "playtime_hrs", "esrb")
 GAME_COLUMNS = ("game", "year", "esrb", "rating", "playtime_hrs", "ratings_count", "reviews_count")
 
 
@@ -44,16 +46,15 @@ def esrb_options(gold: Gold) -> DataFrame:
 
 def filter_options(gold: Gold) -> DataFrame:
     """The choices of all four drop-downs, each with its ``place`` in its list."""
-    lists = {
-        "year": year_options(gold),
-        "genre": name_options(gold, GENRE),
-        "platform": name_options(gold, PLATFORM),
-        "esrb": esrb_options(gold),
+    of_row = {
+        "year": {"member_name": F.year("released").cast("string")},
+        "esrb": {"member_name": F.col("esrb_name")},
     }
-    options = union_all(
-        values.toDF("option_value").select(F.lit(name).alias("filter_name"), "option_value")
-        for name, values in lists.items()
-    )
+    values = [
+        gold.games.select(labelled_rows("dimension", of_row)),
+        member_pairs(gold, [GENRE, PLATFORM]).select(*MEMBER),
+    ]
+    options = union_all(values).dropna().distinct().toDF("filter_name", "option_value")
     latest_first = F.when(F.col("filter_name") == "year", F.col("option_value")).desc()
     in_list = Window.partitionBy("filter_name").orderBy(latest_first, "option_value")
     return options.withColumn("place", F.row_number().over(in_list))
@@ -62,25 +63,24 @@ def filter_options(gold: Gold) -> DataFrame:
 def top_members(selection: Selection, dimension: Dimension) -> DataFrame:
     """The genres, platforms or stores with the most games. The chart's own filter is ignored."""
     name = dimension.name_column
-    game_count = F.count_distinct("game_id").alias("game_count")
-    counts = selection.pairs(dimension).groupBy(name).agg(game_count)
+    counts = selection.pairs(dimension).groupBy(name).agg(F.count("*").alias("game_count"))
     return counts.orderBy(F.desc("game_count"), name).limit(TOP_MEMBERS)
 
 
 def games_per_year(selection: Selection) -> DataFrame:
-    """Selected games per release year."""
-    year = charted_year(F.col("released"))
-    return _games_per(selection.ignoring("year"), "release_year", year)
+    """Selected games per release year. The year filter is ignored."""
+    year = charted_year(F.col("released")).alias("release_year")
+    return _games_per("release_year", selection.versions(year, all_years=True))
 
 
 def rating_dist(selection: Selection) -> DataFrame:
     """Selected games per rating, in steps of 0.5."""
-    return _games_per(selection, "rating_bucket", rating_bucket(positive("rating")))
+    bucket = rating_bucket(positive("rating")).alias("rating_bucket")
+    return _games_per("rating_bucket", selection.versions(bucket))
 
 
-def _games_per(selection: Selection, name: str, bucket: Column) -> DataFrame:
-    in_buckets = selection.versions(bucket.alias(name)).dropna(subset=[name])
-    return in_buckets.groupBy(name).agg(F.count(F.lit(1)).alias("game_count")).orderBy(name)
+def _games_per(bucket: str, versions: DataFrame) -> DataFrame:
+    return versions.dropna().groupBy(bucket).agg(F.count("*").alias("game_count")).orderBy(bucket)
 
 
 def is_point() -> Column:
@@ -90,7 +90,7 @@ def is_point() -> Column:
 
 def rating_vs_playtime(selection: Selection) -> DataFrame:
     """One scatter point per selected row, with its age rating as the series."""
-    return as_displayed(selection.rows().where(is_point())).select("rating", "playtime_hrs", "esrb")
+    return as_displayed(selection.rows().where(is_point())).select(*POINT_COLUMNS)
 
 
 def as_displayed(rows: DataFrame) -> DataFrame:

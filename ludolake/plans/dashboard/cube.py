@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive
 from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name_and_overall
-from ludolake.plans.dashboard.matrices import counts_and_medians
+from ludolake.operators.quantiles import Histogram
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
-from ludolake.sources.scratch import materialize
 
 ROW_CHOICES = ("esrb_name", "release_year")
 CELL = ("genre_name", "platform_name", *ROW_CHOICES)
@@ -39,13 +38,9 @@ def filter_cube(gold: Gold) -> DataFrame:
         F.sum("copies").alias("weight"), *[F.count_if(name).alias(name) for name in ROLL_UPS]
     )
     roll_ups = F.array(*[_rolled_up(counter, fixed) for counter, fixed in ROLL_UPS.items()])
-    tallied = (
-        detailed.select("genre_name", "platform_name", "value", "weight", F.inline(roll_ups))
-        .where("belongs")
-        .groupBy(*CELL, "value")
-        .agg(F.sum("weight").alias("weight"), F.sum("games").alias("games"))
-    )
-    return counts_and_medians(materialize(tallied), CELL)
+    rolled_up = detailed.drop(*ROW_CHOICES).select("*", F.inline(roll_ups)).where("belongs")
+    cells = Histogram.of(rolled_up, CELL, sums=["games"]).medians(F.sum("games").alias("games"))
+    return cells.toDF(*CELL, "game_count", "median_rating")
 
 
 def _is_first(fixed: tuple[str, ...]) -> Column:

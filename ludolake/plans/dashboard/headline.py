@@ -1,83 +1,67 @@
 """The headline figures: games, median rating, median playtime, genres and platforms.
 
 In the medians, a row counts once for every combination of a genre and a platform of its game. It
-is given that number as a weight, so the combinations are never produced. One pass reduces the
-games to tallies, from which all five figures follow.
+is given that number as a weight, so the combinations are never produced.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.numbers import to_decimals
-from ludolake.operators.frames import union_all
-from ludolake.operators.quantiles import medians
+from ludolake.functions.numbers import positive, to_decimals
+from ludolake.operators.frames import labelled_rows, union_all
+from ludolake.operators.pairs import member_pairs
+from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.selection import Selection
-from ludolake.sources.scratch import materialize
+from ludolake.schemas import GENRE, PLATFORM
 
 
 def kpis(selection: Selection) -> DataFrame:
     """The headline figures of one setting, always as one row."""
-    versions = selection.listed_versions("rating", "playtime")
-    is_first = F.row_number().over(Window.partitionBy("game_id").orderBy("game_id")) == 1
-    return figures(materialize(tallies(versions.withColumn("is_first", is_first))))
+    selection = selection.for_reuse(weight=game_weight())
+    games = selection.games()
+    pairs = member_pairs(selection.gold, [GENRE, PLATFORM]).join(games, "game_id", "semi")
+    return figures(tallies(games, selection.rows(weight=game_weight()), pairs))
 
 
-def combinations() -> Column:
-    """How many combinations of a genre and a platform a game has."""
-    return F.size("genres").cast("long") * F.size("platforms")
+def game_weight() -> Column:
+    """Aggregate over a game's pairs: its number of combinations of a genre and a platform."""
+    return F.count(GENRE.name_column) * F.count(PLATFORM.name_column)
 
 
-def tallies(versions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The ``weight`` of each rating and playtime ``value``, each ``name`` and the games as such.
+def tallies(
+    games: DataFrame, rows: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """What selected games, their weighted rows and their member pairs add to each ``figure``.
 
-    ``versions`` hold a rating and a playtime, their ``copies`` and the game's name lists.
-    ``is_first`` marks the one version per key that stands for its game. Tallies can be added up.
+    A tally has a ``weight``, and the ``value`` or the ``member_name`` that this goes to.
     """
-    nothing = F.lit(None)
-
-    def tally(figure: str, name=nothing, value=nothing, weight=F.lit(1)) -> Column:
-        return F.struct(
-            F.lit(figure).alias("figure"),
-            name.cast("string").alias("name"),
-            value.cast("double").alias("value"),
-            weight.cast("long").alias("weight"),
-        )
-
-    def of_metric(metric: str) -> Column:
-        weight = F.when(F.col(metric) > 0, F.col("copies") * combinations())
-        return tally(metric, value=F.col(metric), weight=weight)
-
-    entries = F.concat(
-        F.array(of_metric("rating"), of_metric("playtime"), tally("game", weight=F.col("is_first"))),
-        F.transform("genres", lambda name: tally("genre", name)),
-        F.transform("platforms", lambda name: tally("platform", name)),
-    )
-    return (
-        versions.select(*keys, F.inline(entries))
-        .where(F.col("weight") > 0)
-        .groupBy(*keys, "figure", "name", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    metrics = {name: {"value": positive(name).cast("double")} for name in ("rating", "playtime")}
+    once = F.lit(1).alias("weight")
+    parts = [
+        games.select(*keys, F.lit("game").alias("figure"), once),
+        rows.select(*keys, labelled_rows("figure", metrics), "weight"),
+        pairs.select(*keys, F.col("dimension").alias("figure"), "member_name", once),
+    ]
+    return union_all(parts)
 
 
 def figures(tallied: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The five figures per key, from :func:`tallies`."""
-    is_metric = F.col("value").isNotNull()
-    parts = [medians(tallied.where(is_metric), [*keys, "figure"]), tallied.where(~is_metric)]
 
     def of(figure: str, column: str) -> Column:
         return F.when(F.col("figure") == figure, F.col(column))
 
+    histogram = Histogram.of(tallied, [*keys, "figure", "member_name"])
     return (
-        union_all(parts)
+        histogram.medians(F.sum("weight").alias("weight"))
         .groupBy(*keys)
         .agg(
             F.coalesce(F.sum(of("game", "weight")), F.lit(0)).alias("total_games"),
             to_decimals(F.max(of("rating", "median")), 2).alias("median_rating"),
             to_decimals(F.max(of("playtime", "median")), 1).alias("median_playtime_hrs"),
-            F.count(of("genre", "name")).alias("total_genres"),
-            F.count(of("platform", "name")).alias("total_platforms"),
+            F.count(of("genre", "member_name")).alias("total_genres"),
+            F.count(of("platform", "member_name")).alias("total_platforms"),
         )
     )

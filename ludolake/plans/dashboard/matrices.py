@@ -1,21 +1,25 @@
 """The two genre by platform charts: game counts and median ratings.
 
-Their axes are the most common names of the whole catalogue, so they stay put under filters.
+Their axes are the most common names of the whole catalogue, so they stay put under filters. A
+game's names on an axis are summed up in a mask, which spares joining the two pair tables.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.numbers import positive, to_decimals
+from ludolake.functions.numbers import to_decimals
+from ludolake.functions.text import text_array
 from ludolake.operators.frames import union_all
-from ludolake.operators.pairs import once_per_name
+from ludolake.operators.masks import mask_of, once_per_bit
+from ludolake.operators.pairs import MEMBER, member_pairs
 from ludolake.operators.picks import top_per_group
-from ludolake.operators.quantiles import histogram, medians
-from ludolake.operators.records import all_members_of
+from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.selection import Selection
 from ludolake.schemas import GENRE, PLATFORM, Dimension
+from ludolake.sources.gold import Gold
 
 # The number of genres and platforms in each chart.
 COUNT_MATRIX = {GENRE: 10, PLATFORM: 8}
@@ -23,77 +27,69 @@ RATING_MATRIX = {GENRE: 8, PLATFORM: 5}
 
 CELL = (GENRE.name_column, PLATFORM.name_column)
 
-Axes = Mapping[Dimension, Sequence[str]]
 
-
-def top_axes(lists: DataFrame, sizes: Mapping[Dimension, int]) -> Axes:
-    """The names that most games have, most common first; ties go by code-point order."""
-    counts = all_members_of(lists, dimensions=sizes).groupBy("dimension", "member_name").count()
-    order = [F.desc("count"), F.asc("member_name")]
-    top = top_per_group(counts, ["dimension"], order, max(sizes.values())).collect()
-    top.sort(key=lambda row: row.place)
-    return {
-        dimension: [row.member_name for row in top if row.dimension == dimension.name][:size]
-        for dimension, size in sizes.items()
-    }
-
-
-def in_cells(listed: DataFrame, axes: Axes) -> DataFrame:
-    """Repeat rows that carry name lists for each of their cells on the axes."""
-    on_axes = {
-        dimension.plural: F.array_intersect(dimension.plural, F.lit(names).cast("array<string>"))
-        for dimension, names in axes.items()
-    }
-    return once_per_name(listed.withColumns(on_axes), *axes)
-
-
-def counts_and_medians(tallied: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """``game_count`` and ``median_rating`` per cell, from a rating histogram that has ``games``.
-
-    Games without a rating are tallied under a null ``value``.
-    """
-    middle = medians(tallied.dropna(subset=["value"]), cell)
-    return (
-        union_all([middle, tallied.select(*cell, "games")])
-        .groupBy(*cell)
-        .agg(F.sum("games").alias("game_count"), F.max("median").alias("median_rating"))
-    )
-
-
-def genre_platform_matrix(selection: Selection) -> DataFrame:
+@dataclass(frozen=True)
+class Axes:
+    """The names of the count matrix, most common first. The rating matrix has the first few."""
+
+    names: Mapping[Dimension, list[str]]
+
+    @classmethod
+    def of(cls, gold: Gold) -> "Axes":
+        """Find the names that most games have; ties go by code-point order."""
+        counts = member_pairs(gold, COUNT_MATRIX).groupBy(*MEMBER).count()
+        order = [F.desc("count"), F.asc("member_name")]
+        top = top_per_group(counts, ["dimension"], order, max(COUNT_MATRIX.values())).collect()
+        top.sort(key=lambda row: row.place)
+        names = {
+            dimension: [row.member_name for row in top if row.dimension == dimension.name][:size]
+            for dimension, size in COUNT_MATRIX.items()
+        }
+        return cls(names)
+
+    def masks(self) -> dict[str, Column]:
+        """Aggregates over a game's pairs: which names of each axis it has."""
+        return {
+            f"{axis.name}_mask": F.bit_or(mask_of([F.col(axis.name_column) == n for n in names]))
+            for axis, names in self.names.items()
+        }
+
+    def in_cells(self, rows: DataFrame, sizes: Mapping[Dimension, int]) -> DataFrame:
+        """Repeat rows that carry the :meth:`masks` for each of their cells in one of the charts."""
+        for axis, size in sizes.items():
+            names = text_array(self.names[axis][:size])
+            rows = once_per_bit(rows, f"{axis.name}_mask", names, axis.name_column)
+        return rows
+
+
+def genre_platform_matrix(selection: Selection, axes: Axes | None = None) -> DataFrame:
     """Selected games per cell of the count matrix; empty cells are left out."""
-    _, games = _selected_in_cells(selection, COUNT_MATRIX)
-    counts = games.groupBy(*CELL).agg(F.count(F.lit(1)).alias("game_count"))
+    axes = axes or Axes.of(selection.gold)
+    games = axes.in_cells(selection.games(**axes.masks()), COUNT_MATRIX)
+    counts = games.groupBy(*CELL).agg(F.count("*").alias("game_count"))
     return counts.orderBy("genre_name", F.desc("game_count"), "platform_name")
 
 
 def matrix_pivot(selection: Selection) -> DataFrame:
     """The count matrix with one column per platform; ``series_names`` says which is which."""
-    axes, games = _selected_in_cells(selection, COUNT_MATRIX)
-    by_place = dict(enumerate(axes[PLATFORM], start=1))
+    axes = Axes.of(selection.gold)
+    games = axes.in_cells(selection.games(**axes.masks()), {GENRE: COUNT_MATRIX[GENRE]})
     series = [
-        F.count_if(F.col("platform_name") == by_place.get(place)).alias(f"platform_{place}")
-        for place in range(1, COUNT_MATRIX[PLATFORM] + 1)
+        F.count_if(F.bit_get("platform_mask", F.lit(bit)) == 1).alias(f"platform_{bit + 1}")
+        for bit in range(COUNT_MATRIX[PLATFORM])
     ]
-    every_genre = games.sparkSession.tvf.explode(F.lit(axes[GENRE]).cast("array<string>"))
+    every_genre = games.sparkSession.tvf.explode(text_array(axes.names[GENRE]))
     return (
         union_all([games, every_genre.toDF("genre_name")])
         .groupBy("genre_name")
-        .agg(*series, F.lit("|".join(axes[PLATFORM])).alias("series_names"))
+        .agg(*series, F.lit("|".join(axes.names[PLATFORM])).alias("series_names"))
     )
 
 
-def rating_by_genre_platform(selection: Selection) -> DataFrame:
+def rating_by_genre_platform(selection: Selection, axes: Axes | None = None) -> DataFrame:
     """The exact median rating per cell of the rating matrix; unrated cells are left out."""
-    _, ratings = _selected_in_cells(selection, RATING_MATRIX, "rating")
-    middle = medians(histogram(ratings, CELL, positive("rating"), F.col("copies")), CELL)
+    axes = axes or Axes.of(selection.gold)
+    rated = selection.rows(**axes.masks()).where(F.col("rating") > 0)
+    ratings = Histogram.of(axes.in_cells(rated, RATING_MATRIX), CELL, "rating", F.lit(1))
     median_rating = to_decimals(F.col("median"), 2).alias("median_rating")
-    return middle.select(*CELL, median_rating).orderBy(*CELL)
-
-
-def _selected_in_cells(
-    selection: Selection, sizes: Mapping[Dimension, int], *columns: str
-) -> tuple[Axes, DataFrame]:
-    selection = selection.for_reuse()
-    axes = top_axes(selection.all_lists(), sizes)
-    return axes, in_cells(selection.listed_versions(*columns), axes)
+    return ratings.medians().select(*CELL, median_rating).orderBy(*CELL)

@@ -1,7 +1,5 @@
 """Writing all datasets of the dashboard page for one filter setting."""
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
 from ludolake.operators.frames import in_parallel
@@ -11,32 +9,31 @@ from ludolake.schemas import GENRE, PLATFORM, STORE
 from ludolake.sources.gold import Gold, serving_table
 from ludolake.sources.tables import Manifest
 
-DATASETS = {
-    "kpis": headline.kpis,
-    "rating_by_genre_platform": matrices.rating_by_genre_platform,
-    "genre_platform_matrix": matrices.genre_platform_matrix,
-    "top_genres": partial(charts.top_members, dimension=GENRE),
-    "top_platforms": partial(charts.top_members, dimension=PLATFORM),
-    "top_stores": partial(charts.top_members, dimension=STORE),
-    "games_per_year": charts.games_per_year,
-    "rating_dist": charts.rating_dist,
-    "rating_vs_playtime": charts.rating_vs_playtime,
-    "top_games": charts.top_games,
-    "year_options": lambda selection: charts.year_options(selection.gold),
-    "genre_options": lambda selection: charts.name_options(selection.gold, GENRE),
-    "platform_options": lambda selection: charts.name_options(selection.gold, PLATFORM),
-    "esrb_options": lambda selection: charts.esrb_options(selection.gold),
-}
-
 
 def build_page(spark: SparkSession, gold: Gold, filters: Filters, output: str) -> list[Manifest]:
     """Register gold for SQL and replace the 14 datasets in ``output``.
 
-    The genres and platforms of each game are gathered once and shared by the charts.
+    Games are tested against the filters once, for all charts.
     """
-    selection = Selection(gold.register(spark), filters).for_reuse()
-
-    def write(name: str) -> Manifest:
-        return serving_table(spark, output, name).write(DATASETS[name](selection))
-
-    return in_parallel(spark, write, DATASETS)
+    gold = gold.register(spark)
+    axes = matrices.Axes.of(gold)
+    selection = Selection(gold, filters).for_reuse(weight=headline.game_weight(), **axes.masks())
+    datasets = {
+        "kpis": lambda: headline.kpis(selection),
+        "rating_by_genre_platform": lambda: matrices.rating_by_genre_platform(selection, axes),
+        "genre_platform_matrix": lambda: matrices.genre_platform_matrix(selection, axes),
+        "top_genres": lambda: charts.top_members(selection, GENRE),
+        "top_platforms": lambda: charts.top_members(selection, PLATFORM),
+        "top_stores": lambda: charts.top_members(selection, STORE),
+        "games_per_year": lambda: charts.games_per_year(selection),
+        "rating_dist": lambda: charts.rating_dist(selection),
+        "rating_vs_playtime": lambda: charts.rating_vs_playtime(selection),
+        "top_games": lambda: charts.top_games(selection),
+        "year_options": lambda: charts.year_options(gold),
+        "genre_options": lambda: charts.name_options(gold, GENRE),
+        "platform_options": lambda: charts.name_options(gold, PLATFORM),
+        "esrb_options": lambda: charts.esrb_options(gold),
+    }
+    return in_parallel(
+        spark, lambda name: serving_table(spark, output, name).write(datasets[name]()), datasets
+    )

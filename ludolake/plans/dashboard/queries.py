@@ -126,6 +126,11 @@ def state_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return _per_state(spark, folder, saved_states.histograms)
 
 
+def state_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of the rating and playtime plot of each saved setting."""
+    return _per_state(spark, folder, saved_states.scatter)
+
+
 def state_top_games(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 best-rated games of each saved setting."""
     return _per_state(spark, folder, saved_states.top_games)
@@ -136,7 +141,7 @@ def _select(spark: SparkSession, folder: str, filters: Filters) -> Selection:
 
 
 def _per_state(
-    spark: SparkSession, folder: str, dataset: Callable[[Gold, saved_states.States], DataFrame]
+    spark: SparkSession, folder: str, dataset: Callable[[saved_states.States], DataFrame]
 ) -> DataFrame:
     saved = read_input(spark, folder, "filter_states")
     return saved_states.for_every_state(dataset, Gold.served(spark, folder), saved)

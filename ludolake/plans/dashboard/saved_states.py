@@ -5,212 +5,175 @@ state that selects it. Rows are aggregated by that mask, and only the small aggr
 over the states, so twenty states cost about as much as one.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.calendar import charted_year, year_label
+from ludolake.functions.calendar import charted_year
 from ludolake.functions.numbers import positive, rating_bucket, to_decimals
-from ludolake.functions.text import ANYTHING, matches
-from ludolake.operators.frames import labelled_rows, union_all
+from ludolake.operators.frames import labelled_rows, named, union_all
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import game_versions, name_lists
+from ludolake.operators.masks import MAX_CHOICES, mask_of, once_per_bit
+from ludolake.operators.pairs import MEMBER, member_pairs
 from ludolake.operators.picks import top_per_group
-from ludolake.operators.records import all_members_of
-from ludolake.plans.dashboard import charts, headline, matrices
-from ludolake.plans.dashboard.selection import FILTERED, Filters
-from ludolake.schemas import DIMENSIONS, GENRE, PLATFORM, Dimension
+from ludolake.operators.quantiles import Histogram
+from ludolake.plans.dashboard import charts, headline
+from ludolake.plans.dashboard.matrices import CELL, COUNT_MATRIX, RATING_MATRIX, Axes
+from ludolake.plans.dashboard.selection import TESTS, Filters
+from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
 from ludolake.sources.scratch import materialize
 
-STATES_PER_PASS = 63
-
 
+@dataclass(frozen=True)
 class States:
-    """Up to ``STATES_PER_PASS`` settings, each standing for one bit of a mask."""
-
-    def __init__(self, settings: Mapping[int, Filters]):
-        self._settings = settings
+    """Gold under as many settings as a mask has bits, by their ``state_id``."""
 
-    def accepting(self, filter_name: str, value: Column) -> Column:
-        """The mask of the states whose filter of that name accepts the value."""
-        masks = defaultdict(int)
-        for bit, filters in enumerate(self._settings.values()):
-            masks[getattr(filters, filter_name)] |= 1 << bit
-        parts = [F.when(matches(value, like), mask).otherwise(0) for like, mask in masks.items()]
-        return sum(parts, F.lit(0).cast("long"))
-
-    def accepting_row(self) -> Column:
-        """The mask of the states that accept the age rating and the year of a game row."""
-        year = self.accepting("year", year_label(F.col("released"), undated=ANYTHING))
-        return _both(self.accepting("esrb", F.col("esrb_name")), year)
+    gold: Gold
+    settings: Mapping[int, Filters]
 
     def ids(self) -> Column:
         """The array of state ids, in the order of their bits."""
-        return F.lit(list(self._settings)).cast("array<bigint>")
+        return F.lit(list(self.settings)).cast("array<bigint>")
+
+    def by_row(self, all_years: bool = False) -> Column:
+        """The mask of the states that accept a row of the games table."""
+        return mask_of([each.accepts_row(all_years) for each in self.settings.values()])
+
+    def profiles(self, with_rows: bool = True, **summaries: Column) -> DataFrame:
+        """Per game and test, the mask of the states that it passes; and aggregates of its pairs."""
+        evidence = {}
+        for dimension in (GENRE, PLATFORM):
+            test = f"by_{dimension.name}"
+            mask = mask_of([each.accepts_name(dimension) for each in self.settings.values()])
+            evidence[test] = self.gold.pairs(dimension).withColumn(test, mask)
+        if with_rows:
+            evidence["by_row"] = self.gold.games.select("game_id", self.by_row().alias("by_row"))
+        by_game = union_all(evidence.values()).groupBy("game_id")
+        return by_game.agg(*[F.bit_or(test).alias(test) for test in evidence], *named(summaries))
+
+    def rows(self, profiles: DataFrame | None = None) -> DataFrame:
+        """Every row of the games table that some state selects, with its ``states``."""
+        games = self.profiles(with_rows=False) if profiles is None else profiles.drop("by_row")
+        judged = self.gold.games.withColumn("by_row", self.by_row())
+        return _selected(join_lookup(judged, games, "game_id"))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``state_id`` in its ``states`` mask."""
-        ids = F.filter(self.ids(), lambda _, bit: F.bit_get("states", bit) == 1)
-        return rows.select(F.explode(ids).alias("state_id"), "*").drop("states")
+        return once_per_bit(rows, "states", self.ids(), "state_id")
 
     def count_games(self, games: DataFrame, *keys: str) -> DataFrame:
         """``game_count`` per state and key, from one row per game and key."""
-        by_mask = games.groupBy("states", *keys).count()
-        return self.spread(by_mask).groupBy("state_id", *keys).agg(F.sum("count").alias("game_count"))
+        per_state = self.spread(games.groupBy("states", *keys).count())
+        return per_state.groupBy("state_id", *keys).agg(F.sum("count").alias("game_count"))
 
 
 def for_every_state(
-    dataset: Callable[[Gold, States], DataFrame], gold: Gold, saved: DataFrame
+    dataset: Callable[[States], DataFrame], gold: Gold, saved: DataFrame
 ) -> DataFrame:
     """Compute a dataset for all saved states, which are settings and do not grow with the data."""
     columns = ("state_id", "genre", "platform", "esrb", "year_release")
     settings = [(key, Filters(*patterns)) for key, *patterns in saved.select(*columns).collect()]
-    starts = range(0, max(len(settings), 1), STATES_PER_PASS)
     return union_all(
-        dataset(gold, States(dict(settings[start : start + STATES_PER_PASS]))) for start in starts
+        dataset(States(gold, dict(settings[start : start + MAX_CHOICES])))
+        for start in range(0, max(len(settings), 1), MAX_CHOICES)
     )
 
 
-def selection(gold: Gold, states: States) -> DataFrame:
+def selection(states: States) -> DataFrame:
     """Each state with each game that it selects."""
-    games = _row_masks(gold, states).join(_name_masks(gold, states), "game_id")
-    return states.spread(_selected(games)).select("state_id", "game_id")
+    return states.spread(_selected(states.profiles())).select("state_id", "game_id")
 
 
-def kpis(gold: Gold, states: States) -> DataFrame:
+def kpis(states: States) -> DataFrame:
     """The headline figures of each state, also of those that select nothing."""
-    versions = _selected_versions(gold, states, _name_masks(gold, states), "rating", "playtime")
-    tallied = states.spread(headline.tallies(versions, ["states"]))
-    key = ("state_id", "figure", "name", "value")
-    per_state = materialize(tallied.groupBy(*key).agg(F.sum("weight").alias("weight")))
-    every_state = per_state.sparkSession.tvf.explode(states.ids()).toDF("state_id")
-    return headline.figures(union_all([per_state, every_state]), ["state_id"])
+    profiles = materialize(states.profiles(weight=headline.game_weight()))
+    games = _selected(profiles)
+    pairs = member_pairs(states.gold, [GENRE, PLATFORM]).join(games, "game_id")
+    by_mask = (
+        headline.tallies(games, states.rows(profiles), pairs, ["states"])
+        .groupBy("states", "figure", "member_name", "value")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    every_state = profiles.sparkSession.tvf.explode(states.ids()).toDF("state_id")
+    return headline.figures(union_all([states.spread(by_mask), every_state]), ["state_id"])
 
 
-def top_members(gold: Gold, states: States) -> DataFrame:
+def top_members(states: States) -> DataFrame:
     """The top genres, platforms and stores of each state. No chart applies its own filter."""
-    other_filters = (
-        F.when(F.col("dimension") == GENRE.name, F.col("by_platform"))
-        .when(F.col("dimension") == PLATFORM.name, F.col("by_genre"))
-        .otherwise(_by_names())
+    other_tests = (
+        F.when(F.col("dimension") == GENRE.name, _passing("by_platform", "by_row"))
+        .when(F.col("dimension") == PLATFORM.name, _passing("by_genre", "by_row"))
+        .otherwise(_passing(*TESTS))
     )
-    games = _row_masks(gold, states).join(_name_masks(gold, states, DIMENSIONS), "game_id")
-    pairs = all_members_of(games, "by_row", "by_genre", "by_platform")
-    selected = pairs.withColumn("states", _both(F.col("by_row"), other_filters))
-    counts = states.count_games(selected, "dimension", "member_name")
+    pairs = member_pairs(states.gold).join(states.profiles(), "game_id")
+    counts = states.count_games(pairs.withColumn("states", other_tests), *MEMBER)
     order = [F.desc("game_count"), F.asc("member_name")]
     top = top_per_group(counts, ["state_id", "dimension"], order, charts.TOP_MEMBERS)
     return top.select("state_id", "dimension", "place", "member_name", "game_count")
 
 
-def both_matrices(gold: Gold, states: States) -> DataFrame:
+def both_matrices(states: States) -> DataFrame:
     """Each state's count matrix, with medians in the cells that the rating matrix has too."""
-    lists = materialize(_name_masks(gold, states))
-    axes = matrices.top_axes(lists, matrices.COUNT_MATRIX)
-    genre_rated, platform_rated = (
-        F.col(dimension.name_column).isin(axes[dimension][:size])
-        for dimension, size in matrices.RATING_MATRIX.items()
-    )
-    rating = F.when(genre_rated & platform_rated, positive("rating")).alias("value")
-    by_mask = (
-        matrices.in_cells(_selected_versions(gold, states, lists, "rating"), axes)
-        .groupBy("states", *matrices.CELL, rating)
-        .agg(F.sum("copies").alias("weight"), F.count_if("is_first").alias("games"))
-    )
-    cell = ["state_id", *matrices.CELL]
-    tallied = materialize(
-        states.spread(by_mask)
-        .groupBy(*cell, "value")
-        .agg(F.sum("weight").alias("weight"), F.sum("games").alias("games"))
-    )
-    cells = matrices.counts_and_medians(tallied, cell)
-    return cells.withColumn("median_rating", to_decimals(F.col("median_rating"), 2))
+    axes = Axes.of(states.gold)
+    profiles = materialize(states.profiles(**axes.masks()))
+    games = axes.in_cells(_selected(profiles), COUNT_MATRIX)
+    rated = axes.in_cells(states.rows(profiles).where(F.col("rating") > 0), RATING_MATRIX)
+    by_mask = [
+        games.groupBy("states", *CELL).agg(F.count("*").alias("games")),
+        rated.groupBy("states", *CELL, "rating").agg(F.count("*").alias("weight")),
+    ]
+    per_state = states.spread(union_all(by_mask))
+    ratings = Histogram.of(per_state, ["state_id", *CELL], "rating", sums=["games"])
+    cells = ratings.medians(F.sum("games").alias("game_count"))
+    return cells.withColumn("median_rating", to_decimals(F.col("median"), 2)).drop("median")
 
 
-def histograms(gold: Gold, states: States) -> DataFrame:
+def histograms(states: States) -> DataFrame:
     """Each state's release timeline, which ignores the year filter, and its rating histogram."""
     entries = {
         "year": {
             "bucket": charted_year(F.col("released")).cast("string"),
-            "by_row": states.accepting("esrb", F.col("esrb_name")),
+            "by_row": states.by_row(all_years=True),
         },
         "rating": {
             "bucket": rating_bucket(positive("rating")).cast("string"),
-            "by_row": states.accepting_row(),
+            "by_row": states.by_row(),
         },
     }
     games = (
-        gold.games.select("game_id", labelled_rows("chart", entries))
+        states.gold.games.select("game_id", labelled_rows("chart", entries))
         .dropna(subset=["bucket"])
         .groupBy("game_id", "chart", "bucket")
         .agg(F.bit_or("by_row").alias("by_row"))
-        .join(_name_masks(gold, states), "game_id")
+        .join(states.profiles(with_rows=False), "game_id")
     )
     return states.count_games(_selected(games), "chart", "bucket")
 
 
-def top_games(gold: Gold, states: States) -> DataFrame:
+def scatter(states: States) -> DataFrame:
+    """Each state's points in the plot of rating against playtime."""
+    points = charts.as_displayed(states.rows().where(charts.is_point()))
+    return states.spread(points).select("state_id", *charts.POINT_COLUMNS)
+
+
+def top_games(states: States) -> DataFrame:
     """The best-rated games of each state. They are among the best of the rows with their mask."""
-    rated = gold.games.where(F.col("rating") > 0).withColumn("by_row", states.accepting_row())
-    rows = charts.as_displayed(_selected(join_lookup(rated, _name_masks(gold, states), "game_id")))
+    rows = charts.as_displayed(states.rows().where(F.col("rating") > 0))
     order = charts.best_first(*charts.GAME_COLUMNS)
     contenders = states.spread(top_per_group(rows, ["states"], order, charts.TOP_GAMES))
     best = top_per_group(contenders, ["state_id"], order, charts.TOP_GAMES)
     return best.select("state_id", "place", "game_id", *charts.GAME_COLUMNS)
 
 
-def _both(mask: Column, other: Column) -> Column:
-    return mask.bitwiseAND(other)
-
-
-def _by_names() -> Column:
-    return _both(F.col("by_genre"), F.col("by_platform"))
+def _passing(*tests: str) -> Column:
+    """The mask of the states in which a row passes all the given tests."""
+    return reduce(lambda mask, other: mask.bitwiseAND(other), map(F.col, tests))
 
 
 def _selected(rows: DataFrame) -> DataFrame:
     """The rows that some state selects, with their ``states``."""
-    return rows.withColumn("states", _both(F.col("by_row"), _by_names())).where(F.col("states") != 0)
-
-
-def _name_masks(gold: Gold, states: States, dimensions: Sequence[Dimension] = FILTERED) -> DataFrame:
-    """Per game, its name lists and the masks ``by_genre`` and ``by_platform``.
-
-    Spark does not build the lists for a caller that reads only the masks.
-    """
-    masks = [
-        F.bit_or(states.accepting(each.name, F.col(each.name_column))).alias(f"by_{each.name}")
-        for each in FILTERED
-    ]
-    return name_lists(gold, dimensions, *masks)
-
-
-def _row_masks(gold: Gold, states: States) -> DataFrame:
-    """Per game, the mask ``by_row`` of the states that accept at least one of its rows."""
-    return gold.games.groupBy("game_id").agg(F.bit_or(states.accepting_row()).alias("by_row"))
-
-
-def _selected_versions(gold: Gold, states: States, lists: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of ``columns`` per game, with their ``copies``, ``states`` and lists.
-
-    A version is split by whether it ``is_first`` of its game in a state, so that counting the
-    first versions counts every game once per state.
-    """
-    by_row = states.accepting_row().alias("by_row")
-    versions = game_versions(gold.games, *columns, by_row).join(lists, "game_id")
-    earlier = Window.partitionBy("game_id").orderBy("game_id")
-    seen = F.bit_or("states").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
-    def part(mask: Column, is_first: bool) -> Column:
-        return F.struct(_both(F.col("all"), mask).alias("states"), F.lit(is_first).alias("is_first"))
-
-    parts = F.array(part(F.bitwise_not("seen"), True), part(F.col("seen"), False))
-    return (
-        _selected(versions)
-        .withColumn("seen", F.coalesce(seen, F.lit(0)))
-        .withColumnRenamed("states", "all")
-        .select("*", F.inline(parts))
-        .where(F.col("states") != 0)
-    )
+    return rows.withColumn("states", _passing(*TESTS)).where(F.col("states") != 0)

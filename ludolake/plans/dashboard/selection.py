@@ -1,5 +1,11 @@
-"""The dashboard's four cross-filters and the games they select."""
+"""The dashboard's four cross-filters and the games they select.
 
+A game has to pass three tests, each in a table of its own: one of its genres, one of its platforms
+and one of its rows must match. The tables are not joined for this. They meet in one aggregation by
+game, which every task starts on its own rows, so no game or name is a hot key.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +13,15 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import year_label
 from ludolake.functions.text import ANYTHING, matches
+from ludolake.operators.frames import named, union_all
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import game_versions, name_lists
+from ludolake.operators.pairs import game_versions
 from ludolake.schemas import GENRE, PLATFORM, Dimension
 from ludolake.sources.gold import Gold
 from ludolake.sources.scratch import materialize
 
-FILTERED = (GENRE, PLATFORM)
+NAME_TESTS = ("by_genre", "by_platform")
+TESTS = (*NAME_TESTS, "by_row")
 
 
 @dataclass(frozen=True)
@@ -31,18 +39,15 @@ class Filters:
     year: str = ANYTHING
 
     def accepts_name(self, dimension: Dimension) -> Column:
-        """The condition on a row of a pair table."""
+        """The condition on a row of the genre or the platform pairs."""
         return matches(F.col(dimension.name_column), getattr(self, dimension.name))
 
-    def accepts_lists(self) -> Column:
-        """The condition on a game's lists of genres and platforms."""
-        has_genre = F.exists(GENRE.plural, lambda name: matches(name, self.genre))
-        return has_genre & F.exists(PLATFORM.plural, lambda name: matches(name, self.platform))
-
-    def accepts_row(self) -> Column:
+    def accepts_row(self, all_years: bool = False) -> Column:
         """The condition on a row of the games table."""
-        year = year_label(F.col("released"), undated=ANYTHING)
-        return matches(F.col("esrb_name"), self.esrb) & matches(year, self.year)
+        has_age_rating = matches(F.col("esrb_name"), self.esrb)
+        if all_years or self.year == ANYTHING:
+            return has_age_rating
+        return has_age_rating & matches(year_label(F.col("released"), ANYTHING), self.year)
 
 
 ALL = Filters()
@@ -50,58 +55,57 @@ ALL = Filters()
 
 @dataclass(frozen=True)
 class Selection:
-    """The part of gold that one setting selects, in the forms that the charts need."""
+    """The part of gold that one setting selects, in the forms that the charts need.
+
+    ``summaries`` are aggregates over all genre and platform pairs of a game, matching or not.
+    """
 
     gold: Gold
     filters: Filters = ALL
-    computed_lists: DataFrame | None = None
-
-    def ignoring(self, filter_name: str) -> "Selection":
-        """The selection with one filter set to all. A chart that sets a filter ignores it."""
-        return replace(self, filters=replace(self.filters, **{filter_name: ANYTHING}))
+    computed_profiles: DataFrame | None = None
 
-    def for_reuse(self) -> "Selection":
-        """The same selection with :meth:`all_lists` computed now, for several readers to share."""
-        if self.computed_lists is not None:
+    def for_reuse(self, **summaries: Column) -> "Selection":
+        """The same selection with every game tested and summarised now, for several readers."""
+        if self.computed_profiles is not None:
             return self
-        return replace(self, computed_lists=materialize(self.all_lists()))
+        profiles = self._profiles(TESTS, summaries, matches_only=False)
+        return replace(self, computed_profiles=materialize(profiles))
 
-    def all_lists(self) -> DataFrame:
-        """The genres and platforms of every game, selected or not."""
-        if self.computed_lists is not None:
-            return self.computed_lists
-        return name_lists(self.gold, FILTERED)
+    def games(self, **summaries: Column) -> DataFrame:
+        """One row per selected ``game_id``."""
+        return self._passing(TESTS, summaries)
 
-    def rows(self) -> DataFrame:
+    def rows(self, **summaries: Column) -> DataFrame:
         """Every selected row of the games table, repeats included."""
-        return join_lookup(self._accepted_rows(), self._accepted_ids(), "game_id", "semi")
-
-    def versions(self, *columns: str | Column) -> DataFrame:
-        """The distinct values of ``columns`` per selected ``game_id``, with their ``copies``."""
-        versions = game_versions(self._accepted_rows(), *columns)
-        return versions.join(self._accepted_ids(), "game_id", "semi")
+        accepted = self.gold.games.where(self.filters.accepts_row())
+        return join_lookup(accepted, self._passing(NAME_TESTS, summaries), "game_id")
 
-    def listed_versions(self, *columns: str | Column) -> DataFrame:
-        """:meth:`versions`, each with all ``genres`` and ``platforms`` of its game."""
-        versions = game_versions(self._accepted_rows(), *columns)
-        return versions.join(self.all_lists().where(self.filters.accepts_lists()), "game_id")
+    def versions(self, *columns: str | Column, all_years: bool = False) -> DataFrame:
+        """The distinct values of ``columns`` in a game's selected rows, with their ``copies``."""
+        accepted = self.gold.games.where(self.filters.accepts_row(all_years))
+        passing = self._passing(NAME_TESTS, {})
+        return game_versions(accepted, *columns).join(passing, "game_id", "semi")
 
     def pairs(self, dimension: Dimension) -> DataFrame:
         """A dimension's pairs for the games that pass every filter but the dimension's own."""
-        pairs = self.gold.pairs(dimension)
-        for other in FILTERED:
-            if other != dimension:
-                pairs = pairs.join(self._ids_with(other), "game_id", "semi")
-        return pairs.join(game_versions(self._accepted_rows()), "game_id", "semi")
-
-    def _accepted_rows(self) -> DataFrame:
-        return self.gold.games.where(self.filters.accepts_row())
-
-    def _accepted_ids(self) -> DataFrame:
-        if self.computed_lists is not None:
-            return self.computed_lists.where(self.filters.accepts_lists()).select("game_id")
-        return self._ids_with(GENRE).join(self._ids_with(PLATFORM), "game_id", "semi")
-
-    def _ids_with(self, dimension: Dimension) -> DataFrame:
-        pairs = self.gold.pairs(dimension)
-        return pairs.where(self.filters.accepts_name(dimension)).select("game_id")
+        others = [test for test in TESTS if test != f"by_{dimension.name}"]
+        return self.gold.pairs(dimension).join(self._passing(others, {}), "game_id", "semi")
+
+    def _passing(self, tests: Sequence[str], summaries: Mapping[str, Column]) -> DataFrame:
+        profiles = self.computed_profiles
+        if profiles is None:
+            profiles = self._profiles(tests, summaries, matches_only=not summaries)
+        return profiles.where(" AND ".join(tests)).select("game_id", *summaries)
+
+    def _profiles(
+        self, tests: Sequence[str], summaries: Mapping[str, Column], matches_only: bool
+    ) -> DataFrame:
+        """Each game's test results and summaries. ``matches_only`` filters pairs in the scan."""
+        accepted = self.gold.games.where(self.filters.accepts_row())
+        evidence = {"by_row": accepted.select("game_id", F.lit(True).alias("by_row"))}
+        for test, dimension in zip(NAME_TESTS, (GENRE, PLATFORM), strict=True):
+            pairs = self.gold.pairs(dimension)
+            judged = pairs.withColumn(test, self.filters.accepts_name(dimension))
+            evidence[test] = judged.where(test) if matches_only else judged
+        by_game = union_all(evidence[test] for test in tests).groupBy("game_id")
+        return by_game.agg(*[F.bool_or(test).alias(test) for test in tests], *named(summaries))

@@ -216,6 +216,11 @@ FROM (
 GROUP BY ALL
 """
 
+STATE_SCATTER = f"""
+SELECT state_id, rating, playtime_hrs, esrb
+FROM (SELECT state_id, {_DISPLAYED} FROM {_selected()} WHERE rating > 0 AND playtime > 0)
+"""
+
 STATE_TOP_GAMES = f"""
 SELECT state_id, place, game_id, {_DISPLAYED}
 FROM (

@@ -9,8 +9,7 @@ from ludolake.functions.titles import entry_kind, title_stem
 from ludolake.operators.components import star_links, with_components
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import first_per_key
-from ludolake.operators.records import clean_values, parse_lists
-from ludolake.plans.medallion.silver import landing_order
+from ludolake.operators.records import clean_values, landing_order, parse_lists
 from ludolake.schemas import GENRE, TAG
 from ludolake.sources.scratch import materialize
 
@@ -26,9 +25,9 @@ def duplicate_clusters(bronze: DataFrame) -> DataFrame:
         F.concat(F.lit("slug "), blank_to_null(F.col("slug"))),
         F.concat(parse_date(F.col("released")).cast("string"), title),
     )
-    keyed = bronze.select(F.col("id").alias("node"), F.explode(keys).alias("key")).dropna().distinct()
+    keyed = bronze.select(F.col("id").alias("node"), F.explode(keys).alias("key")).dropna()
     games = bronze.select(F.col("id").alias("game_id")).distinct()
-    return with_components(games, "game_id", star_links(keyed), "cluster")
+    return with_components(games, "game_id", star_links(keyed.distinct()), "cluster")
 
 
 def franchises(bronze: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.plans.discovery import listings, related, themes
 from ludolake.schemas import BRONZE_GAMES
-from ludolake.sources.inputs import read_input
+from ludolake.sources.inputs import read_input, read_to_parse
 
 
 def duplicate_listing_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,19 +14,19 @@ def duplicate_listing_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def franchise_grouping(spark: SparkSession, folder: str) -> DataFrame:
     """Group sequels, editions and remakes into franchises, by title and shared genres or tags."""
-    return listings.franchises(read_input(spark, folder, BRONZE_GAMES))
+    return listings.franchises(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def similar_games(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five games with nearly the same tags for each game, as a more-like-this list."""
-    return related.similar_games(read_input(spark, folder, BRONZE_GAMES))
+    return related.similar_games(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def related_games_walk(spark: SparkSession, folder: str) -> DataFrame:
     """Score every game by its closeness, through shared tags, to the most widely owned games."""
-    return related.walk_from_most_owned(read_input(spark, folder, BRONZE_GAMES))
+    return related.walk_from_most_owned(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def tag_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Group tags that occur on the same games into themes that can serve as a filter."""
-    return themes.tag_themes(read_input(spark, folder, BRONZE_GAMES))
+    return themes.tag_themes(read_to_parse(spark, folder, BRONZE_GAMES))

@@ -34,7 +34,7 @@ def similar_games(bronze: DataFrame) -> DataFrame:
     """
     games = materialize(_tag_sets(materialize(distinct_members(bronze, TAG))))
     sets = materialize(
-        games.groupBy("tokens").agg(F.min("game_id").alias("set_id"), F.count(F.lit(1)).alias("copies"))
+        games.groupBy("tokens").agg(F.min("game_id").alias("set_id"), F.count("*").alias("copies"))
     )
     members = materialize(join_lookup(games, sets, "tokens").select("game_id", "set_id"))
 

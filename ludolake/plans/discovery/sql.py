@@ -1,14 +1,11 @@
 """What the discovery jobs with one right answer return, in DuckDB SQL."""
 
-import string
-
-from ludolake.plans.shared_sql import bronze_pairs, filled, valid_date
+from ludolake.plans.shared_sql import ascii_lower, bronze_pairs, filled, valid_date
 
 DUPLICATE_LISTING_CLUSTERS = f"""
 WITH RECURSIVE listings AS (
     SELECT DISTINCT id, {filled("slug")} AS slug, {valid_date("released")} AS released,
-        translate(trim({filled("name")}, ' '),
-            '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS title
+        trim({ascii_lower(filled("name"))}, ' ') AS title
     FROM bronze_games),
 links AS (
     SELECT a.id, b.id AS other FROM listings a JOIN listings b USING (slug)

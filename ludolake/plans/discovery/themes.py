@@ -32,7 +32,7 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """
     pairs = materialize(distinct_members(bronze, TAG))
     is_core = F.col("game_count") >= max(MIN_CORE_GAMES, pairs.count() / MAX_CORE_TAGS)
-    counts = pairs.groupBy("tag_name").agg(F.count(F.lit(1)).alias("game_count"))
+    counts = pairs.groupBy("tag_name").agg(F.count("*").alias("game_count"))
     tags = materialize(counts.withColumn("is_core", is_core))
     labels, favourites = _propagate(pairs, tags.where("is_core").select("tag_name"), resolution)
 
@@ -47,7 +47,7 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     )
     themes = members.groupBy("favourite").agg(
         F.min_by("tag_name", F.struct(-F.col("game_count"), "tag_name")).alias("theme"),
-        F.count(F.lit(1)).alias("theme_size"),
+        F.count("*").alias("theme_size"),
     )
     themed = members.drop("game_count").join(F.broadcast(themes), "favourite")
     return tags.join(themed, "tag_name", "left").select(
@@ -81,13 +81,13 @@ def _votes(edges: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     The vote's ``weight`` leaves out the tag itself, so that no tag keeps a label by its own say.
     """
     game = Window.partitionBy("game_id")
-    holders = F.count(F.lit(1)).over(Window.partitionBy("game_id", "label"))
+    holders = F.count("*").over(Window.partitionBy("game_id", "label"))
     ranking = F.struct("holders", F.xxhash64("game_id", "label", F.lit(seed)), "label")
     others = F.col("top.holders") - (F.col("label") == F.col("top.label")).cast("int")
     return (
         edges.join(F.broadcast(labels), "tag_name")
         .withColumn("holders", holders)
-        .select("*", F.max(ranking).over(game).alias("top"), F.count(F.lit(1)).over(game).alias("tags"))
+        .select("*", F.max(ranking).over(game).alias("top"), F.count("*").over(game).alias("tags"))
         .select(
             "game_id",
             "tag_name",

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import first_per_key
-from ludolake.operators.records import usable_records
-from ludolake.plans.medallion.silver import landing_order
-from ludolake.schemas import CORE_FIELDS, GOLD_COLUMNS, METRICS
+from ludolake.operators.records import landing_order, usable_records
+from ludolake.schemas import GOLD_COLUMNS, METRICS
 from ludolake.sources.scratch import materialize
 
 # A game gets the first of these that fits one of its rows.
@@ -18,7 +17,7 @@ CHANGES = ("same", "metrics", "attributes", "removed", "added")
 def refresh_diff(bronze: DataFrame, served_games: DataFrame) -> DataFrame:
     """Each game of the new load or of the served table, with the kind of its ``change``."""
     order = landing_order(bronze)
-    records = usable_records(bronze.select(*CORE_FIELDS, *order)).select(*GOLD_COLUMNS, *order)
+    records = usable_records(bronze, parsed=()).select(*GOLD_COLUMNS, *order)
     loaded = materialize(_compared(first_per_key(records, ["game_id"], order), "new_"))
 
     def verdict(change: str) -> Column:

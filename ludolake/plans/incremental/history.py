@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import utc_month, utc_week
-from ludolake.operators.ordering import with_next, with_previous, with_running_total
+from ludolake.operators.ordering import with_next, with_previous, with_totals
 from ludolake.operators.picks import last_per_key, top_per_group
 from ludolake.operators.records import EDIT_ORDER, edit_sequences, timed_edits
 from ludolake.schemas import METRICS
@@ -24,10 +24,10 @@ def attribute_history(updates: DataFrame) -> DataFrame:
     compared = with_previous(edits, "game_id", EDIT_ORDER, TRACKED)
     changed = compared.where(~F.col("previous").eqNullSafe(F.struct(*TRACKED)))
     starts = materialize(changed.drop("previous"))
-    numbered = with_running_total(starts, "version_no", F.lit(1), EDIT_ORDER, ["game_id"])
+    numbered = with_totals(starts, F.lit(1), EDIT_ORDER, ["game_id"])
     return with_next(numbered, "game_id", EDIT_ORDER, ["updated"]).select(
         "game_id",
-        "version_no",
+        F.col("running_total").alias("version_no"),
         *TRACKED,
         F.col("updated").alias("valid_from"),
         F.col("next.updated").alias("valid_to"),
@@ -48,7 +48,7 @@ def write_month_ends(updates: DataFrame, lake: Lake) -> DataFrame:
     monthly = (
         edits.distinct()
         .groupBy("game_id", "month")
-        .agg(closing.alias("closing"), F.count(F.lit(1)).alias("edits"))
+        .agg(closing.alias("closing"), F.count("*").alias("edits"))
         .withColumn("until", F.coalesce(next_month, F.date_add(F.array_max(months), 1)))
     )
     in_force = F.filter(months, lambda month: (F.col("month") <= month) & (month < F.col("until")))
@@ -72,4 +72,5 @@ def weekly_trending(updates: DataFrame) -> DataFrame:
     before = F.lag("added").over(Window.partitionBy("game_id").orderBy("week_start"))
     gains = closings.withColumn("gain", F.try_subtract("added", before)).where(F.col("gain") > 0)
     top = top_per_group(gains, ["week_start"], [F.desc("gain"), F.asc("game_id")], TRENDING_GAMES)
-    return top.select("week_start", "place", "game_id", F.col("added").alias("closing_added"), "gain")
+    closing_added = F.col("added").alias("closing_added")
+    return top.select("week_start", "place", "game_id", closing_added, "gain")

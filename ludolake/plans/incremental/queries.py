@@ -4,6 +4,8 @@
 written to; without one, a new lake is made in the cluster's shared folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.operators.frames import union_all
@@ -11,39 +13,42 @@ from ludolake.operators.pairs import as_members
 from ludolake.plans.incremental import diff, history, keys, merges
 from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, GOLD_COLUMNS, LISTS
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import read_input, read_known_keys
+from ludolake.sources.inputs import read_input, read_known_keys, read_to_parse
 from ludolake.sources.lake import Lake
 
 
 def stable_dimension_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Extend the three dimensions with a new load, keeping every key that was given out before."""
     ledger = keys.KeyLedger(Lake.at(spark, root), seed=read_known_keys(spark, folder))
-    keys.write_keyed_dimensions(read_input(spark, folder, BRONZE_GAMES), ledger)
+    keys.write_keyed_dimensions(read_to_parse(spark, folder, BRONZE_GAMES), ledger)
     members = union_all(as_members(ledger.table(each).read(), each) for each in DIMENSIONS)
     return members.select("dimension", "member_id", "member_name", "status")
 
 
 def upsert_served_games(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge refetched records into the served games; returns the merged table."""
-    edits = merges.winning_edits(_updates(spark, folder), GOLD_COLUMNS)
+    edits = _winning_edits(spark, folder, GOLD_COLUMNS)
     return merges.merge_games(Gold.served(spark, folder).games, edits, Lake.at(spark, root))
 
 
 def sync_served_pairs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bring the served pairs in line with refetched records; returns the inserts and deletes."""
-    edits = merges.winning_edits(_updates(spark, folder), LISTS)
+    edits = _winning_edits(spark, folder, LISTS)
     return merges.sync_pairs(Gold.served(spark, folder), edits, Lake.at(spark, root))
 
 
-def incremental_matrix_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def incremental_matrix_counts(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
     """Update the stored games per genre and platform from refetched records, without a recount."""
-    edits = merges.winning_edits(_updates(spark, folder), ["genres", "platforms"])
+    edits = _winning_edits(spark, folder, ["genres", "platforms"])
     return merges.merge_cell_counts(Gold.served(spark, folder), edits, Lake.at(spark, root))
 
 
 def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Which served games a full load of bronze would add, remove, change or leave the same."""
-    return diff.refresh_diff(read_input(spark, folder, BRONZE_GAMES), Gold.served(spark, folder).games)
+    bronze = read_to_parse(spark, folder, BRONZE_GAMES)
+    return diff.refresh_diff(bronze, Gold.served(spark, folder).games)
 
 
 def game_attribute_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -65,3 +70,7 @@ def weekly_trending_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "bronze_updates")
+
+
+def _winning_edits(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    return merges.winning_edits(read_to_parse(spark, folder, "bronze_updates"), columns)

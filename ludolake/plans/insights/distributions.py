@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive, power_of_two_floor, rating_bucket
 from ludolake.operators.frames import union_all
-from ludolake.operators.ordering import with_running_total
-from ludolake.operators.pairs import game_versions, under_each_name
+from ludolake.operators.pairs import game_versions
 from ludolake.operators.picks import top_per_group
-from ludolake.operators.quantiles import histogram, quantiles, with_value_slices
+from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.charts import is_point
 from ludolake.plans.dashboard.selection import Selection
 from ludolake.schemas import GENRE, METRICS
@@ -58,7 +57,7 @@ def correlation_by_genre(gold: Gold) -> DataFrame:
     """Pearson and Spearman correlation of rating and playtime; null where either is constant."""
     versions = game_versions(gold.games.where(is_point()), "rating", "playtime")
     points = materialize(
-        under_each_name(versions, gold, GENRE)
+        versions.join(gold.pairs(GENRE), "game_id")
         .groupBy("genre_name", "rating", "playtime")
         .agg(F.sum("copies").alias("weight"))
     )
@@ -89,7 +88,8 @@ def metric_shape(games: DataFrame) -> DataFrame:
     """Count, mean, quantiles, standard deviation and skewness of each metric's known values."""
     known = games.select(*[positive(name).cast("double").alias(name) for name in METRICS])
     values = known.unpivot([], list(METRICS), "metric", "number")
-    counts = materialize(histogram(values, ["metric"], F.col("number")))
+    histogram = Histogram.of(values.dropna(), ["metric"], "number", F.lit(1))
+    counts = histogram.counts
 
     means = counts.groupBy("metric").agg(_weighted_mean(F.col("value")).alias("mean"))
     deviation = F.col("value") - F.col("mean")
@@ -103,7 +103,7 @@ def metric_shape(games: DataFrame) -> DataFrame:
             F.when(_varies("value"), F.try_divide(third_moment, variance**1.5)).alias("skewness"),
         )
     )
-    cut_points = quantiles(counts, ["metric"], {"median": 0.5, "p90": 0.9, "p99": 0.99})
+    cut_points = histogram.quantiles({"median": 0.5, "p90": 0.9, "p99": 0.99})
     every_metric = games.sparkSession.tvf.explode(F.lit(list(METRICS))).toDF("metric")
     figures = ("value_count", "mean", "median", "p90", "p99", "std_dev", "skewness")
     return (
@@ -116,9 +116,9 @@ def metric_shape(games: DataFrame) -> DataFrame:
 def playtime_outliers(gold: Gold) -> DataFrame:
     """The playtimes above their genre's ``fence``. A game may be extreme in some genres only."""
     played = gold.games.where(F.col("playtime") > 0)
-    in_genres = under_each_name(game_versions(played, "playtime"), gold, GENRE)
-    counts = histogram(in_genres, ["genre_name"], F.col("playtime"), F.col("copies"))
-    quartiles = quantiles(counts, ["genre_name"], {"q1": 0.25, "q3": 0.75})
+    in_genres = game_versions(played, "playtime").join(gold.pairs(GENRE), "game_id")
+    playtimes = Histogram.of(in_genres, ["genre_name"], "playtime", "copies")
+    quartiles = playtimes.quantiles({"q1": 0.25, "q3": 0.75})
     fence = F.col("q3") + FENCE_FACTOR * (F.col("q3") - F.col("q1"))
     fences = materialize(quartiles.select("genre_name", fence.alias("fence")))
 
@@ -143,8 +143,6 @@ def _varies(name: str) -> Column:
 
 def _mean_ranks(points: DataFrame, metric: str) -> DataFrame:
     """The rank of each value of a metric within its genre; tied values take their mean rank."""
-    weight = F.col("weight")
-    counts = with_value_slices(histogram(points, ["genre_name"], F.col(metric), weight))
-    counted = with_running_total(counts, "last_rank", weight, ["value"], ["genre_name"])
-    rank = F.col("last_rank") - (weight - 1) / 2
-    return counted.select("genre_name", F.col("value").alias(metric), rank.alias(f"{metric}_rank"))
+    ranked = Histogram.of(points, ["genre_name"], metric).ranked()
+    rank = F.col("running_total") - (F.col("weight") - 1) / 2
+    return ranked.select("genre_name", F.col("value").alias(metric), rank.alias(f"{metric}_rank"))

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from ludolake.functions.calendar import year_label
 from ludolake.functions.numbers import positive
 from ludolake.functions.sketches import distinct_sketch
-from ludolake.operators.frames import labelled_rows
+from ludolake.operators.frames import labelled_rows, named
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import complete_name_lists, name_lists, once_per_name
+from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name
 from ludolake.operators.records import distinct_members
-from ludolake.plans.dashboard.headline import combinations
-from ludolake.plans.dashboard.selection import Selection
 from ludolake.schemas import GENRE, PLATFORM, TAG
 from ludolake.sources.gold import Gold
 
@@ -38,13 +36,15 @@ def genre_kpis(gold: Gold) -> DataFrame:
     metrics = ("rating", "playtime")
     ranks = [(index + 0.5) / POINTS_PER_WEIGHT for index in range(POINTS_PER_WEIGHT)]
     rows = join_lookup(gold.games, complete_name_lists(gold, [GENRE, PLATFORM]), "game_id")
+    weight = F.size("genres").cast("long") * F.size("platforms")
+    weights = {f"{name}_weight": F.count(positive(name)) * F.col("weight") for name in metrics}
     summaries = (
-        once_per_name(rows.withColumn("weight", combinations()), GENRE)
+        once_per_name(rows.withColumn("weight", weight), GENRE)
         .groupBy("genre_name", "weight")
         .agg(
             F.array(distinct_sketch(F.col("game_id"))).alias("games"),
             *[_approximate_quantiles(name, ranks).alias(name) for name in metrics],
-            *[(F.count(positive(name)) * F.col("weight")).alias(f"{name}_weight") for name in metrics],
+            *named(weights),
         )
     )
     points = summaries.select(
@@ -60,8 +60,9 @@ def genre_kpis(gold: Gold) -> DataFrame:
 def game_sketches(gold: Gold) -> DataFrame:
     """A mergeable ``sketch`` of the distinct games per genre, platform and release year."""
     year = year_label(F.col("released"), undated="undated").alias("release_year")
+    lists = complete_name_lists(gold, [GENRE, PLATFORM])
     return (
-        once_per_name(Selection(gold).listed_versions(year), GENRE, PLATFORM)
+        once_per_name(game_versions(gold.games, year).join(lists, "game_id"), GENRE, PLATFORM)
         .groupBy("genre_name", "platform_name", "release_year")
         .agg(distinct_sketch(F.col("game_id")).alias("sketch"))
     )
@@ -90,7 +91,7 @@ def metric_quantiles(gold: Gold) -> DataFrame:
         cut_points = {name: values[index] for index, name in enumerate(QUANTILES)}
         return {"value_count": F.count(positive(metric)), **cut_points}
 
-    rows = once_per_name(join_lookup(gold.games, name_lists(gold, [PLATFORM]), "game_id"), PLATFORM)
+    rows = gold.games.join(gold.pairs(PLATFORM), "game_id")
     per_metric = {metric: figures(metric) for metric in ("rating", "playtime", "added")}
     summary = rows.groupBy("platform_name").agg(labelled_rows("metric", per_metric))
     return summary.where(F.col("value_count") > 0)
@@ -102,7 +103,7 @@ def frequent_tags(bronze: DataFrame) -> DataFrame:
     most_frequent = F.call_function("approx_top_k", F.col("tag_name"), *limits)
     return (
         distinct_members(bronze, TAG)
-        .agg(F.count(F.lit(1)).alias("pairs"), most_frequent.alias("tags"))
+        .agg(F.count("*").alias("pairs"), most_frequent.alias("tags"))
         .select("pairs", F.inline("tags").alias("tag_name", "game_count"))
         .where(F.col("game_count") >= FREQUENT_SHARE * F.col("pairs"))
         .drop("pairs")

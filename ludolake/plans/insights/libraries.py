@@ -1,0 +1,33 @@
+"""What players do with the games in their libraries, from a bronze column that silver drops."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+from ludolake.functions.cleaning import name_set
+from ludolake.functions.json_text import parse_json
+from ludolake.operators.picks import first_per_key
+from ludolake.operators.records import landing_order, parse_lists
+from ludolake.schemas import GENRE, STRING
+
+
+def status_by_genre(bronze: DataFrame) -> DataFrame:
+    """Per genre and status, such as 'finished': the ``games``, ``libraries`` and their ``share``.
+
+    A game counts with its first record. Statuses are not known in advance, and only those with a
+    positive whole number count.
+    """
+    order = landing_order(bronze)
+    records = bronze.select("id", "genres", "added_by_status", *order)
+    games = parse_lists(first_per_key(records, ["id"], order), [GENRE])
+    statuses = parse_json(F.col("added_by_status"), MapType(STRING, STRING))
+    counts = (
+        games.select(name_set("genres").alias("genres"), F.explode(statuses).alias("status", "n"))
+        .withColumn("libraries", F.col("n").try_cast("int"))
+        .where(F.col("libraries") > 0)
+        .withColumn("genre_name", F.explode("genres"))
+        .groupBy("genre_name", "status")
+        .agg(F.count("*").alias("games"), F.sum("libraries").alias("libraries"))
+    )
+    of_genre = F.sum("libraries").over(Window.partitionBy("genre_name"))
+    return counts.withColumn("share", F.col("libraries") / of_genre)

@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludolake.functions.text import text_array
 from ludolake.operators.pairs import and_overall, name_lists, name_sets
 from ludolake.schemas import GENRE, PLATFORM, STORE, Dimension
 from ludolake.sources.gold import Gold
@@ -93,9 +94,9 @@ def frequent_platform_sets(gold: Gold, min_percent: float = MIN_SUPPORT_PERCENT)
 def platform_coverage_plan(gold: Gold) -> DataFrame:
     """Platforms in the order of a greedy cover: each adds the most games not yet covered."""
     picks = _greedy_cover(materialize(name_sets(gold, PLATFORM)))
-    picked = F.arrays_zip(_names(list(picks)), F.lit(list(picks.values())).cast("array<bigint>"))
+    picked = F.arrays_zip(text_array(picks), F.lit(list(picks.values())).cast("array<bigint>"))
     steps = gold.pairs(PLATFORM).sparkSession.tvf.inline(picked).toDF("platform_name", "new_games")
-    in_order = Window.orderBy(F.array_position(_names(list(picks)), F.col("platform_name")))
+    in_order = Window.orderBy(F.array_position(text_array(picks), F.col("platform_name")))
     covered = F.sum("new_games").over(in_order)
     return steps.select(
         F.row_number().over(in_order).alias("round_no"),
@@ -135,10 +136,10 @@ def _games_by_covering_step(
     """Uncovered games per name, by the step of the guess that covers them; None if none does."""
 
     def step_of(name: Column) -> Column:
-        return F.nullifzero(F.array_position(_names(guess), name)) - 1
+        return F.nullifzero(F.array_position(text_array(guess), name)) - 1
 
     tallies = (
-        sets.where(~F.arrays_overlap("names", _names(picked)))
+        sets.where(~F.arrays_overlap("names", text_array(picked)))
         .withColumn("step", F.array_min(F.transform("names", step_of)))
         .select("step", F.explode("names").alias("name"), "games")
         .groupBy("step", "name")
@@ -148,7 +149,3 @@ def _games_by_covering_step(
     for step, name, games in tallies.collect():
         covered_at[step][name] = games
     return covered_at
-
-
-def _names(names: list[str]) -> Column:
-    return F.lit(names).cast("array<string>")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.plans.dashboard.selection import ALL, Filters, Selection
-from ludolake.plans.insights import distributions, estimates, overlap, rankings, trends
+from ludolake.plans.insights import distributions, estimates, libraries, overlap, rankings, trends
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import read_input
+from ludolake.sources.inputs import read_input, read_to_parse
 from ludolake.sources.lake import Lake
 
 
@@ -22,7 +22,7 @@ def weighted_game_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_tags_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most common tags of each genre."""
-    return rankings.top_tags_per_genre(read_input(spark, folder, BRONZE_GAMES))
+    return rankings.top_tags_per_genre(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +35,11 @@ def platform_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return trends.platform_lifecycle(Gold.served(spark, folder))
 
 
+def library_status_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each genre's games are wished for, finished, abandoned and so on."""
+    return libraries.status_by_genre(read_input(spark, folder, BRONZE_GAMES))
+
+
 def genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Which genres occur in the same games more often than chance would have it."""
     return overlap.genre_affinity(Gold.served(spark, folder))
@@ -99,4 +104,4 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The tags that are common enough to offer as filters, without counting the long tail."""
-    return estimates.frequent_tags(read_input(spark, folder, BRONZE_GAMES))
+    return estimates.frequent_tags(read_to_parse(spark, folder, BRONZE_GAMES))

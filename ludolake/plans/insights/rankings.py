@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.ordering import SLICE, with_running_total, with_slices
-from ludolake.operators.pairs import once_per_name, under_each_name
+from ludolake.operators.pairs import once_per_name
 from ludolake.operators.picks import last_per_key, top_per_group
-from ludolake.operators.quantiles import histogram, medians
+from ludolake.operators.quantiles import Histogram
 from ludolake.operators.records import distinct_members, member_sets
 from ludolake.schemas import GENRE, TAG
 from ludolake.sources.gold import Gold
@@ -25,34 +24,32 @@ def top_games_per_genre_year(gold: Gold) -> DataFrame:
     """The best-rated games of each genre and year. A game enters a year once, with its best row."""
     year = charted_year(F.col("released")).alias("release_year")
     rated = gold.games.where(F.col("rating") > 0).select("game_id", year, "rating", "ratings_count")
-    entries = last_per_key(
-        rated.dropna(subset=["release_year"]), ["game_id", "release_year"], ["rating", "ratings_count"]
-    )
+    dated = rated.dropna(subset=["release_year"])
+    entries = last_per_key(dated, ["game_id", "release_year"], ["rating", "ratings_count"])
+    in_genres = entries.join(gold.pairs(GENRE), "game_id")
     group = ["genre_name", "release_year"]
     order = [F.desc("rating"), F.desc_nulls_last("ratings_count"), F.asc("game_id")]
-    top = top_per_group(under_each_name(entries, gold, GENRE), group, order, GAMES_PER_GENRE_AND_YEAR)
+    top = top_per_group(in_genres, group, order, GAMES_PER_GENRE_AND_YEAR)
     return top.select(*group, "place", "game_id", "rating", "ratings_count")
 
 
 def weighted_ranking(games: DataFrame) -> DataFrame:
     """Every voted game with its ``score`` and ``place``; equal scores share a place.
 
-    Places are counted over the distinct scores, slice by slice, and never in one sorted list.
+    Places are counted over the distinct scores, so the games are never sorted.
     """
     voted = games.select("game_id", "rating", "ratings_count").where(
         (F.col("rating") > 0) & (F.col("ratings_count") > 0)
     )
     entries = materialize(last_per_key(voted, ["game_id"], ["ratings_count", "rating"]))
-    median = F.lit(medians(histogram(entries, [], F.col("rating")), []).first().median)
+    median = F.lit(Histogram.of(entries, [], "rating", F.lit(1)).medians().first().median)
     votes = F.col("ratings_count").cast("double")
     score = (votes * F.col("rating") + PRIOR_VOTES * median) / (votes + PRIOR_VOTES)
     scored = entries.withColumn("score", score)
 
-    best_first = with_slices(scored.select("score", (-F.col("score")).alias("order")), ["order"])
-    ties = best_first.groupBy(SLICE, "order", "score").count()
-    places = with_running_total(ties, "at_least_as_good", F.col("count"), ["order"]).select(
-        "score", (F.col("at_least_as_good") - F.col("count") + 1).alias("place")
-    )
+    scores = Histogram.of(scored, [], "score", F.lit(1)).ranked()
+    place = F.col("key_total") - F.col("running_total") + 1
+    places = scores.select(F.col("value").alias("score"), place.alias("place"))
     return join_lookup(scored, places, "score")
 
 
@@ -60,9 +57,10 @@ def top_tags_per_genre(bronze: DataFrame) -> DataFrame:
     """Each genre's most common tags, with the ``share`` of the genre's games that have them."""
     genres = materialize(member_sets(bronze, GENRE))
     tagged = once_per_name(join_lookup(distinct_members(bronze, TAG), genres, "game_id"), GENRE)
-    counts = tagged.groupBy("genre_name", "tag_name").agg(F.count(F.lit(1)).alias("game_count"))
+    counts = tagged.groupBy("genre_name", "tag_name").agg(F.count("*").alias("game_count"))
     order = [F.desc("game_count"), F.asc("tag_name")]
     top = top_per_group(counts, ["genre_name"], order, TAGS_PER_GENRE)
     sizes = once_per_name(genres, GENRE).groupBy("genre_name").count()
     share = (F.col("game_count") / F.col("count")).alias("share")
-    return top.join(sizes, "genre_name").select("genre_name", "place", "tag_name", "game_count", share)
+    sized = top.join(sizes, "genre_name")
+    return sized.select("genre_name", "place", "tag_name", "game_count", share)

@@ -7,8 +7,10 @@ from ludolake.plans.shared_sql import (
     PLATFORM_PAIRS,
     STORE_PAIRS,
     bronze_pairs,
+    delivered_names,
     half_up,
     middle,
+    valid_json,
 )
 
 TOP_GAMES_PER_GENRE_YEAR = f"""
@@ -80,6 +82,21 @@ SELECT platform_name, sum(games)::BIGINT AS game_count, min(year) AS first_year,
 FROM counts GROUP BY 1
 """
 
+LIBRARY_STATUS_BY_GENRE = f"""
+WITH games AS (
+    SELECT list_distinct({delivered_names("genres", "$.name")}) AS genres,
+        {valid_json("added_by_status")} AS statuses
+    FROM bronze_games QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1),
+entries AS (
+    SELECT genre_name, unnest(json_keys(statuses)) AS status, unnest(statuses ->> '$.*') AS number
+    FROM (SELECT unnest(genres) AS genre_name, statuses FROM games)
+    WHERE trim(genre_name, ' ') <> '')
+SELECT genre_name, status, count(*) AS games, sum(number::INTEGER)::BIGINT AS libraries,
+    libraries / sum(libraries) OVER (PARTITION BY genre_name) AS share
+FROM entries WHERE regexp_full_match(number, '[0-9]+') AND try_cast(number AS INTEGER) > 0
+GROUP BY 1, 2
+"""
+
 GENRE_AFFINITY = f"""
 WITH pairs AS (SELECT *, count(*) OVER (PARTITION BY genre_name) AS games FROM {GENRE_PAIRS})
 SELECT a.genre_name AS genre_a, b.genre_name AS genre_b, count(*) AS shared_games,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
-from ludolake.operators.pairs import name_lists, once_per_name_and_overall, under_each_name
+from ludolake.operators.frames import union_all
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
 
@@ -16,11 +16,11 @@ def genre_share_by_year(gold: Gold) -> DataFrame:
     """
     year = charted_year(F.col("released")).alias("release_year")
     releases = gold.games.select("game_id", year).dropna().distinct()
-    listed = releases.join(name_lists(gold, [GENRE]), "game_id", "left")
+    # Each release is also counted under a null genre, which stands for all genres.
     counts = (
-        once_per_name_and_overall(listed, GENRE)
+        union_all([releases.join(gold.pairs(GENRE), "game_id"), releases])
         .groupBy("genre_name", "release_year")
-        .agg(F.count(F.lit(1)).alias("game_count"))
+        .agg(F.count("*").alias("game_count"))
     )
     timeline = Window.partitionBy("genre_name").orderBy("release_year")
     with_past = counts.select(
@@ -33,13 +33,14 @@ def genre_share_by_year(gold: Gold) -> DataFrame:
         of_all_genres = F.when(F.col("genre_name").isNull(), F.col(name))
         return F.max(of_all_genres).over(Window.partitionBy("release_year"))
 
+    previous_share = F.coalesce("previous_count", F.lit(0)) / overall("previous_count")
     return with_past.select(
         "genre_name",
         "release_year",
         "game_count",
         overall("game_count").alias("year_games"),
         (F.col("game_count") / overall("game_count")).alias("share"),
-        (F.coalesce("previous_count", F.lit(0)) / overall("previous_count")).alias("previous_share"),
+        previous_share.alias("previous_share"),
         "running_count",
     ).dropna(subset=["genre_name"])
 
@@ -51,7 +52,7 @@ def platform_lifecycle(gold: Gold) -> DataFrame:
     """
     first_year = F.min(charted_year(F.col("released"))).alias("year")
     releases = gold.games.groupBy("game_id").agg(first_year).dropna()
-    counts = under_each_name(releases, gold, PLATFORM).groupBy("platform_name", "year").count()
+    counts = releases.join(gold.pairs(PLATFORM), "game_id").groupBy("platform_name", "year").count()
     platform = Window.partitionBy("platform_name")
     progress = counts.select(
         "*",

@@ -43,9 +43,7 @@ def land(responses: DataFrame, lake: Lake, stamp: str = "") -> list[Manifest]:
     stops = materialize(crawls.stops(pages))
     failed = F.col("outcome") == "failed"
 
-    to_land = join_lookup(pages, stops.where(~failed), "crawl_id").where(
-        F.col("page").between(1, F.col("stop_page") - 1)
-    )
+    to_land = join_lookup(pages, stops.where(~failed), "crawl_id").where(crawls.is_before_stop())
     candidates = responses.where(crawls.is_answer() & crawls.is_ok()).select(*REQUEST_KEY, "body")
     # Choosing the answer and the join share their key, so bodies are shuffled only once.
     answers = first_per_key(candidates, PAGE_KEY, ["attempt"]).join(to_land, list(PAGE_KEY), "semi")

@@ -56,7 +56,15 @@ def stops(pages: DataFrame) -> DataFrame:
         .agg(F.max("size").alias("size"), F.max("logged").alias("logged"))
         .where(F.coalesce("size", F.lit(0)) == 0)
     )
-    outcome = F.when(F.col("size") == 0, "complete").when(F.col("logged"), "failed")
-    return first_per_key(without_records, ["crawl_id"], ["page"]).select(
-        "crawl_id", F.col("page").alias("stop_page"), outcome.otherwise("unfinished").alias("outcome")
+    outcome = (
+        F.when(F.col("size") == 0, "complete")
+        .when(F.col("logged"), "failed")
+        .otherwise("unfinished")
     )
+    firsts = first_per_key(without_records, ["crawl_id"], ["page"])
+    return firsts.select("crawl_id", F.col("page").alias("stop_page"), outcome.alias("outcome"))
+
+
+def is_before_stop() -> Column:
+    """Whether a page that was joined to its crawl's stop is one of those that the crawl walked."""
+    return F.col("page").between(1, F.col("stop_page") - 1)

@@ -12,14 +12,14 @@ from ludolake.operators.frames import union_all
 from ludolake.plans.medallion import bronze, export, flat, gold, refresh, silver
 from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, TAG
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import input_fingerprint, read_as_stored, read_input
+from ludolake.sources.inputs import input_fingerprint, read_as_stored, read_to_parse
 from ludolake.sources.lake import Lake
 
 
 def ingest_pages_to_bronze(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the logged pages of each crawl, up to its first empty page, as the bronze table."""
     lake = Lake.at(spark, root)
-    bronze.land(read_input(spark, folder, "api_responses"), lake)
+    bronze.land(read_to_parse(spark, folder, "api_responses"), lake)
     landed = lake.table("bronze", BRONZE_GAMES).read(schemas.LANDED_BRONZE)
     return landed.drop(*schemas.UNUSED_FIELDS)
 
@@ -48,7 +48,9 @@ def export_gold(spark: SparkSession, folder: str, serving: str | None = None) ->
     return export.measure_export(spark, serving, written)
 
 
-def export_by_release_year(spark: SparkSession, folder: str, serving: str | None = None) -> DataFrame:
+def export_by_release_year(
+    spark: SparkSession, folder: str, serving: str | None = None
+) -> DataFrame:
     """Export gold in one shard per release year, so that a dashboard can load a single year."""
     serving = serving or Lake.at(spark).serving_path
     export.export_by_year(spark, Gold.served_and_checked(spark, folder), serving)
@@ -65,33 +67,33 @@ def full_refresh(
     lake = Lake.at(spark, root)
     serving = serving or lake.serving_path
     stamp = input_fingerprint(spark, folder, "api_responses")
-    refresh.refresh(read_input(spark, folder, "api_responses"), stamp, lake, serving)
+    refresh.refresh(read_to_parse(spark, folder, "api_responses"), stamp, lake, serving)
     return gold.games_with_pair_counts(Gold.exported(spark, serving))
 
 
 def flat_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned bronze in first normal form: one row per game, genre, platform and store."""
-    return flat.flatten(read_input(spark, folder, BRONZE_GAMES))
+    return flat.flatten(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far the three lists multiply bronze, and how many of those rows are duplicates."""
-    return flat.duplicate_report(read_input(spark, folder, BRONZE_GAMES))
+    return flat.duplicate_report(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def tag_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Give every tag a dense key and write its bridge; returns the tags with their game counts."""
     lake = Lake.at(spark, root)
-    silver.build_tags(read_input(spark, folder, BRONZE_GAMES), lake)
+    silver.build_tags(read_to_parse(spark, folder, BRONZE_GAMES), lake)
     bridge = lake.table("silver", TAG.bridge_table).read(TAG.bridge_schema)
-    counts = bridge.groupBy(TAG.id_column).agg(F.count(F.lit(1)).alias("game_count"))
+    counts = bridge.groupBy(TAG.id_column).agg(F.count("*").alias("game_count"))
     return lake.table("silver", TAG.key_table).read(TAG.key_schema).join(counts, TAG.id_column)
 
 
 def _read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze with its declared schema, less the unused fields that its files do not have."""
     absent = set(schemas.UNUSED_FIELDS) - set(read_as_stored(spark, folder, BRONZE_GAMES).columns)
-    return read_input(spark, folder, BRONZE_GAMES).drop(*absent)
+    return read_to_parse(spark, folder, BRONZE_GAMES).drop(*absent)
 
 
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:

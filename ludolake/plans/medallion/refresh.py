@@ -26,8 +26,8 @@ def refresh(responses: DataFrame, stamp: str, lake: Lake, serving: str) -> list[
         if common_stamp(tables) != stamp:
             return job()
         kept = [table.manifest() for table in tables]
-        for manifest in kept:
-            log.info("kept %s: %d rows, %d bytes", manifest.table, manifest.rows, manifest.size_bytes)
+        for each in kept:
+            log.info("kept %s: %d rows, %d bytes", each.table, each.rows, each.size_bytes)
         return kept
 
     landed = lake.table("bronze", BRONZE_GAMES)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.cleaning import DEFAULT_AGE_RATING, delivered_age_rating, graded_age_rating
 from ludolake.operators.picks import first_per_key
-from ludolake.operators.records import parse_lists
-from ludolake.plans.medallion.silver import landing_order
+from ludolake.operators.records import landing_order, parse_lists
 from ludolake.plans.models import training
 from ludolake.schemas import GENRE, TAG
 from ludolake.sources.lake import Lake

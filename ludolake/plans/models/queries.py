@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ludolake.plans.models import age_ratings, anomalies, genres, ports, ratings, segments
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import read_input
+from ludolake.sources.inputs import read_input, read_to_parse
 from ludolake.sources.lake import Lake
 
 
 def predict_age_rating(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Learn age ratings from graded games, as a better guess for the others than 'Everyone'."""
-    return age_ratings.fit_and_predict(read_input(spark, folder, BRONZE_GAMES), Lake.at(spark, root))
+    bronze = read_to_parse(spark, folder, BRONZE_GAMES)
+    return age_ratings.fit_and_predict(bronze, Lake.at(spark, root))
 
 
 def predict_rating(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def predict_rating(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def suggest_genres(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Suggest a genre from a game's tags, to recover games that are dropped for having none."""
-    return genres.fit_and_predict(read_input(spark, folder, BRONZE_GAMES), Lake.at(spark, root))
+    return genres.fit_and_predict(read_to_parse(spark, folder, BRONZE_GAMES), Lake.at(spark, root))
 
 
 def game_segments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -40,4 +41,5 @@ def recommend_ports(spark: SparkSession, folder: str, root: str | None = None) -
 
 def suspicious_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Score refetched records by how far their changes depart from the learned normal ones."""
-    return anomalies.fit_and_predict(read_input(spark, folder, "bronze_updates"), Lake.at(spark, root))
+    updates = read_input(spark, folder, "bronze_updates")
+    return anomalies.fit_and_predict(updates, Lake.at(spark, root))

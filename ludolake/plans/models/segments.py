@@ -30,7 +30,7 @@ def segment_games(games: DataFrame, lake: Lake, segments: int = SEGMENTS) -> Dat
         segmented = model.transform(points).select("game_id", *FIGURES, segment)
 
     centres = segmented.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("game_count"),
+        F.count("*").alias("game_count"),
         F.avg("rating").alias("rating"),
         *[F.exp(F.avg(_axis(name))).alias(name) for name in FIGURES[1:]],
     )

@@ -63,10 +63,10 @@ def report_quality(held_out: DataFrame, lake: Lake, name: str, **measures: Colum
     """Aggregate the measures over the held-out cases, log them and store them with the model."""
     table = model_table(lake, name, "quality")
     named = [measure.alias(label) for label, measure in measures.items()]
-    table.write(held_out.agg(F.count(F.lit(1)).alias("held_out_cases"), *named))
+    table.write(held_out.agg(F.count("*").alias("held_out_cases"), *named))
     log.info("quality of %s: %s", name, table.read().first().asDict())
 
 
 def hit_rate(is_hit: Column) -> Column:
     """Aggregate: the share of rows that meet a condition."""
-    return F.try_divide(F.count_if(is_hit), F.count(F.lit(1)))
+    return F.try_divide(F.count_if(is_hit), F.count("*"))

@@ -37,7 +37,8 @@ def integrity_check(gold: Gold, known: Mapping[Dimension, DataFrame]) -> DataFra
             _check(dimension.pair_table, "orphan", F.sum(F.when(~is_served, pairs))),
             _check(dimension.pair_table, "unknown_name", F.sum(f"unknown_{dimension.plural}")),
         ]
-    return per_game.select(F.inline(F.array(*checks))).withColumn("passed", F.col("violations") == 0)
+    results = per_game.select(F.inline(F.array(*checks)))
+    return results.withColumn("passed", F.col("violations") == 0)
 
 
 def _pair_flags(gold: Gold, dimension: Dimension, known: DataFrame) -> DataFrame:

@@ -2,22 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.plans.quality import columns, integrity, records, source
+from ludolake.plans.quality import columns, integrity, records, source, spellings
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import read_as_stored, read_input, read_known_keys
+from ludolake.sources.inputs import read_as_stored, read_input, read_known_keys, read_to_parse
 from ludolake.sources.lake import Lake
 
 
 def crawl_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where and why each crawl stopped, so that it can be resumed, and how often it retried."""
-    return source.crawl_audit(read_input(spark, folder, "api_responses"))
+    return source.crawl_audit(read_to_parse(spark, folder, "api_responses"))
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the games that the service announced each crawl landed, missed and repeated."""
+    return source.crawl_coverage(read_to_parse(spark, folder, "api_responses"))
+
+
+def retry_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether retries pay off and wait long enough, by the number of the attempt."""
+    return source.retry_audit(read_input(spark, folder, "api_responses"))
 
 
 def api_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Schema drift in the source: the fields and JSON types that arrive, and what bronze lacks."""
     bronze_columns = read_as_stored(spark, folder, BRONZE_GAMES).columns
-    return source.field_census(read_input(spark, folder, "api_responses"), bronze_columns)
+    return source.field_census(read_to_parse(spark, folder, "api_responses"), bronze_columns)
 
 
 def prune_bronze_columns(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -32,14 +42,14 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many bronze rows and games each cleaning rule changes."""
-    return records.cleaning_audit(read_input(spark, folder, BRONZE_GAMES))
+    return records.cleaning_audit(read_to_parse(spark, folder, BRONZE_GAMES))
 
 
 def quarantine_unusable_records(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
     """Set aside the records that silver would silently drop; returns the reason for each."""
-    stored = records.quarantine(read_input(spark, folder, BRONZE_GAMES), Lake.at(spark, root))
+    stored = records.quarantine(read_to_parse(spark, folder, BRONZE_GAMES), Lake.at(spark, root))
     return stored.select("record_no", "id", *records.STATES, "game_lost")
 
 
@@ -48,6 +58,11 @@ def conflicting_versions(spark: SparkSession, folder: str) -> DataFrame:
     return records.conflicting_versions(read_input(spark, folder, BRONZE_GAMES))
 
 
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare spellings of genres, platforms and stores, each with the usual one."""
+    return spellings.name_variants(read_to_parse(spark, folder, BRONZE_GAMES))
+
+
 def served_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve checks of the served tables: unique games, value ranges, links and known names."""
     return integrity.integrity_check(Gold.served(spark, folder), read_known_keys(spark, folder))

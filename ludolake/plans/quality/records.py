@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions import cleaning
-from ludolake.operators.frames import evaluated_once, labelled_rows
+from ludolake.operators.frames import evaluated_once, labelled_rows, named
 from ludolake.operators.joins import join_lookup
 from ludolake.schemas import DIMENSIONS, LISTS, METRICS, PLATFORM
 from ludolake.sources.lake import Lake
@@ -106,12 +106,9 @@ def conflicting_versions(bronze: DataFrame) -> DataFrame:
         "metric_versions": F.struct(*METRICS),
         "list_versions": digest(*LISTS),
     }
-    repeated = (
-        bronze.groupBy("id")
-        .agg(F.min("record_no").alias("first_record_no"), F.max("record_no").alias("last_record_no"))
-        .where(F.col("first_record_no") < F.col("last_record_no"))
-    )
-    records = bronze.select("id", "record_no", *[v.alias(name) for name, v in versions.items()])
+    span = {"first_record_no": F.min("record_no"), "last_record_no": F.max("record_no")}
+    repeated = bronze.groupBy("id").agg(*named(span)).where("first_record_no < last_record_no")
+    records = bronze.select("id", "record_no", *named(versions))
     counted = (
         join_lookup(records, repeated, "id")
         .groupBy(*repeated.columns)
@@ -120,4 +117,4 @@ def conflicting_versions(bronze: DataFrame) -> DataFrame:
             *[F.count_distinct(name).alias(name) for name in versions],
         )
     )
-    return counted.select("id", "record_count", "first_record_no", "last_record_no", *versions)
+    return counted.select("id", "record_count", *span, *versions)

@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.pages import page_field_types
+from ludolake.functions.calendar import MICROS_PER_SECOND
+from ludolake.functions.pages import announced_count, page_field_types, page_records, page_size
+from ludolake.operators.frames import named
 from ludolake.operators.joins import join_lookup
+from ludolake.operators.picks import first_per_key
+from ludolake.operators.quantiles import Histogram
 from ludolake.plans.medallion import crawls
 from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
+from ludolake.schemas import LONG, struct_of
+from ludolake.sources.crawler import FIRST_BACKOFF, MAX_BACKOFF
 from ludolake.sources.scratch import materialize
 
 
@@ -16,27 +22,74 @@ def crawl_audit(responses: DataFrame) -> DataFrame:
     """Per crawl: where and why it stopped, what it had fetched by then, and its retries."""
     requests = crawls.sized_requests(responses).drop("fetched_at").distinct()
     counters = {
-        "requests": F.count(F.lit(1)),
+        "requests": F.count("*"),
         "rate_limited": F.count_if(crawls.is_rate_limited()),
         "network_errors": F.count_if(F.col("status").isNull()),
     }
     pages = materialize(
-        requests.groupBy(*PAGE_KEY).agg(
-            crawls.answer_size().alias("size"), *[n.alias(name) for name, n in counters.items()]
-        )
+        requests.groupBy(*PAGE_KEY).agg(crawls.answer_size().alias("size"), *named(counters))
     )
-    before_stop = F.col("page").between(1, F.col("stop_page") - 1)
+    walked = F.when(crawls.is_before_stop(), F.col("size")).otherwise(0)
     return (
         join_lookup(pages, crawls.stops(pages), "crawl_id")
         .groupBy("crawl_id", "outcome", "stop_page")
         .agg(
-            F.sum(F.when(before_stop, F.col("size")).otherwise(0)).alias("record_count"),
+            F.sum(walked).alias("record_count"),
             F.count_if(F.col("page") > F.col("stop_page")).alias("ignored_pages"),
             *[F.sum(name).alias(name) for name in counters],
         )
     )
 
 
+def crawl_coverage(responses: DataFrame) -> DataFrame:
+    """Per crawl that did not fail: the games that its first page announced, and those it landed.
+
+    Pages shift when the catalogue changes during a crawl, so some games come twice and others
+    never. ``missing_games`` is null if nothing was announced.
+    """
+    body = F.when(crawls.is_answer() & crawls.is_ok(), F.col("body"))
+    read = {
+        "size": page_size(body),
+        "ids": page_records(body, struct_of(id=LONG))["id"],
+        "announced": F.when(F.col("page") == 1, announced_count(body)),
+    }
+    requests = responses.select(*REQUEST_KEY, "status", *named(read))
+    pages = materialize(first_per_key(requests, PAGE_KEY, [~crawls.is_answer(), "attempt"]))
+    shortfall = F.try_subtract("announced_games", "landed_games")
+    return (
+        join_lookup(pages, crawls.stops(pages).where(F.col("outcome") != "failed"), "crawl_id")
+        .withColumn("id", F.explode_outer(F.when(crawls.is_before_stop(), F.col("ids"))))
+        .groupBy("crawl_id", "outcome")
+        .agg(
+            F.max("announced").alias("announced_games"),
+            F.count_distinct("id").alias("landed_games"),
+            (F.count("id") - F.count_distinct("id")).alias("repeated_records"),
+        )
+        .withColumn("missing_games", F.when(shortfall < 0, 0).otherwise(shortfall))
+    )
+
+
+def retry_audit(responses: DataFrame) -> DataFrame:
+    """Per attempt number: its requests, those that succeeded, and the time since the try before.
+
+    A retry came ``too_early`` if it ended before the backoff that it was due had passed.
+    """
+    requests = responses.select(*REQUEST_KEY, "fetched_at", "status").distinct()
+    following = F.try_add("attempt", F.lit(1)).alias("attempt")
+    earlier = requests.select(*PAGE_KEY, following, F.col("fetched_at").alias("tried_at"))
+    gap = (F.unix_micros("fetched_at") - F.unix_micros("tried_at")) / MICROS_PER_SECOND
+    backoff = F.least(FIRST_BACKOFF * F.pow(2, F.col("attempt") - 2.0), F.lit(MAX_BACKOFF))
+    flags = {"succeeded": crawls.is_ok(), "too_early": gap < backoff}
+    judged = requests.join(earlier, list(REQUEST_KEY), "left").select(
+        "attempt",
+        gap.alias("gap"),
+        *[F.when(holds, 1).otherwise(0).alias(name) for name, holds in flags.items()],
+    )
+    gaps = Histogram.of(judged, ["attempt"], "gap", F.lit(1), sums=list(flags))
+    totals = [F.sum("weight").alias("requests"), *[F.sum(name).alias(name) for name in flags]]
+    return gaps.quantiles({"median_gap_seconds": 0.5}, *totals)
+
+
 def field_census(responses: DataFrame, bronze_columns: Sequence[str]) -> DataFrame:
     """How many records have each field with each JSON type or lack it, and since when.
 
@@ -49,7 +102,7 @@ def field_census(responses: DataFrame, bronze_columns: Sequence[str]) -> DataFra
         pages.dropDuplicates(list(REQUEST_KEY))
         .select(F.explode(F.array_compact("layouts")).alias("layout"), "fetched_at")
         .groupBy("layout")
-        .agg(F.count(F.lit(1)).alias("records"), F.min("fetched_at").alias("first_seen"))
+        .agg(F.count("*").alias("records"), F.min("fetched_at").alias("first_seen"))
     )
     all_fields = layouts.select(F.inline("layout")).agg(F.collect_set("field_name")).scalar()
     with_absent = layouts.withColumn("absent", F.array_except(all_fields, "layout.field_name"))

@@ -6,10 +6,14 @@ from ludolake.plans.shared_sql import (
     METRICS,
     REQUESTS,
     SERVED_PAIRS,
+    ascii_lower,
     cleaned,
     delivered,
     filled,
+    members,
+    middle,
     valid_date,
+    valid_json,
 )
 
 CRAWL_AUDIT = f"""
@@ -26,6 +30,34 @@ FROM stops JOIN requests USING (crawl_id)
 GROUP BY stops.crawl_id, outcome, stop_page
 """
 
+CRAWL_COVERAGE = f"""
+WITH {CRAWLS},
+announced AS (
+    SELECT DISTINCT crawl_id,
+        try_cast({valid_json("body")} ->> 'count' AS BIGINT) AS announced_games
+    FROM api_responses SEMI JOIN answers USING (crawl_id, page, attempt) WHERE page = 1),
+landed AS (
+    SELECT crawl_id, try_cast(unnest(results) ->> 'id' AS BIGINT) AS id
+    FROM answers JOIN stops USING (crawl_id) WHERE page >= 1 AND page < stop_page)
+SELECT crawl_id, outcome, announced_games, count(DISTINCT id) AS landed_games,
+    count(id) - landed_games AS repeated_records,
+    announced_games - least(announced_games, landed_games) AS missing_games
+FROM stops LEFT JOIN announced USING (crawl_id) LEFT JOIN landed USING (crawl_id)
+WHERE outcome <> 'failed' GROUP BY 1, 2, 3
+"""
+
+RETRY_AUDIT = f"""
+WITH requests AS (SELECT DISTINCT crawl_id, page, attempt, fetched_at, status FROM api_responses),
+timed AS (
+    SELECT this.*, (epoch_us(this.fetched_at) - epoch_us(earlier.fetched_at)) / 1000000 AS gap
+    FROM requests this LEFT JOIN requests earlier ON earlier.crawl_id = this.crawl_id
+        AND earlier.page = this.page AND earlier.attempt = this.attempt - 1)
+SELECT attempt, count(*) AS requests, count(*) FILTER (status = 200) AS succeeded,
+    count(*) FILTER (gap < least(2 ** (attempt - 1), 60)) AS too_early,
+    {middle("gap")} AS median_gap_seconds
+FROM timed GROUP BY attempt
+"""
+
 API_FIELD_CENSUS = f"""
 WITH records AS MATERIALIZED (
     SELECT row_number() OVER () AS record_no, *
@@ -107,6 +139,19 @@ SELECT id, count(DISTINCT record_no) AS record_count,
 FROM bronze_games GROUP BY id HAVING record_count > 1
 """
 
+NAME_VARIANTS = rf"""
+WITH spellings AS (
+    SELECT dimension, member_name, count(DISTINCT id) AS game_count,
+        regexp_replace({ascii_lower("member_name")}, '[ \t\n\r_-]', '', 'g') AS plain,
+        CASE WHEN dimension = 'platform' AND plain = 'pc' THEN 'windows' ELSE plain END AS meaning
+    FROM {members(cleaned("bronze_games"))} GROUP BY 1, 2)
+SELECT dimension, member_name, game_count, first(member_name) OVER usual AS usual_name,
+    first(game_count) OVER usual AS usual_count
+FROM spellings
+WINDOW usual AS (PARTITION BY dimension, meaning ORDER BY game_count DESC, member_name)
+QUALIFY member_name <> usual_name
+"""
+
 SERVED_INTEGRITY_CHECK = f"""
 WITH pairs AS {SERVED_PAIRS},
 dimensions AS (SELECT unnest(['genre', 'platform', 'store']) AS checked)

@@ -5,6 +5,8 @@ compare the Spark jobs with them. They read views named after the input tables,
 with the jobs.
 """
 
+import string
+
 METRICS = "rating, ratings_count, reviews_text_count, added, playtime, reviews_count"
 GOLD_VALUES = (
     "name, released, esrb_name, rating, playtime, ratings_count, reviews_text_count, "
@@ -20,6 +22,10 @@ def filled(text: str) -> str:
     return f"CASE WHEN trim({text}, ' ') <> '' THEN {text} END"
 
 
+def ascii_lower(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def valid_date(text: str) -> str:
     is_iso = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
     return f"CASE WHEN {is_iso} THEN try_cast({text} AS DATE) END"

@@ -1,6 +1,7 @@
 """The delivered tables: ``NAME.parquet`` in an input folder, each one file or a folder of files."""
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,10 @@ INPUT_SCHEMAS = {
     **{f"known_{dimension.plural}": dimension.key_schema for dimension in schemas.DIMENSIONS},
 }
 
+# Spark gives a scan task at least this many stored bytes. Far fewer, of JSON, are worth a task.
+MIN_BYTES_PER_SCAN = 4 * 2**20
+MIN_BYTES_PER_PARSER = 128 * 2**10
+
 
 def input_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
@@ -27,6 +32,21 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
+def read_to_parse(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """:func:`read_input` for a job that spends most of its time on the table's JSON."""
+    return spread_for_parsing(read_input(spark, folder, name), input_path(folder, name))
+
+
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of a table that is too small for its scan to occupy the cores.
+
+    A table with enough scan tasks of its own is not shuffled.
+    """
+    size = files.size_of(rows.sparkSession, path)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_PARSER)
+    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / MIN_BYTES_PER_SCAN) else rows
+
+
 def read_known_keys(spark: SparkSession, folder: str) -> dict[schemas.Dimension, DataFrame]:
     """The keys that earlier loads gave out, per dimension."""
     return {each: read_input(spark, folder, f"known_{each.plural}") for each in schemas.DIMENSIONS}
@@ -38,9 +58,7 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
-    """A digest of an input table's file names, size and age: it changes when data arrives."""
+    """A digest of an input table's place, size and age: it changes when data arrives."""
     path = input_path(folder, name)
-    digest = hashlib.sha256(f"{files.size_of(spark, path)} {files.modified_at(spark, path)}".encode())
-    for file in sorted(read_input(spark, folder, name).inputFiles()):
-        digest.update(file.encode())
-    return digest.hexdigest()
+    state = f"{path} {files.size_of(spark, path)} {files.modified_at(spark, path)}"
+    return hashlib.sha256(state.encode()).hexdigest()

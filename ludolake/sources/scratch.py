@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ludolake.sources import files
 
@@ -39,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and the value of an aggregate over the rows from the same job."""
+    seen = Observation()
+    computed = materialize(rows.observe(seen, aggregate.alias("value")))
+    return computed, seen.get["value"]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold the rows in a Parquet table of their own for the length of a ``with`` block.

@@ -52,10 +52,15 @@ class Table:
     ) -> Manifest:
         """Replace the table. Its rows are counted on their way out, in the same job."""
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         manifest = Manifest(
-            self.name, written.get["rows"], self._data_size(), rows.schema.jsonValue(), stamp, version
+            table=self.name,
+            rows=written.get["rows"],
+            size_bytes=self._data_size(),
+            schema=rows.schema.jsonValue(),
+            stamp=stamp,
+            version=version,
         )
         files.create_text(self.spark, self._manifest_path, json.dumps(asdict(manifest)))
         log.info("wrote %s: %d rows, %d bytes", self.name, manifest.rows, manifest.size_bytes)

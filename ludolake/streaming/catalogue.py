@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ludolake.operators.frames import union_all
+from ludolake.operators.pairs import MEMBER
 from ludolake.operators.records import (
     EDIT_ORDER,
     all_members_of,
     clean_values,
-    is_usable,
     latest_edits,
-    parse_lists,
     usable_records,
+    with_usability,
 )
 from ludolake.schemas import GOLD_COLUMNS, LISTS, LONG, STRING, UPDATES, struct_of
 from ludolake.sources.lake import Lake
@@ -20,7 +20,6 @@ from ludolake.sources.scratch import materialize
 from ludolake.streaming.feed import Pace, cached, run
 from ludolake.streaming.tables import BATCH, AppendTable, UpsertTable
 
-MEMBER = ("dimension", "member_name")
 MEMBER_COUNTS = struct_of(dimension=STRING, member_name=STRING, game_count=LONG)
 
 
@@ -28,7 +27,8 @@ def clean_updates(updates: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
     """Append each update once: cleaned to silver, or unchanged to quarantine if it is unusable."""
     unseen = updates.dropDuplicates(["update_no"]).withColumn("rejected", F.struct(*UPDATES.names))
     rejected = F.col("rejected")
-    judged = clean_values(parse_lists(unseen).withColumn("rejected", F.when(~is_usable(), rejected)))
+    if_unusable = F.when(~F.col("usable"), rejected)
+    judged = clean_values(with_usability(unseen).withColumn("rejected", if_unusable).drop("usable"))
     clean = AppendTable(lake, "silver", "clean_updates", judged.drop("rejected").schema)
     quarantine = AppendTable(lake, "bronze", "updates_quarantine", UPDATES)
 
@@ -46,7 +46,7 @@ def latest_games(updates: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
 
     The table itself prefers the later edit, so a batch needs neither state nor a lookup.
     """
-    edits = usable_records(updates).select(*GOLD_COLUMNS, *EDIT_ORDER)
+    edits = usable_records(updates, parsed=()).select(*GOLD_COLUMNS, *EDIT_ORDER)
     games = _latest_per_game(lake, "gold", "live_games", edits.schema)
 
     def store(new_edits: DataFrame, batch: int) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.sources.inputs import INPUT_SCHEMAS, input_path
+from ludolake.sources.inputs import INPUT_SCHEMAS, input_path, spread_for_parsing
 from ludolake.sources.lake import Lake
 
 # State that is never evicted has to live on disk, not in the executors' heap.
@@ -45,6 +45,11 @@ def arriving(spark: SparkSession, folder: str, name: str, pace: Pace = CATCH_UP)
     return reader.parquet(input_path(folder, "{" + name + "}"))
 
 
+def arriving_to_parse(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
+    """:func:`arriving` for a job that parses the table's JSON before it shuffles any row."""
+    return spread_for_parsing(arriving(spark, folder, name, pace), input_path(folder, name))
+
+
 def run(
     name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], lake: Lake, pace: Pace
 ) -> None:

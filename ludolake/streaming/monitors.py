@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import MICROS_PER_SECOND, utc_day, whole_units
 from ludolake.operators.frames import labelled_rows, union_all
-from ludolake.operators.pairs import as_members
+from ludolake.operators.pairs import MEMBER, as_members
 from ludolake.operators.records import all_members_of, parse_lists
 from ludolake.schemas import Dimension
 from ludolake.sources.lake import Lake
-from ludolake.streaming.catalogue import MEMBER
 from ludolake.streaming.feed import Pace, run
 from ludolake.streaming.tables import UpsertTable
 

@@ -66,18 +66,19 @@ def progress_of(requests: DataFrame) -> DataFrame:
     Any attempt may fetch a page, and the lowest one that did gives its size.
     """
     size = F.min_by("size", F.when(F.col("size").isNotNull(), F.col("attempt"))).alias("size")
-    pages = materialize(requests.groupBy(*PAGE_KEY).agg(size, F.max("fetched_at").alias("last_seen")))
+    last_seen = F.max("fetched_at").alias("last_seen")
+    pages = materialize(requests.groupBy(*PAGE_KEY).agg(size, last_seen))
 
     def records_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("size"))), F.lit(0))
 
-    page, stop = F.col("page"), F.col("stop_page")
+    finished = (F.col("outcome") == "complete").alias("finished")
     return (
         join_lookup(pages, crawls.stops(pages), "crawl_id")
-        .groupBy("crawl_id", stop.alias("next_page"), (F.col("outcome") == "complete").alias("finished"))
+        .groupBy("crawl_id", F.col("stop_page").alias("next_page"), finished)
         .agg(
-            records_where(page.between(1, stop - 1)).alias("ready_records"),
-            records_where(page > stop).alias("waiting_records"),
+            records_where(crawls.is_before_stop()).alias("ready_records"),
+            records_where(F.col("page") > F.col("stop_page")).alias("waiting_records"),
             F.max("last_seen").alias("last_seen"),
         )
     )

@@ -12,7 +12,7 @@ from ludolake.schemas import UNUSED_FIELDS
 from ludolake.sources.inputs import read_known_keys
 from ludolake.sources.lake import Lake
 from ludolake.streaming import alerts, catalogue, monitors, pages
-from ludolake.streaming.feed import CATCH_UP, Pace, arriving
+from ludolake.streaming.feed import CATCH_UP, Pace, arriving, arriving_to_parse
 
 
 def stream_land_pages(
@@ -27,7 +27,7 @@ def stream_crawl_progress(
     spark: SparkSession, folder: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track how far each crawl's pages are gapless, while responses arrive out of order."""
-    responses = arriving(spark, folder, "api_responses", pace)
+    responses = arriving_to_parse(spark, folder, "api_responses", pace)
     return pages.track_crawls(responses, Lake.at(spark, root), pace)
 
 
@@ -44,7 +44,7 @@ def stream_latest_games(
     spark: SparkSession, folder: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a current row per game. An older edit that arrives late never replaces a newer one."""
-    updates = arriving(spark, folder, "bronze_updates", pace)
+    updates = arriving_to_parse(spark, folder, "bronze_updates", pace)
     return catalogue.latest_games(updates, Lake.at(spark, root), pace)
 
 
@@ -52,7 +52,7 @@ def stream_member_counts(
     spark: SparkSession, folder: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep live game counts per genre, platform and store, which fall when a game's lists change."""
-    updates = arriving(spark, folder, "bronze_updates", pace)
+    updates = arriving_to_parse(spark, folder, "bronze_updates", pace)
     return catalogue.member_counts(updates, Lake.at(spark, root), pace)
 
 
@@ -76,5 +76,6 @@ def stream_unknown_names(
     spark: SparkSession, folder: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Watch arriving records for genres, platforms and stores that have no key yet."""
-    updates = arriving(spark, folder, "bronze_updates", pace)
-    return monitors.unknown_names(updates, read_known_keys(spark, folder), Lake.at(spark, root), pace)
+    updates = arriving_to_parse(spark, folder, "bronze_updates", pace)
+    known = read_known_keys(spark, folder)
+    return monitors.unknown_names(updates, known, Lake.at(spark, root), pace)
