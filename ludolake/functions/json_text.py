@@ -35,8 +35,8 @@ def element_count(text: Column) -> Column:
 
     The result is null for anything else, such as blank or cut-off text.
     """
-    of_objects = F.array_size(parse_json(text, T.ArrayType(ANY_OBJECT)))
-    return F.coalesce(of_objects, F.array_size(parse_json(text, T.ArrayType(STRING))))
+    of_objects = parse_json(text, T.ArrayType(ANY_OBJECT))
+    return F.coalesce(F.array_size(of_objects), F.array_size(_elements_as_text(text)))
 
 
 def element_values(text: Column, path: Sequence[str]) -> Column:
@@ -50,13 +50,15 @@ def element_values(text: Column, path: Sequence[str]) -> Column:
     values = parse_json(text, T.ArrayType(element))
     for step in path:
         values = values[step]
-
-    # Only text that is no list of objects takes this slower way, element by element.
-    elements = F.coalesce(
-        parse_json(text, T.ArrayType(STRING)), F.when(is_json_object(text), F.array(text))
-    )
     json_path = "$." + ".".join(path)
-    return F.coalesce(values, F.transform(elements, lambda e: F.get_json_object(e, json_path)))
+    one_by_one = F.transform(_elements_as_text(text), lambda e: F.get_json_object(e, json_path))
+    return F.coalesce(values, one_by_one)
+
+
+def _elements_as_text(text: Column) -> Column:
+    """The slower way to a list's elements, taken only by text that is no list of objects."""
+    lone_object = F.when(is_json_object(text), F.array(text))
+    return F.coalesce(parse_json(text, T.ArrayType(STRING)), lone_object)
 
 
 def json_type(value: Column) -> Column:

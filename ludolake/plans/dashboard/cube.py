@@ -38,7 +38,8 @@ def filter_cube(gold: Gold) -> DataFrame:
         F.sum("copies").alias("weight"), *[F.count_if(name).alias(name) for name in ROLL_UPS]
     )
     roll_ups = F.array(*[_rolled_up(counter, fixed) for counter, fixed in ROLL_UPS.items()])
-    rolled_up = detailed.drop(*ROW_CHOICES).select("*", F.inline(roll_ups)).where("belongs")
+    unchanged = ("genre_name", "platform_name", "value", "weight")
+    rolled_up = detailed.select(*unchanged, F.inline(roll_ups)).where("belongs")
     cells = Histogram.of(rolled_up, CELL, sums=["games"]).medians(F.sum("games").alias("games"))
     return cells.toDF(*CELL, "game_count", "median_rating")
 
