@@ -1,9 +1,11 @@
 """The rules that turn a delivered value into a catalogue value."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ludolake.functions.json_text import element_values, parse_json
+from ludolake.functions.json_text import list_values, parse_json
 from ludolake.schemas import STRING, Dimension, struct_of
 
 # The source's label for an ungraded game, and the age rating that such games are listed under.
@@ -48,13 +50,17 @@ def listed_age_rating(name: Column) -> Column:
     return F.coalesce(graded_age_rating(name), F.lit(DEFAULT_AGE_RATING))
 
 
-def delivered_names(dimension: Dimension) -> Column:
-    """The names in a record's list, as delivered; null if the list cannot be read."""
-    return element_values(F.col(dimension.plural), dimension.name_path)
+def delivered_names(dimensions: Iterable[Dimension]) -> Column:
+    """A generator for ``select`` that gives each list of a record as its names, uncleaned.
+
+    Catalyst pushes a filter below a plain projection by repeating the projected expression,
+    which would parse the same JSON several times. No filter passes a generator.
+    """
+    return F.inline(F.array(list_values({each.plural: each.name_path for each in dimensions})))
 
 
 def cleaned_names(dimension: Dimension) -> Column:
-    """The catalogue's names for a record's list: one entry per element, null where nameless."""
+    """The catalogue's names for a list of :func:`delivered_names`, null where it has no name."""
 
     def clean(name: Column) -> Column:
         cleaned = blank_to_null(name)
@@ -62,7 +68,7 @@ def cleaned_names(dimension: Dimension) -> Column:
             cleaned = F.when(name == delivered, listed).otherwise(cleaned)
         return cleaned
 
-    return F.transform(delivered_names(dimension), clean)
+    return F.transform(dimension.plural, clean)
 
 
 def name_set(names: Column | str) -> Column:

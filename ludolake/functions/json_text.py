@@ -1,6 +1,8 @@
 """Reading JSON that is stored as text and may be damaged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_, getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,18 +13,12 @@ from ludolake.schemas import BOOLEAN, STRING, struct_of
 # The shape of an object whose content is checked and skipped, which is the fastest way to read it.
 ANY_OBJECT = struct_of()
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damage"}
 
 
 def parse_json(text: Column, shape: T.DataType) -> Column:
-    """The value that ``text`` holds, or null if it is no valid JSON of that shape.
-
-    ``from_json`` stops reading after the first value. Here it has to reach a marker behind the
-    text, so that anything trailing the value counts as damage.
-    """
-    nested = F.concat(F.lit('[{"value":'), text, F.lit(',"complete":true}]'))
-    read = F.from_json(nested, T.ArrayType(struct_of(value=shape, complete=BOOLEAN)), _STRICT)
-    return F.get(F.filter(read, lambda entry: entry["complete"]), 0)["value"]
+    """The value that ``text`` holds, or null if it is no valid JSON of that shape."""
+    return _parse_together({"value": text}, {"value": shape}, lambda read: read["value"])
 
 
 def is_json_object(text: Column) -> Column:
@@ -30,35 +26,24 @@ def is_json_object(text: Column) -> Column:
     return parse_json(text, ANY_OBJECT).isNotNull()
 
 
-def element_count(text: Column) -> Column:
-    """The number of elements in a JSON list. A lone object counts as a list of one.
+def list_values(paths: Mapping[str, Sequence[str]]) -> Column:
+    """A struct with one array per JSON list column: the text at its path in each element.
+
+    An element without that value gives a null entry, and a lone object counts as a list of one.
+    Anything else, such as blank or cut-off text, gives a null array.
 
-    The result is null for anything else, such as blank or cut-off text.
+    Starting the parser costs as much as reading a short list, so a row's lists are read in one
+    call. Only a row with something unusual in it is then read list by list.
     """
-    of_objects = parse_json(text, T.ArrayType(ANY_OBJECT))
-    return F.coalesce(F.array_size(of_objects), F.array_size(_elements_as_text(text)))
 
+    def extract(read: Column) -> Column:
+        values = [reduce(getitem, paths[name], read[name]).alias(name) for name in paths]
+        return F.when(reduce(and_, [read[name].isNotNull() for name in paths]), F.struct(*values))
 
-def element_values(text: Column, path: Sequence[str]) -> Column:
-    """The text found at ``path`` in each of the elements that :func:`element_count` counts.
-
-    An element without that value gives a null entry.
-    """
-    element = STRING
-    for step in reversed(path):
-        element = struct_of(**{step: element})
-    values = parse_json(text, T.ArrayType(element))
-    for step in path:
-        values = values[step]
-    json_path = "$." + ".".join(path)
-    one_by_one = F.transform(_elements_as_text(text), lambda e: F.get_json_object(e, json_path))
-    return F.coalesce(values, one_by_one)
-
-
-def _elements_as_text(text: Column) -> Column:
-    """The slower way to a list's elements, taken only by text that is no list of objects."""
-    lone_object = F.when(is_json_object(text), F.array(text))
-    return F.coalesce(parse_json(text, T.ArrayType(STRING)), lone_object)
+    texts = {name: F.col(name) for name in paths}
+    shapes = {name: T.ArrayType(_shape_along(path)) for name, path in paths.items()}
+    one_by_one = [_element_values(texts[name], path).alias(name) for name, path in paths.items()]
+    return F.coalesce(_parse_together(texts, shapes, extract), F.struct(*one_by_one))
 
 
 def json_type(value: Column) -> Column:
@@ -67,3 +52,36 @@ def json_type(value: Column) -> Column:
     names = F.create_map(*[F.lit(text) for entry in by_prefix.items() for text in entry])
     spark_type = F.substring(F.schema_of_variant(value), 1, 3)
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+
+
+def _parse_together(
+    texts: Mapping[str, Column],
+    shapes: Mapping[str, T.DataType],
+    extract: Callable[[Column], Column],
+) -> Column:
+    """What ``extract`` makes of the struct of parsed texts; null if any of them is damaged.
+
+    ``from_json`` stops reading after the first value. Here the texts are the fields of one object
+    that ends in a marker, so that anything trailing a value counts as damage.
+    """
+    parts = []
+    for name, text in texts.items():
+        parts += [F.lit(("," if parts else "{") + f'"{name}":'), text]
+    document = F.concat(*parts, F.lit(',"_end":true}'))
+    parsed = F.from_json(document, struct_of(**shapes, _end=BOOLEAN, _damage=STRING), _STRICT)
+
+    def if_intact(read: Column) -> Column:
+        return F.when(read["_end"] & read["_damage"].isNull(), extract(read))
+
+    # As the only element of an array, the parsed value is computed once however often it is used.
+    return F.transform(F.array(parsed), if_intact)[0]
+
+
+def _shape_along(path: Sequence[str]) -> T.DataType:
+    return struct_of(**{path[0]: _shape_along(path[1:])}) if path else STRING
+
+
+def _element_values(text: Column, path: Sequence[str]) -> Column:
+    lone_object = F.when(is_json_object(text), F.array(text))
+    elements = F.coalesce(parse_json(text, T.ArrayType(STRING)), lone_object)
+    return F.transform(elements, lambda element: F.get_json_object(element, ".".join(["$", *path])))

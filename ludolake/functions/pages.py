@@ -23,9 +23,9 @@ def page_records(body: Column, record: T.StructType = RECORD) -> Column:
     """The results as records, by default with all fields of bronze.
 
     Lists and objects are declared as text, so the parser copies them out as JSON whatever keys
-    they hold. An element that is no object gives a null record.
+    they hold. A value of the wrong type is null, as are all fields of an element that is no object.
     """
-    one_by_one = F.transform(page_results(body, STRING), lambda text: parse_json(text, record))
+    one_by_one = F.transform(page_results(body, STRING), lambda text: F.from_json(text, record))
     return F.coalesce(page_results(body, record), one_by_one)
 
 

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.operators.joins import join_lookup
-
 EDGES_PER_PART = 100_000
 
 
@@ -17,15 +15,6 @@ def degree_of(node: str) -> str:
     return f"{node}_degree"
 
 
-def with_degrees(edges: DataFrame, *nodes: str) -> DataFrame:
-    """Add the degree of the node in each of the given columns. Edges must be distinct."""
-    result = edges
-    for node in nodes:
-        degrees = edges.groupBy(node).agg(F.count("*").alias(degree_of(node)))
-        result = join_lookup(result, degrees, node)
-    return result
-
-
 @dataclass(frozen=True)
 class Flow:
     """Edges that stay partitioned by their ``source`` node; see :func:`flow`."""
@@ -44,7 +33,8 @@ class Flow:
         if self.parts is not None:
             amounts = amounts.withColumn("part", F.explode(F.sequence(F.lit(0), self.parts - 1)))
             keys.append("part")
-        shares = amounts.select(*keys, (F.col("amount") / F.col(degree_of(self.source))).alias("share"))
+        share = F.col("amount") / F.col(degree_of(self.source))
+        shares = amounts.select(*keys, share.alias("share"))
         received = self.edges.join(shares.hint("merge"), keys)
         return received.groupBy(self.target).agg(
             F.first(degree_of(self.target)).alias(degree_of(self.target)),
@@ -56,8 +46,9 @@ class Flow:
 def flow(
     edges: DataFrame, source: str, target: str, edges_per_part: int = EDGES_PER_PART
 ) -> Iterator[Flow]:
-    """Partition, sort and cache edges :func:`with_degrees` once, for any number of sends.
+    """Partition, sort and cache distinct edges once, for any number of sends.
 
+    Each edge has both its nodes and the :func:`degree_of` each.
     A source with more than ``edges_per_part`` edges is split into parts for different tasks.
     """
     keys, parts = [source], None

@@ -1,20 +1,22 @@
 """Connected components of nodes that are linked by sharing a key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import join_lookup
 from ludolake.sources.scratch import materialize
 
 
-def star_links(keyed: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+def star_links(keyed: DataFrame, may_be_hub: Column | None = None) -> DataFrame:
     """Link each ``node`` to one ``hub`` per ``key``: the least node that has the key.
 
-    A key shared by n nodes gives n links instead of n squared. If ``hubs`` is given, only its
-    rows can be hubs, and a key without one links nothing.
+    A key shared by n nodes gives n links instead of n squared, and the many keys that only one
+    node has give none. Nor does a key without a row that ``may_be_hub``.
     """
-    least = (keyed if hubs is None else hubs).groupBy("key").agg(F.min("node").alias("hub"))
-    return join_lookup(keyed, least, "key").select("node", "hub")
+    candidate = F.col("node") if may_be_hub is None else F.when(may_be_hub, F.col("node"))
+    hub = F.when(F.min("node") < F.max("node"), F.min(candidate))
+    hubs = keyed.groupBy("key").agg(hub.alias("hub")).dropna()
+    return join_lookup(keyed, hubs, "key").select("node", "hub")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     node (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). A chain halves in
     length with every pass, and the number of edges never grows.
     """
-    ends = links.select(F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low"))
+    ends = links.select(F.greatest("node", "hub"), F.least("node", "hub")).toDF("high", "low")
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))

@@ -25,15 +25,6 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
-def evaluated_once(**columns: Column) -> Column:
-    """Several named columns for one ``select``, each computed exactly once per row.
-
-    Catalyst pushes a filter below a plain projection by repeating the projected expression,
-    which would parse the same JSON several times. No filter passes a generator.
-    """
-    return F.inline(F.array(F.struct(*named(columns))))
-
-
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator for ``select`` that yields one row per entry: its key and its named values."""
     structs = [F.struct(F.lit(key).alias(label), *named(values)) for key, values in rows.items()]

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions import cleaning
-from ludolake.functions.json_text import element_count
-from ludolake.operators.frames import evaluated_once, labelled_rows
+from ludolake.operators.frames import labelled_rows
 from ludolake.operators.ordering import with_slices
 from ludolake.operators.picks import last_per_key
 from ludolake.schemas import DIMENSIONS, DOUBLE, LISTS, STRING, Dimension
@@ -23,29 +22,21 @@ def landing_order(bronze: DataFrame) -> list[str]:
 
 def parse_lists(records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Replace JSON lists by arrays of cleaned names; a list that cannot be read becomes null."""
-    parsed = {dimension.plural: cleaning.cleaned_names(dimension) for dimension in dimensions}
-    others = [name for name in records.columns if name not in parsed]
-    return records.select(*others, evaluated_once(**parsed))
+    return _clean_lists(read_lists(records, dimensions), dimensions)
 
 
-def with_usability(records: DataFrame, parsed: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Add ``usable``: whether each of a record's three lists has an element.
+def read_lists(records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Like :func:`parse_lists`, with the names as they were delivered."""
+    lists = {dimension.plural for dimension in dimensions}
+    others = [name for name in records.columns if name not in lists]
+    return records.select(*others, cleaning.delivered_names(dimensions))
 
-    The lists of the ``parsed`` dimensions become names. The others are only counted, and dropped.
-    """
-    lists, sizes = {}, []
-    for dimension in DIMENSIONS:
-        column = F.col(dimension.plural)
-        is_parsed = dimension in parsed
-        lists[dimension.plural] = (
-            cleaning.cleaned_names(dimension) if is_parsed else element_count(column)
-        )
-        sizes.append(F.array_size(column) if is_parsed else column)
-    others = [name for name in records.columns if name not in LISTS]
-    usable = F.least(*[F.coalesce(size, F.lit(0)) for size in sizes]) > 0
-    return records.select(*others, evaluated_once(**lists)).select(
-        *others, *[dimension.plural for dimension in parsed], usable.alias("usable")
-    )
+
+def with_usability(records: DataFrame) -> DataFrame:
+    """Parse the three lists and add ``usable``: whether each of them has an element."""
+    filled = " AND ".join(f"array_size({name}) > 0" for name in LISTS)
+    judged = read_lists(records).withColumn("usable", F.expr(f"({filled}) IS TRUE"))
+    return _clean_lists(judged, DIMENSIONS)
 
 
 def clean_values(records: DataFrame) -> DataFrame:
@@ -76,9 +67,9 @@ def clean_values(records: DataFrame) -> DataFrame:
     return records.select(*[cleaned(name) for name in records.columns])
 
 
-def usable_records(records: DataFrame, parsed: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """The records that can enter the catalogue, cleaned, with the lists of some dimensions."""
-    judged = with_usability(records.where(F.col("id").isNotNull()), parsed)
+def usable_records(records: DataFrame) -> DataFrame:
+    """The records that can enter the catalogue, cleaned and with their lists parsed."""
+    judged = with_usability(records.where(F.col("id").isNotNull()))
     return clean_values(judged.where("usable").drop("usable"))
 
 
@@ -125,6 +116,10 @@ def member_sets(bronze: DataFrame, dimension: Dimension) -> DataFrame:
     return _mentions(bronze, dimension).groupBy("game_id").agg(names)
 
 
+def _clean_lists(records: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    return records.withColumns({each.plural: cleaning.cleaned_names(each) for each in dimensions})
+
+
 def _mentions(bronze: DataFrame, dimension: Dimension) -> DataFrame:
     lists = bronze.select(F.col("id").alias("game_id"), dimension.plural)
     return members_of(parse_lists(lists, [dimension]), dimension)

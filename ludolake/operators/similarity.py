@@ -9,7 +9,9 @@ with more and more cells only while it lacks partners. A crowded signature thus
 its sets resemble each other, and no partner is missed when they do not.
 """
 
+import math
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,12 @@ from pyspark.sql import functions as F
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import top_per_group
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, materialize_and_measure, staged
 
 # Tokens per signature, by the least size of the smaller set in a pair. Long signatures are more
 # selective, but a large set would have too many of them.
 SIGNATURE_LENGTHS = {1: 1, 4: 4, 17: 3, 33: 2, 65: 1}
-CELL_SIZE = 16
+CELL_SIZE = 32
 CELL_GROWTH = 8
 
 
@@ -35,50 +37,43 @@ def similar_sets(
     ``copies`` it stands for. The search for a set ends when its own further copies and those of
     its partners number ``wanted``, or when there is no other partner.
     """
-    cells = materialize(_in_cells(_signatures(sets, threshold), cell_size))
-    seeking = sets.where(F.col("copies") <= wanted).select("set_id", "copies")
-    probes = cells.join(seeking, "set_id", "semi")
+    with staged(_signatures(sets, threshold)) as signatures:
+        cells = materialize(_in_cells(signatures, cell_size))
+    probes = cells.where(F.col("copies") <= wanted)
     found, visited, reach = [], 0, 1
     while True:
-        confirmed = _confirmed(_candidates(probes, cells, visited, reach, threshold), sets, threshold)
-        pool = union_all([*found, confirmed]).distinct()
+        candidates = _candidates(probes, cells, range(visited, reach), threshold)
+        pool = union_all([*found, _confirmed(candidates, sets, threshold)]).distinct()
         best = top_per_group(pool, ["set_id"], [F.desc("jaccard"), F.asc("other_id")], wanted)
         partners = materialize(best.drop("place"))
 
         tally = partners.groupBy("set_id").agg(F.sum("other_copies").alias("found"))
-        content = seeking.join(tally, "set_id").where(F.col("copies") - 1 + F.col("found") >= wanted)
-        probes = materialize(probes.where(F.col("cells") > reach).join(content, "set_id", "anti"))
-        if probes.isEmpty():
+        unfinished = probes.where(F.col("cells") > reach).join(tally, "set_id", "left")
+        lacking = unfinished.where(F.col("copies") + F.coalesce("found", F.lit(0)) <= wanted)
+        probes, remaining = materialize_and_measure(lacking.drop("found"), F.count("*"))
+        if not remaining:
             return partners.drop("other_copies")
         found, visited, reach = [partners], reach, reach * CELL_GROWTH
 
 
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's signatures of every length that it may need with one of its possible partners."""
-    size = F.size("tokens")
+    size = F.col("size")
     spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    least_overlap = size - spare
-    starts = list(SIGNATURE_LENGTHS)
+    sized = sets.withColumn("size", F.size("tokens"))
     parts = []
-    for start, end in zip(starts, [*starts[1:], 2**31 - 1], strict=True):
-        length = SIGNATURE_LENGTHS[start]
-        head = F.transform(F.slice("tokens", 1, spare.cast("int") + length), lambda t: F.xxhash64(t))
-        chosen = sets.where((size >= start) & (least_overlap < end)).select(
-            "set_id", size.alias("size"), head.alias("rest"), F.lit(0).cast("long").alias("signature")
-        )
-        for _ in range(length):
-            chosen = chosen.select("*", F.posexplode("rest").alias("index", "token")).select(
-                "set_id",
-                "size",
-                F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-                F.xxhash64("signature", "token").alias("signature"),
-            )
-        parts.append(chosen.drop("rest"))
+    for start, end in pairwise([*SIGNATURE_LENGTHS, math.inf]):
+        chosen, index, picks = sized.where((size >= start) & (size - spare < end)), F.lit(-1), []
+        for pick in range(SIGNATURE_LENGTHS[start]):
+            onwards = F.sequence(index + 1, spare.cast("int") + pick)
+            chosen, index = chosen.withColumn(f"at_{pick}", F.explode(onwards)), F.col(f"at_{pick}")
+            picks.append(F.get("tokens", index))
+        parts.append(chosen.select("set_id", "size", "copies", F.xxhash64(*picks).alias("signature")))
     return union_all(parts)
 
 
 def _in_cells(signatures: DataFrame, cell_size: int) -> DataFrame:
-    """The shared signatures, each split into ``cells``, a power of two, with every set's ``cell``."""
+    """The shared signatures, each split into a power of two of ``cells``, with a set's ``cell``."""
     count = F.count("*")
     cells = F.pow(2, F.greatest(F.ceil(F.log2(count / cell_size)), F.lit(0))).cast("long")
     shared = signatures.groupBy("signature").agg(F.when(count > 1, cells).alias("cells")).dropna()
@@ -87,10 +82,10 @@ def _in_cells(signatures: DataFrame, cell_size: int) -> DataFrame:
 
 
 def _candidates(
-    probes: DataFrame, cells: DataFrame, visited: int, reach: int, threshold: Fraction
+    probes: DataFrame, cells: DataFrame, offsets: range, threshold: Fraction
 ) -> DataFrame:
-    """Each probing set with the sets of a fitting size in the cells that it visits next."""
-    offset = F.explode(F.sequence(F.lit(visited), F.least(F.lit(reach), "cells") - 1))
+    """Each probing set with the sets of a fitting size in the cells at these offsets from its own."""
+    offset = F.explode(F.sequence(F.lit(offsets.start), F.least(F.lit(offsets.stop), "cells") - 1))
     visits = probes.withColumn("offset", offset).withColumn(
         "cell", F.col("cell").bitwiseXOR(F.col("offset"))
     )
@@ -105,13 +100,15 @@ def _candidates(
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    others = sets.select("set_id", "tokens", "copies").toDF("other_id", "other_tokens", "other_copies")
+    as_other = {"set_id": "other_id", "tokens": "other_tokens", "copies": "other_copies"}
+    with_own = join_lookup(candidates, sets, "set_id")
     either = F.size("tokens") + F.size("other_tokens") - F.col("shared")
     return (
-        join_lookup(join_lookup(candidates, sets, "set_id"), others, "other_id")
+        join_lookup(with_own, sets.withColumnsRenamed(as_other), "other_id")
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
         .where(_reaches(F.col("shared"), either, threshold))
-        .select("set_id", "other_id", "other_copies", "shared", (F.col("shared") / either).alias("jaccard"))
+        .withColumn("jaccard", F.col("shared") / either)
+        .select("set_id", "other_id", "other_copies", "shared", "jaccard")
     )
 
 

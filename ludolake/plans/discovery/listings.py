@@ -1,6 +1,6 @@
 """Games that belong together by their titles: duplicate listings and franchises."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.cleaning import blank_to_null, name_set, parse_date
@@ -11,7 +11,7 @@ from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import first_per_key
 from ludolake.operators.records import clean_values, landing_order, parse_lists
 from ludolake.schemas import GENRE, TAG
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, staged
 
 
 def duplicate_clusters(bronze: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def duplicate_clusters(bronze: DataFrame) -> DataFrame:
     )
     keyed = bronze.select(F.col("id").alias("node"), F.explode(keys).alias("key")).dropna()
     games = bronze.select(F.col("id").alias("game_id")).distinct()
-    return with_components(games, "game_id", star_links(keyed.distinct()), "cluster")
+    return with_components(games, "game_id", star_links(keyed), "cluster")
 
 
 def franchises(bronze: DataFrame) -> DataFrame:
@@ -37,37 +37,41 @@ def franchises(bronze: DataFrame) -> DataFrame:
     one stem is the other plus a word ("Iron Tide Zero"). Namesakes that share nothing stay apart.
     A game without any genre or tag goes by its stem alone.
     """
-    games = materialize(_described_games(bronze))
+    with staged(_titled_games(bronze)) as games:
+        titles = games.select("game_id", "name", "released", entry_kind(F.col("name")).alias("kind"))
+        grouped = materialize(with_components(titles, "game_id", _series_links(games), "franchise"))
 
-    def keyed(stem: Column, traits: Column) -> DataFrame:
-        rows = games.select("game_id", stem.alias("stem"), F.explode(traits).alias("trait")).dropna()
-        return rows.select(F.col("game_id").alias("node"), F.struct("stem", "trait").alias("key"))
-
-    stem, traits, any_trait = F.col("stem"), F.col("traits"), F.array(F.lit(""))
-    shortened = F.nullif(F.regexp_extract(stem, r"^(.+ .+) [^ ]+$", 1), F.lit(""))
-    sought = F.when(F.size(traits) > 0, traits).otherwise(any_trait)
-    links = star_links(
-        keyed(stem, sought).union(keyed(shortened, sought)),
-        hubs=keyed(stem, F.concat(traits, any_trait)),
-    )
-
-    titled = games.select("game_id", "name", "released", entry_kind(F.col("name")).alias("kind"))
-    grouped = with_components(titled, "game_id", links, "franchise")
     title = F.trim("name")
     shortest = F.min_by(title, F.struct(F.length(title), "game_id")).alias("franchise_name")
-    return join_lookup(grouped, grouped.groupBy("franchise_id").agg(shortest), "franchise_id")
+    is_alone = F.col("franchise_size") == 1
+    series = grouped.where(~is_alone)
+    named = join_lookup(series, series.groupBy("franchise_id").agg(shortest), "franchise_id")
+    return named.unionByName(grouped.where(is_alone).withColumn("franchise_name", title))
 
 
-def _described_games(bronze: DataFrame) -> DataFrame:
-    """Each game's title, ``stem`` and ``traits``, from its first record that has a title."""
+def _titled_games(bronze: DataFrame) -> DataFrame:
+    """Each game's first record that has a title, with the title's ``stem``."""
     order = landing_order(bronze)
     records = clean_values(bronze.select("id", "name", "released", "genres", "tags", *order))
     firsts = first_per_key(records, ["game_id"], [F.col("name").isNull(), *order])
-    traits = F.flatten(F.array_compact(F.array("genres", "tags")))
-    return parse_lists(firsts, [GENRE, TAG]).select(
-        "game_id",
-        "name",
-        "released",
-        title_stem(F.col("name")).alias("stem"),
-        name_set(traits).alias("traits"),
-    )
+    return firsts.withColumn("stem", title_stem(F.col("name")))
+
+
+def _series_links(games: DataFrame) -> DataFrame:
+    """Links by stem and shared trait. Lists are read only for games that have a namesake."""
+    shortened = F.nullif(F.regexp_extract("stem", r"^(.+ .+) [^ ]+$", 1), F.lit(""))
+    sought_stem = F.explode(F.array_compact(F.array("stem", shortened)))
+    nodes = games.select(F.col("game_id").alias("node"), "stem", "genres", "tags")
+    namesakes = star_links(nodes.withColumn("key", sought_stem), F.col("key") == F.col("stem"))
+
+    parsed = parse_lists(nodes.join(namesakes, "node", "semi"), [GENRE, TAG])
+    traits = name_set(F.flatten(F.array_compact(F.array("genres", "tags"))))
+    described = materialize(parsed.select("node", "stem", traits.alias("traits")))
+    by_stem = described.withColumn("sought", sought_stem)
+    is_own = F.col("sought") == F.col("stem")
+
+    by_trait = by_stem.withColumn("trait", F.explode("traits"))
+    sharing = star_links(by_trait.withColumn("key", F.struct("sought", "trait")), is_own)
+    featureless = described.where(F.size("traits") == 0)
+    same_stem = star_links(by_stem.withColumn("key", F.col("sought")), is_own)
+    return sharing.union(same_stem.join(featureless, "node", "semi"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import power_of_two_floor
-from ludolake.operators.bipartite import EDGES_PER_PART, degree_of, flow, with_degrees
+from ludolake.operators.bipartite import EDGES_PER_PART, degree_of, flow
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import top_per_group
 from ludolake.operators.records import distinct_members
@@ -24,8 +24,6 @@ WALK_STEPS = 10
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 2
 
-_TAG_COUNT = degree_of("game_id")
-
 
 def similar_games(bronze: DataFrame) -> DataFrame:
     """For each game, five others with nearly the same tags, or all of them if there are fewer.
@@ -38,7 +36,8 @@ def similar_games(bronze: DataFrame) -> DataFrame:
     )
     members = materialize(join_lookup(games, sets, "tokens").select("game_id", "set_id"))
 
-    with_itself = sets.where(F.col("copies") > 1).select("set_id", "set_id", F.size("tokens"), F.lit(1.0))
+    repeated = sets.where(F.col("copies") > 1)
+    with_itself = repeated.select("set_id", "set_id", F.size("tokens"), F.lit(1.0))
     partners = similar_sets(sets, MIN_SIMILARITY, SIMILAR_PER_GAME).union(with_itself)
 
     # One more than needed is kept per set, since a game may find itself among them.
@@ -47,7 +46,8 @@ def similar_games(bronze: DataFrame) -> DataFrame:
         F.col("set_id").alias("other_id"), F.col("game_id").alias("similar_id")
     )
     closest = [F.desc("jaccard"), F.asc("similar_id")]
-    offers = top_per_group(join_lookup(partners, representatives, "other_id"), ["set_id"], closest, enough)
+    offered = join_lookup(partners, representatives, "other_id")
+    offers = top_per_group(offered, ["set_id"], closest, enough)
     pairs = join_lookup(members, offers, "set_id").where(F.col("game_id") != F.col("similar_id"))
     return top_per_group(pairs, ["game_id"], closest, SIMILAR_PER_GAME).select(
         "game_id", "similar_id", F.col("shared").alias("shared_tags"), "jaccard"
@@ -61,14 +61,21 @@ def _tag_sets(pairs: DataFrame) -> DataFrame:
     very often can have without limit, are not gathered.
     """
     size_class = power_of_two_floor(F.col("count"))
-    sizes = pairs.groupBy("game_id").count().where(F.col("count") >= MIN_TAGS)
+    sizes = materialize(pairs.groupBy("game_id").count().where(F.col("count") >= MIN_TAGS))
     games_in = Counter(dict(sizes.groupBy(size_class).count().collect()))
-    peopled = [size for size in games_in if games_in[size // 2] + games_in[size] + games_in[size * 2] > 1]
+    peopled = [n for n in games_in if games_in[n // 2] + games_in[n] + games_in[n * 2] > 1]
 
     eligible = sizes.where(size_class.isin(peopled))
-    weighed = join_lookup(with_degrees(pairs, "tag_name"), eligible, "game_id", "semi")
-    rarest_first = F.sort_array(F.collect_list(F.struct(degree_of("tag_name"), "tag_name")))
-    return weighed.groupBy("game_id").agg(rarest_first["tag_name"].alias("tokens"))
+    weighed = join_lookup(_with_tag_numbers(pairs), eligible, "game_id", "semi")
+    rarest_first = F.sort_array(F.collect_list(F.struct(degree_of("tag"), "tag")))
+    return weighed.groupBy("game_id").agg(rarest_first["tag"].alias("tokens"))
+
+
+def _with_tag_numbers(pairs: DataFrame) -> DataFrame:
+    """The pairs with a number, ``tag``, and its degree in place of the tag's name."""
+    degrees = pairs.groupBy("tag_name").agg(F.count("*").alias(degree_of("tag")))
+    tags = materialize(degrees.withColumn("tag", F.monotonically_increasing_id()))
+    return join_lookup(pairs, tags, "tag_name").drop("tag_name")
 
 
 def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
@@ -77,15 +84,15 @@ def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART
     A step goes from games to their tags and on to the tags' games, so no two games are ever paired.
     """
     pairs = materialize(distinct_members(bronze, TAG))
-    tags = materialize(pairs.select("tag_name").distinct().withColumn("tag", F.monotonically_increasing_id()))
-    edges = materialize(with_degrees(join_lookup(pairs, tags, "tag_name").drop("tag_name"), "game_id", "tag"))
-    games = materialize(edges.select("game_id", _TAG_COUNT).distinct())
+    games = materialize(pairs.groupBy("game_id").agg(F.count("*").alias(degree_of("game_id"))))
+    edges = materialize(join_lookup(_with_tag_numbers(pairs), games, "game_id"))
 
     owners = bronze.groupBy(F.col("id").alias("game_id")).agg(F.max("added").alias("added"))
     most_owned = owners.join(games, "game_id", "semi").orderBy(F.desc_nulls_last("added"), "game_id")
     seeds = [row.game_id for row in most_owned.take(SEED_GAMES)]
     is_seed = F.col("game_id").isin(seeds)
     start = F.when(is_seed, 1 / max(len(seeds), 1)).otherwise(0.0)
+    with_restart = DAMPING * F.col("amount") + (1 - DAMPING) * start
 
     scores = games.where(is_seed).withColumn("amount", start)
     with (
@@ -94,7 +101,7 @@ def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART
     ):
         for step in range(1, WALK_STEPS + 1):
             received = to_games.send(to_tags.send(scores))
-            scores = received.withColumn("amount", DAMPING * F.col("amount") + (1 - DAMPING) * start)
+            scores = received.withColumn("amount", with_restart)
             if step % STEPS_PER_CHECKPOINT == 0 or step == WALK_STEPS:
                 scores = materialize(scores)
 

@@ -17,7 +17,7 @@ CHANGES = ("same", "metrics", "attributes", "removed", "added")
 def refresh_diff(bronze: DataFrame, served_games: DataFrame) -> DataFrame:
     """Each game of the new load or of the served table, with the kind of its ``change``."""
     order = landing_order(bronze)
-    records = usable_records(bronze, parsed=()).select(*GOLD_COLUMNS, *order)
+    records = usable_records(bronze).select(*GOLD_COLUMNS, *order)
     loaded = materialize(_compared(first_per_key(records, ["game_id"], order), "new_"))
 
     def verdict(change: str) -> Column:

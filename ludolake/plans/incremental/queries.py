@@ -13,7 +13,7 @@ from ludolake.operators.pairs import as_members
 from ludolake.plans.incremental import diff, history, keys, merges
 from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, GOLD_COLUMNS, LISTS
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import read_input, read_known_keys, read_to_parse
+from ludolake.sources.inputs import input_fingerprint, read_input, read_known_keys, read_to_parse
 from ludolake.sources.lake import Lake
 
 
@@ -42,7 +42,8 @@ def incremental_matrix_counts(
 ) -> DataFrame:
     """Update the stored games per genre and platform from refetched records, without a recount."""
     edits = _winning_edits(spark, folder, ["genres", "platforms"])
-    return merges.merge_cell_counts(Gold.served(spark, folder), edits, Lake.at(spark, root))
+    pairs = input_fingerprint(spark, folder, "served_genres", "served_platforms")
+    return merges.merge_cell_counts(Gold.served(spark, folder), edits, Lake.at(spark, root), pairs)
 
 
 def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:

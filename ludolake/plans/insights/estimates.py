@@ -43,7 +43,7 @@ def genre_kpis(gold: Gold) -> DataFrame:
         .groupBy("genre_name", "weight")
         .agg(
             F.array(distinct_sketch(F.col("game_id"))).alias("games"),
-            *[_approximate_quantiles(name, ranks).alias(name) for name in metrics],
+            *[F.coalesce(_approximate_quantiles(n, ranks), F.array()).alias(n) for n in metrics],
             *named(weights),
         )
     )

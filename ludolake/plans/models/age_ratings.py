@@ -54,8 +54,9 @@ def fit_and_predict(bronze: DataFrame, lake: Lake) -> DataFrame:
     games = materialize(features(bronze))
     graded = games.dropna(subset=["known_name"])
     examples = graded.where(~F.col("held_out"))
-    model = train(examples)
-    training.save_pipeline(model, lake, MODEL)
+    training.save_pipeline(train(examples), lake, MODEL)
+    # Unlike the model just fitted, the saved one holds no session, which tasks could not receive.
+    model = training.load_pipeline(lake, MODEL)
 
     commonest = examples.agg(F.mode("known_name", True)).first()[0]
     training.report_quality(

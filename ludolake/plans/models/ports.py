@@ -27,7 +27,7 @@ EVERYONE = "all games"
 EVERYONE_WEIGHT = 0.05
 
 
-def game_profiles(gold: Gold, hold_out: bool = True) -> DataFrame:
+def game_profiles(gold: Gold, hold_out: bool) -> DataFrame:
     """Each game's ``profile`` of era and visible platforms, and its ``hidden`` platform, if any.
 
     A held-out game with several platforms has one hidden, at a position that its id decides.
@@ -73,9 +73,9 @@ def advise(shares: DataFrame, profiles: DataFrame) -> DataFrame:
     return scores.groupBy("profile").agg(best.alias("advice"))
 
 
-def fit_and_recommend(gold: Gold, lake: Lake, hold_out: bool = True) -> DataFrame:
+def fit_and_recommend(gold: Gold, lake: Lake) -> DataFrame:
     """Train, save and measure the model; returns each game's recommendations by ``place``."""
-    games = materialize(game_profiles(gold, hold_out))
+    games = materialize(game_profiles(gold, hold_out=True))
     profiles = materialize(games.groupBy("profile").count())
     shares = training.model_table(lake, MODEL, "shares")
     shares.write(train(profiles))
@@ -85,7 +85,8 @@ def fit_and_recommend(gold: Gold, lake: Lake, hold_out: bool = True) -> DataFram
     most_popular = F.array_except(F.lit(overall).cast("array<string>"), "profile.platforms")
 
     def found_in(advice: Column) -> Column:
-        return training.hit_rate(F.array_contains(F.slice(advice, 1, RECOMMENDATIONS), F.col("hidden")))
+        offered = F.slice(advice, 1, RECOMMENDATIONS)
+        return training.hit_rate(F.array_contains(offered, F.col("hidden")))
 
     training.report_quality(
         advised.dropna(subset=["hidden"]),
@@ -94,6 +95,18 @@ def fit_and_recommend(gold: Gold, lake: Lake, hold_out: bool = True) -> DataFram
         share_found=found_in(F.col("advice")),
         baseline=found_in(most_popular),
     )
+    return _by_place(advised)
+
+
+def score(gold: Gold, lake: Lake) -> DataFrame:
+    """Recommend platforms for a later load with the saved shares, hiding none of its platforms."""
+    games = materialize(game_profiles(gold, hold_out=False))
+    shares = training.model_table(lake, MODEL, "shares").read()
+    advice = advise(shares, games.select("profile").distinct())
+    return _by_place(join_lookup(games, advice, "profile"))
+
+
+def _by_place(advised: DataFrame) -> DataFrame:
     listed = advised.select("game_id", F.posexplode("advice").alias("index", "platform_name"))
     return listed.select("game_id", (F.col("index") + 1).alias("place"), "platform_name")
 

@@ -1,7 +1,7 @@
 """Entry points of the models, over the input tables in ``folder``.
 
-Models and their measured quality are saved under ``root``, from where each module's ``score``
-applies them to later loads. Without a root, a new lake is made in the cluster's shared folder.
+Models and their measured quality are saved under ``root``, from where a predictor's ``score``
+applies it to later loads. Without a root, a new lake is made in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

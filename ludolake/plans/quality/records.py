@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions import cleaning
-from ludolake.operators.frames import evaluated_once, labelled_rows, named
+from ludolake.operators.frames import labelled_rows, named
 from ludolake.operators.joins import join_lookup
-from ludolake.schemas import DIMENSIONS, LISTS, METRICS, PLATFORM
+from ludolake.operators.records import read_lists
+from ludolake.schemas import LISTS, METRICS, PLATFORM
 from ludolake.sources.lake import Lake
 from ludolake.sources.scratch import staged
 
@@ -39,13 +40,10 @@ def cleaning_rules() -> dict[str, Column]:
 
 def cleaning_audit(bronze: DataFrame) -> DataFrame:
     """The rows and games that each cleaning rule changes; a rule that never applies has zeros."""
-    delivered = evaluated_once(
-        esrb_name=cleaning.delivered_age_rating(F.col("esrb_rating")),
-        **{dimension.plural: cleaning.delivered_names(dimension) for dimension in DIMENSIONS},
-    )
     rules = cleaning_rules()
     per_game = (
-        bronze.select("id", "slug", "name", "released", "rating", delivered)
+        read_lists(bronze)
+        .withColumn("esrb_name", cleaning.delivered_age_rating(F.col("esrb_rating")))
         .select("id", *[applies.alias(name) for name, applies in rules.items()])
         .groupBy("id")
         .agg(*[F.count_if(name).alias(name) for name in rules])
@@ -76,11 +74,10 @@ def quarantine(bronze: DataFrame, lake: Lake) -> DataFrame:
     Each record is stored once and unchanged, with the state of each list, and with ``game_lost``
     if its game has no usable record at all. Of a usable record only the id is staged.
     """
-    parsed = {f"{each.plural}_names": cleaning.delivered_names(each) for each in DIMENSIONS}
-    states = {f"{name}_state": list_state(F.col(name), F.col(f"{name}_names")) for name in LISTS}
-    judged = bronze.select("*", evaluated_once(**parsed)).withColumns(states)
+    states = {f"{name}_state": list_state(F.col(f"raw.{name}"), F.col(name)) for name in LISTS}
+    judged = read_lists(bronze.withColumn("raw", F.struct("*"))).withColumns(states)
     is_unusable = reduce(or_, [F.col(state) != "ok" for state in STATES])
-    rejected = F.when(is_unusable, F.struct(*bronze.columns, *STATES)).alias("rejected")
+    rejected = F.when(is_unusable, F.struct("raw.*", *STATES)).alias("rejected")
 
     table = lake.table("bronze", QUARANTINE)
     with staged(judged.select("id", rejected)) as verdicts:

@@ -15,7 +15,10 @@ GOLD_VALUES = (
 
 
 def valid_json(text: str) -> str:
-    return f"(CASE WHEN json_valid({text}) THEN {text} END)::JSON"
+    """The text if it is JSON. DuckDB alone would let a comma before a closing bracket pass."""
+    without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    has_trailing_comma = rf"regexp_matches({without_strings}, ',\s*[\]}}]')"
+    return f"(CASE WHEN json_valid({text}) AND NOT {has_trailing_comma} THEN {text} END)::JSON"
 
 
 def filled(text: str) -> str:

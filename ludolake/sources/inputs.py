@@ -57,8 +57,8 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(folder, name))
 
 
-def input_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
-    """A digest of an input table's place, size and age: it changes when data arrives."""
-    path = input_path(folder, name)
-    state = f"{path} {files.size_of(spark, path)} {files.modified_at(spark, path)}"
-    return hashlib.sha256(state.encode()).hexdigest()
+def input_fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """A digest of the place, size and age of input tables: it changes when data arrives."""
+    paths = [input_path(folder, name) for name in names]
+    state = [(path, files.size_of(spark, path), files.modified_at(spark, path)) for path in paths]
+    return hashlib.sha256(repr(state).encode()).hexdigest()

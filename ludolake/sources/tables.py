@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -125,6 +126,11 @@ class SwapTable:
         return Table(self.spark, self.name, files.join(self.path, ("green", "blue")[version % 2]))
 
 
+def new_stamp() -> str:
+    """A stamp for input that has no identity of its own."""
+    return uuid.uuid4().hex
+
+
 def common_stamp(tables: Sequence[Table | SwapTable]) -> str | None:
     """The stamp that all the tables carry; None if one is unfinished or built from other input."""
     manifests = [table.manifest() for table in tables]
