@@ -98,7 +98,7 @@ def run_query(spark: SparkSession, options: Options) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ludolake", description="Jobs of the game catalogue lake.")
+    parser = argparse.ArgumentParser(prog="ludolake", description="Jobs of the game catalogue.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, *required: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ludolake.functions.json_text import list_values, parse_json
-from ludolake.schemas import STRING, Dimension, struct_of
+from ludolake.functions.json_text import field_text, list_values
+from ludolake.schemas import STRING, Dimension
 
 # The source's label for an ungraded game, and the age rating that such games are listed under.
 NOT_RATED = "Not Rated"
@@ -37,7 +37,7 @@ def parse_date(text: Column) -> Column:
 
 def delivered_age_rating(esrb_rating: Column) -> Column:
     """The name inside an age rating object, as delivered; null if it cannot be read."""
-    return parse_json(esrb_rating, struct_of(name=STRING))["name"]
+    return field_text(esrb_rating, "name")
 
 
 def graded_age_rating(name: Column) -> Column:

@@ -26,6 +26,12 @@ def is_json_object(text: Column) -> Column:
     return parse_json(text, ANY_OBJECT).isNotNull()
 
 
+def field_text(text: Column, name: str) -> Column:
+    """One field of a small JSON object, as text. The brackets make trailing text an error."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_variant_get(listed, f"$[0].{name}", "string")
+
+
 def list_values(paths: Mapping[str, Sequence[str]]) -> Column:
     """A struct with one array per JSON list column: the text at its path in each element.
 

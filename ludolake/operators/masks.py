@@ -3,7 +3,8 @@
 Unlike arrays, masks have a fixed width. They are combined before a shuffle and in generated code.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 MAX_CHOICES = 63
 
 
-def mask_of(conditions: Sequence[Column]) -> Column:
-    """The mask with bit i set if condition i holds."""
-    if len(conditions) > MAX_CHOICES:
+def mask_of(choices: Sequence[Hashable], applies: Callable[..., Column]) -> Column:
+    """The mask with bit i set where choice i ``applies``. Equal choices are tested once."""
+    if len(choices) > MAX_CHOICES:
         raise ValueError(f"a mask holds at most {MAX_CHOICES} choices")
-    bits = [F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions)]
-    return sum(bits, F.lit(0).cast("long"))
+    bits_of = Counter()
+    for bit, choice in enumerate(choices):
+        bits_of[choice] |= 1 << bit
+    terms = [F.when(applies(choice), bits).otherwise(0) for choice, bits in bits_of.items()]
+    return sum(terms, F.lit(0).cast("long"))
 
 
 def once_per_bit(rows: DataFrame, mask: str, choices: Column, name: str) -> DataFrame:

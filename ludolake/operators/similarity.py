@@ -68,7 +68,8 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
             onwards = F.sequence(index + 1, spare.cast("int") + pick)
             chosen, index = chosen.withColumn(f"at_{pick}", F.explode(onwards)), F.col(f"at_{pick}")
             picks.append(F.get("tokens", index))
-        parts.append(chosen.select("set_id", "size", "copies", F.xxhash64(*picks).alias("signature")))
+        signature = F.xxhash64(*picks).alias("signature")
+        parts.append(chosen.select("set_id", "size", "copies", signature))
     return union_all(parts)
 
 
@@ -84,7 +85,7 @@ def _in_cells(signatures: DataFrame, cell_size: int) -> DataFrame:
 def _candidates(
     probes: DataFrame, cells: DataFrame, offsets: range, threshold: Fraction
 ) -> DataFrame:
-    """Each probing set with the sets of a fitting size in the cells at these offsets from its own."""
+    """Each probing set with the sets of a fitting size, in the cells at the given offsets."""
     offset = F.explode(F.sequence(F.lit(offsets.start), F.least(F.lit(offsets.stop), "cells") - 1))
     visits = probes.withColumn("offset", offset).withColumn(
         "cell", F.col("cell").bitwiseXOR(F.col("offset"))

@@ -50,7 +50,7 @@ class Axes:
     def masks(self) -> dict[str, Column]:
         """Aggregates over a game's pairs: which names of each axis it has."""
         return {
-            f"{axis.name}_mask": F.bit_or(mask_of([F.col(axis.name_column) == n for n in names]))
+            f"{axis.name}_mask": F.bit_or(mask_of(names, F.col(axis.name_column).eqNullSafe))
             for axis, names in self.names.items()
         }
 

@@ -7,13 +7,14 @@ over the states, so twenty states cost about as much as one.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
 from ludolake.functions.numbers import positive, rating_bucket, to_decimals
+from ludolake.functions.text import matches
 from ludolake.operators.frames import labelled_rows, named, union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.masks import MAX_CHOICES, mask_of, once_per_bit
@@ -41,14 +42,16 @@ class States:
 
     def by_row(self, all_years: bool = False) -> Column:
         """The mask of the states that accept a row of the games table."""
-        return mask_of([each.accepts_row(all_years) for each in self.settings.values()])
+        on_rows = [Filters(esrb=each.esrb, year=each.year) for each in self.settings.values()]
+        return mask_of(on_rows, lambda filters: filters.accepts_row(all_years))
 
     def profiles(self, with_rows: bool = True, **summaries: Column) -> DataFrame:
         """Per game and test, the mask of the states that it passes; and aggregates of its pairs."""
         evidence = {}
         for dimension in (GENRE, PLATFORM):
             test = f"by_{dimension.name}"
-            mask = mask_of([each.accepts_name(dimension) for each in self.settings.values()])
+            patterns = [getattr(each, dimension.name) for each in self.settings.values()]
+            mask = mask_of(patterns, partial(matches, F.col(dimension.name_column)))
             evidence[test] = self.gold.pairs(dimension).withColumn(test, mask)
         if with_rows:
             evidence["by_row"] = self.gold.games.select("game_id", self.by_row().alias("by_row"))

@@ -38,7 +38,8 @@ def franchises(bronze: DataFrame) -> DataFrame:
     A game without any genre or tag goes by its stem alone.
     """
     with staged(_titled_games(bronze)) as games:
-        titles = games.select("game_id", "name", "released", entry_kind(F.col("name")).alias("kind"))
+        kind = entry_kind(F.col("name")).alias("kind")
+        titles = games.select("game_id", "name", "released", kind)
         grouped = materialize(with_components(titles, "game_id", _series_links(games), "franchise"))
 
     title = F.trim("name")

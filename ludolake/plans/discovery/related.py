@@ -79,7 +79,7 @@ def _with_tag_numbers(pairs: DataFrame) -> DataFrame:
 
 
 def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
-    """Each tagged game's ``score`` in a personalised PageRank that restarts at the most owned games.
+    """Each tagged game's ``score`` in a PageRank that restarts at the most owned games.
 
     A step goes from games to their tags and on to the tags' games, so no two games are ever paired.
     """
@@ -88,7 +88,8 @@ def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART
     edges = materialize(join_lookup(_with_tag_numbers(pairs), games, "game_id"))
 
     owners = bronze.groupBy(F.col("id").alias("game_id")).agg(F.max("added").alias("added"))
-    most_owned = owners.join(games, "game_id", "semi").orderBy(F.desc_nulls_last("added"), "game_id")
+    tagged = owners.join(games, "game_id", "semi")
+    most_owned = tagged.orderBy(F.desc_nulls_last("added"), "game_id")
     seeds = [row.game_id for row in most_owned.take(SEED_GAMES)]
     is_seed = F.col("game_id").isin(seeds)
     start = F.when(is_seed, 1 / max(len(seeds), 1)).otherwise(0.0)

@@ -38,7 +38,8 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
 
     backing = join_lookup(pairs, favourites, "game_id").groupBy("tag_name", "favourite").count()
     affinity = F.col("count") / F.col("game_count")
-    belongs = F.when(F.col("is_core"), F.col("favourite") == F.col("label")).otherwise(affinity > 0.5)
+    is_own_label = F.col("favourite") == F.col("label")
+    belongs = F.when(F.col("is_core"), is_own_label).otherwise(affinity > 0.5)
     members = materialize(
         backing.join(tags, "tag_name")
         .join(F.broadcast(labels), "tag_name", "left")
@@ -61,7 +62,7 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
 
 
 def _propagate(pairs: DataFrame, core: DataFrame, resolution: float) -> tuple[DataFrame, DataFrame]:
-    """The ``label`` of each core tag that leans to one, and the ``favourite`` label of each game."""
+    """The ``label`` of each core tag that leans to one, and each game's ``favourite`` label."""
     labels = core.withColumn("label", F.xxhash64("tag_name"))
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = pairs.join(F.broadcast(core), "tag_name").repartition(partitions, "game_id").persist()
@@ -100,11 +101,10 @@ def _votes(edges: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
 
 def _elect(votes: DataFrame, resolution: float) -> DataFrame:
     """Each tag's new label: the one whose votes most exceed what chance would give it."""
-    tallies = materialize(
-        votes.groupBy("tag_name", F.col("favourite").alias("label")).agg(F.sum("weight").alias("votes"))
-    )
+    ballots = votes.groupBy("tag_name", F.col("favourite").alias("label"))
+    tallies = materialize(ballots.agg(F.sum("weight").alias("votes")))
     of_tag = F.sum("votes").over(Window.partitionBy("tag_name"))
     of_label = F.sum("votes").over(Window.partitionBy("label"))
     by_chance = of_tag * F.try_divide(of_label, tallies.agg(F.sum("votes")).scalar())
-    gains = tallies.select("tag_name", "label", (F.col("votes") - resolution * by_chance).alias("gain"))
+    gains = tallies.withColumn("gain", F.col("votes") - resolution * by_chance).drop("votes")
     return last_per_key(gains, ["tag_name"], ["gain", "label"])

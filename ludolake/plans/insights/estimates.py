@@ -1,15 +1,16 @@
-"""Approximate answers from sketches, whose size does not depend on the data."""
+"""Fast answers from small summaries, for questions that allow a bounded error."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import year_label
 from ludolake.functions.numbers import positive
 from ludolake.functions.sketches import distinct_sketch
-from ludolake.operators.frames import labelled_rows, named
-from ludolake.operators.joins import join_lookup
+from ludolake.operators.frames import labelled_rows, union_all
 from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name
+from ludolake.operators.quantiles import Histogram
 from ludolake.operators.records import distinct_members
+from ludolake.plans.dashboard.headline import game_weight
 from ludolake.schemas import GENRE, PLATFORM, TAG
 from ludolake.sources.gold import Gold
 
@@ -18,7 +19,6 @@ GAME_SKETCHES = "game_count_sketches"
 # Quantile summaries are off by at most 1 / RANK_ACCURACY of the ranks.
 RANK_ACCURACY = 1000
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-POINTS_PER_WEIGHT = 100
 
 # The tag counter is off by less than 0.03% of all pairs. Cutting at 0.15% therefore returns every
 # tag above 0.2% and none below 0.1%, of which there can be no more than 1000.
@@ -28,33 +28,37 @@ MAX_FREQUENT_TAGS = 1000
 
 
 def genre_kpis(gold: Gold) -> DataFrame:
-    """Per genre, its games and its weighted median rating and playtime, within 0.6% of the ranks.
+    """The headline figures under every choice of a genre, from one pass over the games.
 
-    Quantile summaries take no weights. Rows are therefore summarised per weight, each summary is
-    read at evenly spaced ranks, and the median is taken of those few weighted points.
+    Quantile sketches take no weights. Adding up the weights per distinct value costs less than
+    feeding a sketch every combination, so these figures come out exact.
     """
-    metrics = ("rating", "playtime")
-    ranks = [(index + 0.5) / POINTS_PER_WEIGHT for index in range(POINTS_PER_WEIGHT)]
-    rows = join_lookup(gold.games, complete_name_lists(gold, [GENRE, PLATFORM]), "game_id")
-    weight = F.size("genres").cast("long") * F.size("platforms")
-    weights = {f"{name}_weight": F.count(positive(name)) * F.col("weight") for name in metrics}
-    summaries = (
-        once_per_name(rows.withColumn("weight", weight), GENRE)
-        .groupBy("genre_name", "weight")
+    metrics = {name: {"value": positive(name).cast("double")} for name in ("rating", "playtime")}
+    pairs = union_all(map(gold.pairs, (GENRE, PLATFORM)))
+    weights = pairs.groupBy("game_id").agg(game_weight().alias("weight")).where("weight > 0")
+    is_first = F.row_number().over(Window.partitionBy("game_id").orderBy("game_id")) == 1
+    values = (
+        game_versions(gold.games, *metrics)
+        .join(weights, "game_id")
+        .withColumn("games", is_first.cast("int"))
+        .join(gold.pairs(GENRE), "game_id")
+        .select("*", labelled_rows("metric", metrics))
+    )
+    weight = F.col("weight") * F.col("copies")
+    histogram = Histogram.of(values, ["genre_name", "metric"], weight=weight, sums=["games"])
+
+    def median_of(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("median")))
+
+    return (
+        histogram.medians(F.sum("games").alias("games"))
+        .groupBy("genre_name")
         .agg(
-            F.array(distinct_sketch(F.col("game_id"))).alias("games"),
-            *[F.coalesce(_approximate_quantiles(n, ranks), F.array()).alias(n) for n in metrics],
-            *named(weights),
+            F.max("games").alias("total_games"),
+            median_of("rating").alias("median_rating"),
+            median_of("playtime").alias("median_playtime_hrs"),
         )
     )
-    points = summaries.select(
-        "genre_name", "rating_weight", "playtime_weight", F.inline(F.arrays_zip("games", *metrics))
-    )
-    return points.groupBy("genre_name").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("games")).alias("total_games"),
-        F.percentile("rating", 0.5, F.col("rating_weight")).alias("median_rating"),
-        F.percentile("playtime", 0.5, F.col("playtime_weight")).alias("median_playtime_hrs"),
-    )
 
 
 def game_sketches(gold: Gold) -> DataFrame:
@@ -98,7 +102,7 @@ def metric_quantiles(gold: Gold) -> DataFrame:
 
 
 def frequent_tags(bronze: DataFrame) -> DataFrame:
-    """The tags that make up a noticeable share of all game and tag pairs, with their game counts."""
+    """The tags with a noticeable share of all game and tag pairs, and their game counts."""
     limits = (F.lit(MAX_FREQUENT_TAGS), F.lit(TRACKED_TAGS))
     most_frequent = F.call_function("approx_top_k", F.col("tag_name"), *limits)
     return (

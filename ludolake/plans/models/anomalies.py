@@ -40,7 +40,8 @@ def changes(updates: DataFrame) -> DataFrame:
         now, before = F.col(metric).cast("double"), F.col("previous")[metric].cast("double")
         if metric == "rating":
             return F.when((now > 0) & (before > 0), now - before)
-        growth = F.when((now >= 0) & (before >= 0), F.log(now + SMALL_COUNT) - F.log(before + SMALL_COUNT))
+        log_ratio = F.log(now + SMALL_COUNT) - F.log(before + SMALL_COUNT)
+        growth = F.when((now >= 0) & (before >= 0), log_ratio)
         return F.least(growth, growth / F.sqrt(1 + days))
 
     band = F.floor(F.log10(F.greatest("previous.ratings_count", F.lit(1)))).alias("band")
@@ -49,24 +50,25 @@ def changes(updates: DataFrame) -> DataFrame:
 
 
 def train(changed: DataFrame) -> DataFrame:
-    """Per band, of which there are at most 19: each metric's ``typical`` change and its ``spread``."""
+    """For each of at most 20 bands: every metric's ``typical`` change and its ``spread``."""
 
     def norm(metric: str) -> Column:
         cut_points = F.percentile_approx(metric, [0.05, 0.5, 0.95])
         spread = F.greatest((cut_points[2] - cut_points[0]) / 2, F.lit(MIN_SPREAD))
         return F.struct(cut_points[1].alias("typical"), spread.alias("spread"))
 
-    return changed.groupBy("band").agg(*[norm(metric).alias(f"{metric}_norm") for metric in METRICS])
+    return changed.groupBy("band").agg(*[norm(name).alias(f"{name}_norm") for name in METRICS])
 
 
 def predict(norms: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each edit's ``score``, its greatest departure from the norm, and if suspicious the ``reason``."""
+    """Each edit's greatest departure from the norm as ``score``, and a suspect's ``reason``."""
 
     def departure(metric: str) -> Column:
         norm = F.col(f"{metric}_norm")
         signed = (F.col(metric) - norm["typical"]) / norm["spread"]
         reason = F.when(signed < 0, f"{metric} fell").otherwise(f"{metric} rose")
-        return F.struct(F.coalesce(F.abs(signed), F.lit(0.0)).alias("score"), reason.alias("reason"))
+        distance = F.coalesce(F.abs(signed), F.lit(0.0))
+        return F.struct(distance.alias("score"), reason.alias("reason"))
 
     is_suspicious = F.col("worst.score") >= SUSPICIOUS_SCORE
     return (

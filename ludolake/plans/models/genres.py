@@ -47,7 +47,8 @@ def predict(rules: DataFrame, tags: DataFrame) -> DataFrame:
         .agg(F.round(chance_of_all_failing, 9).alias("doubt"))
     )
     suggestion = F.coalesce("genre_name", F.lit(_commonest_genre(rules))).alias("suggested_genre")
-    return first_per_key(evidence, ["game_id"], ["doubt", "genre_name"]).select("game_id", suggestion)
+    surest = first_per_key(evidence, ["game_id"], ["doubt", "genre_name"])
+    return surest.select("game_id", suggestion)
 
 
 def fit_and_predict(bronze: DataFrame, lake: Lake) -> DataFrame:

@@ -37,13 +37,18 @@ def tokens(**lists: Column) -> Column:
 def token_vectorizer(output: str) -> CountVectorizer:
     """Turns the ``tokens`` column into one feature per common token."""
     return CountVectorizer(
-        inputCol="tokens", outputCol=output, binary=True, minDF=MIN_TOKEN_SHARE, vocabSize=MAX_TOKENS
+        inputCol="tokens",
+        outputCol=output,
+        binary=True,
+        minDF=MIN_TOKEN_SHARE,
+        vocabSize=MAX_TOKENS,
     )
 
 
 def constant_model(column: str, value_sql: str) -> PipelineModel:
     """A model that always gives the same answer, for when there is nothing to learn from."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value_sql} AS {column} FROM __THIS__")])
+    statement = f"SELECT *, {value_sql} AS {column} FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def save_pipeline(model: PipelineModel, lake: Lake, name: str) -> None:

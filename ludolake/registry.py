@@ -14,9 +14,11 @@ from ludolake.plans.models import queries as models
 from ludolake.plans.quality import queries as quality
 from ludolake.streaming import queries as streaming
 
+_AREAS = (medallion, dashboard, quality, incremental, insights, discovery, models, streaming)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (medallion, dashboard, quality, incremental, insights, discovery, models, streaming)
+    for module in _AREAS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

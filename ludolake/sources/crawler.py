@@ -63,9 +63,9 @@ class Crawler:
             def eval(self, crawl_id: int, url: str) -> Iterator[tuple]:
                 return walk(crawl_id, url)
 
-        starts = slices.select(F.col("crawl_id").alias("slice"), "url").repartition(self.connections)
+        starts = slices.select(F.col("crawl_id").alias("slice"), "url")
         requests = Requests(F.col("slice").outer(), F.col("url").outer())
-        return starts.lateralJoin(requests).select(*RESPONSES.names)
+        return starts.repartition(self.connections).lateralJoin(requests).select(*RESPONSES.names)
 
     def walk(self, crawl_id: int, url: str) -> Iterator[tuple]:
         """The log rows of one crawl, up to the first page that brings no records."""

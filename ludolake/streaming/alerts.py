@@ -41,9 +41,10 @@ def rating_alerts(updates: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
         sliced = with_slices(stretch, ["game_id", *EDIT_ORDER])
         compared = with_previous(sliced, "game_id", EDIT_ORDER, ["rating", BATCH])
 
-        raised = F.col("previous.rating") - F.col("rating") >= ALERT_DROP
-        has_news = F.when(F.col(BATCH) == batch, raised).otherwise(F.col("previous")[BATCH] == batch)
-        judged = compared.withColumns({"previous_rating": F.col("previous.rating"), "raised": raised})
+        previous = F.col("previous")
+        raised = previous["rating"] - F.col("rating") >= ALERT_DROP
+        has_news = F.when(F.col(BATCH) == batch, raised).otherwise(previous[BATCH] == batch)
+        judged = compared.withColumns({"previous_rating": previous["rating"], "raised": raised})
         verdicts.upsert(judged.where(has_news), batch)
 
     run("rating_alerts", rated, store, lake, pace)

@@ -1,14 +1,17 @@
 """Reading an input table as a stream of files, and running a job over it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludolake.sources.inputs import INPUT_SCHEMAS, input_path, spread_for_parsing
 from ludolake.sources.lake import Lake
 
+SALTS = 1024
+
 # State that is never evicted has to live on disk, not in the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,6 +53,16 @@ def arriving_to_parse(spark: SparkSession, folder: str, name: str, pace: Pace) -
     return spread_for_parsing(arriving(spark, folder, name, pace), input_path(folder, name))
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however much later its repeats arrive.
+
+    A stream does not combine rows before it shuffles them to their state. A salted pass therefore
+    thins out a hot key first, over many tasks.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
 def run(
     name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], lake: Lake, pace: Pace
 ) -> None:

@@ -14,11 +14,10 @@ from ludolake.operators.pairs import MEMBER, as_members
 from ludolake.operators.records import all_members_of, parse_lists
 from ludolake.schemas import Dimension
 from ludolake.sources.lake import Lake
-from ludolake.streaming.feed import Pace, run
+from ludolake.streaming.feed import Pace, run, without_repeats
 from ludolake.streaming.tables import UpsertTable
 
 LATE_AFTER_SECONDS = 3600
-SALTS = 64
 
 
 def daily_activity(updates: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
@@ -57,17 +56,11 @@ def unknown_names(
 def _first_sightings(updates: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, one row for each distinct update and one for each distinct game.
 
-    Streams cannot count distinct values, but they can drop repeats. That step does not combine
-    rows before its shuffle, so a salted pass first thins out a much-edited game.
+    Streams cannot count distinct values, but they can drop repeats.
     """
     subjects = {"update": {"key": F.col("update_no")}, "game": {"key": F.col("id")}}
-    sighting = [*group, "subject", "key"]
-    return (
-        updates.select("*", labelled_rows("subject", subjects))
-        .withColumn("salt", F.spark_partition_id() % SALTS)
-        .dropDuplicates([*sighting, "salt"])
-        .dropDuplicates(sighting)
-    )
+    sightings = updates.select("*", labelled_rows("subject", subjects))
+    return without_repeats(sightings, [*group, "subject", "key"])
 
 
 def _stands_for(subject: str) -> Column:

@@ -12,7 +12,7 @@ from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
 from ludolake.schemas import BOOLEAN, INT, LONG, RECORD, RESPONSES, TIMESTAMP, struct_of
 from ludolake.sources.lake import Lake
 from ludolake.sources.scratch import materialize
-from ludolake.streaming.feed import Pace, cached, run
+from ludolake.streaming.feed import Pace, cached, run, without_repeats
 from ludolake.streaming.tables import BATCH, AppendTable, UpsertTable
 
 STREAMED_RECORDS = StructType([*struct_of(crawl_id=LONG, page=INT, attempt=INT, slot=INT), *RECORD])
@@ -40,7 +40,7 @@ def land_pages(responses: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
             records.append(records_of(fresh, REQUEST_KEY), batch)
             quarantine.append(fresh.where(~is_json_object(F.col("body"))), batch)
 
-    unseen = responses.where(crawls.is_ok()).dropDuplicates(list(REQUEST_KEY))
+    unseen = without_repeats(responses.where(crawls.is_ok()), REQUEST_KEY)
     run("land_pages", unseen, store, lake, pace)
     return records.read().drop(BATCH)
 

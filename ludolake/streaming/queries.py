@@ -51,7 +51,7 @@ def stream_latest_games(
 def stream_member_counts(
     spark: SparkSession, folder: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep live game counts per genre, platform and store, which fall when a game's lists change."""
+    """Keep live game counts per genre, platform and store, which also fall when lists change."""
     updates = arriving_to_parse(spark, folder, "bronze_updates", pace)
     return catalogue.member_counts(updates, Lake.at(spark, root), pace)
 

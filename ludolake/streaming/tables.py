@@ -1,5 +1,6 @@
 """Tables that micro-batches append to or upsert into, at a cost that follows the batch's size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -86,12 +87,14 @@ class UpsertTable:
 
     def _merged(self, before: int | None, keys_of: DataFrame | None = None) -> DataFrame:
         first = self._first_uncompacted()
-        pending = [n for n in self._changes.batches() if first <= n and (before is None or n < before)]
+        end = math.inf if before is None else before
+        pending = [batch for batch in self._changes.batches() if first <= batch < end]
         base = [self._base.read()] if first else []
         rows = union_all([self._changes.read(pending), *base])
         if keys_of is not None:
             rows = rows.join(keys_of, self._keys, "semi")
-        return rows if len(pending) + len(base) <= 1 else last_per_key(rows, self._keys, self._order)
+        may_repeat_keys = len(pending) + len(base) > 1
+        return last_per_key(rows, self._keys, self._order) if may_repeat_keys else rows
 
     def _first_uncompacted(self) -> int:
         manifest = self._base.manifest()

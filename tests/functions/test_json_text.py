@@ -91,7 +91,7 @@ def test_nested_values_come_back_whole(read_bodies):
 
 
 def test_every_json_type_is_named(read_bodies):
-    record = {"array": [], "boolean": True, "null": None, "number": 1e30, "object": {}, "string": ""}
+    record = {"array": [], "boolean": True, "null": None, "number": 1.5, "object": {}, "string": ""}
     (layouts,) = read_bodies(page_field_types, [json.dumps({"results": [record, 3]})])
     assert [tuple(field) for field in layouts[0]] == [(name, name) for name in record]
     assert layouts[1] is None

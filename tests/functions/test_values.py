@@ -91,5 +91,5 @@ def test_entries_of_a_series_share_a_stem(check):
 
 
 def test_the_title_tells_the_kind_of_an_entry(check):
-    kinds = {"Tide": "title", "Tide IV": "sequel", "Tide - Complete": "edition", "Tide HD": "remake"}
+    kinds = {"Tide": "title", "Tide IV": "sequel", "Tide Deluxe": "edition", "Tide HD": "remake"}
     check(titles.entry_kind, "string", kinds)

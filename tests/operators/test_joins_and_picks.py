@@ -37,15 +37,16 @@ def test_a_pick_takes_a_whole_row_and_null_comes_first(spark):
 
 
 def test_a_group_is_cut_to_its_top_before_the_shuffle(spark):
-    top = top_per_group(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2)
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id")
+    top = top_per_group(rows, ["key"], [F.desc("id")], 2)
     assert rows_of(top) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]
     assert "2, Partial" in plan_of(top)
 
 
 def test_a_mask_holds_its_first_and_last_choice(spark):
-    conditions = [F.lit(bit in (0, MAX_CHOICES - 1) or None) for bit in range(MAX_CHOICES)]
-    masked = spark.range(1).select(mask_of([c.cast("boolean") for c in conditions]).alias("mask"))
-    choices = F.sequence(F.lit(1), F.lit(MAX_CHOICES))
-    assert rows_of(once_per_bit(masked, "mask", choices, "choice")) == [(1,), (MAX_CHOICES,)]
+    choices = [0, *range(1, MAX_CHOICES - 1), 0]
+    masked = spark.range(1).select(mask_of(choices, lambda n: F.col("id") == n).alias("mask"))
+    places = F.sequence(F.lit(1), F.lit(MAX_CHOICES))
+    assert rows_of(once_per_bit(masked, "mask", places, "place")) == [(1,), (MAX_CHOICES,)]
     with pytest.raises(ValueError, match="at most"):
-        mask_of([*conditions, F.lit(True)])
+        mask_of([*choices, 0], F.lit)

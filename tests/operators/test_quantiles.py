@@ -18,9 +18,11 @@ def test_weighted_quantiles_equal_those_of_the_repeated_values(spark, monkeypatc
         (random.choice(["hot", "hot", None]), random.randrange(400) / 7, random.randint(1, 5))
         for _ in range(900)
     ]
-    frame = spark.createDataFrame([*rows, ("void", None, 3)], "key string, value double, weight int")
+    rows.append(("void", None, 3))
+    frame = spark.createDataFrame(rows, "key string, value double, weight int")
 
-    found = {key: cuts for key, *cuts in Histogram.of(frame, ["key"]).quantiles(FRACTIONS).collect()}
+    quantiles = Histogram.of(frame, ["key"]).quantiles(FRACTIONS)
+    found = {key: cuts for key, *cuts in quantiles.collect()}
 
     assert found.pop("void") == [None] * len(FRACTIONS)
     assert found.keys() == {"single", "pair", "hot", None}

@@ -30,7 +30,8 @@ def test_similar_games_are_true_neighbours_and_none_is_short(spark, request, tab
 def test_a_crowd_with_equal_tags_gives_five_rows_per_game(spark, folder_of):
     crowd = [landed(game, tags=list("abcde")) for game in range(2000)]
     sprawling = [landed(-1, tags=[f"tag {number}"]) for number in range(1000)]
-    found = rows_of(queries.similar_games(spark, folder_of(bronze_games=bronze(*crowd, *sprawling))))
+    folder = folder_of(bronze_games=bronze(*crowd, *sprawling))
+    found = rows_of(queries.similar_games(spark, folder))
 
     assert Counter(row[0] for row in set(found)) == dict.fromkeys(range(2000), 5)
     assert all(game != other and rest == [5, 1.0] for game, other, *rest in found)

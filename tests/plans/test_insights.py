@@ -11,7 +11,8 @@ from ludolake.plans.shared_sql import LISTED_GAMES
 from tests.builders import served
 from tests.compare import name_sets, rows_of, sql_rows
 
-COMBINATIONS = f"{LISTED_GAMES} JOIN served_genres USING (game_id) JOIN served_platforms USING (game_id)"
+ON_PLATFORMS = "served_games JOIN served_platforms USING (game_id)"
+COMBINATIONS = f"{ON_PLATFORMS} JOIN served_genres USING (game_id)"
 
 
 @pytest.fixture(params=["odd_folder", "empty_folder", "sample_folder"])
@@ -29,8 +30,11 @@ def values_by_key(statement: str, folder: str) -> dict[tuple, list]:
 
 def known_values(name: str, source: str, folder: str) -> dict[tuple, list]:
     """The values above 0 of a source of game rows, per name and metric."""
-    rows = f"SELECT {name}, rating, playtime::DOUBLE AS playtime, added::DOUBLE AS added FROM {source}"
-    return values_by_key(f"FROM (UNPIVOT ({rows}) ON rating, playtime, added) WHERE value > 0", folder)
+    parts = [
+        f"SELECT {name}, '{metric}', {metric} FROM {source} WHERE {metric} > 0"
+        for metric in ("rating", "playtime", "added")
+    ]
+    return values_by_key(" UNION ALL ".join(parts), folder)
 
 
 def assert_near_rank(estimate: float | None, values: list, rank: float, error: float) -> None:
@@ -41,7 +45,8 @@ def assert_near_rank(estimate: float | None, values: list, rank: float, error: f
 
 def test_genre_kpis_are_within_their_bounds(spark, folder):
     games = values_by_key(f"SELECT DISTINCT genre_name, game_id FROM {COMBINATIONS}", folder)
-    values = known_values("genre_name", COMBINATIONS, folder)
+    once_per_genre = "JOIN (SELECT game_id FROM served_genres) USING (game_id)"
+    values = known_values("genre_name", f"{COMBINATIONS} {once_per_genre}", folder)
     estimates = rows_of(queries.approx_genre_kpis(spark, folder))
 
     assert [row[:1] for row in estimates] == list(games)
@@ -52,7 +57,7 @@ def test_genre_kpis_are_within_their_bounds(spark, folder):
 
 
 def test_metric_quantiles_are_within_their_bounds(spark, folder):
-    values = known_values("platform_name", "served_games JOIN served_platforms USING (game_id)", folder)
+    values = known_values("platform_name", ON_PLATFORMS, folder)
     estimates = rows_of(queries.approx_metric_quantiles(spark, folder))
 
     assert [row[:3] for row in estimates] == [(*key, len(each)) for key, each in values.items()]
@@ -124,5 +129,6 @@ def test_the_sample_represents_every_age_rating(spark, folder):
 def test_the_sample_does_not_depend_on_row_order(spark, folder_of):
     games = [{"game_id": n, "rating": 3.0, "playtime": 1 + n % 9} for n in range(800)]
     orders = (games, Random(1).sample(games, len(games)))
-    first, second = (rows_of(queries.scatter_sample(spark, folder_of(**served(*o)))) for o in orders)
+    folders = [folder_of(**served(*order)) for order in orders]
+    first, second = (rows_of(queries.scatter_sample(spark, folder)) for folder in folders)
     assert len(first) == 500 and first == second

@@ -93,17 +93,17 @@ def test_gold_needs_all_silver_tables_from_one_load(spark, lake):
         gold.build_gold(lake)
 
 
-def test_an_export_is_an_exact_copy_that_replaces_the_last(spark, odd_folder, empty_folder, tmp_path):
+def test_an_export_is_exact_and_replaces_the_last(spark, odd_folder, empty_folder, tmp_path):
     serving = str(tmp_path / "not" / "yet" / "there")
     for folder in (odd_folder, empty_folder):
-        report = {row.table_name: row for row in queries.export_gold(spark, folder, serving).collect()}
+        report = rows_of(queries.export_gold(spark, folder, serving))
         for name in GOLD:
             source = Gold.served(spark, folder).table(name)
             copy, rows = spark.read.parquet(f"{serving}/{name}"), rows_of(source)
             assert (copy.dtypes, rows_of(copy)) == (source.dtypes, rows)
             size = sum(file.stat().st_size for file in Path(serving, name).glob("*.parquet"))
             games = {row[0] for row in rows}
-            assert report[name] == (name, len(source.columns), len(rows), len(games), size)
+            assert (name, len(source.columns), len(rows), len(games), size) in report
 
 
 def test_an_export_fails_without_its_source(spark, tmp_path):
@@ -138,7 +138,8 @@ def test_a_refresh_resumes_at_the_unfinished_job(spark, folder_of, lake):
 
     result = queries.full_refresh(spark, folder, lake.root)
     assert rows_of(result, "game_id", "name", "store_count") == [(1, "Game 1", 1)]
-    assert (files_of("bronze"), files_of("silver") | files_of("gold")) == (landed_files, built_files)
+    assert files_of("bronze") == landed_files
+    assert files_of("silver") | files_of("gold") == built_files
 
     deliver(folder, "api_responses", [response(1, 2, [delivered(2)])])
     assert rows_of(queries.full_refresh(spark, folder, lake.root), "game_id") == [(1,), (2,)]

@@ -25,7 +25,7 @@ def commonest(values) -> str:
 
 
 def test_age_ratings_beat_the_commonest_label(spark, sample_folder, odd_folder, lake):
-    graded = [g for g in queries.predict_age_rating(spark, sample_folder, lake.root).collect() if g[1]]
+    graded = queries.predict_age_rating(spark, sample_folder, lake.root).dropna().collect()
     labels = [game.known_name for game in graded if game.game_id % 5]
     tested = [game for game in graded if game.held_out]
 
@@ -38,7 +38,7 @@ def test_age_ratings_beat_the_commonest_label(spark, sample_folder, odd_folder,
 
 
 def test_ratings_beat_the_mean(spark, sample_folder, odd_folder, lake):
-    rated = [g for g in queries.predict_rating(spark, sample_folder, lake.root).collect() if g[1]]
+    rated = queries.predict_rating(spark, sample_folder, lake.root).dropna().collect()
     mean = fmean(game.known_rating for game in rated if game.game_id % 5)
     tested = [game for game in rated if game.held_out]
 
@@ -46,7 +46,8 @@ def test_ratings_beat_the_mean(spark, sample_folder, odd_folder, lake):
     assert error <= 0.9 * fmean((game.known_rating - mean) ** 2 for game in tested) ** 0.5
     assert error == reported(lake, ratings, "rmse")
     later = rows_of(ratings.score(Gold.served(spark, odd_folder), lake))
-    assert [row[:1] for row in later] == sql_rows("SELECT DISTINCT #1 FROM served_games", odd_folder)
+    games = sql_rows("SELECT DISTINCT game_id FROM served_games", odd_folder)
+    assert [row[:1] for row in later] == games
     assert all(0 <= row[-1] <= 5 for row in later)
 
 
@@ -85,7 +86,8 @@ def test_recommended_ports_beat_the_most_popular(spark, sample_folder, lake):
     found = fmean(name in advice[game] for game, name in hidden.items())
     assert found >= fmean(name in popular[game][:3] for game, name in hidden.items()) + 0.01
     assert found == reported(lake, ports, "share_found")
-    later = rows_of(ports.score(Gold.served(spark, sample_folder), lake), "game_id", "platform_name")
+    rescored = ports.score(Gold.served(spark, sample_folder), lake)
+    later = rows_of(rescored, "game_id", "platform_name")
     assert later and set(later).isdisjoint(hidden.items())
 
 

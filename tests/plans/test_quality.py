@@ -14,7 +14,8 @@ def test_quarantine_keeps_unusable_records_unchanged(spark, folder_of, lake):
         landed(1, name=" ", genres='[{"name": "Pu', tags=["Cosy"]),
         landed(2, platforms=None, stores=[]),
     )
-    reasons = queries.quarantine_unusable_records(spark, folder_of(bronze_games=rows * 2), lake.root)
+    folder = folder_of(bronze_games=rows * 2)
+    reasons = queries.quarantine_unusable_records(spark, folder, lake.root)
 
     assert rows_of(reasons) == [
         (2, 1, "malformed", "ok", "ok", False),

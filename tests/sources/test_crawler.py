@@ -20,7 +20,8 @@ def walk(*replies, **settings) -> tuple[list[tuple], list[float]]:
     """The page, attempt and status of each request, and the waits before them."""
     script, waits = iter(replies), []
     crawler = Crawler(get=lambda _: next(script), sleep=waits.append, **settings)
-    return [(page, attempt, status) for _, page, attempt, _, status, _ in crawler.walk(1, URL)], waits
+    log = crawler.walk(1, URL)
+    return [(page, attempt, status) for _, page, attempt, _, status, _ in log], waits
 
 
 def test_a_crawl_ends_at_the_first_empty_page():

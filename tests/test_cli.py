@@ -8,16 +8,17 @@ from tests.compare import rows_of
 def test_the_jobs_run_one_by_one_from_pages_to_the_dashboard(spark, folder_of, tmp_path):
     pages = [response(1, 1, [delivered(1), delivered(2)]), response(1, 2, [])]
     folder = folder_of(api_responses=pages, bronze_updates=[update(1, 2, 0, genres=["Racing"])])
-    root, serving, output = (f"--{name}={tmp_path / name}" for name in ("root", "serving", "output"))
+    root, serving = f"--root={tmp_path / 'lake'}", f"--serving={tmp_path / 'serving'}"
+    page = tmp_path / "page"
 
     main(["ingest", f"--input={folder}", root])
     main(["silver", root, "--keep-keys"])
     main(["gold", root])
     main(["merge", f"--input={folder}", root])
     main(["export", root, serving])
-    main(["dashboard", serving, output, "--genre=Racing", "--platform=Windows"])
+    main(["dashboard", serving, f"--output={page}", "--genre=Racing", "--platform=Windows"])
 
-    assert rows_of(spark.read.parquet(str(tmp_path / "output" / "top_games")), "game") == [("Game 2",)]
+    assert rows_of(spark.read.parquet(str(page / "top_games")), "game") == [("Game 2",)]
 
 
 def test_a_named_query_gets_the_options_that_it_accepts(spark, folder_of, capsys):
