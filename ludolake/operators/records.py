@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ludolake.functions import cleaning
 from ludolake.operators.frames import labelled_rows
 from ludolake.operators.ordering import with_slices
-from ludolake.operators.picks import last_per_key
+from ludolake.operators.picks import first_per_key, last_per_key
 from ludolake.schemas import DIMENSIONS, DOUBLE, LISTS, STRING, Dimension
 
 # Edits of a game count in this order; an edit without a time is the oldest.
@@ -20,6 +20,12 @@ def landing_order(bronze: DataFrame) -> list[str]:
     return ["record_no"] if "record_no" in bronze.columns else ["crawl_id", "page", "slot"]
 
 
+def first_records(bronze: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``id`` and the given fields, uncleaned, of each game's first record, usable or not."""
+    order = landing_order(bronze)
+    return first_per_key(bronze.select("id", *fields, *order), ["id"], order).drop(*order)
+
+
 def parse_lists(records: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Replace JSON lists by arrays of cleaned names; a list that cannot be read becomes null."""
     return _clean_lists(read_lists(records, dimensions), dimensions)

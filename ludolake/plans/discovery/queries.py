@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.plans.discovery import listings, related, themes
+from ludolake.plans.discovery import families, listings, related, themes
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.inputs import read_input, read_to_parse
 
@@ -30,3 +30,8 @@ def related_games_walk(spark: SparkSession, folder: str) -> DataFrame:
 def tag_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Group tags that occur on the same games into themes that can serve as a filter."""
     return themes.tag_themes(read_to_parse(spark, folder, BRONZE_GAMES))
+
+
+def platform_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out which family each platform belongs to, from the families that its games list."""
+    return families.platform_families(read_input(spark, folder, BRONZE_GAMES))

@@ -1,6 +1,13 @@
 """What the discovery jobs with one right answer return, in DuckDB SQL."""
 
-from ludolake.plans.shared_sql import ascii_lower, bronze_pairs, filled, valid_date
+from ludolake.plans.shared_sql import (
+    ascii_lower,
+    bronze_pairs,
+    cleaned,
+    delivered_names,
+    filled,
+    valid_date,
+)
 
 DUPLICATE_LISTING_CLUSTERS = f"""
 WITH RECURSIVE listings AS (
@@ -37,3 +44,22 @@ games AS MATERIALIZED (
 step_0 AS (SELECT game_id, start AS score FROM games), {_WALK_STEPS}
 SELECT game_id, is_seed, score FROM games JOIN step_10 USING (game_id)
 """
+
+PLATFORM_FAMILIES = f"""
+WITH games AS MATERIALIZED (
+    SELECT id, platforms, {delivered_names("parent_platforms", "$.platform.name")} AS parents
+    FROM {cleaned("bronze_games")}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1),
+on_platforms AS (
+    SELECT *, count(*) OVER (PARTITION BY platform_name) AS game_count
+    FROM (SELECT id, unnest(list_distinct(platforms)) AS platform_name FROM games)),
+in_families AS (
+    SELECT *, count(*) OVER (PARTITION BY family_name) AS family_games
+    FROM (SELECT id, unnest(list_distinct(parents)) AS family_name FROM games)
+    WHERE trim(family_name, ' ') <> '')
+SELECT platform_name, family_name, game_count, count(*) / game_count AS share
+FROM on_platforms JOIN in_families USING (id)
+GROUP BY platform_name, family_name, game_count, family_games
+QUALIFY row_number() OVER (
+    PARTITION BY platform_name ORDER BY count(*) DESC, family_games, family_name) = 1
+"""

@@ -35,6 +35,27 @@ def attribute_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def release_slips(updates: DataFrame) -> DataFrame:
+    """The games whose release date moved: its first and last value, and its moves either way.
+
+    An edit without a valid date says nothing about the date and is passed over.
+    """
+    dated = edit_sequences(timed_edits(updates, ["released"]).dropna(subset=["released"]))
+    shift = F.datediff("released", "previous.released")
+    return (
+        with_previous(dated, "game_id", EDIT_ORDER, ["released"])
+        .where(shift != 0)
+        .groupBy("game_id")
+        .agg(
+            F.min_by("previous.released", F.struct(*EDIT_ORDER)).alias("first_date"),
+            F.max_by("released", F.struct(*EDIT_ORDER)).alias("last_date"),
+            F.count_if(shift > 0).alias("postponed"),
+            F.count_if(shift < 0).alias("brought_forward"),
+            F.sum(shift).alias("slip_days"),
+        )
+    )
+
+
 def write_month_ends(updates: DataFrame, lake: Lake) -> DataFrame:
     """Write and return each game's metrics as they stood at the end of every month with an edit.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.operators.frames import union_all
 from ludolake.operators.pairs import as_members
-from ludolake.plans.incremental import diff, history, keys, merges
+from ludolake.plans.incremental import diff, drift, history, keys, merges
 from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, GOLD_COLUMNS, LISTS
 from ludolake.sources.gold import Gold
 from ludolake.sources.inputs import input_fingerprint, read_input, read_known_keys, read_to_parse
@@ -52,6 +52,11 @@ def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diff.refresh_diff(bronze, Gold.served(spark, folder).games)
 
 
+def load_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a full load of bronze would shift each chart, to catch a lopsided crawl."""
+    return drift.load_drift(read_to_parse(spark, folder, BRONZE_GAMES), Gold.served(spark, folder))
+
+
 def game_attribute_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write one validity period per version of a game's title, release date and age rating."""
     table = Lake.at(spark, root).table("silver", history.HISTORY)
@@ -59,6 +64,11 @@ def game_attribute_history(spark: SparkSession, folder: str, root: str | None =
     return table.read()
 
 
+def release_slips(spark: SparkSession, folder: str) -> DataFrame:
+    """The games whose release date was postponed or brought forward, and by how much."""
+    return history.release_slips(_updates(spark, folder))
+
+
 def month_end_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write a snapshot of every game's metrics at the end of each month."""
     return history.write_month_ends(_updates(spark, folder), Lake.at(spark, root))

@@ -8,6 +8,7 @@ from ludolake.plans.shared_sql import (
     SERVED_PAIRS,
     USABLE_BRONZE,
     cleaned,
+    half_up,
     members,
     utc,
 )
@@ -81,6 +82,32 @@ SELECT game_id,
 FROM loaded FULL JOIN served USING (game_id) GROUP BY 1
 """
 
+_RATING_BAR = f"CASE WHEN rating > 0 THEN ({half_up('rating', 2)})::VARCHAR ELSE 'unrated' END"
+
+LOAD_DRIFT = f"""
+WITH usable AS MATERIALIZED {USABLE_BRONZE},
+games AS (
+    SELECT false AS is_new, released, esrb_name, rating FROM served_games
+    UNION ALL SELECT true, released, esrb_name, rating FROM usable
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1),
+entries AS (
+    SELECT false AS is_new, dimension, member_name FROM {SERVED_PAIRS}
+    UNION ALL SELECT true, dimension, member_name FROM {members("usable")} GROUP BY id, 2, 3
+    UNION ALL SELECT is_new, 'year', coalesce(year(released)::VARCHAR, 'undated') FROM games
+    UNION ALL SELECT is_new, 'esrb', esrb_name FROM games
+    UNION ALL SELECT is_new, 'rating', {_RATING_BAR} FROM games),
+bars AS (
+    SELECT dimension, member_name, count(*) FILTER (NOT is_new) AS served,
+        count(*) FILTER (is_new) AS loaded,
+        (2 * served + 1) / sum(2 * served + 1) OVER (PARTITION BY dimension) AS old_share,
+        (2 * loaded + 1) / sum(2 * loaded + 1) OVER (PARTITION BY dimension) AS new_share
+    FROM entries GROUP BY 1, 2)
+SELECT dimension, member_name, served, loaded,
+    (new_share - old_share) * ln(new_share / old_share) AS drift,
+    sum(drift) OVER (PARTITION BY dimension) AS dimension_drift
+FROM bars
+"""
+
 _EDITS = cleaned("(SELECT DISTINCT * FROM bronze_updates WHERE updated IS NOT NULL)")
 
 GAME_ATTRIBUTE_HISTORY = f"""
@@ -93,6 +120,17 @@ SELECT game_id, row_number() OVER versions AS version_no, name, released, tba, e
 FROM starts WINDOW versions AS (PARTITION BY id ORDER BY updated, update_no)
 """
 
+RELEASE_SLIPS = f"""
+SELECT game_id, first(released ORDER BY updated, update_no) AS first_date,
+    last(released ORDER BY updated, update_no) AS last_date,
+    count(*) FILTER (released > previous) AS postponed,
+    count(*) FILTER (released < previous) AS brought_forward, last_date - first_date AS slip_days
+FROM (
+    SELECT *, lag(released) OVER (PARTITION BY id ORDER BY updated, update_no) AS previous
+    FROM {_EDITS} WHERE released IS NOT NULL)
+GROUP BY game_id HAVING min(released) < max(released)
+"""
+
 MONTH_END_METRICS = f"""
 WITH edits AS (SELECT *, date_trunc('month', {utc("updated")})::DATE AS edited_in FROM {_EDITS})
 SELECT game_id, month_start, {METRICS},

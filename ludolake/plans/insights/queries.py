@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.plans.dashboard.selection import ALL, Filters, Selection
-from ludolake.plans.insights import distributions, estimates, libraries, overlap, rankings, trends
+from ludolake.plans.insights import distributions, estimates, overlap, rankings, reception, trends
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.gold import Gold
 from ludolake.sources.inputs import read_input, read_to_parse
@@ -37,7 +37,12 @@ def platform_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def library_status_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """How often each genre's games are wished for, finished, abandoned and so on."""
-    return libraries.status_by_genre(read_input(spark, folder, BRONZE_GAMES))
+    return reception.status_by_genre(read_input(spark, folder, BRONZE_GAMES))
+
+
+def critic_player_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far critics and players disagree on each game that both scored."""
+    return reception.critic_player_gap(read_input(spark, folder, BRONZE_GAMES))
 
 
 def genre_affinity(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,6 +97,18 @@ FROM entries WHERE regexp_full_match(number, '[0-9]+') AND try_cast(number AS IN
 GROUP BY 1, 2
 """
 
+CRITIC_PLAYER_GAP = """
+WITH games AS (
+    SELECT id AS game_id, metacritic, rating
+    FROM bronze_games QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1)
+SELECT *,
+    (rank() OVER critics - 1 + count(*) OVER critics) / 2 / count(*) OVER () AS critic_standing,
+    (rank() OVER players - 1 + count(*) OVER players) / 2 / count(*) OVER () AS player_standing,
+    player_standing - critic_standing AS gap
+FROM games WHERE metacritic > 0 AND rating > 0 AND NOT isnan(rating)
+WINDOW critics AS (ORDER BY metacritic), players AS (ORDER BY rating)
+"""
+
 GENRE_AFFINITY = f"""
 WITH pairs AS (SELECT *, count(*) OVER (PARTITION BY genre_name) AS games FROM {GENRE_PAIRS})
 SELECT a.genre_name AS genre_a, b.genre_name AS genre_b, count(*) AS shared_games,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.plans.quality import columns, integrity, records, source, spellings
+from ludolake.plans.quality import columns, integrity, losses, records, source, spellings
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.gold import Gold
 from ludolake.sources.inputs import read_as_stored, read_input, read_known_keys, read_to_parse
@@ -24,6 +24,16 @@ def retry_audit(spark: SparkSession, folder: str) -> DataFrame:
     return source.retry_audit(read_input(spark, folder, "api_responses"))
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every delivered record: which step of a full load removes it, if any does."""
+    return losses.record_fates(read_to_parse(spark, folder, "api_responses"))
+
+
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many updates and games each deadline on the update feed would lose."""
+    return losses.feed_lateness(read_input(spark, folder, "bronze_updates"))
+
+
 def api_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Schema drift in the source: the fields and JSON types that arrive, and what bronze lacks."""
     bronze_columns = read_as_stored(spark, folder, BRONZE_GAMES).columns

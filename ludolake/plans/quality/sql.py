@@ -4,6 +4,7 @@ from ludolake.plans.shared_sql import (
     CRAWLS,
     KNOWN_MEMBERS,
     METRICS,
+    RECORD_FIELDS,
     REQUESTS,
     SERVED_PAIRS,
     ascii_lower,
@@ -58,6 +59,39 @@ SELECT attempt, count(*) AS requests, count(*) FILTER (status = 200) AS succeede
 FROM timed GROUP BY attempt
 """
 
+LOAD_RECONCILIATION = f"""
+WITH {CRAWLS},
+fetched AS MATERIALIZED (
+    SELECT crawl_id, page, attempt, {RECORD_FIELDS}
+    FROM (SELECT *, unnest(results) AS record FROM requests)),
+judged AS (
+    SELECT id,
+        CASE WHEN answers.status IS NULL THEN 1 WHEN outcome = 'failed' THEN 2
+             WHEN page < 1 OR page >= stop_page THEN 3 WHEN id IS NULL THEN 4
+             WHEN NOT usable THEN 5 ELSE 6 END AS reached
+    FROM {cleaned("fetched")} JOIN stops USING (crawl_id)
+    LEFT JOIN answers USING (crawl_id, page, attempt)),
+ended AS (
+    SELECT CASE WHEN reached = 6 AND row_number() OVER (PARTITION BY reached, id) = 1 THEN 7
+        ELSE reached END AS last_step
+    FROM judged)
+SELECT fate, step, count(last_step) AS record_count
+FROM (VALUES ('not_the_answer', 1), ('failed_crawl', 2), ('after_stop', 3), ('no_id', 4),
+    ('unusable', 5), ('duplicate', 6), ('kept', 7)) steps(fate, step)
+LEFT JOIN ended ON step = last_step GROUP BY 1, 2
+"""
+
+FEED_LATENESS = """
+WITH timed AS (
+    SELECT DISTINCT update_no, id, epoch_us(received_at) - epoch_us(updated) AS delay
+    FROM bronze_updates WHERE updated IS NOT NULL)
+SELECT deadline, count(id) AS late_updates, count(DISTINCT id) AS late_games,
+    count(id) / (SELECT nullif(count(*), 0) FROM timed) AS late_share
+FROM (VALUES ('minute', 60), ('hour', 3600), ('day', 86400), ('week', 604800),
+    ('fortnight', 1209600)) deadlines(deadline, allowed)
+LEFT JOIN timed ON delay / 1000000 > allowed GROUP BY deadline
+"""
+
 API_FIELD_CENSUS = f"""
 WITH records AS MATERIALIZED (
     SELECT row_number() OVER () AS record_no, *

@@ -75,6 +75,7 @@ GENRE = Dimension("genre", ("name",))
 PLATFORM = Dimension("platform", ("platform", "name"), renames=(("PC", "Windows"),))
 STORE = Dimension("store", ("store", "name"))
 TAG = Dimension("tag", ("name",))
+FAMILY = Dimension("parent_platform", ("platform", "name"))
 
 # The lists that a record needs in order to reach silver and gold.
 DIMENSIONS = (GENRE, PLATFORM, STORE)

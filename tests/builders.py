@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludolake.schemas import DIMENSIONS, TAG, Dimension
+from ludolake.schemas import DIMENSIONS, FAMILY, TAG, Dimension
 from ludolake.sources.inputs import INPUT_SCHEMAS, input_path
 
 MONDAY = datetime(2026, 1, 5, tzinfo=UTC)
@@ -42,7 +42,7 @@ def delivered(game_id: int | None, **fields) -> dict:
         "stores": ["Corner Shop"],
         "esrb_rating": {"name": "Teen"},
     } | fields
-    for dimension in (*DIMENSIONS, TAG):
+    for dimension in (*DIMENSIONS, TAG, FAMILY):
         names = values.get(dimension.plural)
         if isinstance(names, list):
             values[dimension.plural] = [element(dimension, name) for name in names]

@@ -18,7 +18,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Tests run many tiny jobs, which never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = get_session("local[*]", settings)

@@ -7,7 +7,7 @@ import json
 from datetime import date, timedelta
 from random import Random
 
-from ludolake.schemas import DIMENSIONS, GENRE, METRICS, PLATFORM, STORE, TAG, Dimension
+from ludolake.schemas import DIMENSIONS, FAMILY, GENRE, METRICS, PLATFORM, STORE, TAG, Dimension
 from tests.builders import bronze, day, delivered, element, landed, response, served, update
 
 GAMES = 90
@@ -19,6 +19,7 @@ NAMES = {
     + ['Say "Hi"', "A_B", "AxB", "Rêverie", "\t", "Ａrcade", "\U0001f3ae"],
     PLATFORM: ["PC", "Windows", "pc", "PC ", "Box 1", "Box 2", "Box 12", "Dock", "Phone", "A|B"],
     STORE: ["Corner Shop", "corner-shop", "Kiosk", "Market"],
+    FAMILY: ["Desk", "Box", "Pocket"],
     TAG: [f"tag {number}" for number in range(9)],
 }
 TITLES = [None, "", "  ", "\t", " Orchard ", "ORCHARD", "orchard", "Ørchard", "Harbor" * 500]
@@ -94,6 +95,7 @@ def _fields(random: Random) -> dict:
         "tba": random.choice([None, False, True]),
         "esrb_rating": {"id": None, "name": random.choice(AGE_RATINGS)},
         "added_by_status": random.choice([None, {}, {"owned": 3, "wished": 0, "beaten": 1}]),
+        "metacritic": random.choice([None, 0, 40, 75, 75, 99]),
         **_metrics(random),
         **lists,
         "tags": random.sample(NAMES[TAG], random.randint(0, 7)) + [f"rare {random.randrange(60)}"],
