@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -36,5 +37,8 @@ def in_parallel(
 ) -> list[Result]:
     """Run ``job`` on all items at once, so that one job's last tasks leave no cores idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in started]

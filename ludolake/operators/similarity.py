@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import top_per_group
-from ludolake.sources.scratch import materialize, materialize_and_measure, staged
+from ludolake.sources.scratch import materialize, materialize_and_measure
 
 # Tokens per signature, by the least size of the smaller set in a pair. Long signatures are more
 # selective, but a large set would have too many of them.
@@ -37,8 +37,8 @@ def similar_sets(
     ``copies`` it stands for. The search for a set ends when its own further copies and those of
     its partners number ``wanted``, or when there is no other partner.
     """
-    with staged(_signatures(sets, threshold)) as signatures:
-        cells = materialize(_in_cells(signatures, cell_size))
+    signatures = materialize(_signatures(sets, threshold))
+    cells = materialize(_in_cells(signatures, cell_size))
     probes = cells.where(F.col("copies") <= wanted)
     found, visited, reach = [], 0, 1
     while True:

@@ -7,9 +7,11 @@ from ludolake.plans.dashboard import charts, headline, matrices
 from ludolake.plans.dashboard.selection import Filters, Selection
 from ludolake.schemas import GENRE, PLATFORM, STORE
 from ludolake.sources.gold import Gold, serving_table
+from ludolake.sources.scratch import temporary_tables
 from ludolake.sources.tables import Manifest
 
 
+@temporary_tables()
 def build_page(spark: SparkSession, gold: Gold, filters: Filters, output: str) -> list[Manifest]:
     """Register gold for SQL and replace the 14 datasets in ``output``.
 

@@ -11,7 +11,7 @@ from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import first_per_key
 from ludolake.operators.records import clean_values, landing_order, parse_lists
 from ludolake.schemas import GENRE, TAG
-from ludolake.sources.scratch import materialize, staged
+from ludolake.sources.scratch import materialize
 
 
 def duplicate_clusters(bronze: DataFrame) -> DataFrame:
@@ -37,10 +37,9 @@ def franchises(bronze: DataFrame) -> DataFrame:
     one stem is the other plus a word ("Iron Tide Zero"). Namesakes that share nothing stay apart.
     A game without any genre or tag goes by its stem alone.
     """
-    with staged(_titled_games(bronze)) as games:
-        kind = entry_kind(F.col("name")).alias("kind")
-        titles = games.select("game_id", "name", "released", kind)
-        grouped = materialize(with_components(titles, "game_id", _series_links(games), "franchise"))
+    games = materialize(_titled_games(bronze))
+    titles = games.select("game_id", "name", "released", entry_kind(F.col("name")).alias("kind"))
+    grouped = materialize(with_components(titles, "game_id", _series_links(games), "franchise"))
 
     title = F.trim("name")
     shortest = F.min_by(title, F.struct(F.length(title), "game_id")).alias("franchise_name")

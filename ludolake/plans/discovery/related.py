@@ -22,7 +22,7 @@ SIMILAR_PER_GAME = 5
 SEED_GAMES = 100
 WALK_STEPS = 10
 DAMPING = 0.85
-STEPS_PER_CHECKPOINT = 2
+STEPS_PER_SAVE = 2
 
 
 def similar_games(bronze: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART
         for step in range(1, WALK_STEPS + 1):
             received = to_games.send(to_tags.send(scores))
             scores = received.withColumn("amount", with_restart)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == WALK_STEPS:
+            if step % STEPS_PER_SAVE == 0 or step == WALK_STEPS:
                 scores = materialize(scores)
 
     score = F.coalesce("amount", F.lit(0.0)).alias("score")

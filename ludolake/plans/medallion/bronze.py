@@ -14,7 +14,7 @@ from ludolake.plans.medallion import crawls
 from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.lake import Lake
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, temporary_tables
 from ludolake.sources.tables import Manifest
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ def records_of(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@temporary_tables()
 def land(responses: DataFrame, lake: Lake, stamp: str = "") -> list[Manifest]:
     """Replace the bronze table with the records that each crawl fetched before its stop.
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from ludolake.functions import cleaning
 from ludolake.operators.frames import labelled_rows, named
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.records import read_lists
+from ludolake.operators.records import landing_order, read_lists
 from ludolake.schemas import LISTS, METRICS, PLATFORM
 from ludolake.sources.lake import Lake
-from ludolake.sources.scratch import staged
+from ludolake.sources.scratch import materialize, temporary_tables
 
 QUARANTINE = "bronze_games_quarantine"
 STATES = tuple(f"{name}_state" for name in LISTS)
@@ -68,6 +68,7 @@ def list_state(text: Column, names: Column) -> Column:
     )
 
 
+@temporary_tables()
 def quarantine(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Replace the quarantine table with the records that silver cannot use, and return it.
 
@@ -79,13 +80,13 @@ def quarantine(bronze: DataFrame, lake: Lake) -> DataFrame:
     is_unusable = reduce(or_, [F.col(state) != "ok" for state in STATES])
     rejected = F.when(is_unusable, F.struct("raw.*", *STATES)).alias("rejected")
 
+    verdicts = materialize(judged.select("id", rejected))
+    usable = verdicts.where(F.col("rejected").isNull())
+    saved = usable.select("id", F.lit(False).alias("game_lost")).distinct()
+    records = verdicts.where(F.col("rejected").isNotNull()).select("rejected.*")
+    flagged = join_lookup(records.dropDuplicates(landing_order(bronze)), saved, "id", "left")
     table = lake.table("bronze", QUARANTINE)
-    with staged(judged.select("id", rejected)) as verdicts:
-        usable = verdicts.where(F.col("rejected").isNull())
-        saved = usable.select("id", F.lit(False).alias("game_lost")).distinct()
-        records = verdicts.where(F.col("rejected").isNotNull()).select("rejected.*")
-        flagged = join_lookup(records.dropDuplicates(["record_no"]), saved, "id", "left")
-        table.write(flagged.fillna({"game_lost": True}))
+    table.write(flagged.fillna({"game_lost": True}))
     return table.read()
 
 

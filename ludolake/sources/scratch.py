@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,8 @@ from ludolake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -24,7 +27,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ludolake-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -35,9 +37,21 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, into a reliable checkpoint that cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now, into a Parquet table that cuts their lineage.
+
+    Unlike a checkpoint, the table is compressed, each reader scans only its own columns, and Spark
+    plans joins by its true size. It is removed at the end of the enclosing
+    :func:`temporary_tables` block, or else when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder)
+    system, location = files.resolve(spark, folder)
+    if (removals := _removals.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        removals.callback(system.delete, location, True)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -48,16 +62,11 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold the rows in a Parquet table of their own for the length of a ``with`` block.
+def temporary_tables() -> Iterator[None]:
+    """A block, or a decorated job, at whose end the tables that it materialized are removed.
 
-    Unlike a checkpoint, the table lets each reader scan only the columns it needs.
+    Its results must be written or collected by then.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        system, location = files.resolve(spark, folder)
-        system.delete(location, True)
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

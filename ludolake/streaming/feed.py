@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ludolake.sources.inputs import INPUT_SCHEMAS, input_path, spread_for_parsing
 from ludolake.sources.lake import Lake
+from ludolake.sources.scratch import temporary_tables
 
 SALTS = 1024
 
@@ -68,7 +69,8 @@ def run(
 ) -> None:
     """Hand each micro-batch of new or changed rows to ``store``, resuming where the job stopped."""
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    store_and_tidy = temporary_tables()(store)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
     with _defaults(lake.spark, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", lake.progress_path(name)).start()
     try:

@@ -6,7 +6,7 @@ from urllib.parse import parse_qs, urlsplit
 from ludolake.plans.medallion.bronze import land
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.crawler import Crawler
-from ludolake.sources.scratch import staged
+from ludolake.sources.scratch import materialize
 from tests.compare import rows_of
 
 URL = "https://games.example/list"
@@ -62,6 +62,5 @@ def test_slices_are_crawled_by_tasks_and_can_be_landed(spark, lake):
         return 200, json.dumps({"results": results})
 
     slices = spark.createDataFrame([(n, f"{URL}?slice={n}") for n in (1, 2)], ["crawl_id", "url"])
-    with staged(Crawler(connections=2, get=service, sleep=lambda _: None).crawl(slices)) as log:
-        land(log, lake)
+    land(materialize(Crawler(connections=2, get=service, sleep=lambda _: None).crawl(slices)), lake)
     assert rows_of(lake.table("bronze", BRONZE_GAMES).read(), "id") == [(11,), (21,), (22,)]

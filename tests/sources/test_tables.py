@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ludolake.operators.frames import in_parallel
 from ludolake.schemas import LONG, struct_of
 from ludolake.sources import scratch
 from ludolake.sources.tables import TableError, common_stamp
@@ -54,13 +55,19 @@ def test_a_gold_table_survives_a_stop_and_can_be_computed_from_itself(spark, lak
         assert rows_of(table.read()) == [(step,)]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
+def test_a_block_removes_only_its_own_tables_from_the_shared_folder(spark):
+    def stored(count: int) -> Path:
+        first_file = scratch.materialize(spark.range(count)).inputFiles()[0]
+        return Path(first_file.removeprefix("file://")).parent
+
+    earlier = stored(1)
+    with scratch.temporary_tables():
+        own = [stored(2), *in_parallel(spark, stored, [3, 4])]
+        assert all(folder.exists() for folder in own)
+
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
-    with scratch.staged(spark.range(3)) as rows:
-        stored = [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
-        assert stored and all(path.is_relative_to(shared) for path in stored)
-        assert rows.count() == 3
-    assert shared.exists() and not stored[0].parent.exists()
+    assert {folder.parent for folder in [earlier, *own]} == {shared}
+    assert earlier.exists() and not any(folder.exists() for folder in own)
 
 
 def test_a_cluster_must_name_its_shared_folder():
