@@ -9,10 +9,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.operators.frames import union_all
+from ludolake.operators.frames import named, union_all
 from ludolake.schemas import DIMENSIONS, Dimension
 from ludolake.sources.gold import Gold
 
@@ -27,6 +27,14 @@ def game_versions(games: DataFrame, *columns: str | Column) -> DataFrame:
     return games.groupBy("game_id", *columns).agg(F.count("*").alias("copies"))
 
 
+def is_first_version(*columns: str) -> Column:
+    """Marks one of the :func:`game_versions` per game and value of the columns.
+
+    Summing the marks counts distinct games.
+    """
+    return F.row_number().over(Window.partitionBy("game_id", *columns).orderBy("game_id")) == 1
+
+
 def as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """A dimension's table under common names: ``dimension``, ``member_name``, ``member_id``."""
     common = {dimension.name_column: "member_name", dimension.id_column: "member_id"}
@@ -38,12 +46,20 @@ def member_pairs(gold: Gold, dimensions: Iterable[Dimension] = DIMENSIONS) -> Da
     return union_all(as_members(gold.pairs(dimension), dimension) for dimension in dimensions)
 
 
-def name_lists(gold: Gold, dimensions: Sequence[Dimension]) -> DataFrame:
-    """One row per game that has any of these pairs, with an array of names per dimension."""
+def once_by_game(pairs: DataFrame) -> DataFrame:
+    """Each pair once, partitioned so that a join by game needs no further shuffle."""
+    return pairs.repartition("game_id").distinct()
+
+
+def name_lists(gold: Gold, dimensions: Sequence[Dimension], **summaries: Column) -> DataFrame:
+    """One row per game that has any of these pairs, with an array of names per dimension.
+
+    ``summaries`` are further aggregates over a game's pairs.
+    """
     lists = [F.collect_set(each.name_column).alias(each.plural) for each in dimensions]
-    # Pairs are distinct, so gathering them before the shuffle would cost a sort and save no bytes.
+    # A game has few pairs, so gathering them before the shuffle would cost a sort and save little.
     by_game = union_all(map(gold.pairs, dimensions)).repartition("game_id")
-    return by_game.groupBy("game_id").agg(*lists)
+    return by_game.groupBy("game_id").agg(*lists, *named(summaries))
 
 
 def complete_name_lists(gold: Gold, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive
-from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name_and_overall
+from ludolake.operators.pairs import (
+    complete_name_lists,
+    game_versions,
+    is_first_version,
+    once_per_name_and_overall,
+)
 from ludolake.operators.quantiles import Histogram
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
@@ -31,7 +36,7 @@ def filter_cube(gold: Gold) -> DataFrame:
     year = F.year("released").alias("release_year")
     versions = game_versions(gold.games, "esrb_name", year, positive("rating").alias("value"))
     marked = versions.join(complete_name_lists(gold, [GENRE, PLATFORM]), "game_id").withColumns(
-        {counter: _is_first(fixed) for counter, fixed in ROLL_UPS.items()}
+        {counter: is_first_version(*fixed) for counter, fixed in ROLL_UPS.items()}
     )
     in_cells = once_per_name_and_overall(marked, GENRE, PLATFORM)
     detailed = in_cells.groupBy(*CELL, "value").agg(
@@ -44,10 +49,6 @@ def filter_cube(gold: Gold) -> DataFrame:
     return cells.toDF(*CELL, "game_count", "median_rating")
 
 
-def _is_first(fixed: tuple[str, ...]) -> Column:
-    return F.row_number().over(Window.partitionBy("game_id", *fixed).orderBy("game_id")) == 1
-
-
 def _rolled_up(counter: str, fixed: tuple[str, ...]) -> Column:
     """A row's share in one roll-up. An undated row belongs to no cell with a fixed year."""
     choices = [F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in ROW_CHOICES]

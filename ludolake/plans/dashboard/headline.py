@@ -10,41 +10,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive, to_decimals
-from ludolake.operators.frames import labelled_rows, union_all
-from ludolake.operators.pairs import member_pairs
+from ludolake.operators.frames import labelled_rows
+from ludolake.operators.pairs import is_first_version
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.selection import Selection
-from ludolake.schemas import GENRE, PLATFORM
+
+MEDIANS = ("rating", "playtime")
 
 
 def kpis(selection: Selection) -> DataFrame:
     """The headline figures of one setting, always as one row."""
-    selection = selection.for_reuse(weight=game_weight())
-    games = selection.games()
-    pairs = member_pairs(selection.gold, [GENRE, PLATFORM]).join(games, "game_id", "semi")
-    return figures(tallies(games, selection.rows(weight=game_weight()), pairs))
+    versions = selection.versions_with_names(*MEDIANS)
+    return figures(tallies(versions, F.lit(True), is_first_version()).where("selected"))
 
 
-def game_weight() -> Column:
-    """Aggregate over a game's pairs: its number of combinations of a genre and a platform."""
-    return F.count(GENRE.name_column) * F.count(PLATFORM.name_column)
+def version_weight() -> Column:
+    """How often a game's version counts in the medians."""
+    return F.col("copies") * F.size("genres") * F.size("platforms")
 
 
-def tallies(
-    games: DataFrame, rows: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
-    """What selected games, their weighted rows and their member pairs add to each ``figure``.
+def tallies(versions: DataFrame, selected: Column, selected_first: Column) -> DataFrame:
+    """What versions of games, with their lists of names, add to each ``figure``.
 
-    A tally has a ``weight``, and the ``value`` or the ``member_name`` that this goes to.
+    A tally has a ``weight``, the ``value`` or ``member_name`` that this goes to, and its version's
+    mark ``selected``. Only the tally of games takes ``selected_first``, so that each counts once.
     """
-    metrics = {name: {"value": positive(name).cast("double")} for name in ("rating", "playtime")}
-    once = F.lit(1).alias("weight")
-    parts = [
-        games.select(*keys, F.lit("game").alias("figure"), once),
-        rows.select(*keys, labelled_rows("figure", metrics), "weight"),
-        pairs.select(*keys, F.col("dimension").alias("figure"), "member_name", once),
-    ]
-    return union_all(parts)
+
+    def tally(**given: Column) -> dict[str, Column]:
+        null = F.lit(None)
+        return {"selected": selected, "weight": F.lit(1), "value": null, "names": null} | given
+
+    entries = {
+        "game": tally(selected=F.col("selected_first")),
+        "genre": tally(names=F.col("genres")),
+        "platform": tally(names=F.col("platforms")),
+        **{name: tally(value=positive(name), weight=version_weight()) for name in MEDIANS},
+    }
+    return (
+        versions.withColumn("selected_first", selected_first)
+        .select(labelled_rows("figure", entries))
+        .withColumn("member_name", F.explode_outer("names"))
+    )
 
 
 def figures(tallied: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -37,8 +37,9 @@ class Axes:
     @classmethod
     def of(cls, gold: Gold) -> "Axes":
         """Find the names that most games have; ties go by code-point order."""
-        counts = member_pairs(gold, COUNT_MATRIX).groupBy(*MEMBER).count()
-        order = [F.desc("count"), F.asc("member_name")]
+        games = F.count_distinct("game_id").alias("games")
+        counts = member_pairs(gold, COUNT_MATRIX).groupBy(*MEMBER).agg(games)
+        order = [F.desc("games"), F.asc("member_name")]
         top = top_per_group(counts, ["dimension"], order, max(COUNT_MATRIX.values())).collect()
         top.sort(key=lambda row: row.place)
         names = {

@@ -19,7 +19,7 @@ def build_page(spark: SparkSession, gold: Gold, filters: Filters, output: str) -
     """
     gold = gold.register(spark)
     axes = matrices.Axes.of(gold)
-    selection = Selection(gold, filters).for_reuse(weight=headline.game_weight(), **axes.masks())
+    selection = Selection(gold, filters).for_reuse(**axes.masks())
     datasets = {
         "kpis": lambda: headline.kpis(selection),
         "rating_by_genre_platform": lambda: matrices.rating_by_genre_platform(selection, axes),

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
@@ -18,13 +18,13 @@ from ludolake.functions.text import matches
 from ludolake.operators.frames import labelled_rows, named, union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.masks import MAX_CHOICES, mask_of, once_per_bit
-from ludolake.operators.pairs import MEMBER, member_pairs
+from ludolake.operators.pairs import MEMBER, game_versions, member_pairs, name_lists, once_by_game
 from ludolake.operators.picks import top_per_group
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard import charts, headline
 from ludolake.plans.dashboard.matrices import CELL, COUNT_MATRIX, RATING_MATRIX, Axes
-from ludolake.plans.dashboard.selection import TESTS, Filters
-from ludolake.schemas import GENRE, PLATFORM
+from ludolake.plans.dashboard.selection import NAME_TESTS, TESTS, Filters
+from ludolake.schemas import GENRE, PLATFORM, Dimension
 from ludolake.sources.gold import Gold
 from ludolake.sources.scratch import materialize
 
@@ -45,14 +45,17 @@ class States:
         on_rows = [Filters(esrb=each.esrb, year=each.year) for each in self.settings.values()]
         return mask_of(on_rows, lambda filters: filters.accepts_row(all_years))
 
+    def by_name(self, dimension: Dimension) -> Column:
+        """The mask of the states that accept a row of the genre or the platform pairs."""
+        patterns = [getattr(each, dimension.name) for each in self.settings.values()]
+        return mask_of(patterns, partial(matches, F.col(dimension.name_column)))
+
     def profiles(self, with_rows: bool = True, **summaries: Column) -> DataFrame:
         """Per game and test, the mask of the states that it passes; and aggregates of its pairs."""
-        evidence = {}
-        for dimension in (GENRE, PLATFORM):
-            test = f"by_{dimension.name}"
-            patterns = [getattr(each, dimension.name) for each in self.settings.values()]
-            mask = mask_of(patterns, partial(matches, F.col(dimension.name_column)))
-            evidence[test] = self.gold.pairs(dimension).withColumn(test, mask)
+        evidence = {
+            test: self.gold.pairs(dimension).withColumn(test, self.by_name(dimension))
+            for test, dimension in NAME_TESTS.items()
+        }
         if with_rows:
             evidence["by_row"] = self.gold.games.select("game_id", self.by_row().alias("by_row"))
         by_game = union_all(evidence.values()).groupBy("game_id")
@@ -93,15 +96,19 @@ def selection(states: States) -> DataFrame:
 
 def kpis(states: States) -> DataFrame:
     """The headline figures of each state, also of those that select nothing."""
-    profiles = materialize(states.profiles(weight=headline.game_weight()))
-    games = _selected(profiles)
-    pairs = member_pairs(states.gold, [GENRE, PLATFORM]).join(games, "game_id")
+    tests = {test: F.bit_or(states.by_name(dimension)) for test, dimension in NAME_TESTS.items()}
+    lists = name_lists(states.gold, [GENRE, PLATFORM], **tests)
+    versions = game_versions(states.gold.games, *headline.MEDIANS, states.by_row().alias("by_row"))
+    selected = _selected(versions.join(lists, "game_id"))
+
+    mask, of_game = F.col("states"), Window.partitionBy("game_id").orderBy("game_id")
+    earlier = F.bit_or(mask).over(of_game.rowsBetween(Window.unboundedPreceding, -1))
     by_mask = (
-        headline.tallies(games, states.rows(profiles), pairs, ["states"])
-        .groupBy("states", "figure", "member_name", "value")
+        headline.tallies(selected, mask, mask.bitwiseAND(F.bitwise_not(F.zeroifnull(earlier))))
+        .groupBy(F.col("selected").alias("states"), "figure", "member_name", "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    every_state = profiles.sparkSession.tvf.explode(states.ids()).toDF("state_id")
+    every_state = lists.sparkSession.tvf.explode(states.ids()).toDF("state_id")
     return headline.figures(union_all([states.spread(by_mask), every_state]), ["state_id"])
 
 
@@ -112,7 +119,7 @@ def top_members(states: States) -> DataFrame:
         .when(F.col("dimension") == PLATFORM.name, _passing("by_genre", "by_row"))
         .otherwise(_passing(*TESTS))
     )
-    pairs = member_pairs(states.gold).join(states.profiles(), "game_id")
+    pairs = once_by_game(member_pairs(states.gold)).join(states.profiles(), "game_id")
     counts = states.count_games(pairs.withColumn("states", other_tests), *MEMBER)
     order = [F.desc("game_count"), F.asc("member_name")]
     top = top_per_group(counts, ["state_id", "dimension"], order, charts.TOP_MEMBERS)

@@ -5,7 +5,7 @@ and one of its rows must match. The tables are not joined for this. They meet in
 game, which every task starts on its own rows, so no game or name is a hot key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,12 @@ from ludolake.functions.calendar import year_label
 from ludolake.functions.text import ANYTHING, matches
 from ludolake.operators.frames import named, union_all
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import game_versions
+from ludolake.operators.pairs import game_versions, name_lists
 from ludolake.schemas import GENRE, PLATFORM, Dimension
 from ludolake.sources.gold import Gold
 from ludolake.sources.scratch import materialize
 
-NAME_TESTS = ("by_genre", "by_platform")
+NAME_TESTS = {"by_genre": GENRE, "by_platform": PLATFORM}
 TESTS = (*NAME_TESTS, "by_row")
 
 
@@ -66,8 +66,6 @@ class Selection:
 
     def for_reuse(self, **summaries: Column) -> "Selection":
         """The same selection with every game tested and summarised now, for several readers."""
-        if self.computed_profiles is not None:
-            return self
         profiles = self._profiles(TESTS, summaries, matches_only=False)
         return replace(self, computed_profiles=materialize(profiles))
 
@@ -86,24 +84,31 @@ class Selection:
         passing = self._passing(NAME_TESTS, {})
         return game_versions(accepted, *columns).join(passing, "game_id", "semi")
 
+    def versions_with_names(self, *columns: str) -> DataFrame:
+        """:meth:`versions` with all ``genres`` and ``platforms`` of the game."""
+        tests = {test: F.bool_or(self.filters.accepts_name(d)) for test, d in NAME_TESTS.items()}
+        passing = name_lists(self.gold, [GENRE, PLATFORM], **tests).where(" AND ".join(tests))
+        accepted = self.gold.games.where(self.filters.accepts_row())
+        return game_versions(accepted, *columns).join(passing, "game_id")
+
     def pairs(self, dimension: Dimension) -> DataFrame:
         """A dimension's pairs for the games that pass every filter but the dimension's own."""
         others = [test for test in TESTS if test != f"by_{dimension.name}"]
         return self.gold.pairs(dimension).join(self._passing(others, {}), "game_id", "semi")
 
-    def _passing(self, tests: Sequence[str], summaries: Mapping[str, Column]) -> DataFrame:
+    def _passing(self, tests: Collection[str], summaries: Mapping[str, Column]) -> DataFrame:
         profiles = self.computed_profiles
         if profiles is None:
             profiles = self._profiles(tests, summaries, matches_only=not summaries)
         return profiles.where(" AND ".join(tests)).select("game_id", *summaries)
 
     def _profiles(
-        self, tests: Sequence[str], summaries: Mapping[str, Column], matches_only: bool
+        self, tests: Collection[str], summaries: Mapping[str, Column], matches_only: bool
     ) -> DataFrame:
         """Each game's test results and summaries. ``matches_only`` filters pairs in the scan."""
         accepted = self.gold.games.where(self.filters.accepts_row())
         evidence = {"by_row": accepted.select("game_id", F.lit(True).alias("by_row"))}
-        for test, dimension in zip(NAME_TESTS, (GENRE, PLATFORM), strict=True):
+        for test, dimension in NAME_TESTS.items():
             pairs = self.gold.pairs(dimension)
             judged = pairs.withColumn(test, self.filters.accepts_name(dimension))
             evidence[test] = judged.where(test) if matches_only else judged

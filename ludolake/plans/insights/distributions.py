@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive, power_of_two_floor, rating_bucket
 from ludolake.operators.frames import union_all
-from ludolake.operators.pairs import game_versions
+from ludolake.operators.pairs import game_versions, once_by_game
 from ludolake.operators.picks import top_per_group
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.charts import is_point
@@ -57,7 +57,7 @@ def correlation_by_genre(gold: Gold) -> DataFrame:
     """Pearson and Spearman correlation of rating and playtime; null where either is constant."""
     versions = game_versions(gold.games.where(is_point()), "rating", "playtime")
     points = materialize(
-        versions.join(gold.pairs(GENRE), "game_id")
+        versions.join(once_by_game(gold.pairs(GENRE)), "game_id")
         .groupBy("genre_name", "rating", "playtime")
         .agg(F.sum("copies").alias("weight"))
     )
@@ -116,7 +116,7 @@ def metric_shape(games: DataFrame) -> DataFrame:
 def playtime_outliers(gold: Gold) -> DataFrame:
     """The playtimes above their genre's ``fence``. A game may be extreme in some genres only."""
     played = gold.games.where(F.col("playtime") > 0)
-    in_genres = game_versions(played, "playtime").join(gold.pairs(GENRE), "game_id")
+    in_genres = game_versions(played, "playtime").join(once_by_game(gold.pairs(GENRE)), "game_id")
     playtimes = Histogram.of(in_genres, ["genre_name"], "playtime", "copies")
     quartiles = playtimes.quantiles({"q1": 0.25, "q3": 0.75})
     fence = F.col("q3") + FENCE_FACTOR * (F.col("q3") - F.col("q1"))

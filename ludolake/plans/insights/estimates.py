@@ -1,16 +1,23 @@
 """Fast answers from small summaries, for questions that allow a bounded error."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import year_label
 from ludolake.functions.numbers import positive
 from ludolake.functions.sketches import distinct_sketch
-from ludolake.operators.frames import labelled_rows, union_all
-from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name
+from ludolake.operators.frames import labelled_rows
+from ludolake.operators.joins import join_lookup
+from ludolake.operators.pairs import (
+    complete_name_lists,
+    game_versions,
+    is_first_version,
+    name_lists,
+    once_per_name,
+)
 from ludolake.operators.quantiles import Histogram
 from ludolake.operators.records import distinct_members
-from ludolake.plans.dashboard.headline import game_weight
+from ludolake.plans.dashboard.headline import MEDIANS, version_weight
 from ludolake.schemas import GENRE, PLATFORM, TAG
 from ludolake.sources.gold import Gold
 
@@ -33,19 +40,12 @@ def genre_kpis(gold: Gold) -> DataFrame:
     Quantile sketches take no weights. Adding up the weights per distinct value costs less than
     feeding a sketch every combination, so these figures come out exact.
     """
-    metrics = {name: {"value": positive(name).cast("double")} for name in ("rating", "playtime")}
-    pairs = union_all(map(gold.pairs, (GENRE, PLATFORM)))
-    weights = pairs.groupBy("game_id").agg(game_weight().alias("weight")).where("weight > 0")
-    is_first = F.row_number().over(Window.partitionBy("game_id").orderBy("game_id")) == 1
-    values = (
-        game_versions(gold.games, *metrics)
-        .join(weights, "game_id")
-        .withColumn("games", is_first.cast("int"))
-        .join(gold.pairs(GENRE), "game_id")
-        .select("*", labelled_rows("metric", metrics))
-    )
-    weight = F.col("weight") * F.col("copies")
-    histogram = Histogram.of(values, ["genre_name", "metric"], weight=weight, sums=["games"])
+    metrics = {name: {"value": positive(name)} for name in MEDIANS}
+    lists = complete_name_lists(gold, [GENRE, PLATFORM])
+    marks = {"games": is_first_version().cast("int"), "weight": version_weight()}
+    versions = game_versions(gold.games, *MEDIANS).join(lists, "game_id").withColumns(marks)
+    values = once_per_name(versions, GENRE).select("*", labelled_rows("metric", metrics))
+    histogram = Histogram.of(values, ["genre_name", "metric"], sums=["games"])
 
     def median_of(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("median")))
@@ -95,7 +95,7 @@ def metric_quantiles(gold: Gold) -> DataFrame:
         cut_points = {name: values[index] for index, name in enumerate(QUANTILES)}
         return {"value_count": F.count(positive(metric)), **cut_points}
 
-    rows = gold.games.join(gold.pairs(PLATFORM), "game_id")
+    rows = once_per_name(join_lookup(gold.games, name_lists(gold, [PLATFORM]), "game_id"), PLATFORM)
     per_metric = {metric: figures(metric) for metric in ("rating", "playtime", "added")}
     summary = rows.groupBy("platform_name").agg(labelled_rows("metric", per_metric))
     return summary.where(F.col("value_count") > 0)

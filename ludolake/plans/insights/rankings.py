@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import once_per_name
+from ludolake.operators.pairs import once_by_game, once_per_name
 from ludolake.operators.picks import last_per_key, top_per_group
 from ludolake.operators.quantiles import Histogram
 from ludolake.operators.records import distinct_members, member_sets
@@ -26,7 +26,7 @@ def top_games_per_genre_year(gold: Gold) -> DataFrame:
     rated = gold.games.where(F.col("rating") > 0).select("game_id", year, "rating", "ratings_count")
     dated = rated.dropna(subset=["release_year"])
     entries = last_per_key(dated, ["game_id", "release_year"], ["rating", "ratings_count"])
-    in_genres = entries.join(gold.pairs(GENRE), "game_id")
+    in_genres = entries.join(once_by_game(gold.pairs(GENRE)), "game_id")
     group = ["genre_name", "release_year"]
     order = [F.desc("rating"), F.desc_nulls_last("ratings_count"), F.asc("game_id")]
     top = top_per_group(in_genres, group, order, GAMES_PER_GENRE_AND_YEAR)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
 from ludolake.operators.frames import union_all
+from ludolake.operators.pairs import once_by_game
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
 
@@ -18,7 +19,7 @@ def genre_share_by_year(gold: Gold) -> DataFrame:
     releases = gold.games.select("game_id", year).dropna().distinct()
     # Each release is also counted under a null genre, which stands for all genres.
     counts = (
-        union_all([releases.join(gold.pairs(GENRE), "game_id"), releases])
+        union_all([releases.join(once_by_game(gold.pairs(GENRE)), "game_id"), releases])
         .groupBy("genre_name", "release_year")
         .agg(F.count("*").alias("game_count"))
     )
@@ -52,7 +53,8 @@ def platform_lifecycle(gold: Gold) -> DataFrame:
     """
     first_year = F.min(charted_year(F.col("released"))).alias("year")
     releases = gold.games.groupBy("game_id").agg(first_year).dropna()
-    counts = releases.join(gold.pairs(PLATFORM), "game_id").groupBy("platform_name", "year").count()
+    on_platforms = releases.join(once_by_game(gold.pairs(PLATFORM)), "game_id")
+    counts = on_platforms.groupBy("platform_name", "year").count()
     platform = Window.partitionBy("platform_name")
     progress = counts.select(
         "*",

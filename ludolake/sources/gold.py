@@ -20,8 +20,8 @@ SERVED_AS = {
 class Gold:
     """Games and their pairs with genres, platforms and stores. A table is opened when used.
 
-    A game may have several rows or no pairs, and a pair may have no game. A pair is listed once
-    and has no nulls.
+    A game may have several rows or no pairs, and a pair may have no game. A pair has no nulls.
+    It should be listed once, and counts once if it is not.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):

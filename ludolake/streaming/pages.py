@@ -53,8 +53,9 @@ def track_crawls(responses: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
     def store(sized: DataFrame, batch: int) -> None:
         requests.append(sized, batch)
         touched = requests.read([batch]).select("crawl_id").distinct()
-        of_touched_crawls = join_lookup(requests.read(), touched, "crawl_id", "semi")
-        progress.upsert(progress_of(of_touched_crawls), batch)
+        # Crawl ids tend to rise, so this bound lets the scan skip the files of older crawls.
+        recent = requests.read().where(F.col("crawl_id") >= touched.agg(F.min("crawl_id")).scalar())
+        progress.upsert(progress_of(join_lookup(recent, touched, "crawl_id", "semi")), batch)
 
     run("crawl_progress", crawls.sized_requests(responses), store, lake, pace)
     return progress.read()

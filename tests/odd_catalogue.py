@@ -157,8 +157,8 @@ def _served(random: Random) -> dict[str, list[dict]]:
         }
 
     gold = served(*map(game, _ids(random, 240)))
-    without_some = [row for row in gold["served_games"] if row["game_id"] % 11]
-    return gold | {"served_games": _with_copies(random, without_some)}
+    gold["served_games"] = [row for row in gold["served_games"] if row["game_id"] % 11]
+    return {name: _with_copies(random, rows) for name, rows in gold.items()}
 
 
 def _known(dimension: Dimension) -> list[dict]:

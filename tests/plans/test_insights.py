@@ -7,12 +7,12 @@ from random import Random
 import pytest
 
 from ludolake.plans.insights import queries
-from ludolake.plans.shared_sql import LISTED_GAMES
+from ludolake.plans.shared_sql import GENRE_PAIRS, LISTED_GAMES, PLATFORM_PAIRS
 from tests.builders import served
 from tests.compare import name_sets, rows_of, sql_rows
 
-ON_PLATFORMS = "served_games JOIN served_platforms USING (game_id)"
-COMBINATIONS = f"{ON_PLATFORMS} JOIN served_genres USING (game_id)"
+ON_PLATFORMS = f"served_games JOIN {PLATFORM_PAIRS} USING (game_id)"
+COMBINATIONS = f"{ON_PLATFORMS} JOIN {GENRE_PAIRS} USING (game_id)"
 
 
 @pytest.fixture(params=["odd_folder", "empty_folder", "sample_folder"])
@@ -45,7 +45,7 @@ def assert_near_rank(estimate: float | None, values: list, rank: float, error: f
 
 def test_genre_kpis_are_within_their_bounds(spark, folder):
     games = values_by_key(f"SELECT DISTINCT genre_name, game_id FROM {COMBINATIONS}", folder)
-    once_per_genre = "JOIN (SELECT game_id FROM served_genres) USING (game_id)"
+    once_per_genre = f"JOIN (SELECT game_id FROM {GENRE_PAIRS}) USING (game_id)"
     values = known_values("genre_name", f"{COMBINATIONS} {once_per_genre}", folder)
     estimates = rows_of(queries.approx_genre_kpis(spark, folder))
 
