@@ -42,7 +42,7 @@ def weighted_ranking(games: DataFrame) -> DataFrame:
         (F.col("rating") > 0) & (F.col("ratings_count") > 0)
     )
     entries = materialize(last_per_key(voted, ["game_id"], ["ratings_count", "rating"]))
-    median = F.lit(Histogram.of(entries, [], "rating", F.lit(1)).medians().first().median)
+    median = Histogram.of(entries, [], "rating", F.lit(1)).medians().first().median or 0.0
     votes = F.col("ratings_count").cast("double")
     score = (votes * F.col("rating") + PRIOR_VOTES * median) / (votes + PRIOR_VOTES)
     scored = entries.withColumn("score", score)
