@@ -1,5 +1,6 @@
 """Batch jobs, one package per area.
 
 In each package, ``queries`` holds the entry points that take a session and an input folder, and
-``sql`` states their results in DuckDB SQL for the tests. The other modules work on DataFrames.
+``sql`` states in DuckDB SQL, for the tests, the results that have one right answer. The other
+modules work on DataFrames.
 """

@@ -20,7 +20,7 @@ MEDIANS = ("rating", "playtime")
 
 def kpis(selection: Selection) -> DataFrame:
     """The headline figures of one setting, always as one row."""
-    versions = selection.versions_with_names(*MEDIANS)
+    versions = selection.with_names().versions(*MEDIANS)
     return figures(tallies(versions, F.lit(True), is_first_version()).where("selected"))
 
 

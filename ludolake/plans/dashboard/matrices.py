@@ -1,25 +1,24 @@
 """The two genre by platform charts: game counts and median ratings.
 
 Their axes are the most common names of the whole catalogue, so they stay put under filters. A
-game's names on an axis are summed up in a mask, which spares joining the two pair tables.
+game's names are gathered once, for the axes and the cells, so the pair tables are never joined.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import to_decimals
 from ludolake.functions.text import text_array
 from ludolake.operators.frames import union_all
-from ludolake.operators.masks import mask_of, once_per_bit
-from ludolake.operators.pairs import MEMBER, member_pairs
+from ludolake.operators.pairs import MEMBER, once_per_name
 from ludolake.operators.picks import top_per_group
 from ludolake.operators.quantiles import Histogram
+from ludolake.operators.records import all_members_of
 from ludolake.plans.dashboard.selection import Selection
 from ludolake.schemas import GENRE, PLATFORM, Dimension
-from ludolake.sources.gold import Gold
 
 # The number of genres and platforms in each chart.
 COUNT_MATRIX = {GENRE: 10, PLATFORM: 8}
@@ -35,10 +34,10 @@ class Axes:
     names: Mapping[Dimension, list[str]]
 
     @classmethod
-    def of(cls, gold: Gold) -> "Axes":
-        """Find the names that most games have; ties go by code-point order."""
-        games = F.count_distinct("game_id").alias("games")
-        counts = member_pairs(gold, COUNT_MATRIX).groupBy(*MEMBER).agg(games)
+    def of(cls, lists: DataFrame) -> "Axes":
+        """Find the names that most games have in their lists; ties go by code-point order."""
+        members = all_members_of(lists, dimensions=COUNT_MATRIX)
+        counts = members.groupBy(*MEMBER).agg(F.count("*").alias("games"))
         order = [F.desc("games"), F.asc("member_name")]
         top = top_per_group(counts, ["dimension"], order, max(COUNT_MATRIX.values())).collect()
         top.sort(key=lambda row: row.place)
@@ -48,36 +47,31 @@ class Axes:
         }
         return cls(names)
 
-    def masks(self) -> dict[str, Column]:
-        """Aggregates over a game's pairs: which names of each axis it has."""
-        return {
-            f"{axis.name}_mask": F.bit_or(mask_of(names, F.col(axis.name_column).eqNullSafe))
-            for axis, names in self.names.items()
-        }
-
     def in_cells(self, rows: DataFrame, sizes: Mapping[Dimension, int]) -> DataFrame:
-        """Repeat rows that carry the :meth:`masks` for each of their cells in one of the charts."""
+        """Repeat rows that carry name lists for each of their cells in one of the charts."""
         for axis, size in sizes.items():
-            names = text_array(self.names[axis][:size])
-            rows = once_per_bit(rows, f"{axis.name}_mask", names, axis.name_column)
+            is_shown = F.col(axis.name_column).isin(self.names[axis][:size])
+            rows = once_per_name(rows, axis).where(is_shown)
         return rows
 
 
-def genre_platform_matrix(selection: Selection, axes: Axes | None = None) -> DataFrame:
+def genre_platform_matrix(selection: Selection) -> DataFrame:
     """Selected games per cell of the count matrix; empty cells are left out."""
-    axes = axes or Axes.of(selection.gold)
-    games = axes.in_cells(selection.games(**axes.masks()), COUNT_MATRIX)
+    selection = selection.with_names(reused=True)
+    games = Axes.of(selection.lists).in_cells(selection.versions(), COUNT_MATRIX)
     counts = games.groupBy(*CELL).agg(F.count("*").alias("game_count"))
     return counts.orderBy("genre_name", F.desc("game_count"), "platform_name")
 
 
 def matrix_pivot(selection: Selection) -> DataFrame:
     """The count matrix with one column per platform; ``series_names`` says which is which."""
-    axes = Axes.of(selection.gold)
-    games = axes.in_cells(selection.games(**axes.masks()), {GENRE: COUNT_MATRIX[GENRE]})
+    selection = selection.with_names(reused=True)
+    axes = Axes.of(selection.lists)
+    games = axes.in_cells(selection.versions(), {GENRE: COUNT_MATRIX[GENRE]})
+    shown = text_array(axes.names[PLATFORM])
     series = [
-        F.count_if(F.bit_get("platform_mask", F.lit(bit)) == 1).alias(f"platform_{bit + 1}")
-        for bit in range(COUNT_MATRIX[PLATFORM])
+        F.count_if(F.array_contains("platforms", F.get(shown, n))).alias(f"platform_{n + 1}")
+        for n in range(COUNT_MATRIX[PLATFORM])
     ]
     every_genre = games.sparkSession.tvf.explode(text_array(axes.names[GENRE]))
     return (
@@ -87,10 +81,11 @@ def matrix_pivot(selection: Selection) -> DataFrame:
     )
 
 
-def rating_by_genre_platform(selection: Selection, axes: Axes | None = None) -> DataFrame:
+def rating_by_genre_platform(selection: Selection) -> DataFrame:
     """The exact median rating per cell of the rating matrix; unrated cells are left out."""
-    axes = axes or Axes.of(selection.gold)
-    rated = selection.rows(**axes.masks()).where(F.col("rating") > 0)
-    ratings = Histogram.of(axes.in_cells(rated, RATING_MATRIX), CELL, "rating", F.lit(1))
+    selection = selection.with_names(reused=True)
+    rated = selection.rows().where(F.col("rating") > 0)
+    in_cells = Axes.of(selection.lists).in_cells(rated, RATING_MATRIX)
+    ratings = Histogram.of(in_cells, CELL, "rating", F.lit(1))
     median_rating = to_decimals(F.col("median"), 2).alias("median_rating")
     return ratings.medians().select(*CELL, median_rating).orderBy(*CELL)

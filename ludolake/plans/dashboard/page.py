@@ -15,15 +15,14 @@ from ludolake.sources.tables import Manifest
 def build_page(spark: SparkSession, gold: Gold, filters: Filters, output: str) -> list[Manifest]:
     """Register gold for SQL and replace the 14 datasets in ``output``.
 
-    Games are tested against the filters once, for all charts.
+    Each game's names are gathered and tested once, for all charts.
     """
     gold = gold.register(spark)
-    axes = matrices.Axes.of(gold)
-    selection = Selection(gold, filters).for_reuse(**axes.masks())
+    selection = Selection(gold, filters).with_names(reused=True)
     datasets = {
         "kpis": lambda: headline.kpis(selection),
-        "rating_by_genre_platform": lambda: matrices.rating_by_genre_platform(selection, axes),
-        "genre_platform_matrix": lambda: matrices.genre_platform_matrix(selection, axes),
+        "rating_by_genre_platform": lambda: matrices.rating_by_genre_platform(selection),
+        "genre_platform_matrix": lambda: matrices.genre_platform_matrix(selection),
         "top_genres": lambda: charts.top_members(selection, GENRE),
         "top_platforms": lambda: charts.top_members(selection, PLATFORM),
         "top_stores": lambda: charts.top_members(selection, STORE),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ludolake.functions.calendar import charted_year
 from ludolake.functions.numbers import positive, rating_bucket, to_decimals
 from ludolake.functions.text import matches
-from ludolake.operators.frames import labelled_rows, named, union_all
+from ludolake.operators.frames import labelled_rows, union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.masks import MAX_CHOICES, mask_of, once_per_bit
 from ludolake.operators.pairs import MEMBER, game_versions, member_pairs, name_lists, once_by_game
@@ -50,8 +50,13 @@ class States:
         patterns = [getattr(each, dimension.name) for each in self.settings.values()]
         return mask_of(patterns, partial(matches, F.col(dimension.name_column)))
 
-    def profiles(self, with_rows: bool = True, **summaries: Column) -> DataFrame:
-        """Per game and test, the mask of the states that it passes; and aggregates of its pairs."""
+    def lists(self) -> DataFrame:
+        """Each game's ``genres`` and ``platforms``, with the masks of the states that they pass."""
+        tests = {test: F.bit_or(self.by_name(each)) for test, each in NAME_TESTS.items()}
+        return name_lists(self.gold, [GENRE, PLATFORM], **tests)
+
+    def profiles(self, with_rows: bool = True) -> DataFrame:
+        """Per game and test, the mask of the states that it passes."""
         evidence = {
             test: self.gold.pairs(dimension).withColumn(test, self.by_name(dimension))
             for test, dimension in NAME_TESTS.items()
@@ -59,11 +64,11 @@ class States:
         if with_rows:
             evidence["by_row"] = self.gold.games.select("game_id", self.by_row().alias("by_row"))
         by_game = union_all(evidence.values()).groupBy("game_id")
-        return by_game.agg(*[F.bit_or(test).alias(test) for test in evidence], *named(summaries))
+        return by_game.agg(*[F.bit_or(test).alias(test) for test in evidence])
 
-    def rows(self, profiles: DataFrame | None = None) -> DataFrame:
-        """Every row of the games table that some state selects, with its ``states``."""
-        games = self.profiles(with_rows=False) if profiles is None else profiles.drop("by_row")
+    def rows(self, lists: DataFrame | None = None) -> DataFrame:
+        """Every game row that some state selects, with its ``states`` and any given lists."""
+        games = self.profiles(with_rows=False) if lists is None else lists
         judged = self.gold.games.withColumn("by_row", self.by_row())
         return _selected(join_lookup(judged, games, "game_id"))
 
@@ -96,10 +101,8 @@ def selection(states: States) -> DataFrame:
 
 def kpis(states: States) -> DataFrame:
     """The headline figures of each state, also of those that select nothing."""
-    tests = {test: F.bit_or(states.by_name(dimension)) for test, dimension in NAME_TESTS.items()}
-    lists = name_lists(states.gold, [GENRE, PLATFORM], **tests)
     versions = game_versions(states.gold.games, *headline.MEDIANS, states.by_row().alias("by_row"))
-    selected = _selected(versions.join(lists, "game_id"))
+    selected = _selected(versions.join(states.lists(), "game_id"))
 
     mask, of_game = F.col("states"), Window.partitionBy("game_id").orderBy("game_id")
     earlier = F.bit_or(mask).over(of_game.rowsBetween(Window.unboundedPreceding, -1))
@@ -108,7 +111,7 @@ def kpis(states: States) -> DataFrame:
         .groupBy(F.col("selected").alias("states"), "figure", "member_name", "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    every_state = lists.sparkSession.tvf.explode(states.ids()).toDF("state_id")
+    every_state = versions.sparkSession.tvf.explode(states.ids()).toDF("state_id")
     return headline.figures(union_all([states.spread(by_mask), every_state]), ["state_id"])
 
 
@@ -128,10 +131,11 @@ def top_members(states: States) -> DataFrame:
 
 def both_matrices(states: States) -> DataFrame:
     """Each state's count matrix, with medians in the cells that the rating matrix has too."""
-    axes = Axes.of(states.gold)
-    profiles = materialize(states.profiles(**axes.masks()))
-    games = axes.in_cells(_selected(profiles), COUNT_MATRIX)
-    rated = axes.in_cells(states.rows(profiles).where(F.col("rating") > 0), RATING_MATRIX)
+    lists = materialize(states.lists())
+    axes = Axes.of(lists)
+    accepted = states.gold.games.groupBy("game_id").agg(F.bit_or(states.by_row()).alias("by_row"))
+    games = axes.in_cells(_selected(accepted.join(lists, "game_id")), COUNT_MATRIX)
+    rated = axes.in_cells(states.rows(lists).where(F.col("rating") > 0), RATING_MATRIX)
     by_mask = [
         games.groupBy("states", *CELL).agg(F.count("*").alias("games")),
         rated.groupBy("states", *CELL, "rating").agg(F.count("*").alias("weight")),

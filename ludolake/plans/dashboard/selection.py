@@ -1,11 +1,11 @@
 """The dashboard's four cross-filters and the games they select.
 
 A game has to pass three tests, each in a table of its own: one of its genres, one of its platforms
-and one of its rows must match. The tables are not joined for this. They meet in one aggregation by
-game, which every task starts on its own rows, so no game or name is a hot key.
+and one of its rows must match. The two pair tables are not joined for this. They meet in one
+aggregation by game, so a game's names never multiply and no name is a hot key.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import year_label
 from ludolake.functions.text import ANYTHING, matches
-from ludolake.operators.frames import named, union_all
+from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.pairs import game_versions, name_lists
 from ludolake.schemas import GENRE, PLATFORM, Dimension
@@ -57,60 +57,48 @@ ALL = Filters()
 class Selection:
     """The part of gold that one setting selects, in the forms that the charts need.
 
-    ``summaries`` are aggregates over all genre and platform pairs of a game, matching or not.
+    ``lists``, once gathered, has every game's ``genres`` and ``platforms`` with their tests.
     """
 
     gold: Gold
     filters: Filters = ALL
-    computed_profiles: DataFrame | None = None
+    lists: DataFrame | None = None
 
-    def for_reuse(self, **summaries: Column) -> "Selection":
-        """The same selection with every game tested and summarised now, for several readers."""
-        profiles = self._profiles(TESTS, summaries, matches_only=False)
-        return replace(self, computed_profiles=materialize(profiles))
+    def with_names(self, reused: bool = False) -> "Selection":
+        """The same selection, whose rows and versions carry all names of their game.
 
-    def games(self, **summaries: Column) -> DataFrame:
-        """One row per selected ``game_id``."""
-        return self._passing(TESTS, summaries)
+        Names that are to be ``reused`` by several readers are gathered now.
+        """
+        if self.lists is not None:
+            return self
+        tests = {test: F.bool_or(self.filters.accepts_name(d)) for test, d in NAME_TESTS.items()}
+        lists = name_lists(self.gold, [GENRE, PLATFORM], **tests)
+        return replace(self, lists=materialize(lists) if reused else lists)
 
-    def rows(self, **summaries: Column) -> DataFrame:
+    def rows(self) -> DataFrame:
         """Every selected row of the games table, repeats included."""
-        accepted = self.gold.games.where(self.filters.accepts_row())
-        return join_lookup(accepted, self._passing(NAME_TESTS, summaries), "game_id")
+        return join_lookup(self._accepted(), self._passing(NAME_TESTS), "game_id")
 
     def versions(self, *columns: str | Column, all_years: bool = False) -> DataFrame:
         """The distinct values of ``columns`` in a game's selected rows, with their ``copies``."""
-        accepted = self.gold.games.where(self.filters.accepts_row(all_years))
-        passing = self._passing(NAME_TESTS, {})
-        return game_versions(accepted, *columns).join(passing, "game_id", "semi")
-
-    def versions_with_names(self, *columns: str) -> DataFrame:
-        """:meth:`versions` with all ``genres`` and ``platforms`` of the game."""
-        tests = {test: F.bool_or(self.filters.accepts_name(d)) for test, d in NAME_TESTS.items()}
-        passing = name_lists(self.gold, [GENRE, PLATFORM], **tests).where(" AND ".join(tests))
-        accepted = self.gold.games.where(self.filters.accepts_row())
-        return game_versions(accepted, *columns).join(passing, "game_id")
+        versions = game_versions(self._accepted(all_years), *columns)
+        return versions.join(self._passing(NAME_TESTS), "game_id")
 
     def pairs(self, dimension: Dimension) -> DataFrame:
         """A dimension's pairs for the games that pass every filter but the dimension's own."""
-        others = [test for test in TESTS if test != f"by_{dimension.name}"]
-        return self.gold.pairs(dimension).join(self._passing(others, {}), "game_id", "semi")
-
-    def _passing(self, tests: Collection[str], summaries: Mapping[str, Column]) -> DataFrame:
-        profiles = self.computed_profiles
-        if profiles is None:
-            profiles = self._profiles(tests, summaries, matches_only=not summaries)
-        return profiles.where(" AND ".join(tests)).select("game_id", *summaries)
-
-    def _profiles(
-        self, tests: Collection[str], summaries: Mapping[str, Column], matches_only: bool
-    ) -> DataFrame:
-        """Each game's test results and summaries. ``matches_only`` filters pairs in the scan."""
-        accepted = self.gold.games.where(self.filters.accepts_row())
-        evidence = {"by_row": accepted.select("game_id", F.lit(True).alias("by_row"))}
-        for test, dimension in NAME_TESTS.items():
-            pairs = self.gold.pairs(dimension)
-            judged = pairs.withColumn(test, self.filters.accepts_name(dimension))
-            evidence[test] = judged.where(test) if matches_only else judged
-        by_game = union_all(evidence[test] for test in tests).groupBy("game_id")
-        return by_game.agg(*[F.bool_or(test).alias(test) for test in tests], *named(summaries))
+        others = {test: each for test, each in NAME_TESTS.items() if each != dimension}
+        games = game_versions(self._accepted()).join(self._passing(others), "game_id")
+        return self.gold.pairs(dimension).join(games, "game_id", "semi")
+
+    def _accepted(self, all_years: bool = False) -> DataFrame:
+        return self.gold.games.where(self.filters.accepts_row(all_years))
+
+    def _passing(self, tests: Mapping[str, Dimension]) -> DataFrame:
+        """One row per game whose names pass the tests. Without lists, only matches are read."""
+        if self.lists is not None:
+            return self.lists.where(" AND ".join(tests)).drop(*NAME_TESTS)
+        evidence = union_all(
+            self.gold.pairs(each).where(self.filters.accepts_name(each)) for each in tests.values()
+        )
+        matched = [(F.count(each.name_column) > 0).alias(test) for test, each in tests.items()]
+        return evidence.groupBy("game_id").agg(*matched).where(" AND ".join(tests)).drop(*tests)
