@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import join_lookup
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, release
 
 
 def star_links(keyed: DataFrame, may_be_hub: Column | None = None) -> DataFrame:
@@ -29,7 +29,10 @@ def components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest("node", "hub"), F.least("node", "hub")).toDF("high", "low")
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        halfway = materialize(_large_star(edges))
+        release(edges)
+        edges = materialize(_small_star(halfway))
+        release(halfway)
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     leaves = join_lookup(edges, sizes, "low").select("high", "low", "size")

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,7 @@ from ludolake.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,22 +38,41 @@ def new_folder(spark: SparkSession) -> str:
     return files.join(shared_folder(spark), f"ludolake-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, into a Parquet table that cuts their lineage.
+def temporary_folder(spark: SparkSession) -> str:
+    """A :func:`new_folder` that is removed again.
 
-    Unlike a checkpoint, the table is compressed, each reader scans only its own columns, and Spark
-    plans joins by its true size. It is removed at the end of the enclosing
-    :func:`temporary_tables` block, or else when the application ends.
+    That happens at the end of the enclosing :func:`temporary_tables` block, or else when the
+    application ends.
     """
-    spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder)
     system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
     if (removals := _removals.get()) is None:
         system.deleteOnExit(location)
     else:
         removals.callback(system.delete, location, True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, into a Parquet table in a temporary folder, which cuts their lineage.
+
+    Unlike a checkpoint, the table is compressed, each reader scans only its own columns, and Spark
+    plans joins by its true size.
+    """
+    spark = rows.sparkSession
+    folder = temporary_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, as soon as nothing more will read them."""
+    for table in tables:
+        system, location = files.resolve(table.sparkSession, _folders.pop(table))
+        system.delete(location, True)
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
