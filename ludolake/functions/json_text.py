@@ -1,24 +1,51 @@
-"""Reading JSON that is stored as text and may be damaged."""
+"""Reading JSON that is stored as text and may be damaged.
 
-from collections.abc import Callable, Mapping, Sequence
+Asked for text, Spark's parser gives a string's content but any other value's JSON, so the string
+``"[1]"`` and the list ``[1]`` come out alike. Where that matters, the JSON is first *marked*: a
+space goes after every quote. Between values it means nothing, and every string then starts with it.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, getitem
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludolake.schemas import BOOLEAN, STRING, struct_of
+from ludolake.functions.binding import let
+from ludolake.schemas import STRING, struct_of
+
+MARK = " "
 
 # The shape of an object whose content is checked and skipped, which is the fastest way to read it.
 ANY_OBJECT = struct_of()
 
+# The shape of a marked object with all its keys, repeated ones too, in their order.
+FIELDS = T.MapType(STRING, STRING)
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damage"}
+_TYPE_BY_START = {MARK: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
 
 def parse_json(text: Column, shape: T.DataType) -> Column:
-    """The value that ``text`` holds, or null if it is no valid JSON of that shape."""
-    return _parse_together({"value": text}, {"value": shape}, lambda read: read["value"])
+    """The value that ``text`` holds, or null unless it is exactly one JSON value of that shape.
+
+    ``from_json`` stops after the first value. So the text is read as a map entry between two keys
+    made of its own hash, which it cannot forge. If anything trails the value, other keys come out.
+    """
+
+    def sealed(text: Column, key: Column) -> Column:
+        parts = ['{"sealed":{"', key, '":', text, ',"', key, '.":null}}']
+        wrapper = struct_of(sealed=T.MapType(STRING, shape), _damage=STRING)
+
+        def if_intact(read: Column) -> Column:
+            is_alone = F.map_keys(read["sealed"]) == F.array(key, F.concat(key, F.lit(".")))
+            return F.when(read["_damage"].isNull() & is_alone, F.map_values(read["sealed"])[0])
+
+        return let(F.from_json(F.concat(*map(F.lit, parts)), wrapper, _STRICT), if_intact)
+
+    return let(text, lambda once: let(F.hex(F.xxhash64(once)), lambda key: sealed(once, key)))
 
 
 def is_json_object(text: Column) -> Column:
@@ -27,67 +54,94 @@ def is_json_object(text: Column) -> Column:
 
 
 def field_text(text: Column, name: str) -> Column:
-    """One field of a small JSON object, as text. The brackets make trailing text an error."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.try_variant_get(listed, f"$[0].{name}", "string")
+    """One field of a JSON object, as text. Of a repeated key, the last value counts."""
+    return parse_json(text, _shape_along([name]))[name]
 
 
 def list_values(paths: Mapping[str, Sequence[str]]) -> Column:
     """A struct with one array per JSON list column: the text at its path in each element.
 
     An element without that value gives a null entry, and a lone object counts as a list of one.
-    Anything else, such as blank or cut-off text, gives a null array.
-
-    Starting the parser costs as much as reading a short list, so a row's lists are read in one
-    call. Only a row with something unusual in it is then read list by list.
+    Anything else, such as blank or cut-off text, gives a null array. Each column is read alone.
     """
+    return F.struct(*[_values_along(F.col(name), path).alias(name) for name, path in paths.items()])
 
-    def extract(read: Column) -> Column:
-        values = [reduce(getitem, paths[name], read[name]).alias(name) for name in paths]
-        return F.when(reduce(and_, [read[name].isNotNull() for name in paths]), F.struct(*values))
 
-    texts = {name: F.col(name) for name in paths}
-    shapes = {name: T.ArrayType(_shape_along(path)) for name, path in paths.items()}
-    one_by_one = [_element_values(texts[name], path).alias(name) for name, path in paths.items()]
-    return F.coalesce(_parse_together(texts, shapes, extract), F.struct(*one_by_one))
+def marked(text: Column) -> Column:
+    """The JSON with every string marked, after writing any quote that is given by its code."""
+    by_code = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"')
+    plain = F.when(text.contains("u0022"), by_code).otherwise(text)
+    return F.replace(plain, F.lit('"'), F.lit('"' + MARK))
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, string, array, object or number."""
-    by_prefix = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
-    names = F.create_map(*[F.lit(text) for entry in by_prefix.items() for text in entry])
-    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
-
-
-def _parse_together(
-    texts: Mapping[str, Column],
-    shapes: Mapping[str, T.DataType],
-    extract: Callable[[Column], Column],
-) -> Column:
-    """What ``extract`` makes of the struct of parsed texts; null if any of them is damaged.
-
-    ``from_json`` stops reading after the first value. Here the texts are the fields of one object
-    that ends in a marker, so that anything trailing a value counts as damage.
+    """The type of a value from marked JSON: null, boolean, number, string, array or object."""
+    kind = F.when(value.isNull(), "null")
+    for start, name in _TYPE_BY_START.items():
+        kind = kind.when(value.startswith(start), name)
+    return kind.otherwise("number")
+
+
+def plain_text(value: Column) -> Column:
+    """A key or value from marked JSON: the content of a string, or the JSON of anything else."""
+    unmarked = F.replace(value, F.lit('"' + MARK), F.lit('"'))
+    return F.when(value.startswith(MARK), F.substr(unmarked, F.lit(2))).otherwise(unmarked)
+
+
+def json_of(value: Column) -> Column:
+    """A key or value from marked JSON, as JSON. Null stays null."""
+    quoted = F.btrim(F.to_json(F.array(plain_text(value))), F.lit("[]"))
+    return F.when(value.startswith(MARK), quoted).otherwise(plain_text(value))
+
+
+def marked_names(names: Sequence[str]) -> Column:
+    """The keys that plain field names have in marked JSON."""
+    return F.split(F.lit(",".join(MARK + name for name in names)), ",")
+
+
+def last_values(fields: Column, keys: Column) -> Column:
+    """The last value that each key has in some :data:`FIELDS`; null if it is absent."""
+
+    def look_up(backwards: Column) -> Column:
+        def value(key: Column) -> Column:
+            place = F.size(fields) - F.array_position(backwards, key)
+            return F.get(F.map_values(fields), place.cast("int"))
+
+        return F.transform(keys, value)
+
+    return let(F.reverse(F.map_keys(fields)), look_up)
+
+
+def described(fields: Column, with_values: bool = False) -> Column:
+    """Each ``field_name`` of some :data:`FIELDS` once, with its last value's ``json_type``.
+
+    The ``field_value``, if wanted, is JSON text.
     """
-    parts = []
-    for name, text in texts.items():
-        parts += [F.lit(("," if parts else "{") + f'"{name}":'), text]
-    document = F.concat(*parts, F.lit(',"_end":true}'))
-    parsed = F.from_json(document, struct_of(**shapes, _end=BOOLEAN, _damage=STRING), _STRICT)
 
-    def if_intact(read: Column) -> Column:
-        return F.when(read["_end"] & read["_damage"].isNull(), extract(read))
+    def describe(key: Column, value: Column) -> Column:
+        parts = [plain_text(key).alias("field_name"), json_type(value).alias("json_type")]
+        if with_values:
+            parts.append(F.coalesce(json_of(value), F.lit("null")).alias("field_value"))
+        return F.struct(*parts)
 
-    # As the only element of an array, the parsed value is computed once however often it is used.
-    return F.transform(F.array(parsed), if_intact)[0]
+    keys = F.array_distinct(F.map_keys(fields))
+    return let(keys, lambda once: F.zip_with(once, last_values(fields, once), describe))
 
 
 def _shape_along(path: Sequence[str]) -> T.DataType:
     return struct_of(**{path[0]: _shape_along(path[1:])}) if path else STRING
 
 
-def _element_values(text: Column, path: Sequence[str]) -> Column:
-    lone_object = F.when(is_json_object(text), F.array(text))
-    elements = F.coalesce(parse_json(text, T.ArrayType(STRING)), lone_object)
-    return F.transform(elements, lambda element: F.get_json_object(element, ".".join(["$", *path])))
+def _values_along(text: Column, path: Sequence[str]) -> Column:
+    """A regular list is read in one go, and any other element by element."""
+    shape = _shape_along(path)
+
+    def if_object(element: Column) -> Column:
+        return F.when(element.startswith("{"), plain_text(element))
+
+    objects = F.coalesce(
+        F.transform(parse_json(marked(text), T.ArrayType(STRING)), if_object),
+        F.when(is_json_object(text), F.array(text)),
+    )
+    one_by_one = F.transform(objects, lambda element: F.from_json(element, shape))
+    return reduce(getitem, path, F.coalesce(parse_json(text, T.ArrayType(shape)), one_by_one))

@@ -1,48 +1,106 @@
 """Reading the body of a page response: ``{"count": n, "results": [record, ...], ...}``."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludolake.functions.json_text import ANY_OBJECT, is_json_object, json_type, parse_json
-from ludolake.schemas import LONG, RECORD, STRING, struct_of
+from ludolake.functions import json_text
+from ludolake.functions.binding import let
+from ludolake.functions.json_text import ANY_OBJECT, FIELDS, json_of, last_values, marked_names
+from ludolake.schemas import BOOLEAN, DOUBLE, LONG, NESTED_FIELDS, RECORD, STRING, struct_of
 
 
-def page_results(body: Column, element: T.DataType) -> Column:
+def page_results(body: Column, element: T.DataType, key: str = "results") -> Column:
     """The ``results`` array read with the given element type; null if the body has none."""
-    return parse_json(body, struct_of(results=T.ArrayType(element)))["results"]
+    return json_text.parse_json(body, struct_of(**{key: T.ArrayType(element)}))[key]
 
 
 def page_size(body: Column) -> Column:
     """The number of results: 0 without a results array, null if the body is no JSON object."""
     sizes = [F.array_size(page_results(body, element)) for element in (ANY_OBJECT, STRING)]
-    return F.coalesce(*sizes, F.when(is_json_object(body), 0))
+    return F.coalesce(*sizes, F.when(json_text.is_json_object(body), 0))
+
+
+def page_fields(body: Column) -> Column:
+    """The marked fields of each result, whatever their names; null for one that is no object."""
+
+    def if_object(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, FIELDS))
+
+    text, key = json_text.marked(body), json_text.MARK + "results"
+    one_by_one = F.transform(page_results(text, STRING, key), if_object)
+    return F.coalesce(page_results(text, FIELDS, key), one_by_one)
 
 
 def page_records(body: Column, record: T.StructType = RECORD) -> Column:
-    """The results as records, by default with all fields of bronze.
+    """The results as :func:`declared_fields`, by default with all fields of bronze."""
+    return F.transform(page_fields(body), lambda fields: declared_fields(fields, record))
+
 
-    Lists and objects are declared as text, so the parser copies them out as JSON whatever keys
-    they hold. A value of the wrong type is null, as are all fields of an element that is no object.
+def declared_fields(fields: Column, record: T.StructType = RECORD) -> Column:
+    """One result of :func:`page_fields` as a record, with its nested values as JSON text.
+
+    A value that its column cannot hold is null, as are all fields of an element that is no object.
+    A count may be written in any way that makes a whole number, such as 3.0 or 1e2.
     """
-    one_by_one = F.transform(page_results(body, STRING), lambda text: F.from_json(text, record))
-    return F.coalesce(page_results(body, record), one_by_one)
+    by_reader = defaultdict(list)
+    for field in record:
+        reader = json_of if field.name in NESTED_FIELDS else _READERS[field.dataType]
+        by_reader[reader].append(field.name)
+    read = [
+        F.transform(last_values(fields, marked_names(names)), reader).alias(names[0])
+        for reader, names in by_reader.items()
+    ]
 
+    def as_record(groups: Column) -> Column:
+        values = {
+            name: groups[names[0]][place]
+            for names in by_reader.values()
+            for place, name in enumerate(names)
+        }
+        return F.struct(*[values[name].alias(name) for name in record.names])
 
-def page_field_types(body: Column) -> Column:
-    """Per result, each ``field_name`` with its ``json_type``; null if the result is no object."""
+    return let(F.struct(*read), as_record)
+
+
+def unknown_fields(fields: Column) -> Column:
+    """The fields of a result that bronze does not declare, as a JSON object; null if none."""
 
-    def describe(field: Column) -> Column:
-        kind = json_type(field["value"])
-        return F.struct(field["key"].alias("field_name"), kind.alias("json_type"))
+    def entry(key: Column, value: Column) -> Column:
+        return F.concat(json_of(key), F.lit(":"), F.coalesce(json_of(value), F.lit("null")))
 
-    def layout(record: Column) -> Column:
-        fields = F.try_variant_get(record, "$", "map<string, variant>")
-        return F.transform(F.map_entries(fields), describe)
+    def as_object(keys: Column) -> Column:
+        entries = F.array_join(F.zip_with(keys, last_values(fields, keys), entry), ",")
+        return F.when(F.size(keys) > 0, F.concat(F.lit("{"), entries, F.lit("}")))
 
-    return F.transform(page_results(body, T.VariantType()), layout)
+    return let(F.array_except(F.map_keys(fields), marked_names(RECORD.names)), as_object)
+
+
+def page_field_types(body: Column) -> Column:
+    """Per result, each ``field_name`` with its ``json_type``; null if the result is no object."""
+    return F.transform(page_fields(body), lambda fields: json_text.described(fields))
 
 
 def announced_count(body: Column) -> Column:
     """The number of records that the service says the whole crawl will bring."""
-    return parse_json(body, struct_of(count=LONG))["count"]
+    return let(json_text.field_text(body, "count"), _whole_number)
+
+
+def _number(value: Column) -> Column:
+    # The parser puts NaN and Infinity in quotes.
+    return F.btrim(value, F.lit('"')).try_cast(DOUBLE)
+
+
+def _whole_number(value: Column) -> Column:
+    number = _number(value)
+    return F.coalesce(value.try_cast(LONG), F.when(number == F.rint(number), number.try_cast(LONG)))
+
+
+_READERS = {
+    STRING: json_text.plain_text,
+    LONG: _whole_number,
+    DOUBLE: _number,
+    BOOLEAN: lambda value: value.try_cast(BOOLEAN),
+}

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.pages import page_records
+from ludolake.functions.binding import let
+from ludolake.functions.json_text import FIELDS, described, marked, parse_json
+from ludolake.functions.pages import declared_fields, page_fields, unknown_fields
 from ludolake.operators.frames import in_parallel
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.picks import first_per_key
 from ludolake.plans.medallion import crawls
 from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
-from ludolake.schemas import BRONZE_GAMES
+from ludolake.schemas import BRONZE_GAMES, UNKNOWN_FIELDS
 from ludolake.sources.lake import Lake
-from ludolake.sources.scratch import materialize, temporary_tables
+from ludolake.sources.scratch import materialize, materialize_and_measure, temporary_tables
 from ludolake.sources.tables import Manifest
 
 log = logging.getLogger(__name__)
@@ -25,13 +26,26 @@ MAX_LOGGED_FAILURES = 100
 
 
 def records_of(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per result of each response: the keys, its ``slot`` from 1 and the record."""
-    listed = F.posexplode(page_records(F.col("body"))).alias("index", "record")
+    """One row per result of each response: the keys, its ``slot`` from 1 and the record.
+
+    Fields that no column declares are kept together, as the JSON object ``unknown_fields``.
+    """
+    listed = F.posexplode(page_fields(F.col("body"))).alias("index", "fields")
     return responses.select(*keys, listed).select(
-        *keys, (F.col("index") + 1).alias("slot"), "record.*"
+        *keys,
+        (F.col("index") + 1).alias("slot"),
+        F.inline(F.array(declared_fields(F.col("fields")))),
+        unknown_fields(F.col("fields")).alias(UNKNOWN_FIELDS),
     )
 
 
+def unknown_field_values(landed: DataFrame) -> DataFrame:
+    """One row per landed record and undeclared field: its name, JSON type and value as JSON."""
+    fields = parse_json(marked(F.col(UNKNOWN_FIELDS)), FIELDS)
+    values = F.inline(let(fields, lambda once: described(once, with_values=True)))
+    return landed.where(F.col(UNKNOWN_FIELDS).isNotNull()).select(*PAGE_KEY, "slot", "id", values)
+
+
 @temporary_tables()
 def land(responses: DataFrame, lake: Lake, stamp: str = "") -> list[Manifest]:
     """Replace the bronze table with the records that each crawl fetched before its stop.
@@ -39,15 +53,19 @@ def land(responses: DataFrame, lake: Lake, stamp: str = "") -> list[Manifest]:
     A crawl that stops at a bad page is incomplete by an unknown amount. It lands nothing and is
     listed, with that page, in the ``failed_crawls`` table.
     """
-    sized = crawls.sized_requests(responses)
-    pages = materialize(sized.groupBy(*PAGE_KEY).agg(crawls.answer_size().alias("size")))
-    stops = materialize(crawls.stops(pages))
+    pages = materialize(crawls.answers(crawls.sized_requests(responses)))
+    stops, unfinished = materialize_and_measure(
+        crawls.stops(pages), F.count_if(F.col("outcome") == "unfinished")
+    )
+    if unfinished:
+        log.warning("%d crawls end before an empty page, so they may be cut short", unfinished)
     failed = F.col("outcome") == "failed"
 
     to_land = join_lookup(pages, stops.where(~failed), "crawl_id").where(crawls.is_before_stop())
-    candidates = responses.where(crawls.is_answer() & crawls.is_ok()).select(*REQUEST_KEY, "body")
-    # Choosing the answer and the join share their key, so bodies are shuffled only once.
-    answers = first_per_key(candidates, PAGE_KEY, ["attempt"]).join(to_land, list(PAGE_KEY), "semi")
+    bodies = responses.select(*REQUEST_KEY, "body").join(to_land, list(REQUEST_KEY))
+    # Only bodies that were logged twice have to meet each other.
+    repeated = bodies.where(F.col("copies") > 1).dropDuplicates(list(PAGE_KEY))
+    answers = bodies.where(F.col("copies") == 1).unionByName(repeated)
 
     tables = {
         BRONZE_GAMES: records_of(answers, PAGE_KEY),

@@ -41,6 +41,13 @@ def answer_size() -> Column:
     return F.min_by("size", F.when(is_answer(), F.col("attempt")))
 
 
+def answers(sized: DataFrame) -> DataFrame:
+    """Per logged page, its first answer's ``attempt``, ``size`` and ``copies`` in the log."""
+    answer = F.min_by(F.struct("attempt", "size", "copies"), F.when(is_answer(), F.col("attempt")))
+    requests = sized.groupBy(*REQUEST_KEY, "status", "size").agg(F.count("*").alias("copies"))
+    return requests.groupBy(*PAGE_KEY).agg(answer.alias("answer")).select(*PAGE_KEY, "answer.*")
+
+
 def stops(pages: DataFrame) -> DataFrame:
     """Each crawl's ``stop_page`` and ``outcome``, given the ``size`` of its logged pages.
 

@@ -8,27 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake import schemas
-from ludolake.operators.frames import union_all
 from ludolake.plans.medallion import bronze, export, flat, gold, refresh, silver
 from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, TAG
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import input_fingerprint, read_as_stored, read_to_parse
+from ludolake.sources.inputs import input_fingerprint, read_checked, read_to_parse
 from ludolake.sources.lake import Lake
 
 
 def ingest_pages_to_bronze(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the logged pages of each crawl, up to its first empty page, as the bronze table."""
     lake = Lake.at(spark, root)
-    bronze.land(read_to_parse(spark, folder, "api_responses"), lake)
+    bronze.land(read_checked(spark, folder, "api_responses"), lake)
     landed = lake.table("bronze", BRONZE_GAMES).read(schemas.LANDED_BRONZE)
     return landed.drop(*schemas.UNUSED_FIELDS)
 
 
+def land_unknown_fields(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Land the logged pages; returns the fields in written bronze that no column declares."""
+    lake = Lake.at(spark, root)
+    bronze.land(read_checked(spark, folder, "api_responses"), lake)
+    return bronze.unknown_field_values(lake.table("bronze", BRONZE_GAMES).read())
+
+
 def bronze_to_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Clean, deduplicate and normalise bronze; returns all silver rows under their table's name."""
     lake = Lake.at(spark, root)
     silver.build_silver(_read_bronze(spark, folder), lake)
-    rows = _stacked(gold.read_silver(lake))
+    rows = gold.stacked(gold.read_silver(lake))
     return rows.select("table_name", "game_id", "member_id", "member_name", *flat.ATTRIBUTES)
 
 
@@ -37,7 +43,7 @@ def silver_to_gold(spark: SparkSession, folder: str, root: str | None = None) ->
     lake = Lake.at(spark, root)
     silver.build_silver(_read_bronze(spark, folder), lake)
     gold.build_gold(lake)
-    rows = _stacked({name: Gold.in_lake(lake).table(name) for name in schemas.GOLD})
+    rows = gold.stacked({name: Gold.in_lake(lake).table(name) for name in schemas.GOLD})
     return rows.select("table_name", "game_id", "member_name", *schemas.GOLD_COLUMNS[1:])
 
 
@@ -67,7 +73,7 @@ def full_refresh(
     lake = Lake.at(spark, root)
     serving = serving or lake.serving_path
     stamp = input_fingerprint(spark, folder, "api_responses")
-    refresh.refresh(read_to_parse(spark, folder, "api_responses"), stamp, lake, serving)
+    refresh.refresh(read_checked(spark, folder, "api_responses"), stamp, lake, serving)
     return gold.games_with_pair_counts(Gold.exported(spark, serving))
 
 
@@ -91,16 +97,4 @@ def tag_dimension(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def _read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze with its declared schema, less the unused fields that its files do not have."""
-    absent = set(schemas.UNUSED_FIELDS) - set(read_as_stored(spark, folder, BRONZE_GAMES).columns)
-    return read_to_parse(spark, folder, BRONZE_GAMES).drop(*absent)
-
-
-def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
-    """The rows of several tables in one frame, with common names for keys and members."""
-    common = {dimension.id_column: "member_id" for dimension in DIMENSIONS}
-    common |= {dimension.name_column: "member_name" for dimension in DIMENSIONS}
-    return union_all(
-        rows.withColumnsRenamed(common).withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
+    return read_checked(spark, folder, BRONZE_GAMES, optional=schemas.UNUSED_FIELDS)

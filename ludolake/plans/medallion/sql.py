@@ -10,15 +10,27 @@ from ludolake.plans.shared_sql import (
     bronze_pairs,
     cleaned,
     members,
+    record_fields,
 )
 
+_LANDED = """(
+    SELECT crawl_id, page, generate_subscripts(results, 1)::INTEGER AS slot,
+        unnest(results) AS record
+    FROM answers JOIN stops USING (crawl_id)
+    WHERE outcome <> 'failed' AND page >= 1 AND page < stop_page)"""
+
 INGEST_PAGES_TO_BRONZE = f"""
 WITH {CRAWLS}
-SELECT crawl_id, page, slot::INTEGER AS slot, {RECORD_FIELDS}
-FROM (
-    SELECT crawl_id, page, generate_subscripts(results, 1) AS slot, unnest(results) AS record
-    FROM answers JOIN stops USING (crawl_id)
-    WHERE outcome <> 'failed' AND page >= 1 AND page < stop_page)
+SELECT crawl_id, page, slot, {RECORD_FIELDS} FROM {_LANDED}
+"""
+
+LAND_UNKNOWN_FIELDS = f"""
+WITH {CRAWLS}
+SELECT crawl_id, page, slot, try_cast(record ->> 'id' AS BIGINT) AS id,
+    field_name, json_type, field_value
+FROM {record_fields(_LANDED, "crawl_id, page, slot")}
+WHERE field_name = 'record_no'
+   OR field_name NOT IN (SELECT column_name FROM (DESCRIBE bronze_games))
 """
 
 _GAMES_AND_PAIRS = f"""

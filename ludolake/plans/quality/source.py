@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import MICROS_PER_SECOND
 from ludolake.functions.pages import announced_count, page_field_types, page_records, page_size
-from ludolake.operators.frames import named
+from ludolake.operators.frames import named, union_all
 from ludolake.operators.joins import join_lookup
+from ludolake.operators.ordering import with_row_numbers
 from ludolake.operators.picks import first_per_key
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.medallion import crawls
 from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
 from ludolake.schemas import LONG, struct_of
 from ludolake.sources.crawler import FIRST_BACKOFF, MAX_BACKOFF
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, materialize_and_measure
 
 
 def crawl_audit(responses: DataFrame) -> DataFrame:
@@ -93,26 +94,36 @@ def retry_audit(responses: DataFrame) -> DataFrame:
 def field_census(responses: DataFrame, bronze_columns: Sequence[str]) -> DataFrame:
     """How many records have each field with each JSON type or lack it, and since when.
 
-    Records are first reduced to their layouts, the fields and types without the values. Bodies are
-    never shuffled, and absent fields are worked out per distinct layout instead of per record.
+    Records are first reduced to their layouts, the fields and types without the values, so bodies
+    are never shuffled. Layouts are numbered by age. A field is first absent at the least number
+    that it skips, which is found without pairing fields with the layouts that lack them.
     """
     typed = page_field_types(F.col("body")).alias("layouts")
     pages = responses.where(crawls.is_ok()).select(*REQUEST_KEY, "fetched_at", typed)
-    layouts = materialize(
+    layouts = (
         pages.dropDuplicates(list(REQUEST_KEY))
         .select(F.explode(F.array_compact("layouts")).alias("layout"), "fetched_at")
         .groupBy("layout")
         .agg(F.count("*").alias("records"), F.min("fetched_at").alias("first_seen"))
     )
-    all_fields = layouts.select(F.inline("layout")).agg(F.collect_set("field_name")).scalar()
-    with_absent = layouts.withColumn("absent", F.array_except(all_fields, "layout.field_name"))
-
-    def as_absent(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), F.lit("absent").alias("json_type"))
+    numbered, total = materialize_and_measure(
+        with_row_numbers(layouts, "age", ["first_seen", "layout"]), F.sum("records")
+    )
+    fields = numbered.select("age", "records", "first_seen", F.inline("layout"))
+    present = fields.groupBy("field_name", "json_type").agg(
+        F.sum("records").alias("record_count"), F.min("first_seen").alias("first_seen")
+    )
 
-    return (
-        with_absent.select("*", F.inline(F.concat("layout", F.transform("absent", as_absent))))
-        .groupBy("field_name", "json_type")
-        .agg(F.sum("records").alias("record_count"), F.min("first_seen").alias("first_seen"))
-        .withColumn("in_bronze", F.col("field_name").isin(*bronze_columns))
+    due = F.explode(F.array(F.lit(1), F.col("age") + 1)).alias("age")
+    first_skipped = F.min(F.when(F.col("records").isNull(), F.col("age")))
+    gaps = (
+        union_all([fields, fields.select("field_name", due)])
+        .groupBy("field_name", "age")
+        .agg(F.max("records").alias("records"))
+        .groupBy("field_name")
+        .agg(first_skipped.alias("age"), ((total or 0) - F.sum("records")).alias("record_count"))
+    )
+    absent = join_lookup(gaps, numbered, "age").withColumn("json_type", F.lit("absent"))
+    return present.union(absent.select(*present.columns)).withColumn(
+        "in_bronze", F.col("field_name").isin(*bronze_columns)
     )

@@ -105,6 +105,20 @@ def bronze_pairs(column: str, name: str) -> str:
     ) WHERE trim({name}, ' ') <> '')"""
 
 
+def record_fields(records: str, key: str) -> str:
+    """Rows with a JSON ``record``, once per field. Of a repeated field, the last value counts."""
+    return f"""(
+    SELECT *, CASE WHEN kind IN ('bigint', 'ubigint', 'double') THEN 'number'
+                   WHEN kind = 'varchar' THEN 'string' ELSE kind END AS json_type
+    FROM (
+        SELECT *, unnest(json_keys(record)) AS field_name,
+            generate_subscripts(json_keys(record), 1) AS field_no,
+            lower(unnest(json_type(record, '$.*'))) AS kind,
+            coalesce(unnest(json_extract(record, '$.*'))::VARCHAR, 'null') AS field_value
+        FROM {records} WHERE json_type(record) = 'OBJECT')
+    QUALIFY row_number() OVER (PARTITION BY {key}, field_name ORDER BY field_no DESC) = 1)"""
+
+
 USABLE_BRONZE = f"(SELECT * FROM {cleaned('bronze_games')} WHERE usable)"
 
 LATEST_UPDATES = f"""(

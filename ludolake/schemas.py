@@ -128,6 +128,18 @@ UNUSED_FIELDS = tuple(_UNUSED_TYPES)
 
 RECORD = struct_of(**_CORE_TYPES, **_UNUSED_TYPES)
 
+# The fields that bronze holds as JSON text, and its column for all fields that are not declared.
+NESTED_FIELDS = (
+    *LISTS,
+    "esrb_rating",
+    "tags",
+    "parent_platforms",
+    "ratings",
+    "added_by_status",
+    "short_screenshots",
+)
+UNKNOWN_FIELDS = "unknown_fields"
+
 RESPONSES = struct_of(
     crawl_id=LONG, page=INT, attempt=INT, fetched_at=TIMESTAMP, status=INT, body=STRING
 )

@@ -29,10 +29,21 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since 1970."""
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, length and time of last change of a file, or of every file below a folder."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    found, entries = [], system.listFiles(location, True)
+    while entries.hasNext():
+        entry = entries.next()
+        found.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
+def move_if_free(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` if it exists and ``target`` does not."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if system.exists(old) and not system.exists(new) and not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -2,11 +2,13 @@
 
 import hashlib
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake import schemas
 from ludolake.sources import files
+from ludolake.sources.tables import require_columns
 
 INPUT_SCHEMAS = {
     "api_responses": schemas.RESPONSES,
@@ -57,8 +59,19 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(folder, name))
 
 
+def read_checked(
+    spark: SparkSession, folder: str, name: str, optional: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`read_to_parse` for a job that replaces tables: it fails at once on a missing column.
+
+    The ``optional`` columns that the files lack are left out.
+    """
+    stored = read_as_stored(spark, folder, name).schema
+    require_columns(name, stored, INPUT_SCHEMAS[name], optional)
+    return read_to_parse(spark, folder, name).drop(*set(optional).difference(stored.names))
+
+
 def input_fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
-    """A digest of the place, size and age of input tables: it changes when data arrives."""
-    paths = [input_path(folder, name) for name in names]
-    state = [(path, files.size_of(spark, path), files.modified_at(spark, path)) for path in paths]
+    """A digest of the place, size and age of each file of some input tables."""
+    state = [files.listing(spark, input_path(folder, name)) for name in names]
     return hashlib.sha256(repr(state).encode()).hexdigest()

@@ -33,9 +33,11 @@ class Manifest:
     version: int
 
 
-def require_columns(table: str, stored: StructType, declared: StructType) -> None:
+def require_columns(
+    table: str, stored: StructType, declared: StructType, optional: Sequence[str] = ()
+) -> None:
     """Fail on a missing column, which Spark would read as all nulls."""
-    missing = [name for name in declared.names if name not in stored.names]
+    missing = [name for name in declared.names if name not in (*stored.names, *optional)]
     if missing:
         raise TableError(f"{table} lacks the columns {', '.join(missing)}")
 
@@ -67,6 +69,24 @@ class Table:
         log.info("wrote %s: %d rows, %d bytes", self.name, manifest.rows, manifest.size_bytes)
         return manifest
 
+    def replace(self, rows: DataFrame, stamp: str = "") -> Manifest:
+        """Like :meth:`write`, for rows that may come from the table, which stays readable.
+
+        They go to a spare folder, which then changes places with the table's own.
+        """
+        self.recover()
+        spare, leaving = self._side_paths
+        manifest = Table(self.spark, self.name, spare).write(rows, stamp)
+        for source, target in ((self.path, leaving), (spare, self.path), (leaving, spare)):
+            files.move_if_free(self.spark, source, target)
+        return manifest
+
+    def recover(self) -> None:
+        """Tidy up after a :meth:`replace` that stopped while the folders were changing places."""
+        spare, leaving = self._side_paths
+        for target in (self.path, spare):
+            files.move_if_free(self.spark, leaving, target)
+
     def manifest(self) -> Manifest | None:
         """The last finished write, or None if the table is absent or half written."""
         text = files.read_text(self.spark, self._manifest_path)
@@ -86,6 +106,11 @@ class Table:
     def _manifest_path(self) -> str:
         return files.join(self.path, MANIFEST_FILE)
 
+    @property
+    def _side_paths(self) -> list[str]:
+        folder, slash, name = self.path.rpartition("/")
+        return [f"{folder}{slash}_{name}.{role}" for role in ("spare", "leaving")]
+
     def _data_size(self) -> int:
         commit_marker = files.join(self.path, "_SUCCESS")
         return files.size_of(self.spark, self.path) - files.size_of(self.spark, commit_marker)

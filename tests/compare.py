@@ -15,7 +15,7 @@ from ludolake.plans.shared_sql import bronze_pairs
 from ludolake.schemas import LISTS
 from ludolake.sources.inputs import INPUT_SCHEMAS, input_path
 
-JSON_COLUMNS = (*LISTS, "esrb_rating")
+JSON_COLUMNS = (*LISTS, "esrb_rating", "field_value")
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -1,12 +1,19 @@
 """The JSON readers against Python's parser. The broken texts are made up for these tests."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ludolake.functions.json_text import list_values
-from ludolake.functions.pages import page_field_types, page_records, page_size
+from ludolake.functions.json_text import field_text, list_values
+from ludolake.functions.pages import (
+    page_field_types,
+    page_fields,
+    page_records,
+    page_size,
+    unknown_fields,
+)
 from ludolake.schemas import PLATFORM
 from tests.odd_catalogue import odd_lists
 
@@ -44,6 +51,7 @@ def test_a_list_is_read_only_if_it_is_valid_json(spark):
 
 def test_damage_in_one_list_never_changes_another(spark):
     pairs = [pair for text in DAMAGED for pair in ((text, INTACT), (INTACT, text))]
+    pairs.append((INTACT, '[],"a":[{"platform": {"name": "Injected"}}]'))
     pairs.append(('[{"platform": {"name": "PC"}', "[]}]"))
     texts = spark.createDataFrame(pairs, "a string, b string")
     for a, b, read in texts.select("*", list_values({"a": PATH, "b": PATH})).collect():
@@ -68,6 +76,7 @@ def test_page_size_tells_empty_pages_from_bad_ones(read_bodies):
         '{"detail": "Not found"}': 0,
         '[{"results": [{}]}]': None,
         '{"results": [{"id": 1}], "cou': None,
+        '{"results": [{"id": 1}]},"x":1': None,
         "<html></html>": None,
         None: None,
     }
@@ -95,3 +104,48 @@ def test_every_json_type_is_named(read_bodies):
     (layouts,) = read_bodies(page_field_types, [json.dumps({"results": [record, 3]})])
     assert [tuple(field) for field in layouts[0]] == [(name, name) for name in record]
     assert layouts[1] is None
+
+
+def test_a_field_is_read_from_exactly_one_object(read_bodies):
+    names = {
+        '{"name": "Teen"},{"name": "X"}': None,
+        '{"name": "Teen"}}}': None,
+        '[{"name": "Teen"}]': None,
+        '{"id": 1, "id": 1, "name": "Mature"}': "Mature",
+        '{"name": "First", "name": "Last"}': "Last",
+    }
+    assert read_bodies(lambda text: field_text(text, "name"), names) == list(names.values())
+
+
+def test_a_count_may_be_written_as_any_whole_number(read_bodies):
+    counts = {"3.0": 3, "1e2": 100, "-0.0": 0, str(2**63 - 1): 2**63 - 1, "3.5": None, "1e30": None}
+    bodies = [f'{{"results": [{{"added": {text}}}]}}' for text in counts]
+    assert [page[0].added for page in read_bodies(page_records, bodies)] == list(counts.values())
+
+
+def test_a_repeated_key_costs_no_record(read_bodies):
+    body = '{"results": [{"id": 1}, {"id": "x", "id": 2, "a": {"b": 1, "b": 2}}, {"id": 3}]}'
+    number = ("id", "number")
+    (layouts,) = read_bodies(page_field_types, [body])
+    assert layouts == [[number], [number, ("a", "object")], [number]]
+    assert [record.id for record in read_bodies(page_records, [body])[0]] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("stray", [[], ['{"id": 9}']])
+def test_strings_are_told_from_the_json_that_they_hold(read_bodies, stray):
+    strings = ["", " ", "[1]", '{"a": " b"}', "true", "3", '" " ', "\\", '\\"', "\\" + "u0022 "]
+    records = [{"name": s, "genres": s, s: s, "Name": [s, {s: None}], "x": None} for s in strings]
+    body = json.dumps({"results": records + stray})
+    quotes_by_code = re.sub(r"\\.", lambda m: m[0].replace('"', "u0022"), body)
+
+    def unknown(body):
+        return F.transform(page_fields(body), unknown_fields)
+
+    for text in (body, quotes_by_code):
+        (declared,), (others,) = read_bodies(page_records, [text]), read_bodies(unknown, [text])
+        read = [
+            {"name": record.name, "genres": json.loads(record.genres), **json.loads(rest)}
+            for record, rest in zip(declared, others[: len(records)], strict=False)
+        ]
+        assert read == records
+        assert [record.id for record in declared] == [None] * len(records + stray)

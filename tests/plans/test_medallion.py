@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ludolake import schemas
-from ludolake.plans.medallion import gold, queries
+from ludolake.plans.medallion import gold, queries, silver
 from ludolake.plans.medallion.bronze import FAILED_CRAWLS
 from ludolake.schemas import BRONZE_GAMES, GOLD, SILVER
 from ludolake.sources.gold import Gold
@@ -40,10 +40,11 @@ def test_each_crawl_lands_its_pages_up_to_the_stop(spark, folder_of, lake, caplo
     landed_at = [(1, 1, 1, 11), (1, 1, 2, 11), (1, 2, 1, 12), (2, 1, 1, 21)]
     assert rows_of(result, "crawl_id", "page", "slot", "id") == landed_at
     stored = lake.table("bronze", BRONZE_GAMES).read()
-    assert stored.columns == schemas.LANDED_BRONZE.names
+    assert stored.columns == [*schemas.LANDED_BRONZE.names, schemas.UNKNOWN_FIELDS]
     assert json.loads(rows_of(stored, "tags")[-1][0]) == [{"name": "Cosy"}]
     assert rows_of(lake.table("bronze", FAILED_CRAWLS).read()) == [(3, 2), (4, 1)]
     assert "crawl 3 at page 2, crawl 4 at page 1" in caplog.text
+    assert "1 crawls end before an empty page" in caplog.text
 
 
 def test_silver_is_cleaned_deduplicated_and_keyed(spark, folder_of, lake, caplog):
@@ -143,3 +144,33 @@ def test_a_refresh_resumes_at_the_unfinished_job(spark, folder_of, lake):
 
     deliver(folder, "api_responses", [response(1, 2, [delivered(2)])])
     assert rows_of(queries.full_refresh(spark, folder, lake.root), "game_id") == [(1,), (2,)]
+
+
+def test_a_file_rewritten_at_the_same_size_is_loaded_again(spark, folder_of, lake):
+    logs = [[response(1, 1, [delivered(1, name=title)])] for title in ("Old", "New")]
+    folders = [folder_of(api_responses=log) for log in logs]
+    old, new = (Path(input_path(folder, "api_responses"), "part-000.parquet") for folder in folders)
+    assert old.stat().st_size == new.stat().st_size
+
+    queries.full_refresh(spark, folders[0], lake.root)
+    old.write_bytes(new.read_bytes())
+    assert rows_of(queries.full_refresh(spark, folders[0], lake.root), "name") == [("New",)]
+
+
+def test_a_missing_core_column_fails_before_any_table_is_written(spark, odd_folder, tmp_path, lake):
+    lacking = read_input(spark, odd_folder, BRONZE_GAMES).drop("stores")
+    lacking.write.parquet(input_path(str(tmp_path), BRONZE_GAMES))
+    with pytest.raises(TableError, match="lacks the columns stores"):
+        queries.bronze_to_silver(spark, str(tmp_path), lake.root)
+    assert not Path(lake.root).exists()
+
+
+def test_undeclared_fields_are_kept_in_bronze_and_left_there(spark, folder_of, lake):
+    page = response(1, 1, [delivered(1), delivered(2, Name="7", extra={"a": [None]}, gone=None), 5])
+    found = queries.land_unknown_fields(spark, folder_of(api_responses=[page, page]), lake.root)
+    assert rows_of(found, "slot", "id", "field_name", "json_type", "field_value") == [
+        (2, 2, "Name", "string", '"7"'),
+        (2, 2, "extra", "object", '{"a":[null]}'),
+        (2, 2, "gone", "null", "null"),
+    ]
+    assert silver.build_silver(lake.table("bronze", BRONZE_GAMES).read(), lake)[0].rows == 2

@@ -74,3 +74,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_is_replaced_from_itself_even_after_a_stop_between_moves(spark, lake):
+    table = lake.table("silver", "numbers")
+    table.replace(spark.range(1))
+    for _ in range(2):
+        table.replace(table.read().selectExpr("id + 1 AS id"))
+
+    Path(table.path).rename(Path(table.path).with_name("_numbers.leaving"))
+    table.recover()
+    assert rows_of(spark.read.parquet(table.path)) == [(2,)]
