@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ludolake.functions.binding import let
+
 # Words and numerals that mark an entry as a variant or a successor of another.
 _REMAKE = "remade|remake|remaster|remastered|reloaded|redux|hd"
 _EDITION = "edition|complete|definitive|deluxe|ultimate|goty|collection"
 _NUMERAL = "[0-9]+|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})"
 
+_MARK = f"^(?:{_NUMERAL}|{_REMAKE}|{_EDITION})$"
+_ARTICLE = "^(?:the|a|an) "
 _SUBTITLE = r"(?s)(?<=\S)\s*(?::|\(|\[|\s[-–—]\s).*"
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -23,9 +27,15 @@ def title_stem(title: Column) -> Column:
     "The Iron Tide III: Aftermath" and "IRON TIDE (Remade)" both give "iron tide". The stem is null
     if the title has no words.
     """
-    words = title_words(F.regexp_replace(title, _SUBTITLE, ""))
-    affixes = f"^(?:the|a|an) |(?: (?:{_NUMERAL}|{_REMAKE}|{_EDITION})){{1,8}}$"
-    return F.nullif(F.regexp_replace(words, affixes, ""), F.lit(""))
+    heading = F.regexp_replace(title_words(F.regexp_replace(title, _SUBTITLE, "")), _ARTICLE, "")
+
+    def without_closing_marks(words: Column) -> Column:
+        marks = F.transform(words, lambda word: word.rlike(_MARK))
+        closing = F.array_position(F.reverse(marks), False).cast("int") - 1
+        kept = F.when(closing >= 0, F.size(words) - closing).otherwise(1)
+        return F.array_join(F.slice(words, 1, kept), " ")
+
+    return F.nullif(let(F.split(heading, " "), without_closing_marks), F.lit(""))
 
 
 def entry_kind(title: Column) -> Column:

@@ -5,22 +5,30 @@ Labels are propagated between tags and games, guided by bipartite modularity (Ba
 paired with each other, so a pass costs one row per game and tag.
 """
 
-from pyspark.sql import DataFrame, Window
+import itertools
+import logging
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import last_per_key
 from ludolake.operators.records import distinct_members
 from ludolake.schemas import TAG
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, materialize_and_measure, release
+
+log = logging.getLogger(__name__)
 
-# A core tag has at least one in MAX_CORE_TAGS of all pairs, so there are no more than that.
-MAX_CORE_TAGS = 10_000
+# A tag on this many games can form a theme, however large the catalogue is.
 MIN_CORE_GAMES = 8
 
 # A tag joins a theme that its games favour at least this many times as often as all games do.
 RESOLUTION = 3.0
-PASSES = 5
+
+# Labels have settled when no tag moves, or when this many passes in a row move no fewer than
+# before: the tags that still move are then torn between two themes.
+PATIENCE = 3
 
 
 def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
@@ -31,7 +39,7 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     ``affinity`` is the share of a tag's games that favour its theme.
     """
     pairs = materialize(distinct_members(bronze, TAG))
-    is_core = F.col("game_count") >= max(MIN_CORE_GAMES, pairs.count() / MAX_CORE_TAGS)
+    is_core = F.col("game_count") >= MIN_CORE_GAMES
     counts = pairs.groupBy("tag_name").agg(F.count("*").alias("game_count"))
     tags = materialize(counts.withColumn("is_core", is_core))
     labels, favourites = _propagate(pairs, tags.where("is_core").select("tag_name"), resolution)
@@ -41,8 +49,7 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     is_own_label = F.col("favourite") == F.col("label")
     belongs = F.when(F.col("is_core"), is_own_label).otherwise(affinity > 0.5)
     members = materialize(
-        backing.join(tags, "tag_name")
-        .join(F.broadcast(labels), "tag_name", "left")
+        join_lookup(backing, tags.join(labels, "tag_name", "left"), "tag_name")
         .where(belongs)
         .select("tag_name", "game_count", "favourite", affinity.alias("affinity"))
     )
@@ -50,7 +57,7 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
         F.min_by("tag_name", F.struct(-F.col("game_count"), "tag_name")).alias("theme"),
         F.count("*").alias("theme_size"),
     )
-    themed = members.drop("game_count").join(F.broadcast(themes), "favourite")
+    themed = join_lookup(members.drop("game_count"), themes, "favourite")
     return tags.join(themed, "tag_name", "left").select(
         "tag_name",
         F.coalesce("theme", "tag_name").alias("theme"),
@@ -63,48 +70,56 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
 
 def _propagate(pairs: DataFrame, core: DataFrame, resolution: float) -> tuple[DataFrame, DataFrame]:
     """The ``label`` of each core tag that leans to one, and each game's ``favourite`` label."""
-    labels = core.withColumn("label", F.xxhash64("tag_name"))
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = pairs.join(F.broadcast(core), "tag_name").repartition(partitions, "game_id").persist()
-    try:
-        edges.count()
-        for number in range(PASSES):
-            labels = materialize(_elect(_votes(edges, labels, number), resolution))
-        favourites = _votes(edges, labels, PASSES).select("game_id", "favourite").distinct()
-        return labels.where(F.col("gain") > 0).drop("gain"), materialize(favourites)
-    finally:
-        edges.unpersist()
-
-
-def _votes(edges: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
-    """Each game's vote to each of its tags for its ``favourite``, the label most of its tags have.
-
-    The vote's ``weight`` leaves out the tag itself, so that no tag keeps a label by its own say.
+    labels = materialize(core.withColumn("label", F.xxhash64("tag_name")))
+    fewest, stalled = math.inf, 0
+    for number in itertools.count():
+        labelled = join_lookup(pairs, labels.select("tag_name", "label"), "tag_name")
+        tallies, total = materialize_and_measure(_tallies(labelled, number), F.sum("votes"))
+        moves = F.count_if(F.col("label") != F.col("former"))
+        elected, moved = materialize_and_measure(_elect(tallies, resolution / (total or 1)), moves)
+        release(labels, tallies)
+        labels, fewest, stalled = elected, min(fewest, moved), 0 if moved < fewest else stalled + 1
+        if number and (not moved or stalled == PATIENCE):
+            break
+    log.info("themes settled after %d passes, with %d tags undecided", number + 1, moved)
+    favourites = _favourites(join_lookup(pairs, labels, "tag_name"), number)
+    leaning = labels.where(F.col("gain") > 0).select("tag_name", "label")
+    return leaning, materialize(favourites.select("game_id", "favourite"))
+
+
+def _favourites(labelled: DataFrame, number: int) -> DataFrame:
+    """Each game's ``favourite``, the label that most of its ``tags`` have, and their number.
+
+    In the first pass all labels tie, and each game draws its own lot. After that, all games break
+    a tie the same way, or two tags that go together would swap their labels for ever.
     """
-    game = Window.partitionBy("game_id")
-    holders = F.count("*").over(Window.partitionBy("game_id", "label"))
-    ranking = F.struct("holders", F.xxhash64("game_id", "label", F.lit(seed)), "label")
-    others = F.col("top.holders") - (F.col("label") == F.col("top.label")).cast("int")
-    return (
-        edges.join(F.broadcast(labels), "tag_name")
-        .withColumn("holders", holders)
-        .select("*", F.max(ranking).over(game).alias("top"), F.count("*").over(game).alias("tags"))
-        .select(
-            "game_id",
-            "tag_name",
-            F.col("top.label").alias("favourite"),
-            # Whole numbers add up to the same total in any order, which keeps reruns equal.
-            F.floor(1_000_000 * others / F.col("tags")).alias("weight"),
-        )
+    lot = F.xxhash64("label") if number else F.xxhash64("game_id", "label")
+    top = F.max(F.struct("count", lot, "label"))
+    held = labelled.groupBy("game_id", "label").count()
+    return held.groupBy("game_id").agg(
+        top["label"].alias("favourite"), top["count"].alias("holders"), F.sum("count").alias("tags")
     )
 
 
-def _elect(votes: DataFrame, resolution: float) -> DataFrame:
+def _tallies(labelled: DataFrame, number: int) -> DataFrame:
+    """The ``votes`` that each tag's games give it for their favourite ``label``.
+
+    A vote's weight leaves out the tag itself, so that no tag keeps a label by its own say.
+    """
+    others = F.col("holders") - (F.col("label") == F.col("favourite")).cast("int")
+    # Whole numbers add up to the same total in any order, which keeps reruns equal.
+    weight = F.floor(1_000_000 * others / F.col("tags"))
+    votes = join_lookup(labelled, _favourites(labelled, number), "game_id")
+    tallied = votes.groupBy("tag_name", "label", "favourite").agg(F.sum(weight))
+    return tallied.toDF("tag_name", "former", "label", "votes")
+
+
+def _elect(tallies: DataFrame, penalty: float) -> DataFrame:
     """Each tag's new label: the one whose votes most exceed what chance would give it."""
-    ballots = votes.groupBy("tag_name", F.col("favourite").alias("label"))
-    tallies = materialize(ballots.agg(F.sum("weight").alias("votes")))
-    of_tag = F.sum("votes").over(Window.partitionBy("tag_name"))
-    of_label = F.sum("votes").over(Window.partitionBy("label"))
-    by_chance = of_tag * F.try_divide(of_label, tallies.agg(F.sum("votes")).scalar())
-    gains = tallies.withColumn("gain", F.col("votes") - resolution * by_chance).drop("votes")
+    weighed = tallies
+    for key in ("label", "tag_name"):
+        totals = tallies.groupBy(key).agg(F.sum("votes").alias(f"of_{key}"))
+        weighed = join_lookup(weighed, totals, key)
+    gain = F.col("votes") - penalty * F.col("of_label") * F.col("of_tag_name")
+    gains = weighed.select("tag_name", "former", "label", gain.alias("gain"))
     return last_per_key(gains, ["tag_name"], ["gain", "label"])

@@ -17,20 +17,20 @@ def status_by_genre(bronze: DataFrame) -> DataFrame:
     """Per genre and status, such as 'finished': the ``games``, ``libraries`` and their ``share``.
 
     A game counts with its first record. Statuses are not known in advance, and only those with a
-    positive whole number count.
+    positive whole number count. ``libraries`` is a decimal, since a sum of counts may exceed a bigint.
     """
     games = parse_lists(first_records(bronze, ["genres", "added_by_status"]), [GENRE])
     statuses = parse_json(F.col("added_by_status"), MapType(STRING, STRING))
     counts = (
         games.select(name_set("genres").alias("genres"), F.explode(statuses).alias("status", "n"))
-        .withColumn("libraries", F.col("n").try_cast("int"))
+        .withColumn("libraries", F.col("n").try_cast("long").cast("decimal(38, 0)"))
         .where(F.col("libraries") > 0)
         .withColumn("genre_name", F.explode("genres"))
         .groupBy("genre_name", "status")
         .agg(F.count("*").alias("games"), F.sum("libraries").alias("libraries"))
     )
     of_genre = F.sum("libraries").over(Window.partitionBy("genre_name"))
-    return counts.withColumn("share", F.col("libraries") / of_genre)
+    return counts.withColumn("share", F.col("libraries").cast("double") / of_genre)
 
 
 def critic_player_gap(bronze: DataFrame) -> DataFrame:

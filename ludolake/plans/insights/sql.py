@@ -91,9 +91,9 @@ entries AS (
     SELECT genre_name, unnest(json_keys(statuses)) AS status, unnest(statuses ->> '$.*') AS number
     FROM (SELECT unnest(genres) AS genre_name, statuses FROM games)
     WHERE trim(genre_name, ' ') <> '')
-SELECT genre_name, status, count(*) AS games, sum(number::INTEGER)::BIGINT AS libraries,
+SELECT genre_name, status, count(*) AS games, sum(number::BIGINT)::DECIMAL(38, 0) AS libraries,
     libraries / sum(libraries) OVER (PARTITION BY genre_name) AS share
-FROM entries WHERE regexp_full_match(number, '[0-9]+') AND try_cast(number AS INTEGER) > 0
+FROM entries WHERE regexp_full_match(number, '[0-9]+') AND try_cast(number AS BIGINT) > 0
 GROUP BY 1, 2
 """
 

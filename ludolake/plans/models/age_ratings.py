@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,13 @@ from ludolake.sources.scratch import materialize
 
 MODEL = "age_rating"
 
+# Every genre and tag is hashed to one of these, so all contribute and the model has a fixed size.
+FEATURES = 2**16
+
+# The pull of a weight towards 0, in games. It is fixed, so that the evidence for a rare tag counts
+# the same in a catalogue of any size.
+PRIOR_GAMES = 4
+
 
 def features(bronze: DataFrame) -> DataFrame:
     """Each game's ``tokens`` and its ``known_name`` if it was graded, from its first record."""
@@ -33,12 +40,15 @@ def features(bronze: DataFrame) -> DataFrame:
 
 def train(graded: DataFrame) -> PipelineModel:
     """Fit the model to games that all have a ``known_name``."""
-    if graded.isEmpty():
+    count = graded.count()
+    if not count:
         return training.constant_model("predicted_name", f"'{DEFAULT_AGE_RATING}'")
     indexer = StringIndexer(inputCol="known_name", outputCol="label").fit(graded)
     stages = [
-        training.token_vectorizer("features"),
-        LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=15),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
+        LogisticRegression(
+            family="multinomial", regParam=PRIOR_GAMES / count, standardization=False, maxIter=30
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_name", labels=indexer.labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(graded))

@@ -1,7 +1,7 @@
 """Estimating a game's rating from its genres, platforms, age and reach, by ridge regression."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +45,13 @@ def features(gold: Gold) -> DataFrame:
 
 
 def train(rated: DataFrame) -> PipelineModel:
-    """Fit the model to games that all have a ``known_rating``. The solver takes a single pass."""
+    """Fit the model to games that all have a ``known_rating``. Every name is a feature."""
     if rated.isEmpty():
         return training.constant_model("prediction", f"double({MAX_RATING / 2})")
     stages = [
-        training.token_vectorizer("names"),
+        CountVectorizer(inputCol="tokens", outputCol="names", binary=True, vocabSize=2**31 - 1),
         VectorAssembler(inputCols=["names", *REACH], outputCol="features"),
-        LinearRegression(labelCol="known_rating", regParam=0.005, solver="normal"),
+        LinearRegression(labelCol="known_rating", regParam=0.005),
     ]
     return Pipeline(stages=stages).fit(rated)
 

@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +15,6 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
 
-# Names become features if enough games have them, up to a number that keeps the model small.
-MIN_TOKEN_SHARE = 0.002
-MAX_TOKENS = 2000
-
 
 def is_held_out() -> Column:
     """Whether a game is kept out of training. It depends on the id alone, so it never changes."""
@@ -34,17 +30,6 @@ def tokens(**lists: Column) -> Column:
     return F.array_compact(F.concat(F.lit(["game"]), *[marked(*item) for item in lists.items()]))
 
 
-def token_vectorizer(output: str) -> CountVectorizer:
-    """Turns the ``tokens`` column into one feature per common token."""
-    return CountVectorizer(
-        inputCol="tokens",
-        outputCol=output,
-        binary=True,
-        minDF=MIN_TOKEN_SHARE,
-        vocabSize=MAX_TOKENS,
-    )
-
-
 def constant_model(column: str, value_sql: str) -> PipelineModel:
     """A model that always gives the same answer, for when there is nothing to learn from."""
     statement = f"SELECT *, {value_sql} AS {column} FROM __THIS__"

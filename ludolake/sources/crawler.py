@@ -5,6 +5,7 @@ so a crawl can be audited and landed again without asking the service twice.
 """
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ludolake.schemas import RESPONSES
 
+log = logging.getLogger(__name__)
+
 # The service's terms: pages per crawl, records per page, tries per page, and waits in seconds.
 MAX_PAGES = 400
 PAGE_SIZE = 40
@@ -74,6 +77,7 @@ class Crawler:
                 yield crawl_id, page, attempt, datetime.now(UTC), status, self._without_key(body)
             if status != HTTPStatus.OK or not _has_results(body):
                 return
+        log.warning("crawl %d is cut short at the limit of %d pages", crawl_id, self.max_pages)
 
     def _tries(self, url: str, page: int) -> Iterator[Reply]:
         """Replies for one page until one is an answer, with a wait that doubles between them."""

@@ -9,6 +9,8 @@ from ludolake.sources.inputs import read_input
 from tests.builders import bronze, landed
 from tests.compare import assert_matches_sql, name_sets, rows_of
 
+LARGE = range(60_000)
+
 
 @pytest.mark.parametrize("tables", ["odd_folder", "sample_folder"])
 def test_similar_games_are_true_neighbours_and_none_is_short(spark, request, tables):
@@ -89,3 +91,17 @@ def test_planted_themes_are_found_despite_noise_and_a_tag_on_every_game(spark, f
 @pytest.mark.parametrize("name", ["similar_games", "franchise_grouping", "tag_communities"])
 def test_nothing_is_found_in_an_empty_catalogue(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).isEmpty()
+
+
+def test_a_small_theme_survives_beside_many_other_games(spark, folder_of):
+    others = [{"id": n, "tags": f'[{{"name": "x{n % 9}"}}, {{"name": "y{n % 9}"}}]'} for n in LARGE]
+    niche = [landed(-game, tags=list("abcd")) for game in range(1, 21)]
+    found = queries.tag_communities(spark, folder_of(bronze_games=bronze(*niche, *others)))
+    pairs = [(f"{letter}{number}", f"x{number}") for letter in "xy" for number in range(9)]
+    assert rows_of(found, "tag_name", "theme") == [(tag, "a") for tag in "abcd"] + pairs
+
+
+def test_any_number_of_closing_words_leaves_the_same_stem(spark, folder_of):
+    records = bronze(landed(1, name="Iron Tide"), landed(2, name="Iron Tide" + " II HD" * 5_000))
+    grouped = queries.franchise_grouping(spark, folder_of(bronze_games=records))
+    assert rows_of(grouped, "franchise_id") == [(1,), (1,)]

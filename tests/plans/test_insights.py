@@ -8,7 +8,7 @@ import pytest
 
 from ludolake.plans.insights import queries
 from ludolake.plans.shared_sql import GENRE_PAIRS, LISTED_GAMES, PLATFORM_PAIRS
-from tests.builders import served
+from tests.builders import bronze, landed, served
 from tests.compare import name_sets, rows_of, sql_rows
 
 ON_PLATFORMS = f"served_games JOIN {PLATFORM_PAIRS} USING (game_id)"
@@ -132,3 +132,10 @@ def test_the_sample_does_not_depend_on_row_order(spark, folder_of):
     folders = [folder_of(**served(*order)) for order in orders]
     first, second = (rows_of(queries.scatter_sample(spark, folder)) for folder in folders)
     assert len(first) == 500 and first == second
+
+
+def test_library_counts_add_up_beyond_a_bigint(spark, folder_of):
+    statuses = {"owned": 3 * 2**61, "beaten": 2**61}
+    folder = folder_of(bronze_games=bronze(*(landed(n, added_by_status=statuses) for n in (1, 2))))
+    shares = rows_of(queries.library_status_by_genre(spark, folder), "status", "libraries", "share")
+    assert shares == [("beaten", 2**62, 0.25), ("owned", 3 * 2**62, 0.75)]

@@ -164,3 +164,17 @@ def test_planted_anomalies_are_the_only_suspicious_edits(spark, folder_of, odd_f
     ]
     later = rows_of(anomalies.score(read_input(spark, odd_folder, "bronze_updates"), lake), "score")
     assert later and np.isfinite(later).all()
+
+
+def test_a_rare_telltale_tag_counts_in_a_large_catalogue(spark, folder_of):
+    usual = [landed(game, tags=[f"tag {game % 50}"]) for game in range(60_000)]
+    rare = [landed(-game, tags=["Gore"], esrb_rating={"name": "Mature"}) for game in range(1, 51)]
+    guesses = queries.predict_age_rating(spark, folder_of(bronze_games=bronze(*usual, *rare)))
+    assert guesses.where("known_name <> predicted_name").isEmpty()
+
+
+def test_a_rare_genre_moves_the_estimated_rating(spark, folder_of):
+    usual = [{"game_id": game, "rating": 2.0 + game % 2} for game in range(60_000)]
+    rare = [{"game_id": -game, "rating": 5.0, "genres": ["Gem"]} for game in range(1, 51)]
+    estimates = queries.predict_rating(spark, folder_of(**served(*usual, *rare)))
+    assert estimates.where("predicted_rating > 4.5").count() == len(rare)

@@ -28,8 +28,9 @@ def test_a_crawl_ends_at_the_first_empty_page():
     assert walk(FULL, EMPTY, FULL)[0] == [(1, 1, 200), (2, 1, 200)]
 
 
-def test_a_crawl_ends_at_the_page_limit():
+def test_a_crawl_ends_at_the_page_limit_and_says_so(caplog):
     assert len(walk(FULL, FULL, FULL, max_pages=2)[0]) == 2
+    assert "cut short at the limit of 2 pages" in caplog.text
 
 
 def test_waits_double_and_start_again_on_the_next_page():
