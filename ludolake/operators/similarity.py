@@ -2,11 +2,13 @@
 
 Sets list their tokens rarest first. If two sets are similar enough, their first k shared tokens
 lie within a short head of each (prefix filtering). Every choice of k tokens from the head is a
-signature, and only sets with a common signature are compared.
+signature. The tokens that it skips are not shared, which limits the size of a partner: its reach.
+Sets are put in buckets by signature, size and reach, and a set visits only the buckets of its
+signatures that are within each other's reach. Sets that have too much of their own never meet.
 
-The sets of a signature are split into small cells. A set is compared with its own cell first, and
-with more and more cells only while it lacks partners. A crowded signature thus costs little when
-its sets resemble each other, and no partner is missed when they do not.
+A bucket is split into small cells. A set is compared with one cell first, and with more and more
+only while it lacks partners. A crowded bucket thus costs little when its sets resemble each other,
+and no partner is missed when they do not.
 """
 
 import math
@@ -19,12 +21,12 @@ from pyspark.sql import functions as F
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import top_per_group
-from ludolake.sources.scratch import materialize, materialize_and_measure
+from ludolake.sources.scratch import materialize, materialize_and_measure, release
 
 # Tokens per signature, by the least size of the smaller set in a pair. Long signatures are more
 # selective, but a large set would have too many of them.
 SIGNATURE_LENGTHS = {1: 1, 4: 4, 17: 3, 33: 2, 65: 1}
-CELL_SIZE = 32
+CELL_SIZE = 16
 CELL_GROWTH = 8
 
 
@@ -38,22 +40,32 @@ def similar_sets(
     its partners number ``wanted``, or when there is no other partner.
     """
     signatures = materialize(_signatures(sets, threshold))
-    cells = materialize(_in_cells(signatures, cell_size))
-    probes = cells.where(F.col("copies") <= wanted)
-    found, visited, reach = [], 0, 1
+    holders = signatures.groupBy("signature").count().where(F.col("count") > 1)
+    shared = materialize(join_lookup(signatures, holders, "signature", "semi"))
+    buckets = materialize(_buckets(shared, cell_size))
+    cells = materialize(_in_cells(shared, buckets, _is_own_bucket()))
+    in_reach = (F.col("size") <= F.col("their_reach")) & (F.col("their_size") <= F.col("reach"))
+    worth_a_visit = in_reach & (~_is_own_bucket() | (F.col("sets") > 1))
+    probes = materialize(_in_cells(shared.where(F.col("copies") <= wanted), buckets, worth_a_visit))
+    release(signatures, shared, buckets)
+
+    found, offsets = [], range(1)
     while True:
-        candidates = _candidates(probes, cells, range(visited, reach), threshold)
+        candidates = _candidates(probes, cells, offsets)
         pool = union_all([*found, _confirmed(candidates, sets, threshold)]).distinct()
         best = top_per_group(pool, ["set_id"], [F.desc("jaccard"), F.asc("other_id")], wanted)
         partners = materialize(best.drop("place"))
 
         tally = partners.groupBy("set_id").agg(F.sum("other_copies").alias("found"))
-        unfinished = probes.where(F.col("cells") > reach).join(tally, "set_id", "left")
+        unfinished = probes.where(F.col("cells") > offsets.stop).join(tally, "set_id", "left")
         lacking = unfinished.where(F.col("copies") + F.coalesce("found", F.lit(0)) <= wanted)
-        probes, remaining = materialize_and_measure(lacking.drop("found"), F.count("*"))
+        lacking, remaining = materialize_and_measure(lacking.drop("found"), F.count("*"))
+        release(probes, *found)
         if not remaining:
+            release(cells, lacking)
             return partners.drop("other_copies")
-        found, visited, reach = [partners], reach, reach * CELL_GROWTH
+        found, probes = [partners], lacking
+        offsets = range(offsets.stop, offsets.stop * CELL_GROWTH)
 
 
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -69,32 +81,42 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
             chosen, index = chosen.withColumn(f"at_{pick}", F.explode(onwards)), F.col(f"at_{pick}")
             picks.append(F.get("tokens", index))
         signature = F.xxhash64(*picks).alias("signature")
-        parts.append(chosen.select("set_id", "size", "copies", signature))
+        left = (size - index + len(picks) - 1).cast("long")
+        both_sizes = left * (threshold.numerator + threshold.denominator) / threshold.numerator
+        reach = (F.floor(both_sizes) - size).alias("reach")
+        parts.append(chosen.select("set_id", "size", "copies", signature, reach))
     return union_all(parts)
 
 
-def _in_cells(signatures: DataFrame, cell_size: int) -> DataFrame:
-    """The shared signatures, each split into a power of two of ``cells``, with a set's ``cell``."""
+def _buckets(signatures: DataFrame, cell_size: int) -> DataFrame:
+    """Each bucket's number of ``sets``, and the power of two of ``cells`` that they are split in."""
     count = F.count("*")
     cells = F.pow(2, F.greatest(F.ceil(F.log2(count / cell_size)), F.lit(0))).cast("long")
-    shared = signatures.groupBy("signature").agg(F.when(count > 1, cells).alias("cells")).dropna()
-    placed = join_lookup(signatures, shared, "signature")
-    return placed.withColumn("cell", F.pmod(F.xxhash64("set_id"), F.col("cells")))
+    counted = signatures.groupBy("signature", "size", "reach").agg(count, cells)
+    return counted.toDF("signature", "their_size", "their_reach", "sets", "cells")
 
 
-def _candidates(
-    probes: DataFrame, cells: DataFrame, offsets: range, threshold: Fraction
-) -> DataFrame:
-    """Each probing set with the sets of a fitting size, in the cells at the given offsets."""
+def _is_own_bucket() -> Column:
+    return (F.col("size") == F.col("their_size")) & (F.col("reach") == F.col("their_reach"))
+
+
+def _in_cells(signatures: DataFrame, buckets: DataFrame, fits: Column) -> DataFrame:
+    """Each set with its ``cell`` in every ``bucket`` of its signatures that ``fits``."""
+    fitting = join_lookup(signatures, buckets, "signature").where(fits)
+    bucket = F.xxhash64("signature", "their_size", "their_reach").alias("bucket")
+    cell = F.pmod(F.xxhash64("set_id"), F.col("cells")).alias("cell")
+    return fitting.select("set_id", "copies", bucket, "cells", cell)
+
+
+def _candidates(probes: DataFrame, cells: DataFrame, offsets: range) -> DataFrame:
+    """Each probing set with the sets in the cells at the given offsets from its own."""
     offset = F.explode(F.sequence(F.lit(offsets.start), F.least(F.lit(offsets.stop), "cells") - 1))
     visits = probes.withColumn("offset", offset).withColumn(
         "cell", F.col("cell").bitwiseXOR(F.col("offset"))
     )
-    others = cells.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
-    sizes_fit = _reaches(F.least("size", "other_size"), F.greatest("size", "other_size"), threshold)
     return (
-        visits.join(others, ["signature", "cell"])
-        .where((F.col("set_id") != F.col("other_id")) & sizes_fit)
+        visits.join(cells.withColumnRenamed("set_id", "other_id"), ["bucket", "cell"])
+        .where(F.col("set_id") != F.col("other_id"))
         .select("set_id", "other_id")
         .distinct()
     )

@@ -13,7 +13,7 @@ from ludolake.operators.picks import top_per_group
 from ludolake.operators.records import distinct_members
 from ludolake.operators.similarity import similar_sets
 from ludolake.schemas import TAG
-from ludolake.sources.scratch import materialize
+from ludolake.sources.scratch import materialize, release
 
 MIN_TAGS = 5
 MIN_SIMILARITY = Fraction(7, 10)
@@ -95,7 +95,7 @@ def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART
     start = F.when(is_seed, 1 / max(len(seeds), 1)).otherwise(0.0)
     with_restart = DAMPING * F.col("amount") + (1 - DAMPING) * start
 
-    scores = games.where(is_seed).withColumn("amount", start)
+    scores, saved = games.where(is_seed).withColumn("amount", start), []
     with (
         flow(edges, "game_id", "tag", edges_per_part) as to_tags,
         flow(edges, "tag", "game_id", edges_per_part) as to_games,
@@ -105,6 +105,8 @@ def walk_from_most_owned(bronze: DataFrame, edges_per_part: int = EDGES_PER_PART
             scores = received.withColumn("amount", with_restart)
             if step % STEPS_PER_SAVE == 0 or step == WALK_STEPS:
                 scores = materialize(scores)
+                release(*saved)
+                saved = [scores]
 
     score = F.coalesce("amount", F.lit(0.0)).alias("score")
     return games.join(scores, "game_id", "left").select("game_id", is_seed.alias("is_seed"), score)

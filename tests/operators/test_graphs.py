@@ -1,10 +1,12 @@
 """Components and the similarity search against brute force."""
 
 from fractions import Fraction
+from pathlib import Path
 from random import Random
 
 import pytest
 
+from ludolake.operators import similarity
 from ludolake.operators.components import components, star_links
 from ludolake.operators.similarity import similar_sets
 from tests.compare import rows_of
@@ -54,3 +56,27 @@ def test_every_set_gets_as_many_true_partners_as_it_can(spark, wanted, cell_size
         }
         partners = [row for row in found if row[0] == key]
         assert len(true.intersection(partners)) == len(partners) == min(wanted, len(true))
+
+
+@pytest.mark.parametrize(("common", "alike"), [(4, False), (5, True)])
+def test_candidates_grow_with_the_sets_that_share_common_tokens(spark, monkeypatch, common, alike):
+    counted, confirm = [], similarity._confirmed
+
+    def count_and_confirm(candidates, *others):
+        counted[-1] += candidates.count()
+        return confirm(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_confirmed", count_and_confirm)
+    for count in (500, 2_000):
+        counted.append(0)
+        tokens = f"concat(array(id), sequence(-1L, -{common}L)) AS tokens"
+        sets = spark.range(count).selectExpr("id AS set_id", tokens, "1L AS copies")
+        assert similar_sets(sets, THRESHOLD, 5).count() == 5 * count * alike
+    assert counted[1] <= 5 * counted[0] <= 5 * 500 * 2 * similarity.CELL_SIZE * alike
+
+
+def test_a_loop_keeps_only_its_last_table(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    components(spark.range(20).selectExpr("id AS node", "id + 1 AS hub"))
+    assert len(set(shared.iterdir()) - before) == 1
