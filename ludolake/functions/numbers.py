@@ -16,7 +16,9 @@ def to_decimals(number: Column, places: int) -> Column:
     decimal text, and so differs on values such as 1.005.
     """
     scale = 10**places
-    return F.floor(number * scale + 0.5) / scale
+    shifted = number * scale + 0.5
+    # Spark's floor gives a bigint. From 2**52 on, every double is whole already.
+    return F.when(F.abs(shifted) < 2.0**52, F.floor(shifted)).otherwise(shifted) / scale
 
 
 def rating_bucket(rating: Column) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.frames import named, union_all
@@ -22,17 +22,20 @@ MEMBER = ("dimension", "member_name")
 def game_versions(games: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct values of ``columns`` per ``game_id``, with their number of ``copies``.
 
-    Reduced like this before it is joined to its names, a game with very many rows is no hot key.
+    For columns of few values, a game with very many rows is then no hot key.
     """
     return games.groupBy("game_id", *columns).agg(F.count("*").alias("copies"))
 
 
-def is_first_version(*columns: str) -> Column:
-    """Marks one of the :func:`game_versions` per game and value of the columns.
+def rows_and_games(games: DataFrame, *columns: str, **summaries: Column) -> DataFrame:
+    """The ``columns`` of every row, and one more row per game, marked ``is_game``, to count it.
 
-    Summing the marks counts distinct games.
+    That row has only the ``summaries``, which are aggregates over the game's rows. No step needs
+    all rows of a game in one task, so a join on the result can be split.
     """
-    return F.row_number().over(Window.partitionBy("game_id", *columns).orderBy("game_id")) == 1
+    rows = games.select("game_id", F.lit(False).alias("is_game"), *columns)
+    whole = games.groupBy("game_id").agg(F.lit(True).alias("is_game"), *named(summaries))
+    return union_all([rows, whole])
 
 
 def as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:

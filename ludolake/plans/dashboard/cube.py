@@ -6,51 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive
-from ludolake.operators.pairs import (
-    complete_name_lists,
-    game_versions,
-    is_first_version,
-    once_per_name_and_overall,
-)
+from ludolake.operators.frames import union_all
+from ludolake.operators.joins import join_lookup
+from ludolake.operators.pairs import complete_name_lists, once_per_name_and_overall
 from ludolake.operators.quantiles import Histogram
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
 
+NAME_CHOICES = ("genre_name", "platform_name")
 ROW_CHOICES = ("esrb_name", "release_year")
-CELL = ("genre_name", "platform_name", *ROW_CHOICES)
+CELL = (*NAME_CHOICES, *ROW_CHOICES)
 
-# Every way to fix some of the row's choices and leave the others at "all", by counter name.
-ROLL_UPS = {
-    "_".join(["games", *fixed]): fixed
-    for count in range(len(ROW_CHOICES), -1, -1)
-    for fixed in combinations(ROW_CHOICES, count)
-}
+# Every way to fix some of the row's choices and leave the others at "all".
+ROLL_UPS = [fixed for count in range(3) for fixed in combinations(ROW_CHOICES, count)]
 
 
 def filter_cube(gold: Gold) -> DataFrame:
     """One row per non-empty cell; a null in the cell stands for "all".
 
-    For each roll-up, one row of each game is marked to count, which turns distinct counts into
-    sums. Age ratings and years can then be rolled up from the aggregate instead of the games.
+    Ratings are counted per detailed cell and rolled up from those counts. Games are made distinct
+    per roll-up before they meet their names, so that counting them is a sum.
     """
-    year = F.year("released").alias("release_year")
-    versions = game_versions(gold.games, "esrb_name", year, positive("rating").alias("value"))
-    marked = versions.join(complete_name_lists(gold, [GENRE, PLATFORM]), "game_id").withColumns(
-        {counter: is_first_version(*fixed) for counter, fixed in ROLL_UPS.items()}
-    )
-    in_cells = once_per_name_and_overall(marked, GENRE, PLATFORM)
-    detailed = in_cells.groupBy(*CELL, "value").agg(
-        F.sum("copies").alias("weight"), *[F.count_if(name).alias(name) for name in ROLL_UPS]
-    )
-    roll_ups = F.array(*[_rolled_up(counter, fixed) for counter, fixed in ROLL_UPS.items()])
-    unchanged = ("genre_name", "platform_name", "value", "weight")
-    rolled_up = detailed.select(*unchanged, F.inline(roll_ups)).where("belongs")
-    cells = Histogram.of(rolled_up, CELL, sums=["games"]).medians(F.sum("games").alias("games"))
+    year, value = F.year("released").alias("release_year"), positive("rating").alias("value")
+    rows = gold.games.select("game_id", "esrb_name", year, value)
+    lists = complete_name_lists(gold, [GENRE, PLATFORM])
+
+    def counted(games: DataFrame, name: str, *keys: str) -> DataFrame:
+        in_cells = once_per_name_and_overall(join_lookup(games, lists, "game_id"), GENRE, PLATFORM)
+        return in_cells.groupBy(*CELL, *keys).agg(F.count("*").alias(name))
+
+    games = counted(_rolled_up(rows, "game_id").distinct(), "games")
+    ratings = counted(rows.dropna(subset=["value"]), "weight", "value")
+    both = union_all([games, _rolled_up(ratings, *NAME_CHOICES, "value", "weight")])
+    cells = Histogram.of(both, CELL, sums=["games"]).medians(F.sum("games").alias("games"))
     return cells.toDF(*CELL, "game_count", "median_rating")
 
 
-def _rolled_up(counter: str, fixed: tuple[str, ...]) -> Column:
-    """A row's share in one roll-up. An undated row belongs to no cell with a fixed year."""
-    choices = [F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in ROW_CHOICES]
-    belongs = F.col("release_year").isNotNull() | F.lit("release_year" not in fixed)
-    return F.struct(*choices, F.col(counter).alias("games"), belongs.alias("belongs"))
+def _rolled_up(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each row in each roll-up. An undated row belongs to no cell with a fixed year."""
+
+    def share(fixed: tuple[str, ...]) -> Column:
+        choices = [F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in ROW_CHOICES]
+        belongs = F.col("release_year").isNotNull() | F.lit("release_year" not in fixed)
+        return F.struct(*choices, belongs.alias("belongs"))
+
+    return rows.select(*kept, F.inline(F.array(*map(share, ROLL_UPS)))).where("belongs")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive, to_decimals
 from ludolake.operators.frames import labelled_rows
-from ludolake.operators.pairs import is_first_version
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.selection import Selection
 
@@ -20,35 +19,33 @@ MEDIANS = ("rating", "playtime")
 
 def kpis(selection: Selection) -> DataFrame:
     """The headline figures of one setting, always as one row."""
-    versions = selection.with_names().versions(*MEDIANS)
-    return figures(tallies(versions, F.lit(True), is_first_version()).where("selected"))
+    return figures(tallies(selection.with_names().rows_and_games(*MEDIANS)))
 
 
-def version_weight() -> Column:
-    """How often a game's version counts in the medians."""
-    return F.col("copies") * F.size("genres") * F.size("platforms")
+def row_weight() -> Column:
+    """How often a game's row counts in the medians."""
+    return F.size("genres").cast("long") * F.size("platforms")
 
 
-def tallies(versions: DataFrame, selected: Column, selected_first: Column) -> DataFrame:
-    """What versions of games, with their lists of names, add to each ``figure``.
+def tallies(rows_and_games: DataFrame, *kept: str) -> DataFrame:
+    """What rows and games, with their lists of names, add to each ``figure``.
 
-    A tally has a ``weight``, the ``value`` or ``member_name`` that this goes to, and its version's
-    mark ``selected``. Only the tally of games takes ``selected_first``, so that each counts once.
+    A tally has a ``weight``, the ``value`` or ``member_name`` that this goes to, and the ``kept``
+    columns. Games add to the counts, and rows to the medians.
     """
 
     def tally(**given: Column) -> dict[str, Column]:
-        null = F.lit(None)
-        return {"selected": selected, "weight": F.lit(1), "value": null, "names": null} | given
+        return {"weight": F.lit(1), "value": F.lit(None), "names": F.lit(None)} | given
 
     entries = {
-        "game": tally(selected=F.col("selected_first")),
+        "game": tally(),
         "genre": tally(names=F.col("genres")),
         "platform": tally(names=F.col("platforms")),
-        **{name: tally(value=positive(name), weight=version_weight()) for name in MEDIANS},
+        **{name: tally(value=positive(name), weight=row_weight()) for name in MEDIANS},
     }
     return (
-        versions.withColumn("selected_first", selected_first)
-        .select(labelled_rows("figure", entries))
+        rows_and_games.select("is_game", *kept, labelled_rows("figure", entries))
+        .where(F.col("is_game") != F.col("figure").isin(*MEDIANS))
         .withColumn("member_name", F.explode_outer("names"))
     )
 

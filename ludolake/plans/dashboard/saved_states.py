@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.calendar import charted_year
@@ -18,7 +18,7 @@ from ludolake.functions.text import matches
 from ludolake.operators.frames import labelled_rows, union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.masks import MAX_CHOICES, mask_of, once_per_bit
-from ludolake.operators.pairs import MEMBER, game_versions, member_pairs, name_lists, once_by_game
+from ludolake.operators.pairs import MEMBER, member_pairs, name_lists, once_by_game, rows_and_games
 from ludolake.operators.picks import top_per_group
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard import charts, headline
@@ -101,17 +101,14 @@ def selection(states: States) -> DataFrame:
 
 def kpis(states: States) -> DataFrame:
     """The headline figures of each state, also of those that select nothing."""
-    versions = game_versions(states.gold.games, *headline.MEDIANS, states.by_row().alias("by_row"))
-    selected = _selected(versions.join(states.lists(), "game_id"))
-
-    mask, of_game = F.col("states"), Window.partitionBy("game_id").orderBy("game_id")
-    earlier = F.bit_or(mask).over(of_game.rowsBetween(Window.unboundedPreceding, -1))
+    judged = states.gold.games.withColumn("by_row", states.by_row())
+    both = rows_and_games(judged, *headline.MEDIANS, "by_row", by_row=F.bit_or("by_row"))
     by_mask = (
-        headline.tallies(selected, mask, mask.bitwiseAND(F.bitwise_not(F.zeroifnull(earlier))))
-        .groupBy(F.col("selected").alias("states"), "figure", "member_name", "value")
+        headline.tallies(_selected(join_lookup(both, states.lists(), "game_id")), "states")
+        .groupBy("states", "figure", "member_name", "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    every_state = versions.sparkSession.tvf.explode(states.ids()).toDF("state_id")
+    every_state = both.sparkSession.tvf.explode(states.ids()).toDF("state_id")
     return headline.figures(union_all([states.spread(by_mask), every_state]), ["state_id"])
 
 

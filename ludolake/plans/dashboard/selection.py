@@ -15,7 +15,7 @@ from ludolake.functions.calendar import year_label
 from ludolake.functions.text import ANYTHING, matches
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import game_versions, name_lists
+from ludolake.operators.pairs import game_versions, name_lists, rows_and_games
 from ludolake.schemas import GENRE, PLATFORM, Dimension
 from ludolake.sources.gold import Gold
 from ludolake.sources.scratch import materialize
@@ -79,8 +79,13 @@ class Selection:
         """Every selected row of the games table, repeats included."""
         return join_lookup(self._accepted(), self._passing(NAME_TESTS), "game_id")
 
+    def rows_and_games(self, *columns: str) -> DataFrame:
+        """The ``columns`` of every selected row, and a row marked ``is_game`` per selected game."""
+        both = rows_and_games(self._accepted(), *columns)
+        return join_lookup(both, self._passing(NAME_TESTS), "game_id")
+
     def versions(self, *columns: str | Column, all_years: bool = False) -> DataFrame:
-        """The distinct values of ``columns`` in a game's selected rows, with their ``copies``."""
+        """The distinct buckets, such as years, of a game's selected rows, with ``copies``."""
         versions = game_versions(self._accepted(all_years), *columns)
         return versions.join(self._passing(NAME_TESTS), "game_id")
 

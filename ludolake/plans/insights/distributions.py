@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive, power_of_two_floor, rating_bucket
 from ludolake.operators.frames import union_all
-from ludolake.operators.pairs import game_versions, once_by_game
+from ludolake.operators.joins import join_lookup
 from ludolake.operators.picks import top_per_group
 from ludolake.operators.quantiles import Histogram
 from ludolake.plans.dashboard.charts import is_point
@@ -47,7 +47,7 @@ def scatter_sample(selection: Selection, size: int = POINTS_PER_AGE_RATING) -> D
     The points with the least hashes are drawn, so the sample does not depend on row order.
     """
     point = ["esrb_name", "game_id", "rating", "playtime"]
-    points = selection.versions("esrb_name", "rating", "playtime").where(is_point())
+    points = selection.rows().where(is_point()).select(*point).distinct()
     drawn = top_per_group(points, ["esrb_name"], [F.xxhash64(*point), *map(F.col, point)], size)
     weight = (F.col("count") / F.least("count", F.lit(size))).alias("weight")
     return drawn.join(points.groupBy("esrb_name").count(), "esrb_name").select(*point, weight)
@@ -55,18 +55,17 @@ def scatter_sample(selection: Selection, size: int = POINTS_PER_AGE_RATING) -> D
 
 def correlation_by_genre(gold: Gold) -> DataFrame:
     """Pearson and Spearman correlation of rating and playtime; null where either is constant."""
-    versions = game_versions(gold.games.where(is_point()), "rating", "playtime")
     points = materialize(
-        versions.join(once_by_game(gold.pairs(GENRE)), "game_id")
+        _in_genres(gold.games.where(is_point()), gold)
         .groupBy("genre_name", "rating", "playtime")
-        .agg(F.sum("copies").alias("weight"))
+        .agg(F.count("*").alias("weight"))
     )
     centres = points.groupBy("genre_name").agg(
         F.sum("weight").alias("point_count"),
         _weighted_mean(F.col("rating")).alias("mean_rating"),
         _weighted_mean(F.col("playtime")).alias("mean_playtime"),
     )
-    ranked = points.join(centres, "genre_name")
+    ranked = join_lookup(points, materialize(centres), "genre_name")
     for metric in ("rating", "playtime"):
         ranked = ranked.join(_mean_ranks(points, metric), ["genre_name", metric])
 
@@ -116,16 +115,14 @@ def metric_shape(games: DataFrame) -> DataFrame:
 def playtime_outliers(gold: Gold) -> DataFrame:
     """The playtimes above their genre's ``fence``. A game may be extreme in some genres only."""
     played = gold.games.where(F.col("playtime") > 0)
-    in_genres = game_versions(played, "playtime").join(once_by_game(gold.pairs(GENRE)), "game_id")
-    playtimes = Histogram.of(in_genres, ["genre_name"], "playtime", "copies")
+    playtimes = Histogram.of(_in_genres(played, gold), ["genre_name"], "playtime", F.lit(1))
     quartiles = playtimes.quantiles({"q1": 0.25, "q3": 0.75})
     fence = F.col("q3") + FENCE_FACTOR * (F.col("q3") - F.col("q1"))
     fences = materialize(quartiles.select("genre_name", fence.alias("fence")))
 
     suspects = played.where(F.col("playtime") > fences.agg(F.min("fence")).scalar())
     return (
-        game_versions(suspects, "playtime")
-        .join(gold.pairs(GENRE), "game_id")
+        _in_genres(suspects, gold)
         .join(fences, "genre_name")
         .where(F.col("playtime") > F.col("fence"))
         .select("genre_name", "game_id", "playtime", "fence")
@@ -133,6 +130,10 @@ def playtime_outliers(gold: Gold) -> DataFrame:
     )
 
 
+def _in_genres(rows: DataFrame, gold: Gold) -> DataFrame:
+    return join_lookup(rows, gold.pairs(GENRE).distinct(), "game_id")
+
+
 def _weighted_mean(value: Column) -> Column:
     return F.sum(value.cast("double") * F.col("weight")) / F.sum("weight")
 

@@ -11,13 +11,13 @@ from ludolake.operators.joins import join_lookup
 from ludolake.operators.pairs import (
     complete_name_lists,
     game_versions,
-    is_first_version,
     name_lists,
     once_per_name,
+    rows_and_games,
 )
 from ludolake.operators.quantiles import Histogram
 from ludolake.operators.records import distinct_members
-from ludolake.plans.dashboard.headline import MEDIANS, version_weight
+from ludolake.plans.dashboard.headline import MEDIANS, row_weight
 from ludolake.schemas import GENRE, PLATFORM, TAG
 from ludolake.sources.gold import Gold
 
@@ -42,9 +42,9 @@ def genre_kpis(gold: Gold) -> DataFrame:
     """
     metrics = {name: {"value": positive(name)} for name in MEDIANS}
     lists = complete_name_lists(gold, [GENRE, PLATFORM])
-    marks = {"games": is_first_version().cast("int"), "weight": version_weight()}
-    versions = game_versions(gold.games, *MEDIANS).join(lists, "game_id").withColumns(marks)
-    values = once_per_name(versions, GENRE).select("*", labelled_rows("metric", metrics))
+    marks = {"games": F.col("is_game").cast("int"), "weight": row_weight()}
+    both = join_lookup(rows_and_games(gold.games, *MEDIANS), lists, "game_id").withColumns(marks)
+    values = once_per_name(both, GENRE).select("*", labelled_rows("metric", metrics))
     histogram = Histogram.of(values, ["genre_name", "metric"], sums=["games"])
 
     def median_of(metric: str) -> Column:

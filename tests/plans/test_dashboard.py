@@ -119,3 +119,8 @@ def test_filters_and_columns_reach_the_scans(spark, odd_folder):
     assert "EqualTo(genre_name,Puzzle)" in plan
     assert "StringStartsWith(esrb_name,Te)" in plan
     assert "game_id:bigint,released:date,esrb_name:string" in re.findall("struct<(.*)>", plan)
+
+
+def test_a_huge_median_keeps_its_value(spark, folder_of):
+    folder = folder_of(**served({"game_id": 1, "playtime": 2 * 10**18}))
+    assert rows_of(queries.kpis(spark, folder), "median_playtime_hrs") == [(2e18,)]
