@@ -32,12 +32,13 @@ def rating_alerts(updates: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
     alert. So all rated edits are kept, in a table rather than in one list of state per game.
     """
     rated = timed_edits(updates, ["rating"]).where(F.col("rating") > 0)
-    history = AppendTable(lake, "silver", "rating_history", rated.schema)
+    history = AppendTable(lake, "silver", "rating_history", rated.schema, ["game_id"])
     verdicts = UpsertTable(lake, "gold", "rating_alerts", VERDICTS, ["update_no"])
 
     def store(new_edits: DataFrame, batch: int) -> None:
         history.append(new_edits, batch)
-        stretch = materialize(_affected_stretch(history.read(), history.read([batch])))
+        arrived = history.written_by(batch)
+        stretch = materialize(_affected_stretch(history.read(keys_of=arrived), arrived))
         sliced = with_slices(stretch, ["game_id", *EDIT_ORDER])
         compared = with_previous(sliced, "game_id", EDIT_ORDER, ["rating", BATCH])
 

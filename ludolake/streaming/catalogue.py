@@ -17,7 +17,7 @@ from ludolake.operators.records import (
 from ludolake.schemas import GOLD_COLUMNS, LISTS, LONG, STRING, UPDATES, struct_of
 from ludolake.sources.lake import Lake
 from ludolake.sources.scratch import materialize
-from ludolake.streaming.feed import Pace, cached, run, without_repeats
+from ludolake.streaming.feed import Pace, cached, run
 from ludolake.streaming.tables import BATCH, AppendTable, UpsertTable
 
 MEMBER_COUNTS = struct_of(dimension=STRING, member_name=STRING, game_count=LONG)
@@ -25,7 +25,7 @@ MEMBER_COUNTS = struct_of(dimension=STRING, member_name=STRING, game_count=LONG)
 
 def clean_updates(updates: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
     """Append each update once: cleaned to silver, or unchanged to quarantine if it is unusable."""
-    unseen = without_repeats(updates, ["update_no"]).withColumn("rejected", F.struct("*"))
+    unseen = updates.dropDuplicates(["update_no"]).withColumn("rejected", F.struct("*"))
     rejected = F.col("rejected")
     if_unusable = F.when(~F.col("usable"), rejected)
     judged = clean_values(with_usability(unseen).withColumn("rejected", if_unusable).drop("usable"))

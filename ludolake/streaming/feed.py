@@ -54,8 +54,8 @@ def arriving_to_parse(spark: SparkSession, folder: str, name: str, pace: Pace) -
     return spread_for_parsing(arriving(spark, folder, name, pace), input_path(folder, name))
 
 
-def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however much later its repeats arrive.
+def without_hot_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for narrow rows of which very many may have one key.
 
     A stream does not combine rows before it shuffles them to their state. A salted pass therefore
     thins out a hot key first, over many tasks.

@@ -14,7 +14,7 @@ from ludolake.operators.pairs import MEMBER, as_members
 from ludolake.operators.records import all_members_of, parse_lists
 from ludolake.schemas import Dimension
 from ludolake.sources.lake import Lake
-from ludolake.streaming.feed import Pace, run, without_repeats
+from ludolake.streaming.feed import Pace, run, without_hot_repeats
 from ludolake.streaming.tables import UpsertTable
 
 LATE_AFTER_SECONDS = 3600
@@ -60,7 +60,7 @@ def _first_sightings(updates: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     subjects = {"update": {"key": F.col("update_no")}, "game": {"key": F.col("id")}}
     sightings = updates.select("*", labelled_rows("subject", subjects))
-    return without_repeats(sightings, [*group, "subject", "key"])
+    return without_hot_repeats(sightings, [*group, "subject", "key"])
 
 
 def _stands_for(subject: str) -> Column:

@@ -9,13 +9,25 @@ from ludolake.operators.joins import join_lookup
 from ludolake.plans.medallion import crawls
 from ludolake.plans.medallion.bronze import records_of
 from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
-from ludolake.schemas import BOOLEAN, INT, LONG, RECORD, RESPONSES, TIMESTAMP, struct_of
+from ludolake.schemas import (
+    BOOLEAN,
+    INT,
+    LONG,
+    RECORD,
+    RESPONSES,
+    STRING,
+    TIMESTAMP,
+    UNKNOWN_FIELDS,
+    struct_of,
+)
 from ludolake.sources.lake import Lake
 from ludolake.sources.scratch import materialize
-from ludolake.streaming.feed import Pace, cached, run, without_repeats
+from ludolake.streaming.feed import Pace, cached, run
 from ludolake.streaming.tables import BATCH, AppendTable, UpsertTable
 
-STREAMED_RECORDS = StructType([*struct_of(crawl_id=LONG, page=INT, attempt=INT, slot=INT), *RECORD])
+STREAMED_RECORDS = StructType(
+    [*struct_of(crawl_id=LONG, page=INT, attempt=INT, slot=INT), *RECORD]
+).add(UNKNOWN_FIELDS, STRING)
 SIZED_REQUESTS = struct_of(crawl_id=LONG, page=INT, attempt=INT, fetched_at=TIMESTAMP, size=INT)
 PROGRESS = struct_of(
     crawl_id=LONG,
@@ -40,22 +52,19 @@ def land_pages(responses: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
             records.append(records_of(fresh, REQUEST_KEY), batch)
             quarantine.append(fresh.where(~is_json_object(F.col("body"))), batch)
 
-    unseen = without_repeats(responses.where(crawls.is_ok()), REQUEST_KEY)
+    unseen = responses.where(crawls.is_ok()).dropDuplicates(list(REQUEST_KEY))
     run("land_pages", unseen, store, lake, pace)
     return records.read().drop(BATCH)
 
 
 def track_crawls(responses: DataFrame, lake: Lake, pace: Pace) -> DataFrame:
     """Keep one row of :func:`progress_of` per crawl, revising the crawls that a batch touches."""
-    requests = AppendTable(lake, "silver", "crawl_requests", SIZED_REQUESTS)
+    requests = AppendTable(lake, "silver", "crawl_requests", SIZED_REQUESTS, ["crawl_id"])
     progress = UpsertTable(lake, "gold", "crawl_progress", PROGRESS, ["crawl_id"])
 
     def store(sized: DataFrame, batch: int) -> None:
         requests.append(sized, batch)
-        touched = requests.read([batch]).select("crawl_id").distinct()
-        # Crawl ids tend to rise, so this bound lets the scan skip the files of older crawls.
-        recent = requests.read().where(F.col("crawl_id") >= touched.agg(F.min("crawl_id")).scalar())
-        progress.upsert(progress_of(join_lookup(recent, touched, "crawl_id", "semi")), batch)
+        progress.upsert(progress_of(requests.read(keys_of=requests.written_by(batch))), batch)
 
     run("crawl_progress", crawls.sized_requests(responses), store, lake, pace)
     return progress.read()

@@ -8,7 +8,7 @@ Without a root, a new lake is made in the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.plans.medallion.flat import ATTRIBUTES
-from ludolake.schemas import UNUSED_FIELDS
+from ludolake.schemas import UNKNOWN_FIELDS, UNUSED_FIELDS
 from ludolake.sources.inputs import read_known_keys
 from ludolake.sources.lake import Lake
 from ludolake.streaming import alerts, catalogue, monitors, pages
@@ -20,7 +20,8 @@ def stream_land_pages(
 ) -> DataFrame:
     """Append the records of page responses to bronze as they arrive, each response once."""
     responses = arriving(spark, folder, "api_responses", pace)
-    return pages.land_pages(responses, Lake.at(spark, root), pace).drop(*UNUSED_FIELDS)
+    landed = pages.land_pages(responses, Lake.at(spark, root), pace)
+    return landed.drop(*UNUSED_FIELDS, UNKNOWN_FIELDS)
 
 
 def stream_crawl_progress(

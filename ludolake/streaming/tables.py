@@ -1,13 +1,20 @@
-"""Tables that micro-batches append to or upsert into, at a cost that follows the batch's size."""
+"""Tables that micro-batches append to or upsert into, at a cost that follows the batch's size.
+
+Each batch writes a ``batch=N`` folder. At intervals these are folded into a ``merged=A-B`` folder,
+together with the latest merged folders that are not much larger. A table thus has a logarithmic
+number of folders to read, and a row is rewritten a logarithmic number of times. Merged folders are
+divided into buckets by key, so that a batch can look up its keys without reading the rest.
+"""
 
 import math
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ludolake.operators.frames import union_all
 from ludolake.operators.picks import last_per_key
 from ludolake.schemas import LONG
 from ludolake.sources import files
@@ -17,42 +24,134 @@ from ludolake.sources.tables import Table
 BATCH = "batch"
 BATCHES_PER_COMPACTION = 32
 
+# A merged folder has a power of two of buckets, enough to keep each below this size.
+BUCKET_BYTES = 64 * 2**20
+MIN_BUCKETS = 16
+MAX_BUCKETS = 2**16
+
+_FOLDER_NAME = re.compile(r"(?:batch=|merged=(\d+)-)(\d+)")
+
+
+@dataclass(frozen=True)
+class _Segment:
+    """A finished folder with the batches from ``first`` to ``last``; one batch has no buckets."""
+
+    path: str
+    first: int
+    last: int
+    size_bytes: int
+    buckets: int
+
 
 class AppendTable:
-    """Parquet with one ``batch=N`` folder per micro-batch. Writing a batch again replaces it."""
+    """The rows of all batches, each with its ``batch``. Writing a batch again replaces it."""
 
-    def __init__(self, lake: Lake, layer: str, name: str, schema: StructType):
+    def __init__(
+        self,
+        lake: Lake,
+        layer: str,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        batches_per_compaction: int = BATCHES_PER_COMPACTION,
+    ):
         self._spark, self._name, self._path = lake.spark, name, lake.path(layer, name)
-        self._columns = schema.names
+        self._columns, self._keys = schema.names, list(keys)
         self._schema = StructType([*schema.fields, StructField(BATCH, LONG)])
+        self._batches_per_compaction = batches_per_compaction
+        self._own_folders: set[str] = set()
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        self._folder(batch).write(rows.select(*self._columns))
-
-    def batches(self) -> list[int]:
-        """The batches that were written in full. Only the latest can be unfinished."""
-        names = [name.partition("=") for name in files.names_in(self._spark, self._path)]
-        found = sorted(int(number) for column, _, number in names if column == BATCH)
-        return found[:-1] if found and self._folder(found[-1]).manifest() is None else found
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches or of all, each with its ``batch``."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        numbered = rows.select(*self._columns, F.lit(batch).cast(LONG).alias(BATCH))
+        self._new_folder(f"{BATCH}={batch}").write(numbered)
+        # The running batch is never merged, because it may be run again.
+        self._compact(self._segments(before=batch))
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that the running batch stored."""
+        return self._scan([files.join(self._path, f"{BATCH}={batch}")]).drop(BATCH)
+
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table now or as it was before the running batch, whole or for some rows' keys."""
+        segments = self._segments(before)
+        if keys_of is None:
+            rows = self._scan([segment.path for segment in segments])
+        else:
+            wanted = keys_of.select(*self._keys).distinct()
+            found = self._scan(self._bucket_paths(segments, wanted))
+            key = F.struct(*self._keys)
+            rows = found.join(wanted.select(key.alias("_key")), key == F.col("_key"), "semi")
+        return self._reduced(rows) if len(segments) > 1 else rows
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several folders come to."""
+        return rows
+
+    def _compact(self, segments: list[_Segment]) -> None:
+        """Merge the single batches, once they are many or too large to scan for every lookup."""
+        merged = [segment for segment in segments if segment.buckets]
+        folded = segments[len(merged) :]
+        size = sum(segment.size_bytes for segment in folded)
+        if len(folded) < self._batches_per_compaction and not (self._keys and size > BUCKET_BYTES):
+            return
+        while merged and merged[-1].size_bytes <= 2 * size:
+            folded.insert(0, merged.pop())
+            size += folded[0].size_bytes
+
+        fitting = max(1 << (size // BUCKET_BYTES).bit_length(), MIN_BUCKETS)
+        buckets = min(fitting, MAX_BUCKETS) if self._keys else 1
+        rows = self._reduced(self._scan([segment.path for segment in folded]))
+        rows = rows.withColumn("bucket", self._bucket(buckets))
+        self._new_folder(f"merged={folded[0].first}-{folded[-1].last}").write(
+            rows.hint("rebalance", "bucket") if self._keys else rows, str(buckets), ["bucket"]
+        )
+        # Folders of earlier runs are only passed over from now on: a reader may still hold them.
+        for path in self._own_folders.intersection(segment.path for segment in folded):
+            system, location = files.resolve(self._spark, path)
+            system.delete(location, True)
+            self._own_folders.remove(path)
+
+    def _segments(self, before: int | None) -> list[_Segment]:
+        """The widest finished folders that together hold each batch once, oldest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self._spark, self._path)))
+        spans = [(int(name[2]), -int(name[1] or name[2]), name[0]) for name in names]
+        segments, end = [], math.inf if before is None else before
+        for last, negated_first, name in sorted(spans, reverse=True):
+            path = files.join(self._path, name)
+            if last < end and (manifest := Table(self._spark, self._name, path).manifest()):
+                end, buckets = -negated_first, int(manifest.stamp or 0)
+                segments.insert(0, _Segment(path, end, last, manifest.size_bytes, buckets))
+        return segments
+
+    def _bucket_paths(self, segments: Sequence[_Segment], wanted: DataFrame) -> list[str]:
+        paths = [segment.path for segment in segments if not segment.buckets]
+        if merged := [segment for segment in segments if segment.buckets]:
+            finest = wanted.select(self._bucket(MAX_BUCKETS)).distinct().collect()
+            for segment in merged:
+                names = {f"bucket={bucket % segment.buckets}" for (bucket,) in finest}
+                names.intersection_update(files.names_in(self._spark, segment.path))
+                paths += [files.join(segment.path, name) for name in sorted(names)]
+        return paths
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(buckets)) if self._keys else F.lit(0)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*nulls).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*[self._folder(batch).path for batch in batches])
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _folder(self, batch: int) -> Table:
-        return Table(self._spark, self._name, files.join(self._path, f"{BATCH}={batch}"))
+    def _new_folder(self, name: str) -> Table:
+        folder = Table(self._spark, self._name, files.join(self._path, name))
+        self._own_folders.add(folder.path)
+        return folder
 
 
-class UpsertTable:
+class UpsertTable(AppendTable):
     """One row per key: that with the greatest ``order``, by default the one written last.
 
-    A batch appends only its changed rows, and readers merge them with a compacted base. Changes
-    are folded into the base at intervals, so that the table is not rewritten for every batch.
+    A batch appends only its changed rows, at most one per key, and readers merge the folders.
     """
 
     def __init__(
@@ -65,37 +164,13 @@ class UpsertTable:
         order: Sequence[str] = (BATCH,),
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ):
-        self._base = lake.swap_table(layer, f"{name}/base")
-        self._changes = AppendTable(lake, layer, f"{name}/changes", schema)
-        self._keys, self._order = list(keys), list(order)
-        self._batches_per_compaction = batches_per_compaction
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's rows, of which there is at most one per key."""
-        self._changes.append(rows, batch)
-        # The running batch stays out of the base, because it may be run again.
-        if batch - self._first_uncompacted() >= self._batches_per_compaction:
-            self._base.write(self._merged(before=batch), stamp=str(batch))
+        super().__init__(lake, layer, name, schema, keys, batches_per_compaction)
+        self._order = list(order)
 
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._changes.read([batch]).drop(BATCH)
+    upsert = AppendTable.append
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table now or as it was before the running batch, whole or for some rows' keys."""
-        return self._merged(before, keys_of).drop(BATCH)
-
-    def _merged(self, before: int | None, keys_of: DataFrame | None = None) -> DataFrame:
-        first = self._first_uncompacted()
-        end = math.inf if before is None else before
-        pending = [batch for batch in self._changes.batches() if first <= batch < end]
-        base = [self._base.read()] if first else []
-        rows = union_all([self._changes.read(pending), *base])
-        if keys_of is not None:
-            rows = rows.join(keys_of, self._keys, "semi")
-        may_repeat_keys = len(pending) + len(base) > 1
-        return last_per_key(rows, self._keys, self._order) if may_repeat_keys else rows
-
-    def _first_uncompacted(self) -> int:
-        manifest = self._base.manifest()
-        return 0 if manifest is None else int(manifest.stamp)
+        return super().read(before, keys_of).drop(BATCH)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._keys, self._order)

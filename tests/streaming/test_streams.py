@@ -18,13 +18,13 @@ FILE_BY_FILE = Pace(max_files=1)
 # Each stream with its input, and the table that a micro-batch writes last.
 STREAMS = {
     "stream_land_pages": ("api_responses", "streamed_responses_quarantine"),
-    "stream_crawl_progress": ("api_responses", "crawl_progress/changes"),
+    "stream_crawl_progress": ("api_responses", "crawl_progress"),
     "stream_clean_updates": ("bronze_updates", "updates_quarantine"),
-    "stream_latest_games": ("bronze_updates", "live_games/changes"),
-    "stream_member_counts": ("bronze_updates", "live_member_counts/changes"),
-    "stream_daily_activity": ("bronze_updates", "daily_activity/changes"),
-    "stream_rating_alerts": ("bronze_updates", "rating_alerts/changes"),
-    "stream_unknown_names": ("bronze_updates", "unknown_names/changes"),
+    "stream_latest_games": ("bronze_updates", "live_games"),
+    "stream_member_counts": ("bronze_updates", "live_member_counts"),
+    "stream_daily_activity": ("bronze_updates", "daily_activity"),
+    "stream_rating_alerts": ("bronze_updates", "rating_alerts"),
+    "stream_unknown_names": ("bronze_updates", "unknown_names"),
 }
 
 
@@ -96,3 +96,31 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_run_again(spark, lake
     assert rows_of(table.read(before=2)) == [(1, "first"), (2, "second"), (3, "second")]
     assert rows_of(table.read()) == [(1, "first"), (2, "second"), (3, "third")]
     assert not any("batch=0" in file for file in table.read().inputFiles())
+
+
+def test_after_many_batches_a_lookup_reads_only_its_bucket(spark, lake):
+    schema = struct_of(key=LONG)
+    table = AppendTable(lake, "silver", "history", schema, ["key"])
+    for batch in range(34):
+        table.append(spark.range(100, numPartitions=1).toDF("key"), batch)
+
+    folders = {folder.name for folder in Path(lake.path("silver", "history")).iterdir()}
+    assert folders == {"merged=0-31", "batch=32", "batch=33"}
+    found = table.read(keys_of=spark.range(7, 8).toDF("key"))
+    assert rows_of(found) == [(7, batch) for batch in range(34)]
+    assert len({Path(file).parent for file in found.inputFiles() if "merged" in file}) == 1
+
+
+def test_old_merges_are_left_alone_and_so_are_the_folders_of_earlier_runs(spark, lake):
+    def run(sizes: dict[int, int]) -> AppendTable:
+        table = AppendTable(lake, "silver", "history", struct_of(key=LONG), ["key"], 2)
+        for batch, size in sizes.items():
+            table.append(spark.range(size).toDF("key"), batch)
+        return table
+
+    run({0: 100_000})
+    table = run(dict.fromkeys(range(1, 5), 1))
+
+    folders = {folder.name for folder in Path(lake.path("silver", "history")).iterdir()}
+    assert folders == {"batch=0", "merged=0-1", "merged=2-3", "batch=4"}
+    assert table.read().count() == 100_004
