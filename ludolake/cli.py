@@ -13,6 +13,7 @@ from ludolake.functions.text import ANYTHING
 from ludolake.plans.dashboard.page import build_page
 from ludolake.plans.dashboard.selection import Filters
 from ludolake.plans.incremental.keys import KeyLedger
+from ludolake.plans.incremental.loads import apply_load
 from ludolake.plans.incremental.merges import apply_updates
 from ludolake.plans.medallion.bronze import land
 from ludolake.plans.medallion.export import export, export_by_year
@@ -24,7 +25,7 @@ from ludolake.schemas import BRONZE_GAMES, LANDED_BRONZE
 from ludolake.session import get_session
 from ludolake.sources.crawler import MAX_PAGES, Crawler
 from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import input_path, read_input
+from ludolake.sources.inputs import input_path, read_checked
 from ludolake.sources.lake import Lake
 from ludolake.streaming.feed import Pace
 
@@ -49,7 +50,7 @@ def run_crawl(spark: SparkSession, options: Options) -> None:
 
 def run_ingest(spark: SparkSession, options: Options) -> None:
     """Land the log of responses as the bronze table."""
-    land(read_input(spark, options.input, "api_responses"), Lake(spark, options.root))
+    land(read_checked(spark, options.input, "api_responses"), Lake(spark, options.root))
 
 
 def run_silver(spark: SparkSession, options: Options) -> None:
@@ -77,7 +78,13 @@ def run_refresh(spark: SparkSession, options: Options) -> None:
 
 def run_merge(spark: SparkSession, options: Options) -> None:
     """Merge refetched records into the lake's gold tables."""
-    apply_updates(read_input(spark, options.input, "bronze_updates"), Lake(spark, options.root))
+    apply_updates(read_checked(spark, options.input, "bronze_updates"), Lake(spark, options.root))
+
+
+def run_load(spark: SparkSession, options: Options) -> None:
+    """Apply refetched records, as one load, to silver, gold and the serving folder."""
+    updates = read_checked(spark, options.input, "bronze_updates", optional=["received_at"])
+    apply_load(updates, Lake(spark, options.root), options.serving)
 
 
 def run_dashboard(spark: SparkSession, options: Options) -> None:
@@ -122,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--by-year", action="store_true", help="one folder per release year")
     command(run_refresh, "input", "root", "serving")
     command(run_merge, "input", "root")
+    command(run_load, "input", "root", "serving")
     dashboard = command(run_dashboard, "serving", "output")
 
     query = command(run_query, "input", optional=("root", "serving", "output"))

@@ -12,7 +12,7 @@ from ludolake.operators.frames import labelled_rows, union_all
 from ludolake.operators.pairs import MEMBER, member_pairs
 from ludolake.operators.picks import first_per_key
 from ludolake.operators.records import all_members_of, landing_order, usable_records
-from ludolake.schemas import LISTS
+from ludolake.schemas import LISTS, MAX_RATING
 from ludolake.sources.gold import Gold
 from ludolake.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def load_drift(bronze: DataFrame, served: Gold) -> DataFrame:
 
     Bars are genres, platforms, stores, years, age ratings and rating buckets. ``dimension_drift``
     sums the ``drift`` of a dimension's bars. It is the population stability index, for which a
-    value above 0.1 usually deserves a look.
+    value above 0.1 usually deserves a look. Ratings above 5 have a bar of their own, 'off scale'.
     """
     order = landing_order(bronze)
     needed = bronze.select("id", "released", "esrb_rating", "rating", *LISTS, *order)
@@ -49,7 +49,8 @@ def load_drift(bronze: DataFrame, served: Gold) -> DataFrame:
 
 def _bars(games: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row for every bar that a game row or a pair adds to."""
-    rating = rating_bucket(positive("rating")).cast("string")
+    on_scale = rating_bucket(positive("rating")).cast("string")
+    rating = F.when(F.col("rating") > MAX_RATING, "off scale").otherwise(on_scale)
     of_row = {
         "year": {"member_name": year_label(F.col("released"), undated="undated")},
         "esrb": {"member_name": F.col("esrb_name")},

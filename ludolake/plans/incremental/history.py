@@ -91,7 +91,9 @@ def weekly_trending(updates: DataFrame) -> DataFrame:
     in_weeks = edits.withColumn("week_start", utc_week(F.col("updated")))
     closings = last_per_key(in_weeks, ["game_id", "week_start"], EDIT_ORDER)
     before = F.lag("added").over(Window.partitionBy("game_id").orderBy("week_start"))
-    gains = closings.withColumn("gain", F.try_subtract("added", before)).where(F.col("gain") > 0)
+    # A gain that no bigint can hold counts as the largest.
+    gain = F.coalesce(F.try_subtract("added", before), F.when(F.col("added") > before, 2**63 - 1))
+    gains = closings.withColumn("gain", gain).where(F.col("gain") > 0)
     top = top_per_group(gains, ["week_start"], [F.desc("gain"), F.asc("game_id")], TRENDING_GAMES)
     closing_added = F.col("added").alias("closing_added")
     return top.select("week_start", "place", "game_id", closing_added, "gain")

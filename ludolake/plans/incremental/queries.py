@@ -7,14 +7,51 @@ written to; without one, a new lake is made in the cluster's shared folder.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ludolake.functions.calendar import utc_day
 from ludolake.operators.frames import union_all
 from ludolake.operators.pairs import as_members
-from ludolake.plans.incremental import diff, drift, history, keys, merges
-from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, GOLD_COLUMNS, LISTS
-from ludolake.sources.gold import Gold
-from ludolake.sources.inputs import input_fingerprint, read_input, read_known_keys, read_to_parse
+from ludolake.plans.incremental import diff, drift, history, keys, loads, merges
+from ludolake.plans.medallion import export, flat, gold, silver
+from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, GOLD, GOLD_COLUMNS, LISTS, UNUSED_FIELDS
+from ludolake.sources.gold import Gold, serving_table
+from ludolake.sources.inputs import (
+    input_fingerprint,
+    read_checked,
+    read_input,
+    read_known_keys,
+    read_to_parse,
+)
 from ludolake.sources.lake import Lake
+from ludolake.sources.tables import common_stamp
+
+
+def incremental_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, serving: str | None = None
+) -> DataFrame:
+    """Load bronze in full, then apply the updates month by month as they were received.
+
+    Returns all silver and exported gold rows under their table's name. Run again with the same
+    root, it keeps the full load if bronze has not changed.
+    """
+    lake = Lake.at(spark, root)
+    serving = serving or lake.serving_path
+    updates = read_checked(spark, folder, "bronze_updates")
+    stamp = input_fingerprint(spark, folder, BRONZE_GAMES)
+    if common_stamp([serving_table(spark, serving, name) for name in GOLD]) != stamp:
+        bronze = read_checked(spark, folder, BRONZE_GAMES, optional=UNUSED_FIELDS)
+        silver.build_silver(bronze, lake, stamp=stamp)
+        gold.build_gold(lake, stamp)
+        export.export(spark, Gold.in_lake(lake), serving, stamp)
+
+    received_in = F.unix_date(F.trunc(utc_day(F.col("received_at")), "month"))
+    for (month,) in sorted(updates.select(received_in).dropna().distinct().collect()):
+        loads.apply_load(updates.where(received_in == month), lake, serving)
+
+    exported = {name: Gold.exported(spark, serving).table(name) for name in GOLD}
+    rows = gold.stacked(gold.read_silver(lake) | exported)
+    return rows.select("table_name", "game_id", "member_id", "member_name", *flat.ATTRIBUTES)
 
 
 def stable_dimension_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -84,4 +121,4 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _winning_edits(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    return merges.winning_edits(read_to_parse(spark, folder, "bronze_updates"), columns)
+    return merges.winning_edits(read_checked(spark, folder, "bronze_updates"), columns)

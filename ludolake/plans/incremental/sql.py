@@ -13,6 +13,39 @@ from ludolake.plans.shared_sql import (
     utc,
 )
 
+INCREMENTAL_REFRESH = f"""
+WITH records AS MATERIALIZED (
+    SELECT * FROM {USABLE_BRONZE}
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (updated), updated AS edited, date_trunc('month', {utc("received_at")}) AS load
+    FROM {cleaned("bronze_updates")} WHERE usable),
+ranked AS (
+    SELECT *, rank() OVER (
+        PARTITION BY id ORDER BY edited DESC NULLS LAST, update_no DESC NULLS LAST) AS place
+    FROM records),
+winners AS (SELECT * FROM ranked WHERE place = 1),
+games AS (SELECT * FROM winners QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1),
+keys AS (
+    SELECT dimension, member_name, row_number() OVER (
+        PARTITION BY dimension ORDER BY min(coalesce(load, '-infinity')), member_name) AS member_id
+    FROM {members("records")} GROUP BY 1, 2),
+pairs AS (
+    SELECT DISTINCT dimension, game_id, member_id, member_name
+    FROM {members("winners")} JOIN keys USING (dimension, member_name))
+SELECT table_name, game_id, member_id, member_name, slug, name, released, tba, esrb_name, {METRICS}
+FROM (
+    SELECT 'silver_dim_games' AS table_name, game_id, slug, name, released, tba, esrb_name
+    FROM games
+    UNION ALL BY NAME SELECT 'silver_fact_game_metrics' AS table_name, game_id, {METRICS} FROM games
+    UNION ALL BY NAME SELECT 'gold_games' AS table_name, game_id, {GOLD_VALUES} FROM games
+    UNION ALL BY NAME
+    SELECT 'silver_dim_' || dimension AS table_name, member_id, member_name FROM keys
+    UNION ALL BY NAME
+    SELECT 'silver_fact_game_' || dimension AS table_name, game_id, member_id FROM pairs
+    UNION ALL BY NAME
+    SELECT 'gold_game_' || dimension || 's' AS table_name, game_id, member_name FROM pairs)
+"""
+
 STABLE_DIMENSION_KEYS = f"""
 SELECT dimension,
     coalesce(member_id, coalesce(max(member_id) OVER (PARTITION BY dimension), 0)
@@ -82,7 +115,8 @@ SELECT game_id,
 FROM loaded FULL JOIN served USING (game_id) GROUP BY 1
 """
 
-_RATING_BAR = f"CASE WHEN rating > 0 THEN ({half_up('rating', 2)})::VARCHAR ELSE 'unrated' END"
+_RATING_BAR = f"""CASE WHEN rating > 5 THEN 'off scale'
+    WHEN rating > 0 THEN ({half_up("rating", 2)})::VARCHAR ELSE 'unrated' END"""
 
 LOAD_DRIFT = f"""
 WITH usable AS MATERIALIZED {USABLE_BRONZE},
@@ -145,11 +179,12 @@ WITH closings AS (
         last(added ORDER BY updated, update_no) AS closing_added
     FROM bronze_updates WHERE updated IS NOT NULL AND added IS NOT NULL GROUP BY 1, 2),
 gains AS (
-    SELECT *, closing_added - lag(closing_added) OVER (PARTITION BY game_id ORDER BY week_start)
-        AS gain
+    SELECT *, closing_added::HUGEINT
+        - lag(closing_added) OVER (PARTITION BY game_id ORDER BY week_start) AS gain
     FROM closings QUALIFY gain > 0)
 SELECT week_start,
-    row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, game_id)::INTEGER AS place,
-    game_id, closing_added, gain
+    row_number() OVER (
+        PARTITION BY week_start ORDER BY least(gain, {2**63 - 1}) DESC, game_id)::INTEGER AS place,
+    game_id, closing_added, least(gain, {2**63 - 1})::BIGINT AS gain
 FROM gains QUALIFY place <= 10
 """

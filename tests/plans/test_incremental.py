@@ -1,11 +1,16 @@
 import logging
+import math
 from datetime import date
 
-from ludolake.plans.incremental import history, merges, queries
+import pytest
+
+from ludolake.plans.incremental import history, loads, merges, queries
+from ludolake.plans.medallion.gold import read_silver
 from ludolake.plans.medallion.queries import silver_to_gold
-from ludolake.schemas import GENRE, GOLD
+from ludolake.schemas import GENRE, GOLD, GOLD_GAMES, SILVER_GAMES
 from ludolake.sources.gold import Gold
 from ludolake.sources.inputs import read_input
+from ludolake.sources.tables import TableError
 from tests.builders import bronze, day, deliver, landed, served, update
 from tests.compare import rows_of
 from tests.faults import stopped_while_writing
@@ -104,3 +109,55 @@ def test_a_snapshot_run_replaces_only_its_own_months(spark, folder_of, lake):
         (date(2026, 1, 1), 1, 5),
         (date(2026, 2, 1), 3, 7),
     ]
+
+
+def test_a_late_older_edit_loses_in_a_later_merge(spark, folder_of, lake):
+    silver_to_gold(spark, folder_of(bronze_games=bronze(landed(1))), lake.root)
+    late = [update(2, 1, 1, name="Older", genres=["Maze"]), update(3, 2, 1)]
+    for edits in ([update(1, 1, 10, name="Newer")], late):
+        updates = read_input(spark, folder_of(bronze_updates=edits), "bronze_updates")
+        merges.apply_updates(updates, lake)
+
+    assert rows_of(Gold.in_lake(lake).games, "name") == [("Game 2",), ("Newer",)]
+    assert rows_of(Gold.in_lake(lake).pairs(GENRE)) == [(1, "Puzzle"), (2, "Puzzle")]
+
+
+def test_a_load_can_be_refused_stopped_and_repeated(spark, folder_of, lake):
+    def contents() -> dict[str, list[tuple]]:
+        exported = {name: spark.read.parquet(f"{lake.serving_path}/{name}") for name in GOLD}
+        return {name: rows_of(table) for name, table in (read_silver(lake) | exported).items()}
+
+    first = folder_of(
+        bronze_games=bronze(landed(1), landed(2)), bronze_updates=[update(1, 1, 9, name="Newer")]
+    )
+    queries.incremental_refresh(spark, first, lake.root)
+    before = contents()
+    edits = [update(2, 1, 1, genres=["Zen"]), update(3, 2, None, name="Edited", genres=["Maze"])]
+    load = read_input(spark, folder_of(bronze_updates=edits), "bronze_updates")
+
+    with pytest.raises(TableError, match="lacks the columns stores"):
+        loads.apply_load(load.drop("stores"), lake, lake.serving_path)
+    assert contents() == before
+    with stopped_while_writing("_games.spare"):
+        loads.apply_load(load, lake, lake.serving_path)
+    stopped = contents()
+    assert all(stopped[name] == before[name] for name in (SILVER_GAMES, GOLD_GAMES))
+
+    loads.apply_load(load, lake, lake.serving_path)
+    after = contents()
+    assert after[GENRE.key_table] == [(1, "Puzzle"), (2, "Maze"), (3, "Zen")]
+    assert after[GENRE.pair_table] == [(1, "Puzzle"), (2, "Maze")]
+    assert [row[1] for row in after[GOLD_GAMES]] == ["Newer", "Edited"]
+    report = loads.apply_load(load, lake, lake.serving_path)
+    assert contents() == after
+    assert {each.table: each.rows for each in report} == {n: len(rows) for n, rows in after.items()}
+
+
+def test_ratings_off_the_scale_get_a_bar_of_their_own(spark, folder_of):
+    records = bronze(landed(1, rating=100.0), landed(2, rating=math.inf))
+    folder = folder_of(bronze_games=records, **served({"game_id": 1, "rating": 4.0}))
+    bars = queries.load_drift(spark, folder).where("dimension = 'rating'")
+    assert rows_of(bars, "member_name", "served", "loaded", "drift") == [
+        ("4.0", 1, 0, pytest.approx((1 / 6 - 3 / 4) * math.log(2 / 9))),
+        ("off scale", 0, 2, pytest.approx((5 / 6 - 1 / 4) * math.log(10 / 3))),
+    ]

@@ -16,6 +16,7 @@ def test_the_jobs_run_one_by_one_from_pages_to_the_dashboard(spark, folder_of, t
     main(["gold", root])
     main(["merge", f"--input={folder}", root])
     main(["export", root, serving])
+    main(["load", f"--input={folder}", root, serving])
     main(["dashboard", serving, f"--output={page}", "--genre=Racing", "--platform=Windows"])
 
     assert rows_of(spark.read.parquet(str(page / "top_games")), "game") == [("Game 2",)]
