@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.plans.quality import columns, integrity, losses, records, source, spellings
-from ludolake.schemas import BRONZE_GAMES
+from ludolake.plans.medallion.silver import first_usable_records
+from ludolake.plans.quality import (
+    columns,
+    dependencies,
+    integrity,
+    losses,
+    records,
+    source,
+    spellings,
+)
+from ludolake.schemas import BRONZE_GAMES, SILVER, SILVER_GAMES, SILVER_METRICS
 from ludolake.sources.gold import Gold
 from ludolake.sources.inputs import read_as_stored, read_input, read_known_keys, read_to_parse
 from ludolake.sources.lake import Lake
@@ -68,6 +77,13 @@ def conflicting_versions(spark: SparkSession, folder: str) -> DataFrame:
     return records.conflicting_versions(read_input(spark, folder, BRONZE_GAMES))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of silver's two game tables determines another."""
+    games = first_usable_records(read_to_parse(spark, folder, BRONZE_GAMES))
+    tables = {name: SILVER[name].names for name in (SILVER_GAMES, SILVER_METRICS)}
+    return dependencies.column_dependencies(games, tables)
+
+
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Rare spellings of genres, platforms and stores, each with the usual one."""
     return spellings.name_variants(read_to_parse(spark, folder, BRONZE_GAMES))

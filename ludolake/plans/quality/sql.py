@@ -1,5 +1,7 @@
 """What the audits return, in DuckDB SQL."""
 
+from itertools import permutations
+
 from ludolake.plans.shared_sql import (
     CRAWLS,
     KNOWN_MEMBERS,
@@ -7,12 +9,14 @@ from ludolake.plans.shared_sql import (
     RECORD_FIELDS,
     REQUESTS,
     SERVED_PAIRS,
+    USABLE_BRONZE,
     ascii_lower,
     cleaned,
     delivered,
     filled,
     members,
     middle,
+    record_fields,
     valid_date,
     valid_json,
 )
@@ -98,16 +102,12 @@ WITH records AS MATERIALIZED (
     FROM (SELECT fetched_at, unnest(results) AS record FROM {REQUESTS})
     WHERE json_type(record) = 'OBJECT'),
 present AS MATERIALIZED (
-    SELECT record_no, unnest(json_keys(record)) AS field_name,
-        lower(unnest(json_type(record, '$.*'))) AS kind
-    FROM records),
+    SELECT record_no, field_name, json_type FROM {record_fields("records", "record_no")}),
 expected AS (
     SELECT record_no, fetched_at,
         unnest((SELECT list(DISTINCT field_name) FROM present)) AS field_name
     FROM records)
-SELECT field_name,
-    CASE WHEN kind IN ('bigint', 'ubigint', 'double') THEN 'number'
-         WHEN kind = 'varchar' THEN 'string' ELSE coalesce(kind, 'absent') END AS json_type,
+SELECT field_name, coalesce(json_type, 'absent') AS json_type,
     count(*) AS record_count, min(fetched_at) AS first_seen,
     field_name IN (SELECT column_name FROM (DESCRIBE bronze_games)) AS in_bronze
 FROM expected LEFT JOIN present USING (record_no, field_name)
@@ -211,3 +211,29 @@ SELECT *, violations = 0 AS passed FROM (
         WHERE dimension = checked)
     FROM dimensions)
 """
+
+_GAME_TABLES = {
+    "silver_dim_games": "game_id, slug, name, released, tba, esrb_name",
+    "silver_fact_game_metrics": f"game_id, {METRICS}",
+}
+
+_PAIRS_OF_COLUMNS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{left}' AS determinant, '{right}' AS dependent,
+        count(*) AS group_count, count(*) FILTER (variants > 1) AS conflicting_groups,
+        coalesce(sum(size - largest), 0)::BIGINT AS violating_rows,
+        CASE WHEN conflicting_groups > 0 THEN 'fails'
+             WHEN max(size) > 1 THEN 'holds' ELSE 'unique' END AS verdict
+    FROM (
+        SELECT count(*) AS variants, sum(n) AS size, max(n) AS largest
+        FROM (SELECT {left}, count(*) AS n FROM games GROUP BY {left}, {right}) GROUP BY {left})"""
+    for table, columns in _GAME_TABLES.items()
+    for left, right in permutations(columns.split(", "), 2)
+)
+
+COLUMN_DEPENDENCIES = f"""
+WITH games AS MATERIALIZED (
+    SELECT * FROM {USABLE_BRONZE}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1)
+{_PAIRS_OF_COLUMNS}
+"""
