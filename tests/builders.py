@@ -96,7 +96,8 @@ def deliver(folder: str | Path, name: str, rows: Sequence[dict]) -> None:
     table = Path(input_path(str(folder), name))
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(INPUT_SCHEMAS[name]))
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(content, file, row_group_size=4_000)
 
 
 def write_folder(folder: Path, **tables: Sequence[dict]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from ludolake.session import get_session
 from ludolake.sources.lake import Lake
-from tests import odd_catalogue
+from tests import events, odd_catalogue
 from tests.builders import write_folder
 
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Tests run many tiny jobs, which never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        **events.SETTINGS,
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,6 +4,7 @@ All of it is made up for the tests, and the broken JSON is broken on purpose.
 """
 
 import json
+import math
 from datetime import date, timedelta
 from random import Random
 
@@ -27,8 +28,10 @@ DATES = ["1999-12-31", "2019-03-01", "2020-02-29", "2020-07-04", "2028-12-31", "
 BAD_DATES = [None, "", " ", "2021-02-29", "2020-13-45", "2020-1-5", "2020", "2020-05-17T10:00"]
 AGE_RATINGS = ["Teen", "Teen", "Mature", "Everyone", "For All", " Teen"]
 BAD_AGE_RATINGS = [None, "", "null", "{}", '{"name": " "}', '{"name": "Not Rated"}', '{"name": "Te']
+BAD_AGE_RATINGS += ['{"name": "Teen"}, {"name": "X"}', '{"id": 1, "id": 1, "name": "Mature"}']
+STATUSES = [None, {}, {"owned": 3, "wished": 0, "beaten": 1}, {"owned": 2**63 - 1, "beaten": 2**31}]
 RATINGS = [None, 0.0, -1.0, 0.2, 1.005, 2.675, 3.25, 3.75, 4.25, 4.5, 5.0]
-COUNTS = [None, 0, -1, 1, 2, 3, 4, 7, 8, 40, 41, 10**12]
+COUNTS = [None, 0, -1, 1, 2, 3, 4, 7, 8, 40, 41, 10**12, 2 * 10**18, 2**63 - 1, -(2**63)]
 PATTERNS = [
     ("%", "%", "%", "%"),
     ("%", "%", "%", "%"),
@@ -66,8 +69,10 @@ def odd_lists(dimension: Dimension) -> list[str | None]:
     """Texts that a list column should not hold, but may."""
     one = json.dumps(element(dimension, "Odd"))
     unusable = [None, "", " ", "[]", "null", "7", '"Odd"', f"[{one}", f"[{one[:-2]}", f"[{one}] x"]
-    unusable += [f"[{one}][]", f"[{one}]".replace('"', "'"), f"[{one},]"]
-    return [*unusable, one, "{}", "[null]", "[{}]", f"[1, {one}]", f"[[{one}]]", f" [{one}]\n"]
+    unusable += [f"[{one}][]", f"[{one}]".replace('"', "'"), f"[{one},]", f'[{one}],"x":1']
+    unusable += [f"{one},{one}", f'[{one}],"genres":[{{"name":"Injected"}}]', f"[{one}]}}}}"]
+    nameless = ["{}", "[null]", "[{}]", f"[[{one}]]", json.dumps([one])]
+    return [*unusable, *nameless, one, f"[1, {one}]", f" [{one}]\n"]
 
 
 def _ids(random: Random, count: int) -> list[int]:
@@ -94,7 +99,7 @@ def _fields(random: Random) -> dict:
         "released": random.choice(DATES * 3 + BAD_DATES),
         "tba": random.choice([None, False, True]),
         "esrb_rating": {"id": None, "name": random.choice(AGE_RATINGS)},
-        "added_by_status": random.choice([None, {}, {"owned": 3, "wished": 0, "beaten": 1}]),
+        "added_by_status": random.choice(STATUSES),
         "metacritic": random.choice([None, 0, 40, 75, 75, 99]),
         **_metrics(random),
         **lists,
@@ -104,7 +109,7 @@ def _fields(random: Random) -> dict:
 
 def _landed_fields(random: Random) -> dict:
     damage = {dimension.plural: odd_lists(dimension) for dimension in NAMES}
-    damage |= {"esrb_rating": BAD_AGE_RATINGS, "rating": [float("nan")]}
+    damage |= {"esrb_rating": BAD_AGE_RATINGS, "rating": [math.nan, math.inf, -math.inf, 100.0]}
     chosen = {name: random.choice(odd) for name, odd in damage.items() if random.random() < 0.2}
     return _fields(random) | chosen
 
@@ -129,6 +134,7 @@ def _responses(random: Random) -> list[dict]:
 
     bodies = [None, "", "<html>", "[]", '{"results": [{"id": 1', '{"results": []} x', "{}"]
     bodies += ['{"results": []}', '{"results": null}', '{"results": {"id": 1}}']
+    bodies += ['{"results": [{"id": 1}]},"x":1']
     mishaps = [{"status": 500}, {"status": 429}, *({"body": body} for body in bodies)]
     rows = []
     for crawl in range(1, 41):

@@ -6,10 +6,11 @@ import importlib.util
 import pytest
 
 from ludolake.registry import QUERIES
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql
+from tests.events import Executed, recorded
 
 # Plan nodes that pair all rows with all rows, or that hand rows to Python.
-SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python")
+SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "Pandas", "Arrow")
 
 
 def statement_of(name: str) -> str | None:
@@ -20,11 +21,22 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+def slow_nodes(executed: Executed) -> list[str]:
+    return [node for node in executed.nodes if any(slow in node for slow in SLOW_NODES)]
+
+
 @pytest.mark.parametrize("tables", ["odd_folder", "empty_folder", "sample_folder"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_statement(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, statement_of(name), folder)
-    plan = plan_of(result)
-    assert not [node for node in SLOW_NODES if node in plan]
+    with recorded(spark) as executed:
+        assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+    assert any(node.startswith("Scan parquet") for node in executed.nodes)
+    assert not slow_nodes(executed)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(name)])
+def test_query_without_a_statement_runs_on_odd_tables(spark, odd_folder, name):
+    with recorded(spark) as executed:
+        assert QUERIES[name](spark, odd_folder).collect()
+    assert not slow_nodes(executed)
