@@ -8,7 +8,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludolake.sources.scratch import materialize, materialize_and_measure
+from ludolake.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    temporary_folder,
+    temporary_tables,
+)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,11 +28,6 @@ def bytes_of(column: str = "text") -> Column:
     return text_of(column).cast("binary")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if a lambda reads it for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Append the fields of a struct, which replace any columns of the same ``names``.
 
@@ -85,6 +85,15 @@ def settle_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, A
         return materialize_and_measure(rows, aggregate)
 
 
+def settle_and_tidy(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`settle` what ``build`` returns, and remove the tables that it settled on the way."""
+    folder = temporary_folder(spark)
+    with temporary_tables(), _freeing_shuffles(spark):
+        rows = build()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def with_serial(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``key`` from 0 without gaps, however many they are.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.llm.frames import bytes_of, settle, settle_and_measure
+from ludolake.llm.frames import bytes_of, settle, settle_and_measure, settle_and_tidy
 from ludolake.llm.minhash import MinHasher
 from ludolake.operators.components import components
 from ludolake.operators.joins import join_lookup
@@ -66,8 +66,11 @@ def drop_near_duplicates(
     docs: DataFrame, min_percent: int = MIN_PERCENT, hasher: MinHasher = MinHasher()
 ) -> DataFrame:
     """The rows, with all their columns, whose id :func:`near_duplicate_groups` keeps."""
-    groups = near_duplicate_groups(docs, min_percent, hasher)
-    return docs.join(settle(groups.where(~F.col("kept")).select("doc_id")), "doc_id", "anti")
+    dropped = settle_and_tidy(
+        docs.sparkSession,
+        lambda: near_duplicate_groups(docs, min_percent, hasher).where("NOT kept").select("doc_id"),
+    )
+    return docs.join(dropped, "doc_id", "anti")
 
 
 @dataclass(frozen=True)

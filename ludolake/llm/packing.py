@@ -7,8 +7,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.functions.binding import let
 from ludolake.llm.bin_patterns import Pattern, plan_bins
-from ludolake.llm.frames import let, settle, spare_name, with_fields, with_serial
+from ludolake.llm.frames import settle, spare_name, with_fields, with_serial
 
 SEQUENCE_TOKENS = 2048
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.frames import let, settle, text_of, with_fields
+from ludolake.functions.binding import let
+from ludolake.llm.frames import settle, text_of, with_fields
 from ludolake.llm.text_statistics import STATISTICS, statistics
 from ludolake.sources.scratch import release
 

@@ -25,7 +25,14 @@ from ludolake.llm.arrays import (
     sort_order,
     sums,
 )
-from ludolake.llm.frames import bytes_of, parts_for, settle, spare_name, with_fields
+from ludolake.llm.frames import (
+    bytes_of,
+    parts_for,
+    settle,
+    settle_and_tidy,
+    spare_name,
+    with_fields,
+)
 from ludolake.llm.matching import PIECES, sift
 from ludolake.llm.packets import by_destination, deliver, deliveries, pack, unpack_all
 from ludolake.llm.texts import Texts, lists, structs, text_slices
@@ -75,12 +82,11 @@ def remove_repeats(
     variant = F.xxhash64(bytes_of())
     texts = docs.select(doc.alias("doc"), variant.alias("variant"), bytes_of().alias("text"))
     found = spare_name(docs, "found")
-    matches = (
-        _matches(texts, min_match, max_pieces)
-        .groupBy("doc", "variant")
-        .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-        .select(F.struct("*").alias(found))
-    )
+    spans = F.collect_set(F.shiftleft("start", 32) + F.col("length")).alias("spans")
+    matches = settle_and_tidy(
+        docs.sparkSession,
+        lambda: _matches(texts, min_match, max_pieces).groupBy("doc", "variant").agg(spans),
+    ).select(F.struct("*").alias(found))
     same_row = (doc == F.col(found).doc) & (variant == F.col(found).variant)
     joined = docs.join(matches, same_row, "left")
     cut_out = F.arrow_udf(_cut_out, ", ".join(map(" ".join, _REMOVAL.items())))
@@ -88,15 +94,10 @@ def remove_repeats(
 
 
 def kept_text() -> Column:
-    """``kept_bytes`` as text, without the halves of characters that a cut left behind."""
-
-    @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        texts = [each and each.decode(errors="ignore") for each in kept.to_pylist()]
-        return pa.array(texts, pa.string())
-
+    """``kept_bytes`` as text. Where a cut broke a character, all replacement characters go."""
     text = F.col("kept_bytes").cast("string")
-    return F.coalesce(decoded(F.when(~F.is_valid_utf8(text), F.col("kept_bytes"))), text)
+    mended = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(mended)
 
 
 def _matches(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
@@ -227,7 +228,7 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
     for strings, matches in batches:
         for block in text_slices(strings, TEXT_BLOCK_BYTES):
             texts = Texts.of(strings[block])
-            starts, lengths = (field.to_numpy() for field in matches[block].flatten().flatten())
+            starts, lengths = np.divmod(matches[block].flatten().to_numpy(), 2**32)
             rows = owners(matches[block].value_lengths().fill_null(0).to_numpy())
             rows, starts, ends = merge_spans(rows, starts, starts + lengths)
             counts = np.bincount(rows, minlength=len(texts))

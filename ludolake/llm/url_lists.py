@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.llm.frames import let, settle, settle_and_measure, spare_name, with_fields
+from ludolake.functions.binding import let
+from ludolake.llm.frames import settle, settle_and_measure, spare_name, with_fields
 from ludolake.operators.frames import union_all
 from ludolake.operators.joins import join_lookup
 from ludolake.operators.ordering import SLICE, with_next, with_slices
