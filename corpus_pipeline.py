@@ -5,18 +5,19 @@ and drop any others. An empty table passes through as an empty table. How a stag
 long texts and repeated rows is said below, or else by its operator.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm.decontamination import decontaminate
-from ludolake.llm.frames import settle
+from ludolake.llm.frames import settle_and_tidy
 from ludolake.llm.near_duplicates import drop_near_duplicates
 from ludolake.llm.packing import SEQUENCE_TOKENS, pack
 from ludolake.llm.quality import judge_quality
 from ludolake.llm.repeats import kept_text, remove_repeats
 from ludolake.llm.tokens import WORD_TOKENIZER, token_pieces, tokenizer_path
 from ludolake.sources.inputs import read_as_stored
-from ludolake.sources.scratch import release
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -60,11 +61,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it again."""
-    docs, written = read_as_stored(spark, sf_dir, "documents"), []
+    docs = read_as_stored(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-        release(*written)
-        written = [docs]
+        docs = settle_and_tidy(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
