@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -29,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ludolake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return folder
 
