@@ -89,7 +89,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _buckets(signatures: DataFrame, cell_size: int) -> DataFrame:
-    """Each bucket's number of ``sets``, and the power of two of ``cells`` that they are split in."""
+    """Each bucket's number of ``sets``, and the power of two of ``cells`` that they fill."""
     count = F.count("*")
     cells = F.pow(2, F.greatest(F.ceil(F.log2(count / cell_size)), F.lit(0))).cast("long")
     counted = signatures.groupBy("signature", "size", "reach").agg(count, cells)

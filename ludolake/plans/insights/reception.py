@@ -17,7 +17,7 @@ def status_by_genre(bronze: DataFrame) -> DataFrame:
     """Per genre and status, such as 'finished': the ``games``, ``libraries`` and their ``share``.
 
     A game counts with its first record. Statuses are not known in advance, and only those with a
-    positive whole number count. ``libraries`` is a decimal, since a sum of counts may exceed a bigint.
+    positive whole number count. ``libraries`` is a decimal, since the sum may exceed a bigint.
     """
     games = parse_lists(first_records(bronze, ["genres", "added_by_status"]), [GENRE])
     statuses = parse_json(F.col("added_by_status"), MapType(STRING, STRING))

@@ -16,7 +16,7 @@ def column_dependencies(rows: DataFrame, tables: Mapping[str, Sequence[str]]) ->
     """How far each column determines each other one, in tables that are columns of ``rows``.
 
     A group is the rows with one value of the ``determinant``, null included. It conflicts if the
-    ``dependent`` varies in it. ``violating_rows`` is the fewest rows to remove to end all conflicts.
+    ``dependent`` varies in it. ``violating_rows`` is the fewest rows whose removal ends that.
     The ``verdict`` is 'unique' if every group is one row, 'fails' if any conflicts, and otherwise
     'holds', which points to redundancy. All pairs are counted in one pass of partial aggregates.
     """
