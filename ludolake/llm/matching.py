@@ -3,10 +3,21 @@
 import numpy as np
 import pyarrow as pa
 
-from ludolake.llm.arrays import owners, ranges, run_heads, runs, sums
+from ludolake.llm.arrays import (
+    bit_width,
+    offsets_of,
+    owners,
+    ranges,
+    run_heads,
+    runs,
+    slices_within,
+    sums,
+)
 from ludolake.llm.succinct.run_index import RunIndex
 from ludolake.llm.texts import Texts
 
+PIECES_PER_INDEX = 12_000
+
 # A span of a document. It keeps its text while it is open, and loses it once it is matched.
 PIECES = pa.schema(
     [
@@ -22,52 +33,78 @@ PIECES = pa.schema(
 
 def sift(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Divide pieces into runs of windows that an earlier document among them has, and the rest."""
-    pieces = pieces.sort_by([("anchor", "ascending"), ("doc", "ascending")])
     texts = Texts.of(pieces["text"])
-    matched = _matched_windows(texts, pieces["anchor"].to_numpy(), pieces["doc"].to_numpy(), window)
+    matched = _matched_windows(pieces, window)
     windows = texts.lengths - window + 1
-    positions, rows = ranges(texts.offsets[:-1], windows), owners(windows)
-    firsts, counts = runs(rows, matched[positions])
-    positions, rows, lengths = positions[firsts], rows[firsts], counts + window - 1
-    is_open = ~matched[positions]
-    open_texts = texts.spans(positions[is_open], lengths[is_open]).to_arrow()
+    rows = owners(windows)
+    firsts, counts = runs(rows, matched)
+    rows, lengths, is_open = rows[firsts], counts + window - 1, ~matched[firsts]
+    skipped = firsts - offsets_of(windows)[rows]
+    open_texts = texts.spans((texts.offsets[rows] + skipped)[is_open], lengths[is_open])
     return pa.record_batch(
         [
             *pieces.select(["anchor", "doc", "variant"]).take(rows).columns,
-            pieces["start"].to_numpy()[rows] + positions - texts.offsets[rows],
+            pieces["start"].to_numpy()[rows] + skipped,
             lengths,
-            open_texts.take(pa.array(np.cumsum(is_open) - 1, mask=~is_open)),
+            open_texts.to_arrow().take(pa.array(np.cumsum(is_open) - 1, mask=~is_open)),
         ],
         schema=PIECES,
     )
 
 
-def _matched_windows(
-    texts: Texts, anchors: np.ndarray, docs: np.ndarray, window: int
-) -> np.ndarray:
-    """For each byte of the sorted pieces, whether the window from there is in an earlier document.
+def _matched_windows(pieces: pa.RecordBatch, window: int) -> np.ndarray:
+    """For each window of each piece, whether an earlier document's piece has it.
 
-    The documents of an anchor are halved again and again. Each time the earlier half is indexed
-    and the later half is streamed through the index, so a piece meets every earlier document once
-    and never its own. A piece that is matched throughout holds nothing new and drops out.
+    An anchor's first document is indexed, and all its others are streamed through the index. A
+    piece that is matched throughout holds nothing new and drops out. The documents that remain are
+    halved again and again, with the earlier half indexed and the later half streamed, so that each
+    meets every earlier one once and never itself.
     """
-    turns = np.cumsum(run_heads(anchors, docs))
-    turns -= np.maximum.accumulate(turns * run_heads(anchors))
-    matched, lengths = np.zeros(len(texts.data), bool), texts.lengths
-    is_open = np.ones(len(texts), bool)
-    for level in reversed(range(int(turns.max(initial=0)).bit_length())):
-        rows = np.flatnonzero(is_open)
-        later = (turns[rows] >> level & 1).astype(bool)
-        firsts, sizes = runs(anchors[rows], turns[rows] >> level + 1)
+    anchors, docs = pieces["anchor"].to_numpy(), pieces["doc"].to_numpy()
+    spellings = pieces["text"].dictionary_encode()
+    windows = pieces["length"].to_numpy() - window + 1
+    offsets = offsets_of(windows)
+    matched, is_open = np.zeros(offsets[-1], bool), np.ones(len(pieces), bool)
+
+    def turns_of(rows: np.ndarray) -> np.ndarray:
+        turns = np.cumsum(run_heads(anchors[rows], docs[rows]))
+        return turns - np.maximum.accumulate(turns * run_heads(anchors[rows]))
+
+    def meet(rows: np.ndarray, parts: np.ndarray, later: np.ndarray) -> None:
+        firsts, sizes = runs(anchors[rows], parts)
         two_sided = ~later[firsts] & later[firsts + sizes - 1]
-        if not two_sided.any():
-            continue
-        chosen, groups = ranges(firsts[two_sided], sizes[two_sided]), owners(sizes[two_sided])
-        rows, later = rows[chosen], later[chosen]
-        index = RunIndex(texts.take(rows[~later]), groups[~later])
-        streamed = rows[later]
-        statistics = index.matching_statistics(texts.take(streamed), groups[later])
-        positions = ranges(texts.offsets[streamed], lengths[streamed])
-        matched[positions] = found = matched[positions] | (statistics >= window)
-        is_open[streamed] = sums(found, lengths[streamed]) <= lengths[streamed] - window
+        firsts, sizes = firsts[two_sided], sizes[two_sided]
+        for some in slices_within(sizes, PIECES_PER_INDEX):
+            chosen = ranges(firsts[some], sizes[some])
+            streamed = rows[chosen[later[chosen]]]
+            places = ranges(offsets[streamed], windows[streamed])
+            strings, groups = spellings.take(rows[chosen]), owners(sizes[some])
+            matched[places] |= _long_matches(strings, groups, later[chosen], window)
+            is_open[streamed] = sums(matched[places], windows[streamed]) < windows[streamed]
+
+    rows = np.lexsort([docs, anchors])
+    later = turns_of(rows) > 0
+    meet(rows, np.zeros_like(rows), later)
+    rows = rows[later & is_open[rows]]
+    turns = turns_of(rows)
+    for level in reversed(range(bit_width(turns))):
+        rows, turns = rows[is_open[rows]], turns[is_open[rows]]
+        meet(rows, turns >> level + 1, (turns >> level & 1).astype(bool))
     return matched
+
+
+def _long_matches(
+    strings: pa.DictionaryArray, groups: np.ndarray, later: np.ndarray, window: int
+) -> np.ndarray:
+    """For each window of the ``later`` strings, whether one of the others in its group has it.
+
+    Equal strings on one side of a group are indexed, or streamed, only once.
+    """
+    kinds = len(strings.dictionary)
+    keys = groups * kinds + strings.indices.to_numpy()
+    indexed, _ = np.unique_counts(keys[~later])
+    streamed, copy_of = np.unique_inverse(keys[later])
+    held, queries = (Texts.of(strings.dictionary.take(key % kinds)) for key in (indexed, streamed))
+    statistics = RunIndex(held, indexed // kinds).matching_statistics(queries, streamed // kinds)
+    starts = ranges(queries.offsets[copy_of], queries.lengths[copy_of] - window + 1)
+    return statistics[starts] >= window

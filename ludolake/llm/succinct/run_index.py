@@ -28,13 +28,13 @@ class RunIndex:
         suffixes = suffix_array(text, row_groups)
         transform = text[suffixes - 1]
         heads = run_heads(row_groups, transform)
-        self._text = np.concatenate([text, np.zeros(strings.lengths.max() + 1, np.int16)])
+        self._text = text
         self._group_start = offsets_of(np.bincount(row_groups))
         self._run_heads = BitVector.of(heads)
         self._run_start = np.append(np.flatnonzero(heads), len(text))
         firsts, lasts = self._run_start[:-1], self._run_start[1:] - 1
         self._symbol = transform[firsts]
-        self._first_sample, self._last_sample = suffixes[firsts], suffixes[lasts]
+        self._samples = np.stack([suffixes[firsts], suffixes[lasts]])
 
         letters = row_groups[firsts] * _ALPHABET + self._symbol
         self._by_letter = sort_order(letters)
@@ -58,16 +58,20 @@ class RunIndex:
         longest_first = np.argsort(-queries.lengths, kind="stable")
         groups, cursors = groups[longest_first], queries.offsets[1:][longest_first]
         rows, matched = self._group_start[groups], np.zeros(len(groups), np.int64)
-        symbols = queries.data.astype(np.int16) + 1
+        longest = int(queries.lengths.max(initial=0))
+        symbols = _onwards(queries.data.astype(np.int16) + 1, longest)
+        text = _onwards(self._text, longest)
         for reading in len(groups) - np.cumsum(np.bincount(queries.lengths))[:-1]:
-            groups, cursors = groups[:reading], cursors[:reading] - 1
-            rows, matched = rows[:reading], matched[:reading]
-            run, symbol = self._run_heads.rank(rows + 1) - 1, symbols[cursors]
-            stuck = np.flatnonzero(self._symbol[run] != symbol)
-            letters = groups[stuck] * _ALPHABET + symbol[stuck]
-            moved = self._step_aside(letters, rows[stuck], matched[stuck], symbols, cursors[stuck])
-            rows, matched = rows + self._jump[run], matched + 1
-            rows[stuck], matched[stuck] = moved
+            cursors, rows, matched = cursors[:reading] - 1, rows[:reading], matched[:reading]
+            run, symbol = self._run_heads.rank(rows + 1) - 1, symbols[:, 0][cursors]
+            jumps = self._jump[run]
+            if len(stuck := np.flatnonzero(self._symbol[run] != symbol)):
+                letters = groups[stuck] * _ALPHABET + symbol[stuck]
+                rows[stuck], jumps[stuck], matched[stuck] = self._step_aside(
+                    letters, rows[stuck], matched[stuck], text, symbols[cursors[stuck] + 1]
+                )
+            rows += jumps
+            matched += 1
             statistics[cursors] = matched
         return statistics
 
@@ -76,36 +80,30 @@ class RunIndex:
         letters: np.ndarray,
         rows: np.ndarray,
         matched: np.ndarray,
-        symbols: np.ndarray,
-        cursors: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Take the next step from the nearest run of the wanted letter, above or below the row.
+        text: np.ndarray,
+        read: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Move to the nearest run of the wanted letter above or below: the row, jump and match.
 
-        The samples at the facing ends of these two runs tell which keeps more of the match.
+        The samples at the facing ends of the two runs tell which keeps more of what was ``read``.
+        If the group lacks the letter, the row stays and the match is -1.
         """
-        size = len(self._text)
-        below = np.searchsorted(self._letter_keys, letters * size + rows)
-        best_rows, best = rows.copy(), np.zeros_like(matched)
-        for above, samples in ((1, self._last_sample), (0, self._first_sample)):
-            slot = np.clip(below - above, 0, self.runs - 1)
-            found = np.flatnonzero(self._letter_keys[slot] // size == letters)
-            run = self._by_letter[slot[found]]
-            kept = 1 + self._common(samples[run], symbols, cursors[found] + 1, matched[found])
-            better = kept > best[found]
-            found, run = found[better], run[better]
-            best[found] = kept[better]
-            best_rows[found] = self._run_start[run + above] - above + self._jump[run]
-        return best_rows, best
-
-    def _common(
-        self, positions: np.ndarray, symbols: np.ndarray, starts: np.ndarray, limits: np.ndarray
-    ) -> np.ndarray:
-        """How many symbols, up to a limit, the text and the queries share from these places."""
-        common = np.zeros_like(limits)
-        alike = np.flatnonzero(self._text[positions] == symbols.take(starts, mode="clip"))
-        width = int(limits[alike].max(initial=0)) + 1
-        ours = sliding_window_view(self._text, width)[positions[alike]]
-        differs = ours != symbols.take(starts[alike, None] + np.arange(width), mode="clip")
-        differs[:, -1] = True
-        common[alike] = np.minimum(differs.argmax(axis=1), limits[alike])
-        return common
+        size, each = len(self._text), np.arange(len(rows))
+        above = np.array([[1], [0]])
+        slots = self._letter_keys.searchsorted(letters * size + rows) - above
+        runs = self._by_letter.take(slots, mode="clip")
+        width = matched.max() + 1
+        differs = text[:, :width][self._samples[above, runs]] != read[:, :width]
+        differs[:, each, matched] = True
+        exists = self._letter_keys.take(slots, mode="clip") // size == letters
+        kept = np.where(exists, differs.argmax(axis=2), -1)
+        side = kept.argmax(axis=0)
+        run, kept, is_above = runs[side, each], kept[side, each], 1 - side
+        moved = np.where(kept < 0, rows, self._run_start[run + is_above] - is_above)
+        return moved, self._jump[run] * (kept >= 0), kept
+
+
+def _onwards(symbols: np.ndarray, width: int) -> np.ndarray:
+    """A view with one row per position, which holds the ``width`` symbols after it too."""
+    tail = np.zeros(width + 1, symbols.dtype)
+    return sliding_window_view(np.concatenate([symbols, tail]), width + 1)

@@ -47,9 +47,6 @@ class Texts:
         """Spans of ``data`` as strings of their own."""
         return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
 
-    def take(self, rows: np.ndarray) -> "Texts":
-        return Texts.of(self.to_arrow().take(rows))
-
     def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """What is left when ordered, disjoint spans of some rows are cut out."""
         kept = np.ones(len(self.data), bool)
