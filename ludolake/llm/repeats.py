@@ -4,7 +4,7 @@ No task can index a whole corpus, so the work is divided by content. Equal windo
 anchors, and all pieces of an anchor meet in one small index.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,8 +18,10 @@ from ludolake.llm.anchors import MIN_WINDOW, cut_at_anchors
 from ludolake.llm.arrays import (
     merge_spans,
     mix,
+    offsets_of,
     owners,
     ranges,
+    run_heads,
     runs,
     slices_within,
     sort_order,
@@ -44,9 +46,13 @@ MAX_PIECES_PER_ANCHOR = 4_096
 
 BUCKET_BYTES = 16 * 2**20
 TEXT_BLOCK_BYTES = 8 * 2**20
-INDEX_BYTES = 2 * 2**20
+PIECE_BLOCK_BYTES = 4 * 2**20
 
 _PIECES = from_arrow_schema(PIECES)
+_PACKETS = "bucket long, packet binary"
+_PIECE_LISTS = (
+    "doc long, variant long, anchors array<long>, starts array<long>, lengths array<long>"
+)
 _FINGERPRINT_BITS = 31
 _REMOVAL = {
     "n_bytes": "long",
@@ -103,8 +109,7 @@ def kept_text() -> Column:
 def _matches(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
     """Spans that together cover all repeated windows, as pieces without text."""
     shared = settle(_shared_pieces(texts, window))
-    starts = F.flatten(F.collect_list("starts")).alias("starts")
-    located = texts.join(shared.groupBy("doc", "variant").agg(starts), ["doc", "variant"])
+    located = texts.join(shared, ["doc", "variant"])
     local = settle(located.mapInArrow(partial(_sift_texts, window), _PIECES))
     release(shared)
 
@@ -121,12 +126,12 @@ def _matches(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
 
 
 def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """The ``starts`` of each document's pieces whose anchor may be in another document too."""
+    """Per document, the pieces whose anchor may be in another document too."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = parts_for(texts.sparkSession, size, BUCKET_BYTES)
-    sent = texts.mapInArrow(partial(_send_anchors, window, buckets), "bucket long, packet binary")
-    replies = "doc long, variant long, starts array<long>"
-    return deliver(sent, "bucket").mapInArrow(_compare_anchors, replies)
+    sent = texts.mapInArrow(partial(_send_anchors, window, buckets), _PACKETS)
+    replies = deliver(sent, "bucket").mapInArrow(partial(_compare_anchors, buckets), _PACKETS)
+    return deliver(replies, "bucket").mapInArrow(_list_pieces, _PIECE_LISTS)
 
 
 def _send_anchors(window: int, buckets: int, batches: Batches) -> Batches:
@@ -138,36 +143,65 @@ def _send_anchors(window: int, buckets: int, batches: Batches) -> Batches:
     for block in _blocks(batches, TEXT_BLOCK_BYTES):
         cuts = cut_at_anchors(Texts.of(block["text"]), window)
         docs, variants = block["doc"].to_numpy(), block["variant"].to_numpy()
-        homes = (cuts.anchors >> _FINGERPRINT_BITS) % buckets
-        prints = cuts.anchors & (1 << _FINGERPRINT_BITS) - 1
-        shared, first = _in_several(docs[cuts.rows], homes, prints)
-        spread = (mix(docs) % np.uint64(buckets)).view(np.int64)[cuts.rows]
-        destinations, packets = [], []
-        for bucket, sent in by_destination(np.where(shared & ~first, spread, homes)):
-            heads, counts = runs(cuts.rows[sent])
-            rows, marked = cuts.rows[sent[heads]], prints[sent] << 1 | shared[sent]
-            destinations.append(bucket)
-            packets.append(pack(docs[rows], variants[rows], counts, marked, cuts.starts[sent]))
-        if packets:
-            yield pa.record_batch({"bucket": destinations, "packet": packets})
-
-
-def _compare_anchors(batches: Batches) -> Batches:
+        prints = cuts.anchors % (buckets << _FINGERPRINT_BITS)
+        shared, first = _in_several(docs[cuts.rows], prints)
+        spread = _bucket_of(docs, variants, buckets)[cuts.rows]
+        destinations = np.where(shared & ~first, spread, prints >> _FINGERPRINT_BITS)
+        columns = prints << 1 | shared, cuts.starts, cuts.lengths
+        yield from _packets(destinations, docs, variants, cuts.rows, columns)
+
+
+def _compare_anchors(buckets: int, batches: Batches) -> Batches:
+    """Send the pieces whose fingerprint is in several documents on to their document's bucket."""
     for _, delivered in deliveries(batches, "bucket"):
-        docs, variants, counts, marked, starts = unpack_all(row["packet"] for row in delivered)
-        rows = owners(counts)
-        shared = np.flatnonzero(_in_several(docs[rows], marked >> 1)[0] | (marked & 1 == 1))
-        heads, counts = runs(rows[shared])
-        rows = rows[shared[heads]]
-        yield pa.record_batch(
-            {"doc": docs[rows], "variant": variants[rows], "starts": lists(starts[shared], counts)}
-        )
+        docs, variants, counts, marked, *spans = unpack_all(row["packet"] for row in delivered)
+        rows, prints = owners(counts), marked >> 1
+        shared = _in_several(docs[rows], prints)[0] | (marked & 1 == 1)
+        rows, columns = rows[shared], [column[shared] for column in (prints, *spans)]
+        destinations = _bucket_of(docs, variants, buckets)[rows]
+        yield from _packets(destinations, docs, variants, rows, columns)
 
 
-def _in_several(docs: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _list_pieces(batches: Batches) -> Batches:
+    """Each document's pieces in text order, once even if its row is repeated."""
+    for _, delivered in deliveries(batches, "bucket"):
+        docs, variants, counts, *columns = unpack_all(row["packet"] for row in delivered)
+        order = np.lexsort([variants, docs])
+        heads, entries = runs(docs[order], variants[order])
+        pieces = ranges(offsets_of(counts)[order], counts[order])
+        rows, starts = np.repeat(owners(entries), counts[order]), columns[1][pieces]
+        distinct = sort_order(rows, starts)
+        distinct = distinct[run_heads(rows[distinct], starts[distinct])]
+        listed = [lists(each[pieces[distinct]], np.bincount(rows[distinct])) for each in columns]
+        names = ["doc", "variant", "anchors", "starts", "lengths"]
+        yield pa.record_batch([docs[order[heads]], variants[order[heads]], *listed], names)
+
+
+def _bucket_of(docs: np.ndarray, variants: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(docs ^ variants) % np.uint64(buckets)).view(np.int64)
+
+
+def _packets(
+    destinations: np.ndarray,
+    docs: np.ndarray,
+    variants: np.ndarray,
+    rows: np.ndarray,
+    columns: Sequence[np.ndarray],
+) -> Batches:
+    """Packets of the pieces' ``columns`` that name each of the documents, the ``rows``, once."""
+    packets = {}
+    for bucket, sent in by_destination(destinations):
+        heads, counts = runs(rows[sent])
+        named = rows[sent[heads]]
+        packets[bucket] = pack(docs[named], variants[named], counts, *(c[sent] for c in columns))
+    if packets:
+        yield pa.record_batch({"bucket": list(packets), "packet": list(packets.values())})
+
+
+def _in_several(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each record's key occurs in another document, and whether it is the key's first."""
-    order = sort_order(*keys)
-    heads, counts = runs(*(key[order] for key in keys))
+    order = sort_order(keys)
+    heads, counts = runs(keys[order])
     strangers = sums(docs[order] != np.repeat(docs[order[heads]], counts), counts)
     several, first = np.zeros((2, len(docs)), bool)
     several[order] = np.repeat(strangers > 0, counts)
@@ -178,25 +212,20 @@ def _in_several(docs: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.nda
 def _sift_texts(window: int, batches: Batches) -> Batches:
     """Cut the wanted pieces out of the texts, and match those of a block among themselves."""
     for block in _blocks(batches, TEXT_BLOCK_BYTES):
-        texts, starts = Texts.of(block["text"]), block["starts"]
-        cuts = cut_at_anchors(texts, window)
-        wanted = np.zeros(len(texts.data), bool)
-        owner = owners(starts.value_lengths().to_numpy())
-        wanted[texts.offsets[owner] + starts.flatten().to_numpy()] = True
-        places = texts.offsets[cuts.rows] + cuts.starts
-        chosen = np.flatnonzero(wanted[places])
-        chosen = chosen[np.argsort(cuts.anchors[chosen])]
-        for part in slices_within(cuts.lengths[chosen], INDEX_BYTES):
-            some = chosen[part]
-            keys = block.select(["doc", "variant"]).take(cuts.rows[some]).columns
-            text = texts.spans(places[some], cuts.lengths[some]).to_arrow()
-            columns = [cuts.anchors[some], *keys, cuts.starts[some], cuts.lengths[some], text]
+        texts, rows = Texts.of(block["text"]), owners(block["starts"].value_lengths().to_numpy())
+        anchors, starts, lengths = (
+            block[name].flatten().to_numpy() for name in ("anchors", "starts", "lengths")
+        )
+        for some in slices_within(lengths, PIECE_BLOCK_BYTES):
+            keys = block.select(["doc", "variant"]).take(rows[some]).columns
+            text = texts.spans(texts.offsets[rows[some]] + starts[some], lengths[some])
+            columns = [anchors[some], *keys, starts[some], lengths[some], text.to_arrow()]
             yield sift(pa.record_batch(columns, schema=PIECES), window)
 
 
 def _sift_windows(window: int, batches: Batches) -> Batches:
     """Make each window of the pieces a piece that is its own anchor."""
-    for block in _blocks(batches, INDEX_BYTES // 16):
+    for block in _blocks(batches, PIECE_BLOCK_BYTES // 16):
         texts = Texts.of(block["text"])
         counts = texts.lengths - window + 1
         places, rows = ranges(texts.offsets[:-1], counts), owners(counts)
@@ -217,7 +246,7 @@ def _sift_anchors(window: int, batches: Batches) -> Batches:
     An anchor may go on in the next block, so its open pieces are carried over.
     """
     carried = []
-    for block in _blocks(batches, INDEX_BYTES):
+    for block in _blocks(batches, PIECE_BLOCK_BYTES):
         sifted = sift(pa.concat_batches([*carried, block.cast(PIECES)]), window)
         yield sifted.filter(sifted["text"].is_null())
         unfinished = pc.equal(sifted["anchor"], block["anchor"][-1])
@@ -241,6 +270,11 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 
 def _blocks(batches: Batches, max_bytes: int) -> Batches:
+    """The rows again, in batches that are cut or joined to hold about ``max_bytes`` of text."""
+    rest = []
     for batch in batches:
-        for rows in text_slices(batch["text"], max_bytes):
-            yield batch[rows]
+        joined = pa.concat_batches([*rest, batch]) if rest else batch
+        blocks = [joined[rows] for rows in text_slices(joined["text"], max_bytes)]
+        yield from blocks[:-1]
+        rest = blocks[-1:]
+    yield from rest

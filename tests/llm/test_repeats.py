@@ -48,7 +48,7 @@ def test_copies_edits_passages_and_odd_rows(spark):
 @pytest.mark.parametrize(("window", "max_pieces"), [(21, 4_096), (50, 2)])
 def test_dense_matches_in_small_blocks_and_split_anchors(spark, monkeypatch, window, max_pieces):
     monkeypatch.setattr(repeats, "TEXT_BLOCK_BYTES", 3_000)
-    monkeypatch.setattr(repeats, "INDEX_BYTES", 8_000)
+    monkeypatch.setattr(repeats, "PIECE_BLOCK_BYTES", 8_000)
     line = "a line that is in every single document"
     rows = [(key, f"{prose(key, 60, 4)} {line} {prose(key + 500, 9, 30)}") for key in range(150)]
     result = found(spark, rows, min_match=window, max_pieces=max_pieces)
