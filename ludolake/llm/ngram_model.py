@@ -1,17 +1,18 @@
 """A trigram language model of the whole corpus, sharded over Elias-Fano tries."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm import ngram_shards as tasks
 from ludolake.llm.frames import parts_for, settle
 from ludolake.llm.ngram_shards import Layout, Smoothing
 from ludolake.llm.packets import deliver
-from ludolake.llm.vocabulary import Vocabulary, word_blocks
+from ludolake.llm.vocabulary import Frequencies, Vocabulary, word_blocks
 from ludolake.sources import files
 from ludolake.sources.scratch import release, temporary_folder
 
@@ -20,6 +21,7 @@ SHARD_TOKENS = 1_000_000
 # No more pairs than this can each make up more than one part in this many of a corpus.
 MAX_HOT_PAIRS = 100_000
 
+_LAYOUT_FILE = "layout.json"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -34,6 +36,18 @@ class NgramModel:
     tries: DataFrame
     layout: Layout
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
+        """The model that :func:`train_and_score` stored in a folder."""
+        description = files.read_text(spark, files.join(folder, _LAYOUT_FILE))
+        if description is None:
+            raise FileNotFoundError(f"{folder} holds no finished model")
+        stored = json.loads(description, object_hook=_with_arrays)
+        frequencies = Frequencies(**stored.pop("frequencies"))
+        layout = Layout(frequencies, Smoothing(**stored.pop("smoothing")), **stored)
+        words, tries = (spark.read.parquet(files.join(folder, name)) for name in ("words", "tries"))
+        return cls(Vocabulary(words, frequencies), tries, layout)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The scores of :func:`train_and_score` for any other documents."""
         blocks = word_blocks(docs, F.lit(False))
@@ -67,9 +81,8 @@ def train_and_score(
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``,
     and the log10 probability of the text by word counts alone (``base_score``) and by the model
     (``score``). No word or n-gram is pruned, and neither the vocabulary nor a trie is broadcast.
-    The tries, one per ``shard_tokens`` of training text, go to ``folder``, which all executors must
-    reach; by default it is a temporary one in the shared folder. A hot word pair is spread over
-    several of them.
+    There is one trie per ``shard_tokens`` of training text, and a hot word pair is spread over
+    several. The model is temporary unless it gets a new ``folder`` that all executors can reach.
 
     Odd input: a null or empty text is the end token alone, and a long text is scored whole. A null
     ``learn`` is false. Every row counts and is scored by itself, so ids may be null or repeated.
@@ -84,17 +97,29 @@ def train_and_score(
 
     shards = parts_for(spark, vocabulary.frequencies.tokens, shard_tokens)
     layout = Layout(vocabulary.frequencies, smoothing, shards, *_hot_pairs(encoded, shards))
+    if folder:
+        vocabulary.words.write.parquet(files.join(folder, "words"))
     system, location = files.resolve(spark, folder or temporary_folder(spark))
-    system.mkdirs(location)
     build = partial(tasks.build_tries, layout, system.makeQualified(location).toUri().toString())
     counts = encoded.mapInArrow(partial(tasks.send_counts, layout), "shard long, packet binary")
     tries = deliver(counts, "shard").mapInArrow(
         build, "shard long, path string, trigrams long, bytes long"
     )
     model = NgramModel(vocabulary, settle(tries), layout)
+    if folder:
+        model.tries.write.parquet(files.join(folder, "tries"))
+        description = json.dumps(asdict(layout), default=np.ndarray.tolist)
+        files.create_text(spark, files.join(folder, _LAYOUT_FILE), description)
     return model, model.score_blocks(encoded)
 
 
+def _with_arrays(fields: dict) -> dict:
+    return {
+        name: np.array(value, np.int64) if isinstance(value, list) else value
+        for name, value in fields.items()
+    }
+
+
 def _hot_pairs(encoded: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The word pairs that would fill much of a shard, and how many shards to spread each over.
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludolake.llm import ngram_shards
-from ludolake.llm.ngram_model import Smoothing, train_and_score
+from ludolake.llm.ngram_model import NgramModel, Smoothing, train_and_score
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -76,7 +76,8 @@ def test_scores_follow_the_formula(spark, tmp_path, monkeypatch, bits, per_token
     assert model.tries.agg(F.sum("trigrams")).first()[0] == trigrams
 
     unseen = [(1, prose(500, 300)), (2, "entirely new words")]
-    assert_scores(model.score(documents(spark, unseen)), unseen, plain, per_token)
+    loaded = NgramModel.load(spark, str(tmp_path))
+    assert_scores(loaded.score(documents(spark, unseen)), unseen, plain, per_token)
 
 
 @pytest.mark.parametrize("context", [(START, START), ("of", "the"), ("new", "lo"), ("lo", "new")])
