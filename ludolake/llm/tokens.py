@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,13 +44,16 @@ def token_pieces(
     so ids may be null or repeated. An empty table gives no rows. Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
-        definition = docs.sparkSession.sparkContext.broadcast(source.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": source.read()})
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(definition.value)
+        # A worker keeps a broadcast value between its tasks, and with it the words it has met.
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = (_WordEncoder if by_word else _TextEncoder)(kept["definition"])
         for batch in batches:
             for rows in text_slices(batch["text"], BLOCK_BYTES):
-                ids, counts = encoder.encode(batch["text"][rows])
+                ids, counts = kept["encoder"].encode(batch["text"][rows])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut(batch["doc_id"][rows], ids, counts + 1, capacity)
 
@@ -72,24 +76,40 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of the words that its task has met."""
+    """Remembers the ids of the first :data:`CACHED_WORDS` distinct words that it meets."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.array([b""])
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+        # The sorted hashes of the words, and where each word is.
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Texts.of(texts).words()
-        known = min(len(self._words), CACHED_WORDS)
-        both = pa.concat_arrays([self._words[:known], words.spelled.to_arrow()]).dictionary_encode()
-        self._words = both.dictionary
-        starts = range(known, len(self._words), WORDS_PER_CALL)
-        learnt = [self._spell_out(self._words[at : at + WORDS_PER_CALL]) for at in starts]
-        self._ids = pa.concat_arrays([self._ids[:known], *learnt])
-        ids = self._ids.take(both.indices[known:])
+        numbers, distinct = words.numbered()
+        ids = self._look_up(distinct).take(numbers)
         return ids.flatten().to_numpy(), sums(ids.value_lengths().to_numpy(), words.counts)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        spelled = Texts.of(words)
+        hashes = spelled.hashes(spelled.offsets[:-1], spelled.lengths)
+        order = np.argsort(hashes)
+        after = np.searchsorted(self._hashes, hashes[order], "right")
+        places = np.empty_like(order)
+        places[order] = self._places[after - 1]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[order]
+        new = words.take(order[is_new])
+        starts = range(0, len(new), WORDS_PER_CALL)
+        learnt = [self._spell_out(new[at : at + WORDS_PER_CALL]) for at in starts]
+        ids = pa.concat_arrays([self._ids, *learnt])
+        places[order[is_new]] = added = np.arange(len(self._ids), len(ids))
+        if len(self._words) < CACHED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+            self._hashes = np.insert(self._hashes, after[is_new], hashes[order[is_new]])
+            self._places = np.insert(self._places, after[is_new], added)
+        return ids.take(places)
+
     def _spell_out(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoded = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
