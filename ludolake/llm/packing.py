@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Mapping
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from ludolake.llm.frames import settle, spare_name, with_fields, with_serial
 SEQUENCE_TOKENS = 2048
 
 _PLACEMENT = ("sequence_id", "offset")
-_SLOTS = "array<struct<first: long, each: long, sequence_id: long, offset: long>>"
+_SLOT = pa.struct([(name, pa.int64()) for name in ("first", "each", *_PLACEMENT)])
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -35,9 +36,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     stored = settle(pieces.withColumn(size, fitting.cast("long")))
     histogram = dict(stored.where(F.col(size) > 0).groupBy(size).count().collect())
-    plan = pieces.sparkSession.createDataFrame(
-        _slots_by_length(plan_bins(histogram, capacity)), f"{size} long, {slots} {_SLOTS}"
-    )
+    by_length = _slots_by_length(plan_bins(histogram, capacity))
+    plan = pieces.sparkSession.createDataFrame(by_length).toDF(size, slots)
 
     def placement(slot: Column) -> Column:
         passed = F.col(serial) - slot.first
@@ -66,7 +66,7 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slots_by_length(packing: Mapping[Pattern, int]) -> list[tuple[int, list[tuple]]]:
+def _slots_by_length(packing: Mapping[Pattern, int]) -> pa.Table:
     """Where the pieces of each length go.
 
     A slot takes the pieces numbered from ``first``, ``each`` to a sequence, into consecutive
@@ -81,4 +81,5 @@ def _slots_by_length(packing: Mapping[Pattern, int]) -> list[tuple[int, list[tup
             placed[length] += each * bins
             offset += each * length
         sequence_id += bins
-    return list(slots.items())
+    lengths, lists = pa.array(list(slots), pa.int64()), pa.array(slots.values(), pa.list_(_SLOT))
+    return pa.table({"length": lengths, "slots": lists})
