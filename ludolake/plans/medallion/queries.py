@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludolake import schemas
 from ludolake.plans.medallion import bronze, export, flat, gold, refresh, silver
-from ludolake.schemas import BRONZE_GAMES, DIMENSIONS, TAG
+from ludolake.schemas import BRONZE_GAMES, TAG
 from ludolake.sources.gold import Gold
 from ludolake.sources.inputs import input_fingerprint, read_checked, read_to_parse
 from ludolake.sources.lake import Lake
