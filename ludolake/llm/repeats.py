@@ -144,7 +144,7 @@ def _send_anchors(window: int, buckets: int, batches: Batches) -> Batches:
         cuts = cut_at_anchors(Texts.of(block["text"]), window)
         docs, variants = block["doc"].to_numpy(), block["variant"].to_numpy()
         prints = cuts.anchors % (buckets << _FINGERPRINT_BITS)
-        shared, first = _in_several(docs[cuts.rows], prints)
+        shared, first = _in_several(docs[cuts.rows], prints, known=np.zeros(len(prints), bool))
         spread = _bucket_of(docs, variants, buckets)[cuts.rows]
         destinations = np.where(shared & ~first, spread, prints >> _FINGERPRINT_BITS)
         columns = prints << 1 | shared, cuts.starts, cuts.lengths
@@ -156,7 +156,7 @@ def _compare_anchors(buckets: int, batches: Batches) -> Batches:
     for _, delivered in deliveries(batches, "bucket"):
         docs, variants, counts, marked, *spans = unpack_all(row["packet"] for row in delivered)
         rows, prints = owners(counts), marked >> 1
-        shared = _in_several(docs[rows], prints)[0] | (marked & 1 == 1)
+        shared, _ = _in_several(docs[rows], prints, known=marked & 1 == 1)
         rows, columns = rows[shared], [column[shared] for column in (prints, *spans)]
         destinations = _bucket_of(docs, variants, buckets)[rows]
         yield from _packets(destinations, docs, variants, rows, columns)
@@ -198,11 +198,13 @@ def _packets(
         yield pa.record_batch({"bucket": list(packets), "packet": list(packets.values())})
 
 
-def _in_several(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each record's key occurs in another document, and whether it is the key's first."""
+def _in_several(
+    docs: np.ndarray, keys: np.ndarray, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each record's key is seen or ``known`` to be shared, and whether it is its first."""
     order = sort_order(keys)
     heads, counts = runs(keys[order])
-    strangers = sums(docs[order] != np.repeat(docs[order[heads]], counts), counts)
+    strangers = sums(known[order] | (docs[order] != np.repeat(docs[order[heads]], counts)), counts)
     several, first = np.zeros((2, len(docs)), bool)
     several[order] = np.repeat(strangers > 0, counts)
     first[order[heads]] = True
@@ -243,14 +245,15 @@ def _sift_windows(window: int, batches: Batches) -> Batches:
 def _sift_anchors(window: int, batches: Batches) -> Batches:
     """The matches among pieces that come sorted by anchor and document.
 
-    An anchor may go on in the next block, so its open pieces are carried over.
+    An anchor may go on in the next block, so the first open piece of each text is carried over.
     """
     carried = []
     for block in _blocks(batches, PIECE_BLOCK_BYTES):
         sifted = sift(pa.concat_batches([*carried, block.cast(PIECES)]), window)
         yield sifted.filter(sifted["text"].is_null())
         unfinished = pc.equal(sifted["anchor"], block["anchor"][-1])
-        carried = [sifted.filter(pc.and_(unfinished, sifted["text"].is_valid()))]
+        still_open = sifted.filter(pc.and_(unfinished, sifted["text"].is_valid()))
+        carried = [still_open.take(pc.index_in(still_open["text"].unique(), still_open["text"]))]
 
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

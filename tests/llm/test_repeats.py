@@ -5,6 +5,7 @@ import pytest
 
 from ludolake.llm import repeats
 from ludolake.llm.repeats import kept_text, remove_repeats
+from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_extras_carried, documents, edited, prose
 
 COLUMNS = ("n_bytes", "n_removed", "spans", "kept_bytes")
@@ -65,3 +66,12 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
 
 def test_an_empty_table(spark):
     assert found(spark, []) == Counter()
+
+
+def test_texts_under_one_id_all_lose_what_an_earlier_document_has(spark, monkeypatch):
+    passage = prose(0, 100)
+    monkeypatch.setattr(repeats, "TEXT_BLOCK_BYTES", 2 * len(passage.encode()) + 10)
+    rows = [(7, passage + " a"), (1, passage), (7, passage + " b")]
+    in_one_task = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = rows_of(remove_repeats(in_one_task), "doc_id", "kept_bytes")
+    assert kept == [(1, passage.encode()), (7, b" a"), (7, b" b")]
