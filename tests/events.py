@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 _SQL = "org.apache.spark.sql.execution.ui.SparkListener"
+_PATIENCE_MS = 300_000
 _UNREAD = ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart")
 
 SETTINGS = {
@@ -36,10 +37,10 @@ def recorded(spark: SparkSession) -> Iterator[Executed]:
     """Filled when the block ends."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
     wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
-    wait_for_events()
+    wait_for_events(_PATIENCE_MS)
     start, executed = log.stat().st_size, Executed()
     yield executed
-    wait_for_events()
+    wait_for_events(_PATIENCE_MS)
     with log.open("rb") as lines:
         lines.seek(start)
         whole = [line for line in lines if line.startswith(b'{"Event"') and line.endswith(b"\n")]
