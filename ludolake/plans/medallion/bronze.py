@@ -10,9 +10,8 @@ from ludolake.functions.binding import let
 from ludolake.functions.json_text import FIELDS, described, marked, parse_json
 from ludolake.functions.pages import declared_fields, page_fields, unknown_fields
 from ludolake.operators.frames import in_parallel
-from ludolake.operators.joins import join_lookup
 from ludolake.plans.medallion import crawls
-from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY
+from ludolake.plans.medallion.crawls import PAGE_KEY, REQUEST_KEY, is_before_stop
 from ludolake.schemas import BRONZE_GAMES, UNKNOWN_FIELDS
 from ludolake.sources.lake import Lake
 from ludolake.sources.scratch import materialize, materialize_and_measure, temporary_tables
@@ -61,11 +60,14 @@ def land(responses: DataFrame, lake: Lake, stamp: str = "") -> list[Manifest]:
         log.warning("%d crawls end before an empty page, so they may be cut short", unfinished)
     failed = F.col("outcome") == "failed"
 
-    to_land = join_lookup(pages, stops.where(~failed), "crawl_id").where(crawls.is_before_stop())
-    bodies = responses.select(*REQUEST_KEY, "body").join(to_land, list(REQUEST_KEY))
+    ended = stops.where(~failed).withColumnRenamed("crawl_id", "ended")
+    to_land = pages.join(ended, [F.col("crawl_id") == F.col("ended"), is_before_stop()], "semi")
+    single, repeated = (
+        responses.select(*REQUEST_KEY, "body").join(to_land.where(test), list(REQUEST_KEY), "semi")
+        for test in ("copies = 1", "copies > 1")
+    )
     # Only bodies that were logged twice have to meet each other.
-    repeated = bodies.where(F.col("copies") > 1).dropDuplicates(list(PAGE_KEY))
-    answers = bodies.where(F.col("copies") == 1).unionByName(repeated)
+    answers = single.union(repeated.distinct())
 
     tables = {
         BRONZE_GAMES: records_of(answers, PAGE_KEY),
