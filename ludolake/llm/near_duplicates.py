@@ -139,13 +139,8 @@ class _Search:
         thus drops out for every set that has enough text of its own. Nodes of a shingle's largest
         component are never paired with each other.
         """
-        entries = sets.select(
-            "node",
-            "component",
-            F.xxhash64("shingles").alias("variant"),
-            F.size("shingles").cast("long").alias("size"),
-            F.explode("shingles").alias("shingle"),
-        )
+        of_set = {"variant": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")}
+        entries = sets.withColumns(of_set).withColumn("shingle", F.explode("shingles"))
         holders = entries.groupBy("shingle").count().where(F.col("count") > 1)
         commonest_first = Window.partitionBy("node", "variant").orderBy(F.desc("count"), "shingle")
         left = F.dense_rank().over(commonest_first).cast("long")
