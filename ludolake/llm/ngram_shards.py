@@ -152,12 +152,13 @@ def answer_lookups(batches: Batches) -> Batches:
 def total_scores(layout: Layout, batches: Batches) -> Batches:
     """Add to the shards' answers what word counts alone decide."""
     frequencies, start = layout.frequencies, np.array([START])
-    opening = _backoff(frequencies.as_context(start), layout.pair_strength(start, start))
+    (texts,) = frequencies.as_context(start)
+    opening = _backoff(texts, layout.pair_strength(start, start))
     for batch in batches:
         for row, tokens in enumerate(read_tokens([batch])):
             counts = frequencies.count(tokens.ids)
             base = sums(np.log10(frequencies.probability(counts)), tokens.lengths)
-            contexts = frequencies.as_context(tokens.before(tokens.ids))
+            contexts = tokens.before(counts, texts)
             backoffs = _backoff(contexts, layout.smoothing.strength(contexts))
             gains = np.zeros(len(base), np.int64)
             for gaps, totals in map(unpack, batch["gains"][row].as_py() or ()):

@@ -12,7 +12,6 @@ from ludolake.llm.arrays import offsets_of, runs
 from ludolake.llm.frames import bytes_of, settle, with_serial
 from ludolake.llm.packets import deliver, pack, unpack
 from ludolake.llm.texts import Texts, lists, text_slices
-from ludolake.operators.joins import join_lookup
 from ludolake.sources.scratch import release
 
 BLOCK_BYTES = 8 * 2**20
@@ -90,7 +89,7 @@ class Vocabulary:
         A word is looked up once per block, however often it occurs there.
         """
         asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
-        found = deliver(join_lookup(asked, self.words, "word").drop("word"), "block")
+        found = deliver(asked.join(self.words, "word").drop("word"), "block")
         answers = found.mapInArrow(_pack_ids, "block long, packet binary")
         ids = settle(answers.groupBy("block").agg(F.collect_list("packet").alias("ids")))
         encoded = settle(blocks.drop("words", "counts").join(ids, "block", "left"))
@@ -141,10 +140,10 @@ class Tokens:
     lengths: np.ndarray
     learn: np.ndarray
 
-    def before(self, ids: np.ndarray) -> np.ndarray:
-        """A column over the tokens, moved on by one, with :data:`START` where a text begins."""
-        moved = np.roll(ids, 1)
-        moved[offsets_of(self.lengths)[:-1]] = START
+    def before(self, column: np.ndarray, opening: int = START) -> np.ndarray:
+        """A column over the tokens, moved on by one, with ``opening`` where a text begins."""
+        moved = np.roll(column, 1)
+        moved[offsets_of(self.lengths)[:-1]] = opening
         return moved
 
 
