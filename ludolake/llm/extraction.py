@@ -6,8 +6,8 @@ a few paths, on which text is long and punctuated. Menus and notices lie on othe
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.frames import text_of, with_fields
-from ludolake.llm.html_blocks import Block, TagPath, read_blocks
+from ludolake.llm.html_blocks import Block, Element, TagPath, read_blocks
+from ludolake.llm.page_layout import (
+    HEADING_TAGS,
+    PROSE_CHARS,
+    article_around,
+    without_furniture,
+    without_links,
+    without_threads,
+)
 from ludolake.llm.texts import structs, text_blocks
 
 THRESHOLD = 0.2
@@ -27,19 +35,10 @@ NEIGHBOUR_WEIGHTS = {step: math.exp(-(step**2) / 18) for step in range(-4, 5) if
 LEAVING, ENTERING = 0.1, 0.6
 CONTAINER_TAGS = frozenset({"article", "div", "main", "section", "td"})
 
-# Elements, and words in class names, ids and roles, that mark the frame around an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe widget""".split()
-)
-# Those of them that also name the top of an article, around its title.
-HEADER_WORDS = frozenset({"banner", "header", "masthead"})
+# Paragraphs with this share of the best score are the body, if they come first after the title.
+BODY_SHARE = 0.5
 
 _PUNCTUATION = re.compile("[.,;:!?、。！，？،؟।]")
-_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -64,28 +63,62 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks on paths that score at least ``threshold`` times the best, two newlines apart."""
-    blocks, paths = read_blocks(html)
-    priors = _priors(blocks, paths)
+    blocks, elements = read_blocks(html)
+    blocks = without_links(without_threads(without_furniture(blocks, elements), elements))
+    if not blocks:
+        return ""
+    title, blocks = _titled_part(blocks, elements)
+    scores = _smoothed(_fused(_by_path(blocks)), [block.path for block in blocks])
+    least = threshold * max(scores.values())
+    chosen = (block for block in blocks if scores[block.path] >= least or block is title)
+    return "\n\n".join(block.text for block in chosen)
+
+
+def _titled_part(
+    blocks: list[Block], elements: Sequence[Element]
+) -> tuple[Block | None, list[Block]]:
+    """The title above the best path, and the blocks that it heads; all, if it has no one title."""
+    by_path = _by_path(blocks)
+    fused = _fused(by_path)
+    best = max(fused, key=fused.get)
+    longest = blocks.index(max(by_path[best], key=lambda block: len(block.text)))
+    title = next((block for block in reversed(blocks[:longest]) if block.path.tag == "h1"), None)
+    if title is None or len(by_path[title.path]) > 1:
+        return None, blocks
+
+    def is_body(path: TagPath) -> bool:
+        return path is best or (len(by_path[path]) > 1 and fused[path] >= BODY_SHARE * fused[best])
+
+    top = blocks.index(title)
+    start = next(at for at in range(top, longest + 1) if is_body(blocks[at].path))
+    body, between = by_path[blocks[start].path], blocks[top + 1 : start]
+    article = article_around(title, body, elements)
+    # A title over the whole page names the site, if the prose starts under a heading of its own.
+    has_heading = bool(between) and between[-1].path.tag in HEADING_TAGS
+    if elements[0] in article and has_heading and all(len(b.text) < PROSE_CHARS for b in between):
+        title, article = between[-1], article_around(between[-1], body, elements)
+    return title, [block for block in blocks if block.element in article]
+
+
+def _by_path(blocks: Sequence[Block]) -> dict[TagPath, list[Block]]:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    fused = {path: priors[path] * _fused_ratios(found) for path, found in by_path.items()}
-    blocks = [block for block in blocks if fused[block.path] > 0]
-    scores = _smoothed(fused, [block.path for block in blocks])
-    least = threshold * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if scores[block.path] >= least)
+    return by_path
 
 
-def _fused_ratios(blocks: Sequence[Block]) -> float:
-    """The geometric mean of a path's text and punctuation, both in total and per block.
+def _fused(by_path: dict[TagPath, list[Block]]) -> dict[TagPath, float]:
+    """The ratios of each path, which count for less outside the marked article, if there is one."""
+    outside = LEAVING if any(path.marked for path in by_path) else 1
+    return {
+        path: _fused_ratios(blocks) * (1 if path.marked else outside)
+        for path, blocks in by_path.items()
+    }
 
-    Text in links does not count, and a path that is mostly links scores nothing.
-    """
-    linked = sum(block.link_chars for block in blocks)
-    length = sum(len(block.text) for block in blocks) - linked
-    if 2 * length < linked and blocks[0].path.tag != "h1":
-        return 0
-    length = max(length, 1)
+
+def _fused_ratios(blocks: Sequence[Block]) -> float:
+    """The geometric mean of a path's unlinked text and punctuation, in total and per block."""
+    length = max(sum(len(block.text) - block.link_chars for block in blocks), 1)
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     return (length * (length / len(blocks)) * marks * (marks / len(blocks))) ** 0.25
 
@@ -118,45 +151,3 @@ def _kinship(source: TagPath, target: TagPath) -> float:
             target = target.parent
     # Whatever one article holds belongs together, however it is wrapped.
     return 1 if source.tag == "article" else LEAVING**leaving * ENTERING**entering
-
-
-def _priors(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPath, float]:
-    """What the markup itself says of each path: 0 for furniture, less outside a marked article.
-
-    A wrapper of the whole page may be named after its sidebar, or be a form. It is told apart by
-    holding the main element, or a title and more text than lies outside all furniture.
-    """
-    length, titles, mains = Counter(), Counter(), Counter()
-    for block in blocks:
-        length[block.path] += len(block.text)
-    for path in reversed(paths[1:]):
-        length[path.parent] += length[path]
-        titles[path.parent] += titles[path] + (path.tag == "h1")
-        mains[path.parent] += mains[path] + (path.tag == "main")
-
-    signs = {path: _furniture_signs(path) for path in paths}
-    marked = _with_descendants(paths, lambda path: path.tag in ("article", "main"))
-    suspect = _with_descendants(paths, signs.get)
-    plain = sum(len(block.text) for block in blocks if block.path not in suspect)
-
-    def is_furniture(path: TagPath) -> bool:
-        if signs[path] & HEADER_WORDS:
-            return not (mains[path] or (titles[path] and path in marked))
-        return bool(signs[path]) and not (mains[path] or (titles[path] and length[path] > plain))
-
-    furniture = _with_descendants(paths, is_furniture)
-    outside = LEAVING if {block.path for block in blocks} & marked - furniture else 1
-    return {path: 0 if path in furniture else 1 if path in marked else outside for path in paths}
-
-
-def _furniture_signs(path: TagPath) -> set[str]:
-    words = {word.lower() for word in _LABEL_WORD.findall(path.label)}
-    return (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
-
-
-def _with_descendants(paths: Sequence[TagPath], test: Callable[[TagPath], object]) -> set[TagPath]:
-    found = set()
-    for path in paths:
-        if path.parent in found or test(path):
-            found.add(path)
-    return found

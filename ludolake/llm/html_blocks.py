@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from ludolake.llm.page_labels import is_inline_furniture, label_of
+
 # Elements that start a block of text, by the HTML standard's default style sheet.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -32,34 +35,54 @@ FRAME_TAGS = frozenset({"html", "head", "body"})
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile("<[A-Za-z/!]")
-_DIGITS = re.compile(r"\d+")
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
     """A step from the root. Elements with the same ancestry, tag and label share one path.
 
-    The label is the element's class, id and role without digits.
+    A path is ``marked`` from an ``article`` or ``main`` element on.
     """
 
     tag: str = ""
     label: str = ""
     parent: "TagPath | None" = None
     depth: int = 0
+    marked: bool = False
     children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
 
 
-@dataclass(frozen=True, slots=True)
+@dataclass(eq=False, slots=True)
+class Element:
+    """One element that starts a block, or the root of the page."""
+
+    path: TagPath
+    parent: "Element | None" = None
+    classes: str = ""
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, up to the root."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+
+@dataclass(eq=False, slots=True)
 class Block:
     """Decoded text with single spaces, of which ``link_chars`` are inside links."""
 
-    path: TagPath
+    element: Element
     text: str
     link_chars: int
 
+    @property
+    def path(self) -> TagPath:
+        return self.element.path
 
-def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The visible blocks in page order, and all paths, parents first. Markup may be broken."""
+
+def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The visible blocks and all elements, both in page order. Markup may be broken."""
     if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
         html = html[: cut_off.start()]
     reader = _BlockReader()
@@ -67,16 +90,16 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     reader.feed(html.replace("<![", "<!_["))
     reader.close()
     reader.end_block()
-    return reader.blocks, reader.paths
+    return reader.blocks, reader.elements
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.paths = [TagPath()]
-        # Each open element: its tag, the path of its block, and whether its content is unseen.
-        self._open = [("", self.paths[0], False)]
+        self.elements = [Element(TagPath())]
+        # Each open element: its tag, the element of its block, and whether its text is unseen.
+        self._open = [("", self.elements[0], False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -86,17 +109,20 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         elif tag == "hr":
             self.end_block()
-        if tag in VOID_TAGS or tag in FRAME_TAGS:
-            return
-        while tag in ENDED_BY.get(self._open[-1][1].tag, ()) and not self._in_unseen_element():
-            self.handle_endtag(self._open[-1][1].tag)
-        _, path, unseen = self._open[-1]
         values = {name: value or "" for name, value in attrs}
+        if tag in VOID_TAGS or tag in FRAME_TAGS or (tag == "a" and "href" not in values):
+            return
+        while tag in ENDED_BY.get(self._block_tag(), ()) and not self._in_unseen_element():
+            self.handle_endtag(self._block_tag())
+        _, element, unseen = self._open[-1]
         unseen = unseen or tag in UNSEEN_TAGS or _is_hidden(values)
         if tag in BLOCK_TAGS and not self._in_unseen_element():
             self.end_block()
-            path = self._step(path, tag, values)
-        self._open.append((tag, path, unseen))
+            element = Element(_step(element.path, tag, values), element, values.get("class", ""))
+            self.elements.append(element)
+        else:
+            unseen = unseen or is_inline_furniture(tag, label_of(values))
+        self._open.append((tag, element, unseen))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,13 +147,16 @@ class _BlockReader(HTMLParser):
     def _in_unseen_element(self) -> bool:
         return self._open[-1][2] and any(self._open_tags[tag] for tag in UNSEEN_TAGS)
 
-    def _step(self, parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
-        names = (values[name] for name in ("class", "id", "role") if name in values)
-        key = tag, _DIGITS.sub("", " ".join(names))
-        if key not in parent.children:
-            parent.children[key] = TagPath(*key, parent, parent.depth + 1)
-            self.paths.append(parent.children[key])
-        return parent.children[key]
+    def _block_tag(self) -> str:
+        return self._open[-1][1].path.tag
+
+
+def _step(parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
+    key = tag, label_of(values)
+    if key not in parent.children:
+        marked = parent.marked or tag in ("article", "main")
+        parent.children[key] = TagPath(*key, parent, parent.depth + 1, marked)
+    return parent.children[key]
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

@@ -2,11 +2,13 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 
 from ludolake.llm import queries
 from ludolake.llm.extraction import extract_main_text, main_text
+from ludolake.llm.html_blocks import read_blocks
 from tests.compare import rows_of
 from tests.llm.corpora import assert_extras_carried, with_clashes
 
@@ -18,6 +20,12 @@ STORY = f"<h1>Flood</h1><p>{FIRST}<h2>Repairs</h2><p>{SECOND}<ul><li>Sand<li>Pum
 BLOCKS = ["Flood", FIRST, "Repairs", SECOND, "Sand", "Pumps", THIRD]
 COMMENTS = "<p>I disagree, strongly, with all of this. Really. And I have much more to say!" * 20
 
+BODY = STORY.removeprefix("<h1>Flood</h1>")
+REMARK = "<p>I disagree, strongly, with all of this. Really. And I have much more to say about it!"
+THREAD = "".join(f"<div class=x><b>Reader {n}</b>{REMARK}</div>" for n in range(12))
+TEASERS = f"<article><h3><a href=/next>Another story</a></h3>{REMARK}</article>" * 6
+WRAPPED = "".join(f"<div class=w><p>{block}</div>" for block in BLOCKS[1:])
+
 LAYOUTS = {
     "landmarks": f"""<title>Paper</title><header><h1>Paper</h1><nav>{MENU}</nav></header>
         <main><article>{STORY}<aside>Read more, now.</aside><form>Your name, please.</form>
@@ -32,7 +40,28 @@ LAYOUTS = {
     "tables": f"<table><tr><td class=l>{MENU}<td class=m>{STORY}<td class=r>Sunny, 20</table>",
     "one big form": f"<form><div>{MENU}</div><div id=x>{STORY}</div></form>",
     "wrapped title": f"""<article><header><h1><a href="/flood">Flood</a></h1></header>
-        <div class="body">{STORY.removeprefix("<h1>Flood</h1>")}</div></article>""",
+        <div class="body">{BODY}</div></article>""",
+    "grid": f"<div class=col-8>{STORY}</div><div class=col-4><p>About us<h2>Archive</h2></div>",
+    "numbered ids": f"<div id=c1>{MENU}</div><div id=c2>{STORY}</div><div id=c3><p>Imprint</div>",
+    "bare columns": f"<div>{MENU}</div><div>{STORY}</div><div><p>Imprint<p>Contact</div>",
+    "bare cells": f"<table><tr><td>{MENU}<td>{STORY}<td><p>Sunny, 20</table>",
+    "unnamed comments": f"<div class=a>{STORY}</div><div class=b><h3>Views</h3>{THREAD}</div>",
+    "comments in main": f"<main><article>{STORY}</article><section>{THREAD}</section></main>",
+    "nested articles": f"<article>{STORY}{THREAD.replace('div', 'article')}</article>",
+    "teasers": f"<main><article>{STORY}</article><section>{TEASERS}</section></main>",
+    "topic classes": f'<article class="tag-social category-ads">{STORY}</article>{COMMENTS}',
+    "inline advert": f'<article>{STORY}<span class="ad">Buy this, today!</span></article>',
+    "link to another story": f"<article>{STORY}<p><a href=/next>Read this next</a></article>",
+    "custom element": f"<cookie-banner>{COMMENTS}</cookie-banner>{STORY}",
+    "unnamed notice": f"<div class=q>{REMARK}</div><div class=a>{STORY}</div>",
+    "named anchor": f"<a name=top>{STORY}",
+    "post header": f"<div><div class=post-header><h1>Flood</h1></div><div>{BODY}</div></div>",
+    "wrapped paragraphs": f"<div><h1>Flood</h1>{WRAPPED}</div><div>{MENU}</div>",
+    "sections": f"<h1>Flood</h1><section>{BODY.replace('<h2>', '</section><section><h2>')}",
+    "split body": f"""<div class=p>{STORY.removesuffix(f"<p>{THIRD}")}</div>
+        <div class=ad>Buy</div><div class=p><p>{THIRD}</div>""",
+    "site title": f"""<div class=t><h1>The Paper</h1><p>News, since 1920.</div><div>{MENU}</div>
+        <div class=z><h2>Flood</h2>{BODY}</div><div class=k>{THREAD}</div>""",
 }
 
 
@@ -57,6 +86,26 @@ def test_markup_is_decoded_and_may_be_broken(page, text):
     assert main_text(page) == text
 
 
+def test_posts_are_the_content_of_a_page_without_an_article():
+    assert main_text(f"<h1>Flood</h1><div>{THREAD}</div>").count("I disagree") == 12
+
+
+def test_headed_sections_are_no_thread():
+    sections = f"<section><h2>Repairs</h2><p>{SECOND}</section>" * 3
+    page = f"<article><h1>Flood</h1><p>{FIRST}<div>{sections}</div></article>"
+    assert main_text(page).split("\n\n") == ["Flood", FIRST, *["Repairs", SECOND] * 3]
+
+
+def test_any_tag_soup_gives_some_of_its_blocks_in_order():
+    tags = "a article div footer h1 h2 header li main p script section span td x-ad".split()
+    parts = [f"<{tag}{rest}>" for tag in tags for rest in ("", " href=x", " class=post-header")]
+    parts += [f"</{tag}>" for tag in tags] + [FIRST, "Word"] * 10
+    for seed in range(3_000):
+        page = "".join(Random(seed).choices(parts, k=seed % 60))
+        visible = iter(block.text for block in read_blocks(page)[0])
+        assert all(text in visible for text in main_text(page).split("\n\n") if text), page
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + FIRST) == FIRST
     assert main_text(f"<p>{FIRST}" * 20_000).count(FIRST) == 20_000
