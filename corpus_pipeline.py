@@ -15,6 +15,7 @@ from ludolake.llm.frames import settle_and_tidy
 from ludolake.llm.near_duplicates import drop_near_duplicates
 from ludolake.llm.packing import SEQUENCE_TOKENS, pack
 from ludolake.llm.quality import judge_quality
+from ludolake.llm.queries import rules_for
 from ludolake.llm.repeats import kept_text, remove_repeats
 from ludolake.llm.tokens import WORD_TOKENIZER, token_pieces, tokenizer_path
 from ludolake.sources.inputs import read_as_stored
@@ -24,7 +25,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects; null and empty texts are among them."""
-    return judge_quality(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
+    judged = judge_quality(docs.select(*DOCUMENT_COLUMNS), rules_for(docs, sf_dir))
+    return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ludolake.functions.binding import let
 from ludolake.llm.frames import settle, text_of, with_fields
 from ludolake.llm.text_statistics import STATISTICS, statistics
+from ludolake.llm.word_lists import letter_words
 from ludolake.sources.scratch import release
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,20 @@ def abuse_rule(words: Sequence[str] = ABUSIVE_WORDS, one_in: int = 400) -> Rule:
     return Rule("abuse", is_abusive)
 
 
+def learnt_abuse_rule(words: Sequence[str], min_hits: int = 3, one_in: int = 100) -> Rule:
+    """Reject a text with ``min_hits`` listed words, and more than ``one_in`` so many.
+
+    A learnt list holds some harmless words too, so it takes more hits than :func:`abuse_rule`.
+    Each word is looked up in a hash set, which makes a long list as cheap as a short one.
+    """
+
+    def is_abusive(text: Column, stats: Column) -> Column:
+        hits = F.size(F.filter(letter_words(text), lambda word: word.isin(list(words))))
+        return hits > F.greatest(stats.n_words / one_in, F.lit(min_hits - 1))
+
+    return Rule("learnt_abuse", is_abusive)
+
+
 RULES = (
     Rule("symbols", lambda _, stats: 10 * stats.n_symbols > stats.n_words),
     Rule("duplicate_lines", lambda _, stats: 2 * stats.n_dup_lines > stats.n_lines),

@@ -11,11 +11,13 @@ from ludolake.llm.minhash import MinHasher
 from ludolake.llm.near_duplicates import near_duplicate_groups
 from ludolake.llm.ngram_model import train_and_score
 from ludolake.llm.packing import SEQUENCE_TOKENS, pack
-from ludolake.llm.quality import judge_quality
+from ludolake.llm.quality import RULES, Rule, judge_quality, learnt_abuse_rule
 from ludolake.llm.repeats import remove_repeats
 from ludolake.llm.sharding import assign_shards, stored_size
 from ludolake.llm.tokens import WORD_TOKENIZER, token_pieces, tokenizer_path
-from ludolake.sources.inputs import read_as_stored
+from ludolake.llm.word_lists import learn_abusive_words
+from ludolake.sources import files
+from ludolake.sources.inputs import input_path, read_as_stored
 
 SHARDS = 16
 
@@ -29,7 +31,18 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's statistics, and whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept")
+    docs = _documents(spark, sf_dir)
+    judged = judge_quality(docs, rules_for(docs, sf_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def rules_for(docs: DataFrame, folder: str) -> tuple[Rule, ...]:
+    """The standard rules and, if the folder has ``labels``, one for the abuse that they teach."""
+    spark = docs.sparkSession
+    if not files.size_of(spark, input_path(folder, "labels")):
+        return RULES
+    words = learn_abusive_words(docs, read_as_stored(spark, folder, "labels"))
+    return (*RULES, learnt_abuse_rule(words)) if words else RULES
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def test_an_empty_table(spark):
 def test_the_query_matches_its_statement_and_the_labels(spark, sample_folder):
     verdicts = queries.quality_verdicts(spark, sample_folder)
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "labels"):
+            database.read_parquet(f"{sample_folder}/{table}.parquet").create_view(table)
         assert rows_of(verdicts) == sorted(database.sql(sql.QUALITY_VERDICTS).fetchall())
     labels = spark.read.parquet(f"{sample_folder}/labels.parquet")
     labelled = verdicts.where("n_words >= 50").join(labels, "doc_id")
