@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ludolake.functions.binding import let
 from ludolake.llm.anchors import MIN_WINDOW, cut_at_anchors
 from ludolake.llm.arrays import (
     merge_spans,
@@ -60,6 +61,10 @@ _REMOVAL = {
     "spans": "array<struct<start: long, end: long>>",
     "kept_bytes": "binary",
 }
+# In UTF-8: the last bytes of a character at the start, and only its first bytes at the end.
+_BROKEN_ENDS = (
+    r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -100,10 +105,22 @@ def remove_repeats(
 
 
 def kept_text() -> Column:
-    """``kept_bytes`` as text. Where a cut broke a character, all replacement characters go."""
-    text = F.col("kept_bytes").cast("string")
-    mended = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.when(F.is_valid_utf8(text), text).otherwise(mended)
+    """``text`` without its ``spans``, and without the rest of any character that a cut broke.
+
+    The kept parts are mended one by one, or the halves of two characters could make a third.
+    """
+    starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
+    ends = F.array_append("spans.start", F.col("n_bytes"))
+
+    def mended(part: Column) -> Column:
+        whole = F.regexp_replace(F.decode(part, "ISO-8859-1"), _BROKEN_ENDS, "")
+        trimmed = F.encode(whole, "ISO-8859-1").cast("string")
+        return F.coalesce(F.try_validate_utf8(part.cast("string")), F.make_valid_utf8(trimmed))
+
+    def parts_of(text: Column) -> Column:
+        return F.zip_with(starts, ends, lambda at, end: F.substr(text, at + 1, end - at))
+
+    return F.array_join(F.transform(let(bytes_of(), parts_of), mended), "")
 
 
 def _matches(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:

@@ -75,3 +75,11 @@ def test_texts_under_one_id_all_lose_what_an_earlier_document_has(spark, monkeyp
     in_one_task = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     kept = rows_of(remove_repeats(in_one_task), "doc_id", "kept_bytes")
     assert kept == [(1, passage.encode()), (7, b" a"), (7, b" b")]
+
+
+def test_a_cut_makes_no_new_character_and_spares_the_others(spark):
+    # The cut takes the last byte of the one letter and the first byte of the other.
+    passage, mark = prose(7, 40), "\N{REPLACEMENT CHARACTER}"
+    rows = [(1, f"one ©{passage}ä"), (2, f"{mark} two é{passage}ü {mark} end")]
+    cut = remove_repeats(documents(spark, rows)).select("doc_id", kept_text())
+    assert dict(cut.collect()) == {1: rows[0][1], 2: f"{mark} two  {mark} end"}
