@@ -5,22 +5,26 @@ and drop any others. An empty table passes through as an empty table. How a stag
 long texts and repeated rows is said below, or else by its operator.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm.decontamination import decontaminate
-from ludolake.llm.frames import settle_and_tidy
+from ludolake.llm.frames import settle_and_tidy, settle_once
 from ludolake.llm.near_duplicates import drop_near_duplicates
 from ludolake.llm.packing import SEQUENCE_TOKENS, pack
 from ludolake.llm.quality import judge_quality
 from ludolake.llm.queries import rules_for
 from ludolake.llm.repeats import kept_text, remove_repeats
 from ludolake.llm.tokens import WORD_TOKENIZER, token_pieces, tokenizer_path
-from ludolake.sources.inputs import read_as_stored
+from ludolake.session import get_session
+from ludolake.sources import files
+from ludolake.sources.inputs import input_fingerprint, input_path, read_as_stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+INPUTS = ("documents", "benchmark", "labels")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +73,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, keeping every stage's result below ``output``.
+
+    Results are filed under a digest of the input files. Run again after a stop, the job goes on
+    from the last finished stage; run on changed input, it starts anew beside the old results.
+    """
+    present = [name for name in INPUTS if files.size_of(spark, input_path(sf_dir, name))]
+    version = input_fingerprint(spark, sf_dir, *present)[:16]
+    docs = read_as_stored(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = files.join(output, version, name)
+        docs = settle_once(spark, folder, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    options = parser.parse_args()
+    pieces = run_into(get_session(), options.input, options.output)
+    pieces.agg(
+        F.count_if(F.col("piece") == 0).alias("documents"),
+        F.sum("length").alias("tokens"),
+        F.count_if(F.col("offset") == 0).alias("sequences"),
+    ).show()
+
+
 def _shortened(docs: DataFrame, text: Column, removed: Column, of: Column) -> DataFrame:
     """Give the documents that lost something their new text and length; leave the rest alone."""
     changed = removed > 0
@@ -78,3 +110,7 @@ def _shortened(docs: DataFrame, text: Column, removed: Column, of: Column) -> Da
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(*DOCUMENT_COLUMNS)
     )
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -8,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludolake.sources import files
 from ludolake.sources.scratch import (
     materialize,
     materialize_and_measure,
@@ -87,7 +89,22 @@ def settle_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, A
 
 def settle_and_tidy(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`settle` what ``build`` returns, and remove the tables that it settled on the way."""
-    folder = temporary_folder(spark)
+    return _write_and_tidy(spark, temporary_folder(spark), build)
+
+
+def settle_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`settle_and_tidy`, into a lasting folder, unless an earlier run finished there.
+
+    Each attempt has a subfolder of its own, so nothing is overwritten or read half written.
+    """
+    attempts = [files.join(folder, name) for name in sorted(files.names_in(spark, folder))]
+    for attempt in attempts:
+        if files.read_text(spark, files.join(attempt, "_SUCCESS")) is not None:
+            return spark.read.parquet(attempt)
+    return _write_and_tidy(spark, files.join(folder, f"attempt-{uuid.uuid4().hex}"), build)
+
+
+def _write_and_tidy(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     with temporary_tables(), _freeing_shuffles(spark):
         rows = build()
         rows.write.mode("append").parquet(folder)

@@ -67,3 +67,29 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, kept):
         assert set(rows_of(result)) <= set(rows_of(given))
     assert [key for (key,) in rows_of(result, "doc_id")] == kept
     assert stage(spark, corpus(spark, []), folder).collect() == []
+
+
+def test_a_stopped_run_goes_on_and_changed_input_starts_anew(spark, folder, monkeypatch):
+    started = []
+
+    def stage(name):
+        def marked(spark, docs, folder):
+            started.append(name)
+            stops = F.lit(len(started) == 2) & (F.col("doc_id") == 1)
+            text = F.when(stops, F.raise_error("stopped")).otherwise(F.concat("text", F.lit(name)))
+            return docs.select("doc_id", text.alias("text"))
+
+        return name, marked
+
+    def run():
+        return rows_of(corpus_pipeline.run_into(spark, folder, f"{folder}/results"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b")])
+    corpus(spark, [(1, "x")]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(match="stopped"):
+        run()
+    assert run() == run() == [(1, "xab")]
+    assert started == ["a", "b", "b"]
+
+    corpus(spark, [(2, "y")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert run() == [(1, "xab"), (2, "yab")]
