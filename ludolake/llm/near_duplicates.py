@@ -31,8 +31,8 @@ def near_duplicate_groups(
 
     Equal sets collapse into one node first. Nodes that share a band are candidates: the signatures
     weed them out, and the full sets confirm the rest. Only a bucket of up to ``small_bucket`` nodes
-    is paired up. A larger one is compared with one hub, and if that leaves it divided, its nodes go
-    through an exact prefix filter. So no link is lost to the size of a bucket.
+    is paired up. A larger one is compared with its most central node, and if that leaves it
+    divided, its nodes go through an exact prefix filter. So no link is lost to a bucket's size.
 
     Odd input: a text that is null or has no words is linked with nothing. A long text is shingled
     whole. Repeated rows give repeated results, and texts under one ``doc_id`` may link that id to
@@ -75,7 +75,7 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class _Search:
-    """The search for links among ``nodes``. A pair is a ``node`` and a smaller ``hub``."""
+    """The search for links among ``nodes``. A pair is a ``node`` and a ``hub``."""
 
     texts: DataFrame
     nodes: DataFrame
@@ -88,8 +88,8 @@ class _Search:
         crowded = members.where(F.col("members") > small_bucket)
         small = members.where(F.col("members") <= small_bucket)
         hubs = small.select("band", F.col("node").alias("hub"))
-        paired = small.drop("hub").join(hubs, "band").select("node", "hub")
-        likely = settle(self._likely(paired.union(crowded.select("node", "hub"))))
+        paired = small.join(hubs, "band").where(F.col("hub") < F.col("node")).select("node", "hub")
+        likely = settle(self._likely(paired.union(_spokes(crowded))))
         sets = self._sets(_ends(likely).union(crowded.select("node")))
         groups = settle(components(self._confirmed(likely, sets)).drop("size"))
 
@@ -102,18 +102,16 @@ class _Search:
         return groups
 
     def _bucket_members(self) -> DataFrame:
-        """Each ``node`` of a shared ``band``, with the bucket's ``members`` and least node."""
+        """Each ``node`` of a shared ``band``, with the number of the bucket's ``members``."""
         keyed = self.nodes.select("node", F.explode("bands").alias("band"))
-        buckets = keyed.groupBy("band").agg(
-            F.count("*").alias("members"), F.min("node").alias("hub")
-        )
+        buckets = keyed.groupBy("band").agg(F.count("*").alias("members"))
         return settle(join_lookup(keyed, buckets.where(F.col("members") > 1), "band"))
 
     def _likely(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs whose signatures do not rule out a link."""
         threshold = self.percent / 100
         least = threshold - SAFETY_MARGIN * self.hasher.standard_error(threshold)
-        distinct = pairs.where(F.col("hub") < F.col("node")).distinct()
+        distinct = pairs.where(F.col("hub") != F.col("node")).distinct()
         estimate = self.hasher.similarity(F.col("of_node"), F.col("of_hub"))
         signed = _with_both(distinct, self.nodes, "signature")
         return signed.where(estimate >= least).select("node", "hub")
@@ -168,6 +166,18 @@ class _Search:
         return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("hub"))
 
 
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each ``node`` of a bucket with the bucket's ``hub``: the node that meets the most others.
+
+    Edited copies may all be linked to their original and hardly to each other. The original is in
+    the fullest bucket of every band, so it becomes their hub whatever its id.
+    """
+    company = members.groupBy("node").agg(F.sum("members").alias("company"))
+    central = F.min_by("node", F.struct(-F.col("company"), "node"))
+    hubs = members.join(company, "node").groupBy("band").agg(central.alias("hub"))
+    return join_lookup(members, hubs, "band").select("node", "hub")
+
+
 def _contested_shingles(prefixes: DataFrame) -> DataFrame:
     """The shingles in the prefixes of several components, with the ``largest`` of those.
 

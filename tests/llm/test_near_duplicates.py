@@ -1,4 +1,5 @@
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from ludolake.llm.minhash import MinHasher
 from ludolake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import rows_of
+from tests.events import recorded
 from tests.llm.corpora import ODD_TEXTS, assert_extras_carried, documents, edited, prose, words_of
 
 
@@ -45,6 +47,21 @@ def test_clouds_chains_and_odd_rows(spark, width, percent, small_bucket):
     assert rows_of(result) == by_brute_force(rows, width, percent)
 
 
+def test_copies_that_resemble_only_their_late_original_are_not_paired_off(spark):
+    copies, original = 600, [f"word{number}" for number in range(200)]
+
+    def copy(key):
+        edits = Random(key).sample(range(len(original)), 10)
+        return " ".join(f"{key}:{at}" if at in edits else word for at, word in enumerate(original))
+
+    docs = documents(spark, enumerate([*map(copy, range(copies)), " ".join(original)]))
+    hasher = MinHasher(1)
+    with recorded(spark) as executed:
+        groups = rows_of(near_duplicate_groups(docs, 85, hasher), "component_id")
+    assert groups == [(0,)] * (copies + 1)
+    assert max(map(sum, executed.shuffle_reads.values())) <= 2 * hasher.bands * copies
+
+
 def test_the_threshold_itself_links(spark):
     def run_of(name, count):
         return " ".join(f"{name}{number}" for number in range(count))
