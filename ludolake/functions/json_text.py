@@ -5,6 +5,7 @@ Asked for text, Spark's parser gives a string's content but any other value's JS
 space goes after every quote. Between values it means nothing, and every string then starts with it.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import getitem
@@ -13,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludolake.functions.binding import let
 from ludolake.schemas import STRING, struct_of
 
 MARK = " "
@@ -24,6 +24,7 @@ ANY_OBJECT = struct_of()
 # The shape of a marked object with all its keys, repeated ones too, in their order.
 FIELDS = T.MapType(STRING, STRING)
 
+_FIRST_SEAL, _LAST_SEAL = secrets.token_hex(8), secrets.token_hex(8)
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damage"}
 _TYPE_BY_START = {MARK: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
@@ -31,21 +32,19 @@ _TYPE_BY_START = {MARK: "string", "[": "array", "{": "object", "t": "boolean", "
 def parse_json(text: Column, shape: T.DataType) -> Column:
     """The value that ``text`` holds, or null unless it is exactly one JSON value of that shape.
 
-    ``from_json`` stops after the first value. So the text is read as a map entry between two keys
-    made of its own hash, which it cannot forge. If anything trails the value, other keys come out.
+    ``from_json`` stops after the first value. So the text is read as a map entry between two
+    random keys, which it cannot forge. If anything trails the value, other keys come out.
     """
 
-    def sealed(text: Column, key: Column) -> Column:
-        parts = ['{"sealed":{"', key, '":', text, ',"', key, '.":null}}']
-        wrapper = struct_of(sealed=T.MapType(STRING, shape), _damage=STRING)
+    def is_intact(read: Column) -> Column:
+        is_alone = F.map_keys(read["sealed"]) == F.lit([_FIRST_SEAL, _LAST_SEAL])
+        return read["_damage"].isNull() & is_alone
 
-        def if_intact(read: Column) -> Column:
-            is_alone = F.map_keys(read["sealed"]) == F.array(key, F.concat(key, F.lit(".")))
-            return F.when(read["_damage"].isNull() & is_alone, F.map_values(read["sealed"])[0])
-
-        return let(F.from_json(F.concat(*map(F.lit, parts)), wrapper, _STRICT), if_intact)
-
-    return let(text, lambda once: let(F.hex(F.xxhash64(once)), lambda key: sealed(once, key)))
+    before, after = f'{{"sealed":{{"{_FIRST_SEAL}":', f',"{_LAST_SEAL}":null}}}}'
+    wrapper = struct_of(sealed=T.MapType(STRING, shape), _damage=STRING)
+    read = F.from_json(F.concat(F.lit(before), text, F.lit(after)), wrapper, _STRICT)
+    # Unlike a transform, a filter hands the parsed value on without copying it.
+    return F.get(F.filter(F.array(read), is_intact), 0)["sealed"][_FIRST_SEAL]
 
 
 def is_json_object(text: Column) -> Column:
@@ -99,21 +98,20 @@ def marked_names(names: Sequence[str]) -> Column:
     return F.split(F.lit(",".join(MARK + name for name in names)), ",")
 
 
-def last_values(fields: Column, keys: Column) -> Column:
-    """The last value that each key has in some :data:`FIELDS`; null if it is absent."""
-
-    def look_up(backwards: Column) -> Column:
-        def value(key: Column) -> Column:
-            place = F.size(fields) - F.array_position(backwards, key)
-            return F.get(F.map_values(fields), place.cast("int"))
+def without_repeats(fields: Column) -> Column:
+    """Some :data:`FIELDS` with each key once. Of a repeated key, the last value counts."""
+    keys = F.array_distinct(F.map_keys(fields))
 
-        return F.transform(keys, value)
+    def last_value(key: Column) -> Column:
+        place = F.size(fields) - F.array_position(F.reverse(F.map_keys(fields)), key)
+        return F.get(F.map_values(fields), place.cast("int"))
 
-    return let(F.reverse(F.map_keys(fields)), look_up)
+    mended = F.map_from_arrays(keys, F.transform(keys, last_value))
+    return F.when(F.size(keys) < F.size(fields), mended).otherwise(fields)
 
 
 def described(fields: Column, with_values: bool = False) -> Column:
-    """Each ``field_name`` of some :data:`FIELDS` once, with its last value's ``json_type``.
+    """Each ``field_name`` of some fields :func:`without_repeats`, with its ``json_type``.
 
     The ``field_value``, if wanted, is JSON text.
     """
@@ -124,8 +122,7 @@ def described(fields: Column, with_values: bool = False) -> Column:
             parts.append(F.coalesce(json_of(value), F.lit("null")).alias("field_value"))
         return F.struct(*parts)
 
-    keys = F.array_distinct(F.map_keys(fields))
-    return let(keys, lambda once: F.zip_with(once, last_values(fields, once), describe))
+    return F.zip_with(F.map_keys(fields), F.map_values(fields), describe)
 
 
 def _shape_along(path: Sequence[str]) -> T.DataType:

@@ -1,6 +1,8 @@
 """Reading the body of a page response: ``{"count": n, "results": [record, ...], ...}``."""
 
 from collections import defaultdict
+from collections.abc import Callable
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import types as T
 
 from ludolake.functions import json_text
 from ludolake.functions.binding import let
-from ludolake.functions.json_text import ANY_OBJECT, FIELDS, json_of, last_values, marked_names
+from ludolake.functions.json_text import ANY_OBJECT, FIELDS, json_of, marked_names
 from ludolake.schemas import BOOLEAN, DOUBLE, LONG, NESTED_FIELDS, RECORD, STRING, struct_of
 
 
@@ -31,7 +33,8 @@ def page_fields(body: Column) -> Column:
 
     text, key = json_text.marked(body), json_text.MARK + "results"
     one_by_one = F.transform(page_results(text, STRING, key), if_object)
-    return F.coalesce(page_results(text, FIELDS, key), one_by_one)
+    results = F.coalesce(page_results(text, FIELDS, key), one_by_one)
+    return F.transform(results, json_text.without_repeats)
 
 
 def page_records(body: Column, record: T.StructType = RECORD) -> Column:
@@ -49,10 +52,10 @@ def declared_fields(fields: Column, record: T.StructType = RECORD) -> Column:
     for field in record:
         reader = json_of if field.name in NESTED_FIELDS else _READERS[field.dataType]
         by_reader[reader].append(field.name)
-    read = [
-        F.transform(last_values(fields, marked_names(names)), reader).alias(names[0])
-        for reader, names in by_reader.items()
-    ]
+
+    def read(reader: Callable[[Column], Column], names: list[str]) -> Column:
+        values = F.transform(marked_names(names), lambda key: fields[key])
+        return F.transform(values, reader).alias(names[0])
 
     def as_record(groups: Column) -> Column:
         values = {
@@ -62,17 +65,17 @@ def declared_fields(fields: Column, record: T.StructType = RECORD) -> Column:
         }
         return F.struct(*[values[name].alias(name) for name in record.names])
 
-    return let(F.struct(*read), as_record)
+    return let(F.struct(*starmap(read, by_reader.items())), as_record)
 
 
 def unknown_fields(fields: Column) -> Column:
     """The fields of a result that bronze does not declare, as a JSON object; null if none."""
 
-    def entry(key: Column, value: Column) -> Column:
-        return F.concat(json_of(key), F.lit(":"), F.coalesce(json_of(value), F.lit("null")))
+    def entry(key: Column) -> Column:
+        return F.concat(json_of(key), F.lit(":"), F.coalesce(json_of(fields[key]), F.lit("null")))
 
     def as_object(keys: Column) -> Column:
-        entries = F.array_join(F.zip_with(keys, last_values(fields, keys), entry), ",")
+        entries = F.array_join(F.transform(keys, entry), ",")
         return F.when(F.size(keys) > 0, F.concat(F.lit("{"), entries, F.lit("}")))
 
     return let(F.array_except(F.map_keys(fields), marked_names(RECORD.names)), as_object)
