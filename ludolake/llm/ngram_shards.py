@@ -111,10 +111,10 @@ def build_tries(layout: Layout, folder: str, batches: Batches) -> Batches:
         for step in _steps(delivered, 2 * LOOKUPS_PER_STEP):
             parts += [[np.cumsum(gaps), *others] for _, (gaps, *others) in step]
             parts = [_counted(*map(np.concatenate, zip(*parts, strict=True)))]
-        if levels := _levels(layout, *parts.pop()):
-            path = f"{folder}/shard-{shard:07}.trie"
-            sizes = {"trigrams": [levels[-1].words.count], "bytes": [save_trie(levels, path)]}
-            yield pa.record_batch({"shard": [shard], "path": [path], **sizes})
+        levels = _levels(layout, *parts.pop())
+        path = f"{folder}/shard-{shard:07}.trie"
+        sizes = {"trigrams": [levels[-1].words.count], "bytes": [save_trie(levels, path)]}
+        yield pa.record_batch({"shard": [shard], "path": [path], **sizes})
 
 
 def send_lookups(layout: Layout, batches: Batches) -> Batches:
@@ -179,15 +179,16 @@ def total_scores(layout: Layout, batches: Batches) -> Batches:
 def _levels(
     layout: Layout, middle: np.ndarray, last: np.ndarray, first: np.ndarray, counts: np.ndarray
 ) -> list[Level]:
-    """The trie of a shard's sorted trigram counts; no levels if it has none."""
+    """The trie of a shard's sorted trigram counts.
+
+    A hot pair has a node in each of its lanes, also in those that got none of its trigrams: a text
+    may have the pair after any word, and asks only that word's lane.
+    """
     frequencies, bits = layout.frequencies, layout.smoothing.bits
     real = first != _PAIR_TOTAL
-    if not real.any():
-        return []
     heads, lengths = runs(middle, last)
     pair_counts = np.where(real[heads], sums(counts, lengths), counts[heads])
     trigrams = sums(real, lengths)
-    heads, pair_counts, trigrams = (each[trigrams > 0] for each in (heads, pair_counts, trigrams))
     word_heads, successors = runs(middle[heads])
     words = middle[heads[word_heads]]
 

@@ -33,14 +33,16 @@ class Level:
 
     @classmethod
     def of(cls, children: np.ndarray, words: np.ndarray, values: np.ndarray, bits: int) -> "Level":
-        """A level from each parent's number of ``children``, none of which may be 0."""
-        pointers = offsets_of(children)
-        bases = offsets_of(words[pointers[1:] - 1] + 1)[:-1]
-        monotone = np.repeat(bases, children) + words + 1
+        """A level from each parent's number of ``children``, any of which may be 0."""
+        pointers, filled = offsets_of(children), children > 0
+        bases = offsets_of(words[pointers[1:][filled] - 1] + 1)[:-1]
+        monotone = np.repeat(bases, children[filled]) + words + 1
         return cls(EliasFano.of(pointers), EliasFano.of(monotone), *quantise(values, bits))
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word below its parent, or -1, by a search relative to the parent."""
+        if not self.words.count:
+            return np.full(len(parents), -1)
         fresh = run_heads(parents)
         same = np.cumsum(fresh) - 1
         begin, end = self.pointers.get(parents[fresh]), self.pointers.get(parents[fresh] + 1)
@@ -55,6 +57,8 @@ class Level:
 def quantise(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of up to 16 bits for bins of equal width, and the mean value of each bin."""
     bins = 1 << bits
+    if not len(values):
+        return np.zeros(0, _code_type(bins)), np.zeros(bins)
     scaled = (values - values.min()) * (bins / (np.ptp(values) or 1))
     codes = np.minimum(scaled.astype(np.int64), bins - 1)
     means = np.bincount(codes, values, bins) / np.maximum(np.bincount(codes, minlength=bins), 1)

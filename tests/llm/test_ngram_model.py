@@ -80,6 +80,23 @@ def test_scores_follow_the_formula(spark, tmp_path, monkeypatch, bits, per_token
     assert_scores(loaded.score(documents(spark, unseen)), unseen, plain, per_token)
 
 
+@pytest.mark.parametrize("shards", [8, 24, 60])
+def test_a_hot_pair_is_known_after_any_word(spark, shards):
+    # The repeated text and its edited copies are made up for the test.
+    repeated, others = "please read the terms", [f"word{n}" for n in range(60)]
+    learnt = [*[repeated] * 3_000, " ".join(others)]
+    edited = [repeated.replace("please", word) for word in [*others, "unknown"]]
+    rows, plain = list(enumerate(learnt + edited)), PlainModel(learnt)
+    model, scores = train_and_score(
+        documents(spark, rows),
+        F.col("doc_id") < len(learnt),
+        Smoothing(bits=16),
+        shard_tokens=math.ceil(plain.contexts[()] / shards),
+    )
+    assert model.layout.shards >= shards and model.layout.hot_lanes.max() > 2
+    assert_scores(scores, rows, plain, 1e-4)
+
+
 @pytest.mark.parametrize("context", [(START, START), ("of", "the"), ("new", "lo"), ("lo", "new")])
 def test_the_formula_is_a_distribution(context):
     plain = PlainModel(text for _, text in corpus())
