@@ -20,6 +20,7 @@ from ludolake.llm.page_layout import (
     HEADING_TAGS,
     PROSE_CHARS,
     article_around,
+    marked_around,
     without_furniture,
     without_links,
     without_threads,
@@ -62,29 +63,52 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks on paths that score at least ``threshold`` times the best, two newlines apart."""
+    """The blocks on paths that score at least ``threshold`` times the best, two newlines apart.
+
+    The best score grows with the root of its number of blocks. Paths inside the article are held
+    against one such block, so that a long body does not crowd out the text around it.
+    """
     blocks, elements = read_blocks(html)
     blocks = without_links(without_threads(without_furniture(blocks, elements), elements))
     if not blocks:
         return ""
-    title, blocks = _titled_part(blocks, elements)
-    scores = _smoothed(_fused(_by_path(blocks)), [block.path for block in blocks])
-    least = threshold * max(scores.values())
-    chosen = (block for block in blocks if scores[block.path] >= least or block is title)
-    return "\n\n".join(block.text for block in chosen)
+    title, blocks, inside = _titled_part(blocks, elements)
+    by_path, kin = _by_path(blocks), {block.path for block in inside}
+    scores = _smoothed(_fused(by_path), [block.path for block in blocks], kin)
+    best = max(scores, key=scores.get)
+    least = threshold * scores[best]
+    least_inside = least / math.sqrt(len(by_path[best]))
+    return "\n\n".join(
+        block.text
+        for block in blocks
+        if block is title or scores[block.path] >= (least_inside if block in inside else least)
+    )
 
 
 def _titled_part(
     blocks: list[Block], elements: Sequence[Element]
-) -> tuple[Block | None, list[Block]]:
-    """The title above the best path, and the blocks that it heads; all, if it has no one title."""
+) -> tuple[Block | None, list[Block], set[Block]]:
+    """The title above the best path, the blocks that it heads, and those inside its article.
+
+    Without one title, all blocks remain, and the highest heading above the path opens the article.
+    """
     by_path = _by_path(blocks)
     fused = _fused(by_path)
     best = max(fused, key=fused.get)
     longest = blocks.index(max(by_path[best], key=lambda block: len(block.text)))
+    core = blocks[longest]
+    marked = marked_around(core, elements)
+    inside = {block for block in blocks if block.element in marked}
     title = next((block for block in reversed(blocks[:longest]) if block.path.tag == "h1"), None)
     if title is None or len(by_path[title.path]) > 1:
-        return None, blocks
+        above = reversed(blocks[: blocks.index(by_path[best][0])])
+        if headings := [block for block in above if block.path.tag in HEADING_TAGS]:
+            heading = min(headings, key=lambda block: block.path.tag)
+            article = article_around(heading, by_path[best], elements)
+            # A heading in a box beside the body heads that box only.
+            if heading.element.parent in core.element.lineage():
+                inside |= _inside(article, heading, core, blocks)
+        return None, blocks, inside
 
     def is_body(path: TagPath) -> bool:
         return path is best or (len(by_path[path]) > 1 and fused[path] >= BODY_SHARE * fused[best])
@@ -97,7 +121,27 @@ def _titled_part(
     has_heading = bool(between) and between[-1].path.tag in HEADING_TAGS
     if elements[0] in article and has_heading and all(len(b.text) < PROSE_CHARS for b in between):
         title, article = between[-1], article_around(between[-1], body, elements)
-    return title, [block for block in blocks if block.element in article]
+    inside |= _inside(article, title, core, blocks)
+    return title, [block for block in blocks if block.element in article], inside
+
+
+def _inside(article: set[Element], title: Block, core: Block, blocks: list[Block]) -> set[Block]:
+    """The blocks of the article around a title and the ``core`` block of its body.
+
+    An unmarked element around the whole page sets nothing apart. The article then runs from the
+    title to the end of the body, or of the prose that follows it in no box of its own.
+    """
+    held = {block for block in blocks if block.element in article}
+    if len(held) < len(blocks) or all(block.path.marked for block in held):
+        return held
+    around = set(core.element.lineage())
+
+    def continues(block: Block) -> bool:
+        is_bare = block.element.parent in around and block.path.tag not in CONTAINER_TAGS
+        return block.path is core.path or (is_bare and len(block.text) >= PROSE_CHARS)
+
+    end = max(at for at, block in enumerate(blocks) if continues(block))
+    return set(blocks[blocks.index(title) : end + 1])
 
 
 def _by_path(blocks: Sequence[Block]) -> dict[TagPath, list[Block]]:
@@ -123,10 +167,13 @@ def _fused_ratios(blocks: Sequence[Block]) -> float:
     return (length * (length / len(blocks)) * marks * (marks / len(blocks))) ** 0.25
 
 
-def _smoothed(fused: dict[TagPath, float], order: Sequence[TagPath]) -> dict[TagPath, float]:
+def _smoothed(
+    fused: dict[TagPath, float], order: Sequence[TagPath], kin: set[TagPath]
+) -> dict[TagPath, float]:
     """Lift each path towards its neighbours in the page, as far as they are kin in the tree.
 
-    This carries headings, lists and quotations along with the paragraphs around them.
+    This carries headings, lists and quotations along with the paragraphs around them. The paths of
+    ``kin`` lie in one article and pass their scores on in full, however they are wrapped.
     """
     order = [path for path, _ in groupby(order)]
     scores = {path: fused[path] for path in order}
@@ -135,7 +182,8 @@ def _smoothed(fused: dict[TagPath, float], order: Sequence[TagPath]) -> dict[Tag
             if 0 <= index + step < len(order):
                 neighbour = order[index + step]
                 if (offered := weight * fused[neighbour]) > scores[path]:
-                    scores[path] = max(scores[path], offered * _kinship(neighbour, path))
+                    share = 1 if path in kin and neighbour in kin else _kinship(neighbour, path)
+                    scores[path] = max(scores[path], offered * share)
     return scores
 
 

@@ -105,6 +105,13 @@ def article_around(
     return _with_descendants(elements, lambda element: element is article)
 
 
+def marked_around(block: Block, elements: Sequence[Element]) -> set[Element]:
+    """The nearest ``article`` or ``main`` around a block, if any, and all elements inside it."""
+    around = (each for each in block.element.lineage() if each.path.tag in ("article", "main"))
+    nearest = next(around, None)
+    return _with_descendants(elements, lambda element: element is nearest)
+
+
 def _firsts(blocks: Sequence[Block], places: Iterable[int]) -> dict[Element, int]:
     """For each element, the first of some ascending places whose block lies in it."""
     found = {}

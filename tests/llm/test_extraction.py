@@ -96,6 +96,44 @@ def test_headed_sections_are_no_thread():
     assert main_text(page).split("\n\n") == ["Flood", FIRST, *["Repairs", SECOND] * 3]
 
 
+LEADS = {
+    "bare": (f"<p>{FIRST}</p>", [FIRST]),
+    "wrapped": (f"<div class=lead><p>{FIRST}</div>", [FIRST]),
+    "short": ("<p>Wet night</p>", ["Wet night"]),
+    "far from the body": (
+        f"<p>{FIRST}<h2>Needs</h2><ul><li>Sand</ul><h3>Steps</h3><ol><li>Pump</ol><h4>Dam</h4>",
+        [FIRST, "Needs", "Sand", "Steps", "Pump", "Dam"],
+    ),
+}
+
+
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div class=a>{}</div>", "{}"])
+@pytest.mark.parametrize("lead", LEADS)
+def test_text_around_the_body_is_kept_however_long_the_body(wrapper, lead):
+    markup, opening = LEADS[lead]
+    for paragraphs in (3, 40, 2_000):
+        story = f"<h1>Flood</h1>{markup}<section>{f'<p>{SECOND}' * paragraphs}</section><p>{THIRD}"
+        found = main_text(wrapper.format(story)).split("\n\n")
+        assert found == ["Flood", *opening, *[SECOND] * paragraphs, THIRD]
+
+
+@pytest.mark.parametrize("wrapper", ["<div class=a>{}</div>", "{}"])
+def test_the_edges_of_a_page_are_no_part_of_an_unwrapped_article(wrapper):
+    story = f"<h1>Flood</h1><p>{FIRST}<section>{f'<p>{SECOND}' * 40}</section>"
+    ending = f"<div class=d>Imprint</div><div class=q>{REMARK}</div>"
+    page = wrapper.format(f"<div class=b>Half price today</div>{story}{ending}")
+    assert main_text(page).split("\n\n") == ["Flood", FIRST, *[SECOND] * 40]
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<main>{}</main>", "<div><h2>Flood</h2>{}</div>", "<div><h1>News</h1><h1>Flood</h1>{}</div>"],
+)
+def test_a_long_article_without_one_title_keeps_its_lead(page):
+    text = main_text(page.format(f"<p>{FIRST}<section>{f'<p>{SECOND}' * 60}</section>"))
+    assert text.split("\n\n")[-61:] == [FIRST, *[SECOND] * 60]
+
+
 def test_any_tag_soup_gives_some_of_its_blocks_in_order():
     tags = "a article div footer h1 h2 header li main p script section span td x-ad".split()
     parts = [f"<{tag}{rest}>" for tag in tags for rest in ("", " href=x", " class=post-header")]
