@@ -120,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     crawl.add_argument("--url", action="append", required=True, help="one slice of the catalogue")
     crawl.add_argument("--key-variable", help="environment variable that holds the service's key")
     crawl.add_argument("--max-pages", type=int, default=MAX_PAGES, help="pages per slice")
-    crawl.add_argument("--connections", type=int, default=1, help="slices to walk at once")
+    crawl.add_argument("--connections", type=int, help="pages at once; by default one per core")
     command(run_ingest, "input", "root")
     silver = command(run_silver, "root")
     silver.add_argument("--keep-keys", action="store_true", help="never change a key once given")

@@ -4,11 +4,10 @@ The crawler only records what happened to each request. Landing decides from the
 so a crawl can be audited and landed again without asking the service twice.
 """
 
-import json
 import logging
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
@@ -16,10 +15,14 @@ from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.functions.pages import page_size
+from ludolake.operators.frames import union_all
 from ludolake.schemas import RESPONSES
+from ludolake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,42 +52,63 @@ def http_get(url: str) -> Reply:
 
 @dataclass(frozen=True)
 class Crawler:
-    """Walks slices of the catalogue over ``connections`` tasks that share the request rate."""
+    """Fetches pages in ``connections`` tasks, by default one per core, at one shared rate."""
 
     key: str = field(default="", repr=False)
     max_pages: int = MAX_PAGES
-    connections: int = 1
+    connections: int | None = None
     get: Callable[[str], Reply] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def crawl(self, slices: DataFrame) -> DataFrame:
-        """The log of requests for rows of ``crawl_id`` and ``url``. Write it: each read crawls."""
-        walk = self.walk
+        """The log of requests for rows of ``crawl_id`` and ``url``, as a temporary table.
+
+        A step fetches one page per connection of every open slice and is stored at once, so a lost
+        task repeats only its part of that step. A page without records closes its slice. The log
+        may hold the rest of that step's pages, which landing passes over.
+        """
+        spark = slices.sparkSession
+        tasks = self.connections or spark.sparkContext.defaultParallelism
+        crawler = replace(self, connections=tasks)
 
         @F.udtf(returnType=RESPONSES, useArrow=False)
         class Requests:
-            def eval(self, crawl_id: int, url: str) -> Iterator[tuple]:
-                return walk(crawl_id, url)
-
-        starts = slices.select(F.col("crawl_id").alias("slice"), "url")
-        requests = Requests(F.col("slice").outer(), F.col("url").outer())
-        return starts.repartition(self.connections).lateralJoin(requests).select(*RESPONSES.names)
-
-    def walk(self, crawl_id: int, url: str) -> Iterator[tuple]:
-        """The log rows of one crawl, up to the first page that brings no records."""
-        for page in range(1, self.max_pages + 1):
-            for attempt, (status, body) in enumerate(self._tries(url, page), start=1):
-                yield crawl_id, page, attempt, datetime.now(UTC), status, self._without_key(body)
-            if status != HTTPStatus.OK or not _has_results(body):
-                return
-        log.warning("crawl %d is cut short at the limit of %d pages", crawl_id, self.max_pages)
+            def __init__(self):
+                # Tasks start one pause apart, so that their requests do not come in bursts.
+                crawler.sleep(PAUSE * TaskContext.get().partitionId())
+
+            def eval(self, crawl_id: int, url: str, page: int) -> Iterator[tuple]:
+                return crawler.fetch(crawl_id, url, page)
+
+        requests = Requests(*(F.col(name).outer() for name in ("slice", "url", "due")))
+        task = (F.col("slice") % tasks + F.col("due")).cast("int")
+        size = F.when(F.col("status") == HTTPStatus.OK.value, page_size(F.col("body")))
+        pending = slices.select(F.col("crawl_id").alias("slice"), "url")
+        steps = [spark.createDataFrame([], RESPONSES)]
+        for first in range(1, self.max_pages + 1, tasks):
+            last = min(first + tasks - 1, self.max_pages)
+            pages = pending.withColumn("due", F.explode(F.sequence(F.lit(first), F.lit(last))))
+            fetched = materialize(pages.repartitionById(tasks, task).lateralJoin(requests))
+            steps.append(fetched.select(*RESPONSES.names))
+            filled = fetched.where(size > 0).groupBy("slice", "url").count()
+            pending = materialize(filled.where(F.col("count") > last - first).drop("count"))
+            if pending.isEmpty():
+                break
+        for crawl_id, _ in pending.collect():
+            log.warning("crawl %d is cut short at the limit of %d pages", crawl_id, self.max_pages)
+        return union_all(steps)
+
+    def fetch(self, crawl_id: int, url: str, page: int) -> Iterator[tuple]:
+        """The log rows of one page."""
+        for attempt, (status, body) in enumerate(self._tries(url, page), start=1):
+            yield crawl_id, page, attempt, datetime.now(UTC), status, self._without_key(body)
 
     def _tries(self, url: str, page: int) -> Iterator[Reply]:
         """Replies for one page until one is an answer, with a wait that doubles between them."""
         query = {"page": page, "page_size": PAGE_SIZE} | ({"key": self.key} if self.key else {})
         address = url + ("&" if "?" in url else "?") + urlencode(query)
         backoffs = [min(FIRST_BACKOFF * 2**n, MAX_BACKOFF) for n in range(MAX_ATTEMPTS - 1)]
-        for wait in [PAUSE * self.connections, *backoffs]:
+        for wait in [PAUSE * (self.connections or 1), *backoffs]:
             self.sleep(wait)
             status, body = self.get(address)
             yield status, body
@@ -94,11 +118,3 @@ class Crawler:
     def _without_key(self, body: str | None) -> str | None:
         """The service repeats the key in its links to other pages; the log must not hold it."""
         return body.replace(f"key={quote_plus(self.key)}", "key=") if body and self.key else body
-
-
-def _has_results(body: str) -> bool:
-    try:
-        results = json.loads(body)["results"]
-    except (ValueError, LookupError, TypeError):
-        return False
-    return isinstance(results, list) and len(results) > 0

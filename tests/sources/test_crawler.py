@@ -3,6 +3,8 @@
 import json
 from urllib.parse import parse_qs, urlsplit
 
+from pyspark import TaskContext
+
 from ludolake.plans.medallion.bronze import land
 from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.crawler import Crawler
@@ -16,35 +18,46 @@ RATE_LIMITED = (429, None)
 UNREACHABLE = (None, None)
 
 
-def walk(*replies, **settings) -> tuple[list[tuple], list[float]]:
+def walk(*replies, pages: int = 1) -> tuple[list[tuple], list[float]]:
     """The page, attempt and status of each request, and the waits before them."""
     script, waits = iter(replies), []
-    crawler = Crawler(get=lambda _: next(script), sleep=waits.append, **settings)
-    log = crawler.walk(1, URL)
+    crawler = Crawler(get=lambda _: next(script), sleep=waits.append)
+    log = [row for page in range(1, pages + 1) for row in crawler.fetch(1, URL, page)]
     return [(page, attempt, status) for _, page, attempt, _, status, _ in log], waits
 
 
-def test_a_crawl_ends_at_the_first_empty_page():
-    assert walk(FULL, EMPTY, FULL)[0] == [(1, 1, 200), (2, 1, 200)]
+def crawl(spark, *pages, connections: int | None = 1, **settings) -> list[tuple]:
+    """The page, attempt and status of each request to a service with these pages."""
+
+    def service(address: str):
+        return pages[int(parse_qs(urlsplit(address).query)["page"][0]) - 1]
+
+    crawler = Crawler(connections=connections, get=service, sleep=lambda _: None, **settings)
+    log = crawler.crawl(spark.createDataFrame([(1, URL)], ["crawl_id", "url"]))
+    return rows_of(log, "page", "attempt", "status")
+
 
+def test_a_crawl_ends_at_the_first_empty_page(spark):
+    assert crawl(spark, FULL, EMPTY, FULL) == [(1, 1, 200), (2, 1, 200)]
 
-def test_a_crawl_ends_at_the_page_limit_and_says_so(caplog):
-    assert len(walk(FULL, FULL, FULL, max_pages=2)[0]) == 2
+
+def test_a_crawl_ends_at_the_page_limit_and_says_so(spark, caplog):
+    assert len(crawl(spark, FULL, FULL, FULL, connections=None, max_pages=2)) == 2
     assert "cut short at the limit of 2 pages" in caplog.text
 
 
 def test_waits_double_and_start_again_on_the_next_page():
-    requests, waits = walk(RATE_LIMITED, UNREACHABLE, FULL, RATE_LIMITED, EMPTY)
+    requests, waits = walk(RATE_LIMITED, UNREACHABLE, FULL, RATE_LIMITED, EMPTY, pages=2)
     assert requests == [(1, 1, 429), (1, 2, None), (1, 3, 200), (2, 1, 429), (2, 2, 200)]
     assert waits == [0.1, 2, 4, 0.1, 2]
 
 
-def test_a_page_is_given_up_after_five_attempts():
-    assert len(walk(*[RATE_LIMITED] * 9)[0]) == 5
+def test_a_page_is_given_up_after_five_attempts(spark):
+    assert len(crawl(spark, *[RATE_LIMITED] * 9)) == 5
 
 
-def test_other_errors_are_not_retried():
-    assert walk((500, None), FULL)[0] == [(1, 1, 500)]
+def test_other_errors_are_not_retried(spark):
+    assert crawl(spark, (500, None), FULL) == [(1, 1, 500)]
 
 
 def test_the_key_is_sent_but_never_logged():
@@ -53,7 +66,7 @@ def test_the_key_is_sent_but_never_logged():
         return 200, json.dumps({"next": address, "results": []})
 
     crawler = Crawler("made-up-key", get=echo, sleep=lambda _: None)
-    assert "made-up-key" not in repr([crawler, *crawler.walk(1, URL)])
+    assert "made-up-key" not in repr([crawler, *crawler.fetch(1, URL, 1)])
 
 
 def test_slices_are_crawled_by_tasks_and_can_be_landed(spark, lake):
@@ -65,3 +78,19 @@ def test_slices_are_crawled_by_tasks_and_can_be_landed(spark, lake):
     slices = spark.createDataFrame([(n, f"{URL}?slice={n}") for n in (1, 2)], ["crawl_id", "url"])
     land(materialize(Crawler(connections=2, get=service, sleep=lambda _: None).crawl(slices)), lake)
     assert rows_of(lake.table("bronze", BRONZE_GAMES).read(), "id") == [(11,), (21,), (22,)]
+
+
+def test_the_pages_of_one_slice_are_spread_over_tasks_and_fetched_once(spark, lake, tmp_path):
+    def service(address: str):
+        page = int(parse_qs(urlsplit(address).query)["page"][0])
+        (tmp_path / f"{page}-{TaskContext.get().taskAttemptId()}").touch()
+        return 200, json.dumps({"results": [{"id": page}] * (page != 7)})
+
+    slices = spark.createDataFrame([(1, URL)], ["crawl_id", "url"])
+    log = Crawler(connections=4, get=service, sleep=lambda _: None).crawl(slices)
+    log.collect()
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("*-*")}) == 8
+
+    land(log, lake)
+    assert rows_of(lake.table("bronze", BRONZE_GAMES).read(), "id") == [(n,) for n in range(1, 7)]
+    assert sorted(int(file.name.split("-")[0]) for file in tmp_path.glob("*-*")) == [*range(1, 9)]
