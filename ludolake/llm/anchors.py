@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ludolake.llm.arrays import ranges, run_heads
+from ludolake.llm.arrays import ranges, run_heads, slices_within
 from ludolake.llm.texts import Texts
 
 MIN_WINDOW = 8
 
 _STRIDE_BITS = 16
+_SLICE_BYTES = 2**19
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,7 +31,19 @@ class Cuts:
 
 
 def cut_at_anchors(texts: Texts, window: int) -> Cuts:
-    """Pieces such that each span of ``window`` bytes of a text lies in exactly one of them."""
+    """Pieces such that each span of ``window`` bytes of a text lies in exactly one of them.
+
+    The texts are cut a few at a time, since the working arrays are many times their size.
+    """
+    found = [np.empty((4, 0), np.int64)]
+    for some in slices_within(texts.lengths, _SLICE_BYTES):
+        offsets = texts.offsets[some.start : some.stop + 1]
+        cuts = _cut(Texts(texts.data[offsets[0] : offsets[-1]], offsets - offsets[0]), window)
+        found.append((some.start + cuts.rows, cuts.starts, cuts.lengths, cuts.anchors))
+    return Cuts(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _cut(texts: Texts, window: int) -> Cuts:
     seed = 7 + window % 2
     half = (window - seed + 1) // 2
     octets = texts.octets()

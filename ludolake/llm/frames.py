@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +18,7 @@ from ludolake.sources.scratch import (
 )
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -63,13 +64,26 @@ def parts_for(spark: SparkSession, total: int, per_part: int) -> int:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def batches_within(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """A block whose jobs hand Python their rows in batches of about ``max_bytes``.
+
+    A task holds several copies of its batch outside the heap, where Spark cannot spill them.
+    A larger row still arrives whole.
+    """
+    return _setting(spark, _BATCH_BYTES, str(max_bytes))
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from ludolake.llm.arrays import mix, offsets_of, ranges, slices_within, sums
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# Bytes are gathered this many at a time, since the position of each takes eight more.
+_GATHER_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -45,7 +48,12 @@ class Texts:
 
     def spans(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
         """Spans of ``data`` as strings of their own."""
-        return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        data, filled = np.empty(lengths.sum(), np.uint8), 0
+        for some in slices_within(lengths, _GATHER_BYTES):
+            places = ranges(starts[some], lengths[some])
+            data[filled : filled + len(places)] = self.data[places]
+            filled += len(places)
+        return Texts(data, offsets_of(lengths))
 
     def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """What is left when ordered, disjoint spans of some rows are cut out."""

@@ -1,12 +1,17 @@
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ludolake.llm import repeats
+from ludolake.llm.anchors import cut_at_anchors
 from ludolake.llm.repeats import kept_text, remove_repeats
+from ludolake.llm.texts import Texts
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_extras_carried, documents, edited, prose
+from tests.events import recorded
 
 COLUMNS = ("n_bytes", "n_removed", "spans", "kept_bytes")
 
@@ -83,3 +88,46 @@ def test_a_cut_makes_no_new_character_and_spares_the_others(spark):
     rows = [(1, f"one ©{passage}ä"), (2, f"{mark} two é{passage}ü {mark} end")]
     cut = remove_repeats(documents(spark, rows)).select("doc_id", kept_text())
     assert dict(cut.collect()) == {1: rows[0][1], 2: f"{mark} two  {mark} end"}
+
+
+def test_texts_reach_python_only_in_small_batches(spark, monkeypatch):
+    rows = [(key, f"{prose(key // 2, 2_000)} end") for key in range(600)]
+    docs = documents(spark, rows).coalesce(1)
+    sizes, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def watched(frame, function, schema):
+        def checked(batch):
+            assert batch.nbytes < 3 * 2**20
+            sizes.add(batch.nbytes)
+            return batch
+
+        return map_in_arrow(frame, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    result = remove_repeats(docs)
+    with recorded(spark) as executed:
+        kept = dict(result.select("doc_id", "kept_bytes").collect())
+    assert kept == {row[0]: row[-1] for row in by_brute_force(rows[::2], 50)} | {
+        key: b"" for key, _ in rows[1::2]
+    }
+    assert sizes.value > 6 * 2**20
+    assert not any("Python" in node or "Arrow" in node for node in executed.nodes)
+    assert spark.conf.get(setting) == before
+
+
+def test_cutting_a_block_into_pieces_takes_a_small_multiple_of_its_size():
+    size = repeats.TEXT_BLOCK_BYTES
+    data = np.random.default_rng(0).integers(256, size=size, dtype=np.uint8)
+    texts = Texts(data, np.arange(0, size + 1, 4_096))
+    tracemalloc.start()
+    try:
+        cuts = cut_at_anchors(texts, 50)
+        pieces = texts.spans(texts.offsets[cuts.rows] + cuts.starts, cuts.lengths)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * size
+    assert (np.bincount(cuts.rows, cuts.lengths - 49) == 4_096 - 49).all()
+    assert pieces.to_arrow()[-1].as_py() == data[-cuts.lengths[-1] :].tobytes()
