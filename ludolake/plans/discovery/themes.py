@@ -8,6 +8,9 @@ paired with each other, so a pass costs one row per game and tag.
 import itertools
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,11 @@ RESOLUTION = 3.0
 # before: the tags that still move are then torn between two themes.
 PATIENCE = 3
 
+# The labels of up to this many core tags are broadcast. More are shuffled, with the same result.
+MAX_BROADCAST_TAGS = 500_000
+
+EDGES_PER_TASK = 500_000
+
 
 def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """Every tag with its ``theme``, which is named after its most common tag.
@@ -41,15 +49,19 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     pairs = materialize(distinct_members(bronze, TAG))
     is_core = F.col("game_count") >= MIN_CORE_GAMES
     counts = pairs.groupBy("tag_name").agg(F.count("*").alias("game_count"))
-    tags = materialize(counts.withColumn("is_core", is_core))
-    labels, favourites = _propagate(pairs, tags.where("is_core").select("tag_name"), resolution)
+    tags = materialize(
+        counts.withColumns({"is_core": is_core, "tag": F.monotonically_increasing_id()})
+    )
+    core = tags.where("is_core")
+    with _graph_of(pairs, core) as graph:
+        labels, favourites = _propagate(graph, core, resolution)
 
     backing = join_lookup(pairs, favourites, "game_id").groupBy("tag_name", "favourite").count()
     affinity = F.col("count") / F.col("game_count")
     is_own_label = F.col("favourite") == F.col("label")
     belongs = F.when(F.col("is_core"), is_own_label).otherwise(affinity > 0.5)
     members = materialize(
-        join_lookup(backing, tags.join(labels, "tag_name", "left"), "tag_name")
+        join_lookup(backing, tags.join(labels, "tag", "left"), "tag_name")
         .where(belongs)
         .select("tag_name", "game_count", "favourite", affinity.alias("affinity"))
     )
@@ -68,22 +80,70 @@ def tag_themes(bronze: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     )
 
 
-def _propagate(pairs: DataFrame, core: DataFrame, resolution: float) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class _Graph:
+    """The ``edges`` between a ``game_id`` and the number of a core ``tag``.
+
+    With ``few_tags``, the edges stay partitioned and sorted by game, and the labels come to them.
+    No game can then have more than ``MAX_BROADCAST_TAGS`` edges.
+    """
+
+    edges: DataFrame
+    few_tags: bool
+
+    def join_tags(self, rows: DataFrame, lookup: DataFrame, key: str = "tag") -> DataFrame:
+        """Join a table that has at most one row per core tag."""
+        if self.few_tags:
+            return rows.join(F.broadcast(lookup), key)
+        return join_lookup(rows, lookup, key)
+
+    def join_games(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join a table that has at most one row per game."""
+        if self.few_tags:
+            return rows.join(lookup.hint("merge"), "game_id")
+        return join_lookup(rows, lookup, "game_id")
+
+    def labelled(self, labels: DataFrame) -> DataFrame:
+        """The edges, with the ``label`` of their tag."""
+        return self.join_tags(self.edges, labels.select("tag", "label"))
+
+
+@contextmanager
+def _graph_of(pairs: DataFrame, core: DataFrame) -> Iterator[_Graph]:
+    """Arrange the edges once, for any number of passes."""
+    tags, size = core.agg(F.count("*"), F.sum("game_count")).first()
+    numbers = core.select("tag_name", "tag")
+    if tags > MAX_BROADCAST_TAGS:
+        edges = join_lookup(pairs, numbers, "tag_name").drop("tag_name")
+        yield _Graph(materialize(edges), few_tags=False)
+        return
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil((size or 1) / (cores * EDGES_PER_TASK))
+    edges = pairs.join(F.broadcast(numbers), "tag_name").drop("tag_name")
+    arranged = edges.repartition(tasks, "game_id").sortWithinPartitions("game_id").persist()
+    try:
+        arranged.count()
+        yield _Graph(arranged, few_tags=True)
+    finally:
+        arranged.unpersist()
+
+
+def _propagate(graph: _Graph, core: DataFrame, resolution: float) -> tuple[DataFrame, DataFrame]:
     """The ``label`` of each core tag that leans to one, and each game's ``favourite`` label."""
-    labels = materialize(core.withColumn("label", F.xxhash64("tag_name")))
+    labels = materialize(core.select("tag", F.xxhash64("tag_name").alias("label")))
     fewest, stalled = math.inf, 0
     for number in itertools.count():
-        labelled = join_lookup(pairs, labels.select("tag_name", "label"), "tag_name")
-        tallies, total = materialize_and_measure(_tallies(labelled, number), F.sum("votes"))
+        tallies, total = materialize_and_measure(_tallies(graph, labels, number), F.sum("votes"))
         moves = F.count_if(F.col("label") != F.col("former"))
-        elected, moved = materialize_and_measure(_elect(tallies, resolution / (total or 1)), moves)
+        winners = _elect(graph, tallies, resolution / (total or 1))
+        elected, moved = materialize_and_measure(winners, moves)
         release(labels, tallies)
         labels, fewest, stalled = elected, min(fewest, moved), 0 if moved < fewest else stalled + 1
         if number and (not moved or stalled == PATIENCE):
             break
     log.info("themes settled after %d passes, with %d tags undecided", number + 1, moved)
-    favourites = _favourites(join_lookup(pairs, labels, "tag_name"), number)
-    leaning = labels.where(F.col("gain") > 0).select("tag_name", "label")
+    favourites = _favourites(graph.labelled(labels), number)
+    leaning = labels.where(F.col("gain") > 0).select("tag", "label")
     return leaning, materialize(favourites.select("game_id", "favourite"))
 
 
@@ -101,7 +161,7 @@ def _favourites(labelled: DataFrame, number: int) -> DataFrame:
     )
 
 
-def _tallies(labelled: DataFrame, number: int) -> DataFrame:
+def _tallies(graph: _Graph, labels: DataFrame, number: int) -> DataFrame:
     """The ``votes`` that each tag's games give it for their favourite ``label``.
 
     A vote's weight leaves out the tag itself, so that no tag keeps a label by its own say.
@@ -109,17 +169,18 @@ def _tallies(labelled: DataFrame, number: int) -> DataFrame:
     others = F.col("holders") - (F.col("label") == F.col("favourite")).cast("int")
     # Whole numbers add up to the same total in any order, which keeps reruns equal.
     weight = F.floor(1_000_000 * others / F.col("tags"))
-    votes = join_lookup(labelled, _favourites(labelled, number), "game_id")
-    tallied = votes.groupBy("tag_name", "label", "favourite").agg(F.sum(weight))
-    return tallied.toDF("tag_name", "former", "label", "votes")
+    labelled = graph.labelled(labels)
+    votes = graph.join_games(labelled, _favourites(labelled, number))
+    tallied = votes.groupBy("tag", "label", "favourite").agg(F.sum(weight))
+    return tallied.toDF("tag", "former", "label", "votes")
 
 
-def _elect(tallies: DataFrame, penalty: float) -> DataFrame:
+def _elect(graph: _Graph, tallies: DataFrame, penalty: float) -> DataFrame:
     """Each tag's new label: the one whose votes most exceed what chance would give it."""
     weighed = tallies
-    for key in ("label", "tag_name"):
+    for key in ("label", "tag"):
         totals = tallies.groupBy(key).agg(F.sum("votes").alias(f"of_{key}"))
-        weighed = join_lookup(weighed, totals, key)
-    gain = F.col("votes") - penalty * F.col("of_label") * F.col("of_tag_name")
-    gains = weighed.select("tag_name", "former", "label", gain.alias("gain"))
-    return last_per_key(gains, ["tag_name"], ["gain", "label"])
+        weighed = graph.join_tags(weighed, totals, key)
+    gain = F.col("votes") - penalty * F.col("of_label") * F.col("of_tag")
+    gains = weighed.select("tag", "former", "label", gain.alias("gain"))
+    return last_per_key(gains, ["tag"], ["gain", "label"])

@@ -8,6 +8,7 @@ from ludolake.schemas import BRONZE_GAMES
 from ludolake.sources.inputs import read_input
 from tests.builders import bronze, landed
 from tests.compare import assert_matches_sql, name_sets, rows_of
+from tests.events import recorded
 
 LARGE = range(60_000)
 
@@ -101,6 +102,32 @@ def test_a_small_theme_survives_beside_many_other_games(spark, folder_of):
     assert rows_of(found, "tag_name", "theme") == [(tag, "a") for tag in "abcd"] + pairs
 
 
+def overlapping_themes(games: int) -> list[dict]:
+    random = Random(2)
+
+    def tags(game: int) -> list[str]:
+        return [f"t{(4 * game + step) % 24}" for step in random.sample(range(6), 4)]
+
+    return bronze(*[landed(game, tags=tags(game)) for game in range(games)])
+
+
+def test_passes_over_the_tags_do_not_shuffle_the_games(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    games = 10_000
+    folder = folder_of(bronze_games=overlapping_themes(games))
+    with recorded(spark) as executed:
+        assert len(queries.tag_communities(spark, folder).collect()) == 24
+    assert sum(map(sum, executed.shuffle_reads.values())) < 6 * 4 * games
+
+
+def test_themes_are_the_same_with_too_many_tags_to_broadcast(spark, folder_of, monkeypatch):
+    folder = folder_of(bronze_games=overlapping_themes(300))
+    by_broadcast = sorted(queries.tag_communities(spark, folder).collect())
+    assert 1 < len({row.theme for row in by_broadcast}) < 24
+    monkeypatch.setattr("ludolake.plans.discovery.themes.MAX_BROADCAST_TAGS", 23)
+    assert sorted(queries.tag_communities(spark, folder).collect()) == by_broadcast
+
+
 def test_any_number_of_closing_words_leaves_the_same_stem(spark, folder_of):
     records = bronze(landed(1, name="Iron Tide"), landed(2, name="Iron Tide" + " II HD" * 5_000))
     grouped = queries.franchise_grouping(spark, folder_of(bronze_games=records))
