column_dependencies: pair up only the values that repeat

Symptom: column_dependencies filled its tasks' memory and spilled to disk as the catalogue grew.
Evidence: each task counted all 72 ordered column pairs of its rows in one hash table; on 0.06 GB, 373,327 rows became 15.8 million entries and a task held up to 388 MB.
Fix: count each column's values first, then pair only the values that repeat, once for both directions, with one leading column per task. A group of one row cannot conflict, so the results are the same.
Effect: at 1 GB of input CPU 1404 -> 537 s, shuffle 4.76 -> 0.76 GB, spill 2.49 -> 0.00 GB, read 0.31 -> 0.73 GB, longest task 73 -> 21 s, peak JVM execution memory of a task 969 -> 101 MB; at 6 GB of input CPU 7105 -> 1742 s, shuffle 27.81 -> 6.39 GB, spill 15.56 -> 0.00 GB, read 1.83 -> 4.42 GB, longest task 150 -> 28 s, peak JVM execution memory of a task 3624 -> 440 MB; with hot keys, at 1 GB of input CPU 1338 -> 488 s, shuffle 4.79 -> 0.76 GB, spill 2.51 -> 0.00 GB, read 0.29 -> 0.72 GB, longest task 72 -> 20 s, peak JVM execution memory of a task 969 -> 101 MB.

@@ -1,16 +1,21 @@
 """Functional dependencies between columns, to test the third normal form that silver claims."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.frames import named, union_all
+from ludolake.operators.joins import join_null_safe
 from ludolake.schemas import DOUBLE
+from ludolake.sources.scratch import materialize, materialize_and_measure
 
 _COUNTS = ("group_count", "conflicting_groups", "violating_rows")
 
+# A table, a determinant and a dependent. Rows name a pair by its place in the list of all pairs.
+Pair = tuple[str, str, str]
+
 
 def column_dependencies(rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
     """How far each column determines each other one, in tables that are columns of ``rows``.
@@ -18,7 +23,10 @@ def column_dependencies(rows: DataFrame, tables: Mapping[str, Sequence[str]]) ->
     A group is the rows with one value of the ``determinant``, null included. It conflicts if the
     ``dependent`` varies in it. ``violating_rows`` is the fewest rows whose removal ends that.
     The ``verdict`` is 'unique' if every group is one row, 'fails' if any conflicts, and otherwise
-    'holds', which points to redundancy. All pairs are counted in one pass of partial aggregates.
+    'holds', which points to redundancy.
+
+    A group of one row cannot conflict. So each column's values are counted first, and only those
+    that repeat are held against other columns, which leaves little to do for ids and titles.
     """
     pairs = [(table, *pair) for table, names in tables.items() for pair in permutations(names, 2)]
 
@@ -28,19 +36,14 @@ def column_dependencies(rows: DataFrame, tables: Mapping[str, Sequence[str]]) ->
         return value.cast("string")
 
     texts = rows.select(*named({name: exact(name) for _, name, _ in pairs}))
-    values = F.array(*[F.array(determinant, dependent) for _, determinant, dependent in pairs])
-    groups = (
-        texts.select(F.posexplode(values).alias("pair", "values"))
-        .groupBy("pair", F.col("values")[0].alias("group"), F.col("values")[1])
-        .count()
-        .groupBy("pair", "group")
-        .agg(F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("violating"))
-    )
+    texts, row_count = materialize_and_measure(texts, F.count("*"))
+    groups = _groups_of_several(texts, row_count, pairs)
     every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).toDF("pair")
+    group_count = row_count - F.sum(F.col("size") - 1)
     counted = (
-        union_all([groups, every_pair.withColumn("violating", F.lit(0))])
+        union_all([groups, every_pair.withColumns({"size": F.lit(1), "violating": F.lit(0)})])
         .groupBy("pair")
-        .agg(F.count("size"), F.count_if(F.col("violating") > 0), F.sum("violating"), F.max("size"))
+        .agg(group_count, F.count_if(F.col("violating") > 0), F.sum("violating"), F.max("size"))
         .toDF("pair", *_COUNTS, "largest")
     )
     names = F.array(*[F.lit(list(pair)) for pair in pairs])[F.col("pair")]
@@ -50,3 +53,60 @@ def column_dependencies(rows: DataFrame, tables: Mapping[str, Sequence[str]]) ->
         *_COUNTS,
         verdict.otherwise("unique").alias("verdict"),
     )
+
+
+def _groups_of_several(texts: DataFrame, row_count: int, pairs: list[Pair]) -> DataFrame:
+    """Each ``pair``'s groups of more than one row, with their ``size`` and ``violating`` rows."""
+    repeated = materialize(
+        texts.select(F.posexplode(F.array(*texts.columns)).alias("column", "group"))
+        .groupBy("column", "group")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .withColumn("column", F.lit(texts.columns)[F.col("column")])
+    )
+    determinants = F.posexplode(F.lit([name for _, name, _ in pairs])).alias("pair", "determinant")
+    # Even where no two rows of a group agree, one of them may stay.
+    counts = (
+        repeated.select("*", determinants)
+        .where(F.col("column") == F.col("determinant"))
+        .select("pair", "group", "size", F.lit(1).alias("agreeing"))
+    )
+    if candidates := list(_candidates(texts, row_count, repeated, pairs)):
+        counts = union_all([counts, _agreements(union_all(candidates), pairs)])
+    violating = (F.max("size") - F.max("agreeing")).alias("violating")
+    return counts.groupBy("pair", "group").agg(F.max("size").alias("size"), violating)
+
+
+def _candidates(
+    texts: DataFrame, row_count: int, repeated: DataFrame, pairs: list[Pair]
+) -> Iterator[DataFrame]:
+    """A ``pair``'s two values, ``group`` and ``value``, for the rows that may agree in both.
+
+    Two columns are listed in one direction only, led by the one in which fewer rows share a value.
+    Each leader has a scan of its own, so a task counts the pairs of one column and not of all.
+    """
+    sharing = dict(repeated.groupBy("column").sum("size").collect())
+    names = sorted(sharing, key=lambda name: (sharing[name], name))
+    for place, leader in enumerate(names):
+        led = [
+            F.struct(F.lit(number).alias("pair"), F.col(dependent).alias("value"))
+            for number, (_, determinant, dependent) in enumerate(pairs)
+            if determinant == leader and dependent in names[place:]
+        ]
+        if not led:
+            continue
+        rows = texts
+        # The join changes no count, and pays only where it drops most of the rows.
+        if sharing[leader] < row_count / 2:
+            shared = repeated.where(F.col("column") == leader).select(F.col("group").alias(leader))
+            rows = join_null_safe(texts, shared, [leader], "semi")
+        yield rows.select(F.col(leader).alias("group"), F.inline(F.array(*led)))
+
+
+def _agreements(candidates: DataFrame, pairs: list[Pair]) -> DataFrame:
+    """The size, ``agreeing``, of each set of several equal candidates, for both directions."""
+    equal = candidates.groupBy("pair", "group", "value").agg(F.count("*").alias("agreeing"))
+    opposites = F.lit([pairs.index((table, second, first)) for table, first, second in pairs])
+    opposite = F.struct(opposites[F.col("pair")].alias("pair"), F.col("value").alias("group"))
+    directions = F.inline(F.array(F.struct("pair", "group"), opposite))
+    return equal.where(F.col("agreeing") > 1).select(directions, "agreeing")
