@@ -1,17 +1,20 @@
 """Game count and median rating for every combination of single drop-down choices."""
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import positive
+from ludolake.operators import ordering
 from ludolake.operators.frames import union_all
-from ludolake.operators.joins import join_lookup
-from ludolake.operators.pairs import complete_name_lists, once_per_name_and_overall
+from ludolake.operators.joins import join_lookup, join_null_safe
+from ludolake.operators.pairs import complete_name_lists, game_versions, once_per_name_and_overall
 from ludolake.operators.quantiles import Histogram
 from ludolake.schemas import GENRE, PLATFORM
 from ludolake.sources.gold import Gold
+from ludolake.sources.scratch import materialize_and_measure
 
 NAME_CHOICES = ("genre_name", "platform_name")
 ROW_CHOICES = ("esrb_name", "release_year")
@@ -20,34 +23,75 @@ CELL = (*NAME_CHOICES, *ROW_CHOICES)
 # Every way to fix some of the row's choices and leave the others at "all".
 ROLL_UPS = [fixed for count in range(3) for fixed in combinations(ROW_CHOICES, count)]
 
+# Rows of different kinds never add to the same count of a detailed cell.
+KIND = (*ROW_CHOICES, "value")
+
+# A row reaches dozens of cells, so this many are worth a task.
+MIN_ROWS_PER_TASK = 500
+
 
 def filter_cube(gold: Gold) -> DataFrame:
     """One row per non-empty cell; a null in the cell stands for "all".
 
-    Ratings are counted per detailed cell and rolled up from those counts. Games are made distinct
-    per roll-up before they meet their names, so that counting them is a sum.
+    Ratings are counted per detailed cell and rolled up from those counts. Both steps multiply their
+    rows, so the rows are shuffled first, by keys that let each task finish its own counts. Games
+    are made distinct per roll-up before they meet their names, so that counting them is a sum.
     """
     year, value = F.year("released").alias("release_year"), positive("rating").alias("value")
     rows = gold.games.select("game_id", "esrb_name", year, value)
     lists = complete_name_lists(gold, [GENRE, PLATFORM])
+    kinds, row_count = materialize_and_measure(
+        rows.groupBy(*KIND).count(), F.coalesce(F.sum("count"), F.lit(0))
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(len(ROLL_UPS) * partitions, row_count // MIN_ROWS_PER_TASK + 1)
+
+    def counted(listed: DataFrame, total: Column, *keys: str) -> DataFrame:
+        return once_per_name_and_overall(listed, GENRE, PLATFORM).groupBy(*CELL, *keys).agg(total)
 
-    def counted(games: DataFrame, name: str, *keys: str) -> DataFrame:
-        in_cells = once_per_name_and_overall(join_lookup(games, lists, "game_id"), GENRE, PLATFORM)
-        return in_cells.groupBy(*CELL, *keys).agg(F.count("*").alias(name))
+    members = join_lookup(_rolled_up(rows, "game_id").distinct(), lists, "game_id")
+    games = counted(members, F.count("*").alias("games"))
+    rated = join_lookup(game_versions(rows.dropna(subset=["value"]), *KIND), lists, "game_id")
+    by_kind = _with_lanes(rated, kinds, row_count // tasks + 1).repartition(tasks, *KIND, "lane")
+    ratings = counted(by_kind, F.sum("copies").alias("weight"), "value", "lane")
 
-    games = counted(_rolled_up(rows, "game_id").distinct(), "games")
-    ratings = counted(rows.dropna(subset=["value"]), "weight", "value")
-    both = union_all([games, _rolled_up(ratings, *NAME_CHOICES, "value", "weight")])
-    cells = Histogram.of(both, CELL, sums=["games"]).medians(F.sum("games").alias("games"))
+    # Two names have up to a quarter of the counts. Bands of values cut that to one task's share.
+    band = F.pmod(F.xxhash64("value"), F.lit(tasks // 4 + 1))
+    counts = union_all([games, ratings]).withColumn("band", band)
+    # Sorted, a cell's counts stay together, so they compress far better in the last shuffle.
+    by_names = counts.repartition(tasks, *NAME_CHOICES, "band").sortWithinPartitions(*CELL)
+    kept = (*NAME_CHOICES, "band", "value", "weight", "games")
+    both = _rolled_up(by_names, *kept, unless=F.col("games").isNotNull())
+    histogram = replace(Histogram.of(both, (*CELL, "band"), sums=["games"]), keys=CELL)
+    if histogram.distinct_values <= ordering.ROWS_PER_TASK:
+        # Left to size the ranking tasks by compressed bytes, Spark would give each too many rows.
+        by_cell = histogram.counts.repartition(min(tasks, partitions), *CELL)
+        histogram = replace(histogram, counts=by_cell)
+    cells = histogram.medians(F.sum("games").alias("games"))
     return cells.toDF(*CELL, "game_count", "median_rating")
 
 
-def _rolled_up(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each row in each roll-up. An undated row belongs to no cell with a fixed year."""
+def _with_lanes(rated: DataFrame, kinds: DataFrame, rows_per_task: int) -> DataFrame:
+    """Add a ``lane`` that divides the games of any kind with more than one task's share of rows.
+
+    There are fewer such kinds than tasks, so they are broadcast.
+    """
+    lanes = F.ceil(F.col("count") / rows_per_task).alias("lanes")
+    crowded = kinds.select(*KIND, lanes).where(F.col("lanes") > 1)
+    lane = F.pmod(F.xxhash64("game_id"), F.coalesce("lanes", F.lit(1)))
+    return join_null_safe(rated, F.broadcast(crowded), KIND, "left").withColumn("lane", lane)
+
+
+def _rolled_up(rows: DataFrame, *kept: str, unless: Column | bool = False) -> DataFrame:
+    """Each row in each roll-up, ``unless`` it is rolled up already and stays as it is.
+
+    An undated row belongs to no cell with a fixed year.
+    """
 
     def share(fixed: tuple[str, ...]) -> Column:
         choices = [F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in ROW_CHOICES]
-        belongs = F.col("release_year").isNotNull() | F.lit("release_year" not in fixed)
+        dated = F.col("release_year").isNotNull() | F.lit("release_year" not in fixed)
+        belongs = F.when(F.lit(unless), fixed == ROW_CHOICES).otherwise(dated)
         return F.struct(*choices, belongs.alias("belongs"))
 
     return rows.select(*kept, F.inline(F.array(*map(share, ROLL_UPS)))).where("belongs")
