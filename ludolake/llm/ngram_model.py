@@ -22,6 +22,7 @@ SHARD_TOKENS = 1_000_000
 MAX_HOT_PAIRS = 100_000
 
 _LAYOUT_FILE = "layout.json"
+_TEXT = "block long, row long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -56,16 +57,22 @@ class NgramModel:
         return self.score_blocks(encoded)
 
     def score_blocks(self, encoded: DataFrame) -> DataFrame:
-        """Send the trigrams of encoded blocks to their shards, and one sum per text back."""
+        """Send the trigrams of encoded blocks to their shards, and one sum per text back.
+
+        What word counts decide is added up where the blocks lie, so no block is shuffled.
+        """
         asked = encoded.mapInArrow(
             partial(tasks.send_lookups, self.layout), "shard long, block long, packet binary"
         )
         # A merge join hands a task the packets of one trie after another.
         routed = asked.join(self.tries.select("shard", "path").hint("merge"), "shard")
         answers = settle(routed.mapInArrow(tasks.answer_lookups, "block long, packet binary"))
-        gains = answers.groupBy("block").agg(F.collect_list("packet").alias("gains"))
-        answered = encoded.join(gains, "block", "left")
-        return answered.mapInArrow(partial(tasks.total_scores, self.layout), _SCORES)
+        gains = deliver(answers, "block").mapInArrow(tasks.total_gains, f"{_TEXT}, gain double")
+        texts = encoded.mapInArrow(partial(tasks.total_scores, self.layout), f"{_TEXT}, {_SCORES}")
+        # Spark knows only the packed size of the gains, by which it might broadcast them.
+        answered = texts.join(gains.hint("merge"), ["block", "row"], "left")
+        score = F.col("score") + F.coalesce("gain", F.lit(0.0))
+        return answered.withColumn("score", score).drop("block", "row", "gain")
 
 
 def train_and_score(

@@ -85,25 +85,34 @@ def frequent_pairs(one_in: int, batches: Batches) -> Batches:
 def send_counts(layout: Layout, batches: Batches) -> Batches:
     """Count a block's trigrams. All shards that share a hot pair are also told its total."""
     for tokens in read_tokens(batches):
-        learnt = np.repeat(tokens.learn, tokens.lengths)
-        paths = [words[learnt] for words in _paths(tokens)]
-        middle, last, first, counts = _counted(*paths, np.ones(learnt.sum(), np.int8))
-        lanes = layout.lanes(_pair_keys(middle, last))
-        heads, lengths = runs(middle, last)
-        copies = np.where(lanes[heads] > 1, lanes[heads], 0)
-        hot = np.repeat(heads, copies)
-        lane = np.insert(first % lanes, hot, ranges(np.zeros_like(copies), copies))
-        counts = np.insert(counts, hot, np.repeat(sums(counts, lengths), copies))
-        first = np.insert(first, hot, _PAIR_TOTAL)
-        middle, last = np.insert(middle, hot, middle[hot]), np.insert(last, hot, last[hot])
-        packets = {
-            shard: pack(np.diff(middle[sent], prepend=0), last[sent], first[sent], counts[sent])
-            for shard, sent in by_destination((_pair_keys(middle, last) + lane) % layout.shards)
-        }
-        if packets:
+        if packets := _count_packets(layout, tokens):
             yield pa.record_batch({"shard": list(packets), "packet": list(packets.values())})
 
 
+def _count_packets(layout: Layout, tokens: Tokens) -> dict[int, bytes]:
+    """One block's packet for each shard. Its arrays are freed before the next block is read."""
+    middle, last, first, counts = _learnt_trigrams(tokens)
+    lanes = layout.lanes(_pair_keys(middle, last))
+    heads, lengths = runs(middle, last)
+    copies = np.where(lanes[heads] > 1, lanes[heads], 0)
+    hot = np.repeat(heads, copies)
+    lane = np.insert(first % lanes, hot, ranges(np.zeros_like(copies), copies))
+    counts = np.insert(counts, hot, np.repeat(sums(counts, lengths), copies))
+    del lanes, heads, lengths, copies
+    first = np.insert(first, hot, _PAIR_TOTAL)
+    middle, last = np.insert(middle, hot, middle[hot]), np.insert(last, hot, last[hot])
+    return {
+        shard: pack(np.diff(middle[sent], prepend=0), last[sent], first[sent], counts[sent])
+        for shard, sent in by_destination((_pair_keys(middle, last) + lane) % layout.shards)
+    }
+
+
+def _learnt_trigrams(tokens: Tokens) -> list[np.ndarray]:
+    learnt = np.repeat(tokens.learn, tokens.lengths)
+    paths = [words[learnt] for words in _paths(tokens)]
+    return _counted(*paths, np.ones(learnt.sum(), np.int8))
+
+
 def build_tries(layout: Layout, folder: str, batches: Batches) -> Batches:
     """Add up the counts of each shard as they arrive, and write its trie."""
     for shard, delivered in deliveries(batches, "shard"):
@@ -149,8 +158,19 @@ def answer_lookups(batches: Batches) -> Batches:
             yield pa.record_batch({"block": [row["block"] for row in rows], "packet": [*answers]})
 
 
+def total_gains(batches: Batches) -> Batches:
+    """Add up the shards' answers for each text, which is a ``row`` of a ``block``."""
+    for block, delivered in deliveries(batches, "block"):
+        answers = (unpack(row["packet"]) for row in delivered)
+        parts = [(np.cumsum(gaps), totals) for gaps, totals in answers]
+        rows, gains = _counted(*map(np.concatenate, zip(*parts, strict=True)))
+        yield pa.record_batch(
+            {"block": np.full(len(rows), block), "row": rows, "gain": gains * SCORE_UNIT}
+        )
+
+
 def total_scores(layout: Layout, batches: Batches) -> Batches:
-    """Add to the shards' answers what word counts alone decide."""
+    """Add up for each text what word counts alone decide. Its ``score`` still lacks the gain."""
     frequencies, start = layout.frequencies, np.array([START])
     (texts,) = frequencies.as_context(start)
     opening = _backoff(texts, layout.pair_strength(start, start))
@@ -160,18 +180,17 @@ def total_scores(layout: Layout, batches: Batches) -> Batches:
             base = sums(np.log10(frequencies.probability(counts)), tokens.lengths)
             contexts = tokens.before(counts, texts)
             backoffs = _backoff(contexts, layout.smoothing.strength(contexts))
-            gains = np.zeros(len(base), np.int64)
-            for gaps, totals in map(unpack, batch["gains"][row].as_py() or ()):
-                gains[np.cumsum(gaps)] += totals
             yield pa.record_batch(
                 {
+                    "block": np.full(len(base), tokens.block),
+                    "row": np.arange(len(base)),
                     "doc_id": batch["doc_ids"][row].values,
                     "held_out": ~tokens.learn,
                     "n_tokens": tokens.lengths,
                     "n_known": sums(counts > 0, tokens.lengths),
                     "train_tokens": np.full(len(base), frequencies.tokens),
                     "base_score": base,
-                    "score": base + opening + sums(backoffs, tokens.lengths) + gains * SCORE_UNIT,
+                    "score": base + opening + sums(backoffs, tokens.lengths),
                 }
             )
 
@@ -236,7 +255,8 @@ def _counted(*columns: np.ndarray) -> list[np.ndarray]:
     order = sort_order(*columns[:-1])
     *keys, counts = (column[order] for column in columns)
     heads, lengths = runs(*keys)
-    return [*(key[heads] for key in keys), sums(counts, lengths)]
+    counts = sums(counts, lengths)
+    return [*(key[heads] for key in keys), counts]
 
 
 def _steps(rows: Iterable[dict], records: int) -> Iterator[list[tuple[dict, list[np.ndarray]]]]:

@@ -1,12 +1,19 @@
 import math
+import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake.llm import ngram_shards
 from ludolake.llm.ngram_model import NgramModel, Smoothing, train_and_score
-from tests.compare import rows_of
+from ludolake.llm.packets import pack
+from ludolake.llm.vocabulary import FIRST_WORD, Frequencies
+from tests.compare import plan_of, rows_of
+from tests.events import recorded
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 START, END = 0, 1
@@ -104,6 +111,46 @@ def test_the_formula_is_a_distribution(context):
     assert sum(plain.probability((*context, word)) for word in following) == pytest.approx(1)
 
 
+def test_the_tokens_are_not_shuffled_to_meet_their_answers(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1, "two words"), (1, "two words"), (2, None), (None, "unknown")]
+    _, scores = train_and_score(documents(spark, rows), F.col("doc_id") == 1)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(scores, "formatted"))
+    assert shuffled and not any(re.search(r"\b(tokens|ids)#", columns) for columns in shuffled)
+    assert_scores(scores, rows, PlainModel(["two words"] * 2), 0.02)
+
+
+def test_counting_holds_the_arrays_of_one_block_at_a_time():
+    tokens, words, none = 200_000, np.arange(5_000), np.zeros(0, np.int64)
+    places = np.random.default_rng(1).choice(words, tokens)
+    block = {
+        "learn": [True] * 100,
+        "tokens": pack(np.full(100, tokens // 100), places),
+        "ids": [pack(words, words + FIRST_WORD)],
+    }
+    blocks = pa.RecordBatch.from_pylist([block | {"block": number} for number in range(3)])
+    layout = ngram_shards.Layout(Frequencies.of({120: len(words)}, 300), Smoothing(), 8, none, none)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, ngram_shards.send_counts(layout, iter([blocks])))) == 3 * 8
+        assert tracemalloc.get_traced_memory()[1] < 140 * tokens
+    finally:
+        tracemalloc.stop()
+
+
+def test_odd_rows_score_the_same_in_many_tiny_blocks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+        }
+    )
+    rows = [*corpus(), *[(300, "never learnt")] * 4, *[(303, None)] * 4]
+    plain = PlainModel(text for key, text in rows if key is not None and key % 3)
+    _, scores = train_and_score(documents(spark, rows), F.col("doc_id") % 3 > 0, Smoothing(bits=16))
+    assert_scores(scores, rows, plain, 1e-4)
+
+
 def test_nothing_to_learn_from(spark):
     _, scores = train_and_score(documents(spark, [(1, "two words")]), F.lit(False))
     assert rows_of(scores) == [(1, True, 3, 0, 0, 0.0, 0.0)]
